@@ -1,0 +1,169 @@
+"""Where zones lie, and what lies around them. Distances are great-circle distances."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from zonecast.extraction.notices import NOTICE_STAND_IN_POINT
+from zonecast.extraction.table_rows import TABLE_STAND_IN_POINT
+from zonecast.functions.formula import DEFAULT_CITY, HIGH_GROWTH
+from zonecast.functions.geo import distance_km
+from zonecast.functions.numbers import clamp, steady_mean, sum_where
+from zonecast.operators.features import ZONE
+from zonecast.plans.components import connected_components
+from zonecast.plans.lookup import Lookup, SingleRow
+from zonecast.plans.ordered import medians
+from zonecast.plans.proximity import Neighbourhoods, neighbourhoods
+from zonecast.plans.staging import concurrently, stage
+
+NEIGHBOUR_KM = 2.0
+STRAY_KM = 25.0
+
+
+def is_located() -> Column:
+    """Whether a declaration has a possible position that is not an extractor's stand-in."""
+    stand_ins = " OR ".join(
+        f"lat = {lat!r}D AND lon = {lon!r}D"
+        for lat, lon in (TABLE_STAND_IN_POINT, NOTICE_STAND_IN_POINT)
+    )
+    return F.expr(f"abs(lat) <= 90 AND abs(lon) <= 180 AND NOT ({stand_ins})")
+
+
+def _with_ids(rows: DataFrame) -> DataFrame:
+    """Number the rows in `id`. Storing them fixes the numbers for all later readers."""
+    return stage(rows.withColumn("id", F.monotonically_increasing_id()))
+
+
+def median_positions(municipal: DataFrame) -> DataFrame:
+    """The exact median `lat` and `lon` of each zone's located declarations.
+
+    Zones of the city 'default' are left out, as that is no real place.
+    """
+    located = municipal.where(is_located() & (F.col("city") != DEFAULT_CITY))
+    coordinates = located.unpivot(list(ZONE), ["lat", "lon"], "axis", "degrees")
+    counts = coordinates.groupBy(*ZONE, "axis", "degrees").count()
+    return (
+        medians(counts, [*ZONE, "axis"], "degrees")
+        .groupBy(*ZONE)
+        .agg(*(F.expr(f"max(if(axis = '{axis}', median, NULL)) {axis}") for axis in ("lat", "lon")))
+    )
+
+
+def zone_positions(municipal: DataFrame, stray_km: float = STRAY_KM) -> DataFrame:
+    """`median_positions`, with counts of the zone's located, unlocated and far-off declarations."""
+    declarations = stage(municipal.select(*ZONE, "lat", "lon"))
+    centres = median_positions(declarations).toDF(*ZONE, "zone_lat", "zone_lon")
+    distance = distance_km(*map(F.col, ("lat", "lon", "zone_lat", "zone_lon")))
+    return (
+        Lookup(centres, ZONE)
+        .attach(declarations)
+        .groupBy(*ZONE)
+        .agg(
+            F.min("zone_lat").alias("lat"),
+            F.min("zone_lon").alias("lon"),
+            F.count_if(is_located()).alias("located_rows"),
+            F.count_if(~is_located()).alias("unlocated_rows"),
+            F.count_if(is_located() & (distance > stray_km)).alias("stray_rows"),
+        )
+    )
+
+
+def nearby_declarations(municipal: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """The located declarations around each zone, whatever name they were filed under."""
+    located = municipal.where(is_located())
+    spots = located.groupBy(*ZONE, "lat", "lon").agg(
+        F.count("*").alias("rows"),
+        F.sum("infra_impact_score").alias("impact_sum"),
+        F.max("infra_impact_score").alias("max_impact"),
+    )
+    zones, spots = concurrently(
+        municipal.sparkSession,
+        lambda: _with_ids(median_positions(municipal)),
+        lambda: _with_ids(spots),
+    )
+    # Each pair is looked at just once here, so larger cubes are cheaper than deeper cuts.
+    around = neighbourhoods(zones, spots, radius_km, capacity=2048).gather(
+        spots, {"rows": F.sum, "impact_sum": F.sum, "max_impact": F.max}
+    )
+    centres = Lookup(zones.selectExpr(*ZONE, "id", "lat zone_lat", "lon zone_lon"), ZONE)
+    distance = distance_km(*map(F.col, ("lat", "lon", "zone_lat", "zone_lon")))
+    own = centres.attach(spots.drop("id")).groupBy("id", *ZONE)
+    own = own.agg(sum_where(distance <= radius_km, "rows").alias("own_rows"))
+    return own.join(around, "id", "left").selectExpr(
+        *ZONE,
+        "coalesce(rows, 0) AS nearby_rows",
+        "coalesce(rows, 0) - own_rows AS foreign_rows",
+        "impact_sum / rows AS nearby_lead",
+        "max_impact",
+    )
+
+
+def hotspot_corridors(
+    zone_scores: DataFrame, positions: DataFrame, radius_km: float = NEIGHBOUR_KM
+) -> DataFrame:
+    """Group High-Growth zones that chains of neighbours connect, under their best member's name."""
+    hotspots = zone_scores.where(F.col("zone_tier") == HIGH_GROWTH).select(*ZONE, "zone_score")
+    zones = _with_ids(hotspots.join(positions, list(ZONE)))
+    around = neighbourhoods(zones, zones, radius_km)
+    edges = around.reach
+    if around.members is not None:
+        # A crowded cube connects its members only if some zone reaches all of them.
+        edges = stage(edges)
+        reached = Lookup(edges.where("part_id < 0").select("part_id").distinct(), ["part_id"])
+        edges = edges.union(reached.attach(around.members, "left_semi"))
+
+    members = zones.join(connected_components(edges).toDF("id", "corridor"), "id", "left")
+    members = members.withColumn("corridor", F.coalesce("corridor", "id"))
+    corridors = members.groupBy("corridor").agg(
+        F.min(F.struct((-F.col("zone_score")).alias("rank"), *ZONE)).alias("lead"),
+        F.count("*").alias("corridor_zones"),
+        F.avg("zone_score").alias("corridor_score"),
+    )
+    named = Lookup(corridors, ["corridor"], frequency="corridor_zones").attach(members)
+    return named.selectExpr(
+        *ZONE, "lead.city lead_city", "lead.zone lead_zone", "corridor_zones", "corridor_score"
+    )
+
+
+def _chebyshev_steps(tolerance: float) -> list[float]:
+    """Step sizes that shrink the error by `tolerance` when eigenvalues lie between 0.5 and 1.5.
+
+    Plain averaging halves the error per pass. These steps divide it by 2 + sqrt(3), which nearly
+    halves the number of passes.
+    """
+    passes = math.ceil(math.log(2 / tolerance, 2 + math.sqrt(3)))
+    return [1 / (1 + math.cos(math.pi * (k + 0.5) / passes) / 2) for k in range(passes)]
+
+
+def lead_spillover(
+    municipal: DataFrame, radius_km: float = NEIGHBOUR_KM, tolerance: float = 1e-9
+) -> DataFrame:
+    """Solve, for all zones at once: smoothed lead = (own lead + neighbours' mean smoothed lead) / 2."""
+    leads = municipal.groupBy(*ZONE).agg(steady_mean("infra_impact_score").alias("own_lead"))
+    zones = _with_ids(median_positions(municipal).join(leads, list(ZONE)))
+    around = neighbourhoods(zones, zones, radius_km)
+    # An extra link to itself brings each zone its own values, so that a pass needs one join.
+    to_itself = zones.selectExpr("id AS probe_id", "id AS part_id", "own_lead")
+    links = stage(around.reach.unionByName(to_itself, allowMissingColumns=True))
+    around = Neighbourhoods(links, around.members and stage(around.members))
+
+    estimate = zones.selectExpr("id", "own_lead AS lead")
+    for step in _chebyshev_steps(tolerance):
+        values = estimate.selectExpr("id", "lead", "1L AS zones")
+        parts = around.part_values(values, {"lead": F.sum, "zones": F.sum})
+        # A zone lies within its own reach, so it is taken out of the sums again.
+        totals = links.join(parts, "part_id").groupBy("probe_id").agg(
+            F.expr("max(own_lead) AS own_lead"),
+            F.expr("max(lead) FILTER (WHERE own_lead IS NOT NULL) AS lead"),
+            F.expr("sum(if(own_lead IS NULL, lead, -lead)) AS around"),
+            F.expr("sum(if(own_lead IS NULL, zones, -1)) AS neighbours"),
+        )
+        target = "if(neighbours = 0, own_lead, (own_lead + around / neighbours) / 2)"
+        moved = f"lead + {step!r}D * ({target} - lead) AS lead"
+        estimate = stage(totals.selectExpr("probe_id AS id", moved, "neighbours"))
+
+    extremes = SingleRow(zones.selectExpr("min(own_lead) AS lowest", "max(own_lead) AS highest"))
+    smoothed = clamp(F.col("lead"), F.col("lowest"), F.col("highest")).alias("smoothed_lead")
+    solved = extremes.attach(zones.join(estimate, "id"))
+    return solved.select(*ZONE, "own_lead", "neighbours", smoothed)

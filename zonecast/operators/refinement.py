@@ -1,0 +1,164 @@
+"""Weights beyond the grid: the exact optimum, and how far tuned weights can be trusted."""
+
+import itertools
+import math
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from zonecast.functions.formula import ROI, WEIGHTS
+from zonecast.operators import tuning
+from zonecast.operators.tuning import (
+    LOWEST_WEIGHT,
+    MIN_HISTORY_ROWS,
+    RETURN,
+    SERIES,
+    SERIES_PAIRS,
+    covariance_with,
+    dot,
+)
+from zonecast.plans.lookup import shuffle_partitions
+from zonecast.plans.ordered import first_per_key
+from zonecast.plans.staging import stage
+
+_FREE_WEIGHT = 1 - len(WEIGHTS) * LOWEST_WEIGHT
+# The allowed triples form a triangle. In each corner one component has all the free weight.
+_CORNERS = range(len(WEIGHTS))
+
+
+def _corner_moments(moments: DataFrame) -> DataFrame:
+    """Add the covariances of the corners' scores with each other (`s<i><j>`) and returns (`c<i>`)."""
+    corners = [[LOWEST_WEIGHT + _FREE_WEIGHT * (i == k) for i in _CORNERS] for k in _CORNERS]
+    with_series = [[covariance_with(corner, i) for i in range(len(SERIES))] for corner in corners]
+    return moments.withColumns(
+        {f"c{i}": with_series[i][RETURN] for i in _CORNERS}
+        | {f"s{i}{j}": dot(corners[j], with_series[i][:RETURN]) for i in _CORNERS for j in _CORNERS}
+    )
+
+
+def _stationary_mixes() -> Iterator[Sequence[str]]:
+    """SQL for the mixes of corners, not yet summing to 1, at which the correlation may peak.
+
+    On a face of the triangle the peak is the least-squares fit of returns on that face's corners.
+    Cramer's rule gives it up to a positive factor, so singular covariances need no special care.
+    """
+    for i in _CORNERS:
+        j, k = (i + 1) % 3, (i + 2) % 3
+        yield ["1D" if corner == i else "0D" for corner in _CORNERS]
+        edge = {i: "0D", j: f"c{j} * s{k}{k} - c{k} * s{j}{k}", k: f"c{k} * s{j}{j} - c{j} * s{j}{k}"}
+        yield [edge[corner] for corner in _CORNERS]
+
+    def cofactor(i: int, j: int) -> str:
+        a, b, c, d = (i + 1) % 3, (i + 2) % 3, (j + 1) % 3, (j + 2) % 3
+        return f"(s{a}{c} * s{b}{d} - s{a}{d} * s{b}{c})"
+
+    yield [" + ".join(f"{cofactor(i, j)} * c{j}" for j in _CORNERS) for i in _CORNERS]
+
+
+def continuous_weights(history: DataFrame, min_rows: int = MIN_HISTORY_ROWS) -> DataFrame:
+    """Each city's best weights among all real triples of at least `LOWEST_WEIGHT` that sum to 1.
+
+    The optimum lies in a corner, on an edge or inside the triangle of such triples, and each of
+    these seven cases has a closed form. No search is needed.
+    """
+    moments = stage(tuning.city_moments(tuning.scaled_history(history), ["city"], min_rows))
+    on_grid = tuning.best_weights(moments, ["city"]).select(
+        "city",
+        F.col("correlation").alias("grid_correlation"),
+        F.array(*(F.col(weight) - LOWEST_WEIGHT for weight in WEIGHTS)).alias("grid_mix"),
+    )
+    mixes = ", ".join(f"array({', '.join(mix)})" for mix in _stationary_mixes())
+    share = [F.expr(f"mix[{corner}] / (mix[0] + mix[1] + mix[2])") for corner in _CORNERS]
+    candidates = (
+        _corner_moments(moments)
+        .join(on_grid.where(F.isnotnull("grid_correlation")), "city")
+        .withColumn("mix", F.expr(f"explode(array(grid_mix, {mixes}))"))
+        .where("array_min(mix) >= 0 AND array_max(mix) > 0")
+        .withColumns({w: LOWEST_WEIGHT + _FREE_WEIGHT * part for w, part in zip(WEIGHTS, share)})
+        .withColumn("correlation", tuning.correlation())
+        .select("city", "history_rows", "grid_correlation", *WEIGHTS, "correlation")
+    )
+    return first_per_key(candidates, ["city"], [F.desc("correlation"), *WEIGHTS]).drop("place")
+
+
+def _poisson_draw(uniform: str) -> Column:
+    """A count with the Poisson distribution of mean 1, from a column that is uniform on [0, 1)."""
+    limits = list(itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(9)))
+    cases = " ".join(f"WHEN {uniform} < {limit!r}D THEN {k}" for k, limit in enumerate(limits))
+    return F.expr(f"CASE {cases} ELSE {len(limits)} END")
+
+
+def _resampled_moments(scaled: DataFrame, resamples: int, blocks: int, seed: int) -> DataFrame:
+    """`city_moments` per city and `resample`, by the Poisson bootstrap over blocks of rows.
+
+    A city's rows are hashed into blocks, and it is the blocks' sums that are drawn, so the cost
+    of resampling doesn't grow with the rows (Chamandy et al., 2012).
+    """
+    sums = {"rows": "1D"}
+    sums |= {f"sum_{i}": name for i, name in enumerate(SERIES)}
+    sums |= {f"sum_{i}_{j}": f"{SERIES[i]} * {SERIES[j]}" for i, j in SERIES_PAIRS}
+    block = F.pmod(F.xxhash64("history_id", F.lit(seed)), F.lit(blocks)).alias("block")
+    drawn = (
+        scaled.groupBy("city", block)
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in sums.items()))
+        .repartition(shuffle_partitions(scaled.sparkSession), "city")
+        .withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))
+        .withColumn("u", F.expr(f"pmod(xxhash64(city, block, resample, {seed}), 1 << 30) / (1 << 30)"))
+        .withColumn("times", _poisson_draw("u"))
+        .groupBy("city", "resample")
+        .agg(*(F.expr(f"sum(times * {name}) AS {name}") for name in sums))
+        .where("rows > 0")
+    )
+
+    def spread(i: int, j: int) -> str:
+        return f"(sum_{i}_{j} - sum_{i} * sum_{j} / rows)"
+
+    def moment(i: int, j: int) -> str:
+        # What is left of a constant series after the subtraction is summing error.
+        both_vary = " AND ".join(f"{spread(k, k)} > 1e-12 * sum_{k}_{k}" for k in {i, j})
+        return f"if({both_vary}, {spread(i, j)} / rows, 0D) AS cov_{i}_{j}"
+
+    return drawn.selectExpr(
+        "city", "resample", "rows AS history_rows", *itertools.starmap(moment, SERIES_PAIRS)
+    )
+
+
+def weight_intervals(
+    history: DataFrame,
+    resamples: int = 200,
+    confidence: float = 0.90,
+    blocks: int = 256,
+    seed: int = 0,
+) -> DataFrame:
+    """Each tuned city's weights, with the range (`_low`, `_high`) they take over resamples.
+
+    `resamples` counts those in which anything could be learned, and `agreement` is the share of
+    them that chose exactly the tuned triple. Draws are hashes, so reruns give the same answer.
+    """
+    scaled = stage(tuning.scaled_history(history).select("history_id", "city", *SERIES))
+    tuned = tuning.best_weights(tuning.city_moments(scaled, ["city"], MIN_HISTORY_ROWS), ["city"])
+
+    # Sums of products lose precision far from zero, and a correlation ignores the shift.
+    centred = scaled.withColumn(ROI, F.col(ROI) - scaled.agg(F.avg(ROI)).scalar())
+    moments = _resampled_moments(centred, resamples, blocks, seed)
+    retuned = tuning.best_weights(moments, ["city", "resample"]).where(F.isnotnull("correlation"))
+    tails = {"low": (1 - confidence) / 2, "high": (1 + confidence) / 2}
+    # A city has at most `resamples` rows here.
+    spread = retuned.groupBy("city").agg(
+        F.collect_list(F.struct(*WEIGHTS)).alias("triples"),
+        *(
+            F.expr(f"percentile_disc({share!r}D) WITHIN GROUP (ORDER BY {w}) AS {w}_{end}")
+            for w in WEIGHTS
+            for end, share in tails.items()
+        ),
+    )
+    agreeing = F.filter("triples", lambda triple: triple == F.struct(*WEIGHTS))
+    return tuned.join(spread, "city", "left").select(
+        "city",
+        "history_rows",
+        "correlation",
+        *(f"{weight}{end}" for weight in WEIGHTS for end in ("", "_low", "_high")),
+        F.coalesce(F.array_size("triples"), F.lit(0)).alias("resamples"),
+        (F.array_size(agreeing) / F.array_size("triples")).alias("agreement"),
+    )
