@@ -9,32 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from zonecast.queries import (
-    extraction,
-    incremental,
-    loading,
-    market,
-    places,
-    predictions,
-    runs,
-    scores,
-    sql,
-    weights,
-)
+from zonecast.queries import sql
 from zonecast.sources.tables import SCHEMAS, table_location
 
-_MODULES = (extraction, incremental, loading, market, places, predictions, runs, scores, weights)
-QUERIES = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if getattr(function, "__module__", None) == module.__name__ and not name.startswith("_")
-}
-
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
@@ -66,7 +48,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 def sql_rows(data_dir: str, name: str) -> list[dict]:
     """The rows of one of the library's SQL statements."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in SCHEMAS.keys() - {"notice_files"}:
             connection.execute(f"CREATE VIEW {table} AS FROM '{table_location(data_dir, table)}'")
         result = connection.sql(sql.statement(name))
         return [dict(zip(result.columns, row)) for row in result.fetchall()]

@@ -6,7 +6,8 @@ from datetime import date, datetime
 import pytest
 
 from tests.by_hand import csv_records
-from tests.support import QUERIES, assert_same_rows, pick, sql_rows, table_rows, write_tables
+from tests.support import assert_same_rows, pick, sql_rows, table_rows, write_tables
+from zonecast.queries.catalog import QUERIES
 from zonecast.sources.datasets import DATASETS
 
 REQUIRED = {dataset.name: dataset.required for dataset in DATASETS}

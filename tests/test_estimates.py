@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import QUERIES, assert_same_rows, rows_of, sql_rows, table_rows, write_tables
+from tests.support import assert_same_rows, rows_of, sql_rows, table_rows, write_tables
 from zonecast.functions.formula import COMPONENTS, ROI, SIGNALS, WEIGHTS
 from zonecast.operators.listings import LISTING
+from zonecast.queries.catalog import QUERIES
 
 ZONE = ["city", "zone"]
 

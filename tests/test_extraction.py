@@ -7,9 +7,10 @@ from datetime import datetime
 import pytest
 
 from tests.by_hand import Landed
-from tests.support import QUERIES, assert_same_rows, sql_rows, table_rows, write_tables
+from tests.support import assert_same_rows, sql_rows, table_rows, write_tables
 from zonecast.extraction.ingest import RECORD_KEYS
 from zonecast.extraction.table_rows import MUNICIPAL_WORDS, RATE_WORDS
+from zonecast.queries.catalog import QUERIES
 
 PORTALS = ("portal_a", "portal_b")
 MARKET = ("listing", *PORTALS)

@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import QUERIES, assert_same_rows, sql_rows
+from tests.support import assert_same_rows, sql_rows
 from zonecast.queries import sql
+from zonecast.queries.catalog import QUERIES
 
 STATED = [name for name in sql.names() if name in QUERIES]
 

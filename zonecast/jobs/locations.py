@@ -15,6 +15,7 @@ class Locations:
     sample_market: str
     history: str
     portal_pages: str
+    notice_files: str
     notice_pages: str
     csv_files: str
     weight_versions: str
@@ -28,6 +29,7 @@ class Locations:
     monthly_scores: str
     workspace_scores: str
     workspace_weights: str
+    streams: str
     models: str
     reports: str
 
@@ -40,6 +42,7 @@ class Locations:
             sample_market=table_location(data_dir, "market_metrics"),
             history=table_location(data_dir, "historical_roi"),
             portal_pages=table_location(data_dir, "portal_pages"),
+            notice_files=table_location(data_dir, "notice_files"),
             notice_pages=table_location(data_dir, "notice_pages"),
             csv_files=table_location(data_dir, "csv_files"),
             weight_versions=table_location(data_dir, "weight_files"),
@@ -51,6 +54,7 @@ class Locations:
             monthly_scores=f"{output_dir}/monthly_scores",
             workspace_scores=f"{output_dir}/workspaces/scores",
             workspace_weights=f"{output_dir}/workspaces/weights",
+            streams=f"{output_dir}/streams",
             models=f"{output_dir}/models",
             reports=f"{output_dir}/reports",
         )

@@ -1,6 +1,7 @@
 """The landed tables, and how tables are read and replaced."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from zonecast.sources import files
 
@@ -26,6 +27,7 @@ SCHEMAS = {
         "fetch_id bigint, url string, source_kind string, fetched_at timestamp_ntz, "
         "http_status int, html string"
     ),
+    "notice_files": "url string, fetched_at timestamp_ntz, http_status int, content binary",
     "notice_pages": "url string, fetched_at timestamp_ntz, page_no int, page_text string",
     "source_configs": "workspace_id bigint, config_json string",
     "csv_files": (
@@ -35,7 +37,7 @@ SCHEMAS = {
 }
 
 # Tables of whole documents, which cost far more to parse than to read.
-_DOCUMENT_TABLES = ("portal_pages", "notice_pages", "csv_files")
+_DOCUMENT_TABLES = ("portal_pages", "notice_files", "notice_pages", "csv_files")
 # Spark cuts files into splits no smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -74,6 +76,11 @@ def read_landed_if_any(spark: SparkSession, location: str, name: str) -> DataFra
     return spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
 
+def append_landed(rows: DataFrame, location: str, name: str) -> None:
+    """Add rows to a landed table."""
+    rows.to(StructType.fromDDL(SCHEMAS[name])).write.mode("append").parquet(location)
+
+
 def read_rows(spark: SparkSession, location: str) -> DataFrame:
     """Read a table whose columns are yet to be checked: CSV as text if so named, else Parquet."""
     if location.lower().endswith(".csv"):
