@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 from zonecast.session import build_session
 
 
@@ -26,13 +28,15 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_TABLE_SETS", "sf0.01 odd").split())
-def data_dir(request, data_root) -> str:
-    """Each set of sample tables in turn. 'odd' has extra nulls and repeats."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("the odd tables are not installed")
-    return str(folder)
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session", params=os.environ.get("TEST_TABLE_SETS", "sf0.01 awkward").split())
+def data_dir(request, data_root, awkward_dir) -> str:
+    """Each set of tables in turn: folders of `TEST_DATA_DIR`, and the tests' own awkward rows."""
+    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
 
 
 @pytest.fixture(scope="session")

@@ -37,7 +37,7 @@ _KINDS = (
 _KIND_FEATURES = tuple(f"is_{kind.replace(' ', '_')}" for kind in _KINDS)
 _FEATURES = (*_KIND_FEATURES, "is_unfinished", "log_area", "years")
 _PLACE = ("city_key", "zone_key")
-# A price this many times off its zone's median is a slip of units, and is not learned from.
+# A price this many times off its zone's usual one is a slip of units, and teaches no effect.
 _SLIP_FACTOR = 3.0
 # Keeps `exp` finite and above 0.
 _LOG_LIMIT = 700.0
@@ -85,45 +85,51 @@ class FairPriceModel:
         """Add `fair_psf`, which is null only if there was nothing to learn from."""
         rows = self.zones.attach(_with_features(offers), "left", ["zone_level"])
         rows = self.overall.attach(self.cities.attach(rows, "left"))
+        # A trend seen over a short time is mostly noise, so it is not carried into the future.
+        rows = rows.withColumn("years", F.least("years", "last_years"))
         level = F.coalesce("zone_level", "city_level", "overall_level")
         fair = F.exp(clamp(level + _effect(self.coefficients), -_LOG_LIMIT, _LOG_LIMIT))
         return rows.select(*offers.columns, F.when(level.isNotNull(), fair).alias("fair_psf"))
 
 
-def _without_slips(rows: DataFrame) -> DataFrame:
-    centres = medians(rows.groupBy(*_PLACE, PRICE).count(), _PLACE, PRICE)
-    judged = Lookup(centres, _PLACE, frequency="row_count").attach(rows, columns=["median"])
-    return judged.where(F.abs(F.log(PRICE) - F.log("median")) <= math.log(_SLIP_FACTOR))
+def _less_zone_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `<column>_offset`, the difference from the zone's mean, for each column."""
+    means = rows.groupBy(*_PLACE).agg(
+        F.count("*").alias("rows"), F.array(*map(F.avg, columns)).alias("means")
+    )
+    offsets = (f"{name} - means[{i}] AS {name}_offset" for i, name in enumerate(columns))
+    return Lookup(means, _PLACE, frequency="rows").attach(rows).selectExpr(*rows.columns, *offsets)
+
+
+def _fit_effects(rows: DataFrame) -> tuple[float, ...]:
+    judged = _less_zone_means(rows, ["log_price"])
+    plausible = judged.where(F.abs("log_price_offset") <= math.log(_SLIP_FACTOR))
+    if plausible.isEmpty():
+        return (0.0,) * len(_FEATURES)
+    within_zones = _less_zone_means(plausible.select(rows.columns), [*_FEATURES, "log_price"]).select(
+        array_to_vector(F.array(*(f"{name}_offset" for name in _FEATURES))).alias("features"),
+        F.col("log_price_offset").alias("label"),
+    )
+    regression = LinearRegression(solver="normal", regParam=1e-4).fit(within_zones)
+    return tuple(regression.coefficients.toArray().tolist())
 
 
 def fit(training: DataFrame) -> FairPriceModel:
-    """Learn from priced sightings."""
-    usable = _without_slips(_with_features(training))
-    usable = stage(usable.select(*_PLACE, *_FEATURES, F.log(PRICE).alias("label")))
-    means = usable.groupBy(*_PLACE).agg(
-        F.count("*").alias("rows"),
-        F.struct(*(F.avg(name).alias(name) for name in (*_FEATURES, "label"))).alias("mean"),
-    )
-    means = Lookup(means, _PLACE, frequency="rows")
-
-    coefficients = (0.0,) * len(_FEATURES)
-    if not usable.isEmpty():
-        differences = ", ".join(f"{name} - mean.{name}" for name in _FEATURES)
-        within_zones = means.attach(usable).select(
-            array_to_vector(F.expr(f"array({differences})")).alias("features"),
-            F.expr("label - mean.label AS label"),
-        )
-        regression = LinearRegression(solver="normal", regParam=1e-4).fit(within_zones)
-        coefficients = tuple(regression.coefficients.toArray().tolist())
-
-    level = (F.col("label") - _effect(coefficients)).alias("zone_level")
-    zones = Lookup(means.table.select("*", "mean.*").select(*_PLACE, "rows", level), _PLACE)
-    pooled = F.expr("sum(zone_level * rows) / sum(rows)")
+    """Learn from priced sightings. A zone's level is its median price net of the effects."""
+    log_price = F.log(PRICE).alias("log_price")
+    rows = stage(_with_features(training).select(*_PLACE, *_FEATURES, log_price))
+    coefficients = _fit_effects(rows)
+
+    net_price = (F.col("log_price") - _effect(coefficients)).alias("net_price")
+    levels = medians(rows.groupBy(*_PLACE, net_price).count(), _PLACE, "net_price")
+    zones = Lookup(levels.withColumnRenamed("median", "zone_level"), _PLACE)
+    pooled = F.expr("sum(zone_level * row_count) / sum(row_count)")
+    last_years = rows.agg(F.max("years")).scalar()
     return FairPriceModel(
         coefficients,
         zones,
         Lookup(zones.table.groupBy("city_key").agg(pooled.alias("city_level")), ["city_key"]),
-        SingleRow(zones.table.agg(pooled.alias("overall_level"))),
+        SingleRow(zones.table.agg(pooled.alias("overall_level")).withColumn("last_years", last_years)),
     )
 
 

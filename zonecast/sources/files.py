@@ -1,5 +1,7 @@
 """File system calls that the DataFrame API lacks, for any location that Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -49,3 +51,18 @@ def create_transient_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+
+
+def publish_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file beside the target and rename it into place, so no reader sees half of it."""
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    file_system, path = _locate(spark, target)
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    # Without a checksum file beside it, the target can be edited by hand later.
+    if file_system.getUri().getScheme() == "file":
+        file_system = file_system.getRawFileSystem()
+    hadoop.FileUtil.copy(*_locate(spark, source), file_system, draft, False, settings)
+
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), settings).rename(draft, path, overwrite)

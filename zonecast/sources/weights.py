@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from zonecast.functions import json_values
 from zonecast.functions.formula import BUILT_IN_WEIGHTS, WEIGHTS
 from zonecast.plans.ordered import newest_per_key
-from zonecast.plans.staging import with_columns_once
+from zonecast.plans.staging import scratch_folder, with_columns_once
+from zonecast.sources import files
 
 VERSION_ORDER = ("saved_at", "version_id")
 
@@ -61,10 +62,14 @@ def weights_documents(weights: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 
 
 def save_weights(weights: DataFrame, location: str) -> None:
-    """Store the weights as one JSON object, in place of the earlier one."""
-    weights_documents(weights).write.mode("overwrite").text(location)
+    """Store the weights as one JSON file with an entry per city, in place of the earlier one."""
+    spark = weights.sparkSession
+    folder = scratch_folder(spark, "weights")
+    weights_documents(weights).write.mode("append").text(folder, compression="none")
+    (part,) = (name for name in files.list_names(spark, folder) if name.startswith("part-"))
+    files.publish_file(spark, f"{folder}/{part}", location)
 
 
 def read_weights(spark: SparkSession, location: str) -> DataFrame:
-    """Read a hand-written weights file, or what `save_weights` stored."""
+    """Read a weights file, saved or written by hand."""
     return parse_weights(spark.read.text(location, wholetext=True).toDF("weights_json"))
