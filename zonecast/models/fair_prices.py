@@ -102,16 +102,24 @@ def _less_zone_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _fit_effects(rows: DataFrame) -> tuple[float, ...]:
+    """The features' effects; all 0 unless they explain more than chance would."""
+    no_effects = (0.0,) * len(_FEATURES)
     judged = _less_zone_means(rows, ["log_price"])
     plausible = judged.where(F.abs("log_price_offset") <= math.log(_SLIP_FACTOR))
-    if plausible.isEmpty():
-        return (0.0,) * len(_FEATURES)
-    within_zones = _less_zone_means(plausible.select(rows.columns), [*_FEATURES, "log_price"]).select(
+    # A repeated row is no new evidence.
+    evidence = stage(plausible.select(rows.columns).distinct())
+    if evidence.isEmpty():
+        return no_effects
+    within_zones = _less_zone_means(evidence, [*_FEATURES, "log_price"]).select(
         array_to_vector(F.array(*(f"{name}_offset" for name in _FEATURES))).alias("features"),
         F.col("log_price_offset").alias("label"),
     )
     regression = LinearRegression(solver="normal", regParam=1e-4).fit(within_zones)
-    return tuple(regression.coefficients.toArray().tolist())
+    # The Bayesian information criterion, solved for the share of variance explained.
+    count = regression.summary.numInstances
+    if regression.summary.r2 > 1 - count ** (-len(_FEATURES) / count):
+        return tuple(regression.coefficients.toArray().tolist())
+    return no_effects
 
 
 def fit(training: DataFrame) -> FairPriceModel:
