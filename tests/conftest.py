@@ -7,7 +7,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import write_tables
-from zonecast.session import build_session
+from zonecast.session import HOT_KEY_MIN_ROWS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -51,19 +51,23 @@ def settings(spark):
 
     def change(values: dict[str, str]) -> None:
         for name, value in values.items():
-            earlier.setdefault(name, spark.conf.get(name))
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
 def as_if_large(settings):
-    """Make small inputs take the routes of large ones: no broadcasts, no merged partitions."""
+    """Make small inputs take the routes of large ones: hot keys, no broadcasts, no merging."""
     settings(
         {
+            HOT_KEY_MIN_ROWS: "1",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }

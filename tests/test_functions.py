@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from zonecast.extraction.markup import Page, visible_text
+from zonecast.extraction.markup import ROOT, Page, visible_text
 from zonecast.functions import cells, formula, numbers, text
 
 CASES = {
@@ -20,7 +20,8 @@ CASES = {
         "-.5E+1": -5.0,
         **dict.fromkeys(("1d", "12,400", "3.6%", "4.1.2", "0x1p3", "1e999", "inf", ".", "1e", "٣")),
         "\N{NO-BREAK SPACE}1": None,
-        "\x011": None,
+        **dict.fromkeys(("\x011", "1\x01", "1 1", "1d1", "1_000", "9f", ":1", "1e+", "1٣1")),
+        "1.e2": 100.0,
     },
     cells.loose_number: {"₹5,690": 5690.0, "Rs. 500": 0.5, "5-": None, "1.2.3": None, "-": None},
     cells.date_cell: {
@@ -55,7 +56,8 @@ CASES = {
 @pytest.mark.parametrize("function", CASES, ids=lambda function: function.__name__)
 def test_edge_values(spark, function):
     values = spark.range(1).select(F.explode(F.lit(list(CASES[function]))).alias("value"))
-    assert dict(values.select("value", function(F.col("value"))).collect()) == CASES[function]
+    argument = "value" if function.__name__.endswith("_cell") else F.col("value")
+    assert dict(values.select("value", function(argument)).collect()) == CASES[function]
 
 
 PIECES = (
@@ -78,10 +80,16 @@ PIECES = (
 @given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
 def test_the_page_scan_agrees_with_a_tree(html):
     page, tree, names = Page(html), by_hand.tree(html), ("div", "td", "tr", "a")
-    assert visible_text(html) == page.text(page.root) == tree.text
+    assert visible_text(html) == page.text(ROOT) == tree.text
     assert [
-        (e.name, e.parent.name, e.attribute("href"), page.text(e), len(page.find(e, names)))
-        for e in page.find(page.root, names)
+        (
+            page.names[e],
+            page.names[page.parents[e]],
+            page.attribute(e, "href"),
+            page.text(e),
+            len(page.find(e, names)),
+        )
+        for e in page.find(ROOT, names)
     ] == [
         (n.name, n.parent.name, n.attributes.get("href", ""), n.text, len(list(n.below(*names))))
         for n in tree.below(*names)

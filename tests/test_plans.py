@@ -12,12 +12,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
-from zonecast.plans import ordered
+from zonecast.plans import ordered, running
 from zonecast.plans.components import connected_components
+from zonecast.plans.hot_keys import estimated_counts, hot_keys, split_by_heat
 from zonecast.plans.lookup import Lookup
-from zonecast.plans.ordered import Running
 from zonecast.plans.proximity import neighbourhoods
+from zonecast.plans.running import Running
 from zonecast.plans.staging import scratch_folder, stage
+from zonecast.session import HOT_KEY_MIN_ROWS
 
 
 @pytest.fixture
@@ -64,13 +66,26 @@ def test_salted_lookup_spreads_exact_copies(skewed, as_if_large, frequency):
 def test_lookup_broadcasts_only_within_the_limit(spark, skewed, settings, capsys):
     table = spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS payload")
     for limit, is_salted in (("1m", False), ("20k", True)):
-        settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+        settings({"spark.sql.autoBroadcastJoinThreshold": limit, HOT_KEY_MIN_ROWS: "1000"})
         Lookup(table, ["key"]).attach(skewed).explain()
         assert ("_salt" in capsys.readouterr().out) == is_salted
 
 
+def test_only_keys_with_a_large_share_and_many_rows_are_hot(skewed, settings):
+    assert hot_keys(estimated_counts(skewed, ["key"])) is None
+    settings({HOT_KEY_MIN_ROWS: "1"})
+    routes = split_by_heat(
+        skewed,
+        ["key"],
+        ordinary=lambda rows: rows.selectExpr("id", "key", "false AS is_hot"),
+        hot=lambda rows: rows.selectExpr("id", "key", "true AS is_hot"),
+    ).collect()
+    assert sorted(row.id for row in routes) == list(range(12_000))
+    assert all(row.is_hot == (row.key == 0) for row in routes)
+
+
 def test_slices_cut_a_hot_key(skewed, as_if_large):
-    assert largest_share(ordered.ordered_slices(skewed, ["key"], ["id"])) < 0.2
+    assert largest_share(running.ordered_slices(skewed, ["key"], ["id"])) < 0.2
 
 
 def test_running_aggregates_equal_windows(skewed, as_if_large):
@@ -88,7 +103,7 @@ def test_running_aggregates_equal_windows(skewed, as_if_large):
     }
     plain = {name: o.aggregate(o.column).over(frames[o.span]) for name, o in outputs.items()}
     expected = rows_of(rows.withColumns(plain))
-    assert_same_rows(ordered.with_running(rows, ["key"], ["id"], outputs), expected)
+    assert_same_rows(running.with_running(rows, ["key"], ["id"], outputs), expected)
 
 
 def test_medians_are_exact(skewed, as_if_large):
@@ -99,7 +114,7 @@ def test_medians_are_exact(skewed, as_if_large):
         {"key": key, "row_count": len(group), "median": statistics.median(group)}
         for key, group in values.items()
     ]
-    assert_same_rows(ordered.medians(skewed.groupBy("key", "value").count(), ["key"], "value"), expected)
+    assert_same_rows(running.medians(skewed, ["key"], "value"), expected)
 
 
 def test_numbering_has_no_gaps_and_splits_ties(skewed, as_if_large):

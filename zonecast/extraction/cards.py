@@ -59,6 +59,13 @@ def is_listing(card: Column) -> Column:
     return F.coalesce(title, _locality(text)).isNotNull()
 
 
+def _with_lowered(cards: DataFrame) -> DataFrame:
+    """Add `lower_text`, so that the many keyword rules share one conversion."""
+    if "lower_text" in cards.columns:
+        return cards
+    return cards.withColumn("lower_text", F.lower("card_text"))
+
+
 def with_names(cards: DataFrame) -> DataFrame:
     """Add `title`, `locality` and the `zone` that follows from them. All may be null."""
     text = F.col("card_text")
@@ -71,9 +78,9 @@ def with_labels(cards: DataFrame) -> DataFrame:
     """Add `property_status`, `transaction_type` and the `city`, null if the card names none."""
     text = F.col("card_text")
     transaction = per_portal(lambda portal: first_match(text, portal.transaction_pattern))
-    return cards.withColumns(
+    return _with_lowered(cards).withColumns(
         {
-            "city": first_rule(F.lower(text), _CITY_RULES),
+            "city": first_rule(F.col("lower_text"), _CITY_RULES),
             "property_status": F.coalesce(first_match(text, STATUS_PATTERN), F.lit("Unknown")),
             "transaction_type": F.coalesce(transaction, F.lit("New Property")),
         }
@@ -86,7 +93,7 @@ def _usual_area(portal: Portal) -> Column:
         (("builder floor", "independent house"), portal.house_area),
         (("apartment", "flat"), portal.flat_area),
     )
-    return F.coalesce(first_rule(F.lower("card_text"), rules), F.lit(_AREA_OF_UNKNOWN_KIND))
+    return F.coalesce(first_rule(F.col("lower_text"), rules), F.lit(_AREA_OF_UNKNOWN_KIND))
 
 
 def with_amounts(cards: DataFrame) -> DataFrame:
@@ -95,7 +102,7 @@ def with_amounts(cards: DataFrame) -> DataFrame:
     labelled_area = per_portal(
         lambda p: first_match(text, rf"(?iu){p.area_label_pattern}({_MEASURE} ?(?:sqft|sqyrd))")
     )
-    stated = cards.withColumns(
+    stated = _with_lowered(cards).withColumns(
         {
             "_price": first_match(text, _PRICE),
             "_area": F.lower(F.coalesce(labelled_area, first_match(text, _COVERED_AREA))),
@@ -120,7 +127,7 @@ def with_market_fields(cards: DataFrame) -> DataFrame:
             F.lit(p.lowest_monthly_rent), F.col("area_sqft") * p.monthly_rent_per_sqft
         )
     )
-    is_ready = F.lower("card_text").contains("ready to move")
+    is_ready = F.col("lower_text").contains("ready to move")
     count = F.col("listing_count")
     return with_amounts(with_labels(with_names(cards))).withColumns(
         {

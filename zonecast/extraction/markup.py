@@ -5,88 +5,98 @@ closes an element early, so an unclosed cell holds the cells after it.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Container
 from html import unescape
 
-# Elements that never have content.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# The element that stands for the whole page.
+ROOT = 0
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+# Elements that never have content. Comments, scripts and styles go by the empty name.
+_VOID = {"", *"area base br col embed hr img input link meta param source track wbr".split()}
+
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-        (script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)
-      | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
+        ([sS](?i:cript|tyle))(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?i:\1)\s*>|\Z)
+      | (/?[a-zA-Z][^\s/>]*+)(?:>|({_ATTRIBUTES})(?:>|\Z))
       | !--.*?(?:-->|\Z)
       | [!?/][^>]*+>?
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _UNQUOTED_LAST_VALUE = re.compile(r"""=\s*[^\s"']+\Z""")
-_TEMPLATE = re.compile("<template", re.IGNORECASE)
-
-
-class Element:
-    """An element, as the ranges of the page's elements and texts that lie inside it."""
+_TEMPLATE = re.compile("<(?i:template)")
 
-    __slots__ = ("name", "attributes", "parent", "first", "first_text", "end", "end_text")
 
-    def __init__(self, name: str, attributes: str, parent, first: int, first_text: int):
-        self.name, self.attributes, self.parent = name, attributes, parent
-        self.first, self.first_text = first, first_text
-        self.end = self.end_text = None
-
-    def attribute(self, wanted: str) -> str:
-        """The attribute's decoded value; empty if it is absent."""
-        found = {n.lower(): "".join(value) for n, *value in _ATTRIBUTE.findall(self.attributes)}
-        return unescape(found.get(wanted, ""))
+def _cleaned(text: str) -> str:
+    return " ".join(text.split())
 
 
 class Page:
-    """A page's elements in start-tag order, and its cleaned visible texts."""
+    """A page as a row of tags, each followed by a text.
 
-    def __init__(self, html: str):
-        self.root = current = Element("", "", None, 0, 0)
-        self._elements = elements = []
-        self._texts = texts = []
-        open_counts = {"template": 0}
+    An element is known by the position of its start tag, which indexes `names` and `parents`.
+    """
 
+    def __init__(self, html: str):
         parts = [None, None, None, *_MARKUP.split(html)]
-        for tag, attributes, text in zip(parts[1::4], parts[2::4], parts[3::4]):
-            if tag and tag[0] == "/":
-                name = tag[1:].lower()
-                depth = open_counts.get(name)
-                while depth and open_counts[name] == depth:
-                    current.end, current.end_text = len(elements), len(texts)
-                    open_counts[current.name] -= 1
-                    current = current.parent
-            elif tag and (name := tag.lower()) not in _VOID:
-                element = Element(name, attributes, current, len(elements) + 1, len(texts))
-                elements.append(element)
-                if attributes.endswith("/") and not _UNQUOTED_LAST_VALUE.search(attributes):
-                    element.end, element.end_text = element.first, element.first_text
-                else:
-                    open_counts[name] = open_counts.get(name, 0) + 1
-                    current = element
-            if text and not open_counts["template"] and (words := unescape(text).split()):
-                texts.append(" ".join(words))
-
-    def find(self, within: Element, names: Container[str]) -> list[Element]:
-        """The elements with one of these names anywhere inside another."""
-        return [e for e in self._elements[within.first : within.end] if e.name in names]
-
-    def text(self, element: Element) -> str:
-        """All text inside the element, each tag counting as a space."""
-        return " ".join(self._texts[element.first_text : element.end_text])
-
-    def texts(self, within: Element, names: Container[str]) -> list[str]:
+        self.names = [tag.lower() if tag else "" for tag in parts[1::4]]
+        self._attributes = parts[2::4]
+        self._texts = [unescape(text) if "&" in text else text for text in parts[3::4]]
+        self.parents, self._ends = self._nesting()
+        if "template" in self.names:
+            for start in self.find(ROOT, {"template"}):
+                end = self._ends[start]
+                self._texts[start:end] = [""] * (end - start)
+
+    def _nesting(self) -> tuple[list[int], list[int]]:
+        """Each element's parent, and the position of the tag that closes it."""
+        names, attributes = self.names, self._attributes
+        parents, ends = [ROOT] * len(names), [len(names)] * len(names)
+        current, open_counts = ROOT, defaultdict(int)
+        for position, name in enumerate(names):
+            if name in _VOID:
+                continue
+            if name[0] == "/":
+                name, closed = name[1:], None
+                while closed != name and open_counts[name]:
+                    closed = names[current]
+                    open_counts[closed] -= 1
+                    ends[current], current = position, parents[current]
+                continue
+            parents[position], given = current, attributes[position]
+            if given and given[-1] == "/" and not _UNQUOTED_LAST_VALUE.search(given):
+                ends[position] = position
+            else:
+                open_counts[name] += 1
+                current = position
+        return parents, ends
+
+    def attribute(self, element: int, wanted: str) -> str:
+        """The decoded value of one of the element's attributes; empty if it is absent."""
+        for name, *value in reversed(_ATTRIBUTE.findall(self._attributes[element] or "")):
+            if name.lower() == wanted:
+                return unescape("".join(value))
+        return ""
+
+    def find(self, within: int, wanted: Container[str]) -> list[int]:
+        """The elements with one of these names anywhere inside another, in start-tag order."""
+        names = self.names
+        return [at for at in range(within + 1, self._ends[within]) if names[at] in wanted]
+
+    def text(self, element: int) -> str:
+        """All visible text inside the element, cleaned, each tag counting as a space."""
+        return _cleaned(" ".join(self._texts[element : self._ends[element]]))
+
+    def texts(self, within: int, wanted: Container[str]) -> list[str]:
         """The text of each element that `find` gives."""
-        return [self.text(element) for element in self.find(within, names)]
+        return [self.text(element) for element in self.find(within, wanted)]
 
 
 def visible_text(html: str) -> str:
     """The whole page's text. Only templates make it depend on how elements nest."""
     if _TEMPLATE.search(html):
-        page = Page(html)
-        return page.text(page.root)
-    return " ".join(unescape(_MARKUP.sub(" ", html)).split())
+        return Page(html).text(ROOT)
+    return _cleaned(unescape(_MARKUP.sub(" ", html)))

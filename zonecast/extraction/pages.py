@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from zonecast.extraction.markup import Element, Page, visible_text
+from zonecast.extraction.markup import ROOT, Page, visible_text
 from zonecast.extraction.portals import PORTALS, Portal
 from zonecast.sources.configs import SOURCE_KEYS
 
@@ -35,27 +35,28 @@ _CONTENT = pa.struct({"page_text": pa.string(), "items": pa.list_(_ITEM)})
 
 
 def _table_rows(page: Page) -> Iterator[dict]:
-    for table_no, table in enumerate(page.find(page.root, {"table"}), 1):
+    for table_no, table in enumerate(page.find(ROOT, {"table"}), 1):
         headers = [header.lower() for header in page.texts(table, {"th"})]
         for row_no, row in enumerate(page.find(table, {"tr"}), 1):
             cells = page.texts(row, {"td"})
             yield {"table_no": table_no, "row_no": row_no, "headers": headers, "cells": cells}
 
 
-def _card_around(link: Element) -> Element:
-    card = link.parent
-    while card and card.name not in _CARD_TAGS:
-        card = card.parent
-    return card or link.parent
+def _card_around(page: Page, link: int) -> int:
+    """The nearest container around a link, else the link's parent."""
+    card = page.parents[link]
+    while card != ROOT and page.names[card] not in _CARD_TAGS:
+        card = page.parents[card]
+    return page.parents[link] if card == ROOT else card
 
 
 def _cards(page: Page, portal: Portal) -> Iterator[dict]:
     def leads_to_listing(href: str) -> bool:
         return href.startswith(portal.link_prefixes) or any(m in href for m in portal.link_marks)
 
-    links = (a for a in page.find(page.root, {"a"}) if leads_to_listing(a.attribute("href")))
+    links = (a for a in page.find(ROOT, {"a"}) if leads_to_listing(page.attribute(a, "href")))
     identities = set()
-    for card in dict.fromkeys(map(_card_around, links)):
+    for card in dict.fromkeys(_card_around(page, link) for link in links):
         text = page.text(card)
         identity = text[: portal.identity_length]
         if text and identity not in identities:
@@ -72,7 +73,7 @@ def _cards(page: Page, portal: Portal) -> Iterator[dict]:
 def _content(kind: str, html: str) -> dict:
     page = Page(html)
     if kind in PORTALS:
-        return {"page_text": page.text(page.root), "items": list(_cards(page, PORTALS[kind]))}
+        return {"page_text": page.text(ROOT), "items": list(_cards(page, PORTALS[kind]))}
     return {"items": list(_table_rows(page))}
 
 
@@ -117,12 +118,14 @@ def page_items(
     per_page = per_page or {}
     scan = F.arrow_udf(_scan_pages, from_arrow_type(_CONTENT))
     fetch = [name for name in pages.columns if name != "html"]
-    explode = F.posexplode_outer if keep_barren else F.posexplode
-    return (
+    # For an inner explode Catalyst would infer a filter, and scan each page a second time for it.
+    item = F.posexplode_outer(F.filter("items", keep) if keep else "items").alias("index", "item")
+    items = (
         pages.where(F.col("source_kind").isin(*kinds) & is_usable())
         .select(*fetch, scan("source_kind", "html").alias("content"))
         .select(*fetch, "content.*")
         .withColumns(dict(per_page))
-        .select("*", explode(F.filter("items", keep) if keep else "items").alias("index", "item"))
+        .select("*", item)
         .select(*fetch, *per_page, (F.col("index") + 1).alias("record_no"), "item.*")
     )
+    return items if keep_barren else items.where(F.isnotnull("record_no"))

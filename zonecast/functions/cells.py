@@ -1,4 +1,7 @@
-"""Turn raw text cells into values. A cell that can't be read becomes null, never an error."""
+"""Turn raw text cells into values. A cell that can't be read becomes null, never an error.
+
+The `*_cell` functions take the name of a text column, or SQL that gives text.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,16 +10,25 @@ from pyspark.sql import functions as F
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-# Spark's own cast is more lenient: it reads '1d', '0x1p3' and 'Infinity' as numbers.
 _NUMBER = rf"\A\s*+[+-]?+{_DECIMAL}(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_DAY_FIRST_DATE = r"\A([0-9]{1,2})([/-])([0-9]{1,2})\2(?!0000)([0-9]{4})\z"
-_DAY_FIRST_SHORT_DATE = r"\A([0-9]{1,2})([/-])([0-9]{1,2})\2([0-9]{2})\z"
+_DAY_FIRST = r"\A([0-9]{1,2})([/-])([0-9]{1,2})\2(?!0000)([0-9]{4})\z"
+_DAY_FIRST_SHORT = r"\A([0-9]{1,2})([/-])([0-9]{1,2})\2([0-9]{2})\z"
 
 
-def text_cell(cell: Column) -> Column:
+def text_cell(cell: str) -> Column:
     """The cell untouched, or null if it spells an absent value."""
-    return F.when(~cell.isin(*MISSING_WORDS), cell)
+    return F.expr(f"if({cell} IN {MISSING_WORDS}, NULL, {cell})")
+
+
+def decimal_cell(cell: str) -> Column:
+    """A decimal number with optional sign, exponent and surrounding white space.
+
+    Spark's cast alone is too lenient, as it also reads '1d', '0x1p3' and 'Infinity'. No such text
+    starts with 1 to 9 and ends in a digit, so most cells are spared the regular expression.
+    """
+    is_ordinary = f"{cell} >= '1' AND {cell} < ':' AND contains('0123456789', substr({cell}, -1))"
+    return F.expr(f"try_cast(if({is_ordinary} OR {cell} RLIKE r'{_NUMBER}', {cell}, NULL) AS double)")
 
 
 def finite(number: Column) -> Column:
@@ -24,9 +36,21 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def number_cell(cell: Column) -> Column:
-    """A finite decimal number with optional sign, exponent and surrounding white space."""
-    return F.when(cell.rlike(_NUMBER), finite(cell.try_cast("double")))
+def number_cell(cell: str) -> Column:
+    """A `decimal_cell` that is finite, unlike '1e999'."""
+    return finite(decimal_cell(cell))
+
+
+def date_cell(cell: str) -> Column:
+    """An ISO or day-first date, decided value by value. Two-digit years lie in this century."""
+    year_first = f"""CASE
+        WHEN {cell} RLIKE r'{_ISO_DATE}' THEN {cell}
+        WHEN {cell} RLIKE r'{_DAY_FIRST}'
+            THEN regexp_replace({cell}, r'{_DAY_FIRST}', '$4-$3-$1')
+        WHEN {cell} RLIKE r'{_DAY_FIRST_SHORT}'
+            THEN regexp_replace({cell}, r'{_DAY_FIRST_SHORT}', '20$4-$3-$1')
+    END"""
+    return F.expr(f"try_cast({year_first} AS date)")
 
 
 def loose_number(text: Column) -> Column:
@@ -35,17 +59,5 @@ def loose_number(text: Column) -> Column:
     This reads '₹5,690' and '4.5%', at the price of reading 'Rs. 500' as 0.5.
     """
     kept = F.regexp_replace(text, r"[^0-9.\-]+", "")
+    # A cast that fails costs an exception, so it only gets to see numbers.
     return F.regexp_substr(kept, F.lit(rf"\A-?{_DECIMAL}\z")).try_cast("double")
-
-
-def date_cell(cell: Column) -> Column:
-    """An ISO or day-first date, decided value by value. Two-digit years lie in this century."""
-    year_first = (
-        F.when(cell.rlike(_ISO_DATE), cell)
-        .when(cell.rlike(_DAY_FIRST_DATE), F.regexp_replace(cell, _DAY_FIRST_DATE, "$4-$3-$1"))
-        .when(
-            cell.rlike(_DAY_FIRST_SHORT_DATE),
-            F.regexp_replace(cell, _DAY_FIRST_SHORT_DATE, "20$4-$3-$1"),
-        )
-    )
-    return year_first.try_cast("date")

@@ -3,14 +3,12 @@
 `from_json` with a typed schema gives up on a whole document over one bad member, and the variant
 type rejects repeated names. Reading every value as text avoids both, but then the string "1" and
 the number 1 look alike. So every string literal is given a leading mark before parsing. The
-functions here pass such *marked values* around, and `as_string` and `as_number` end the chain.
+functions here pass such *marked values* around, and `as_string` and `as_text` end the chain.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonecast.functions.cells import number_cell
-
 _MARK = "~"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -52,6 +50,6 @@ def as_string(value: Column) -> Column:
     return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
-def as_number(value: Column) -> Column:
-    """A marked value that is a number or a string holding one, else null."""
-    return number_cell(F.coalesce(as_string(value), value))
+def as_text(value: Column) -> Column:
+    """The content of a marked string, or any other marked value as it is written."""
+    return F.regexp_replace(value, f"^{_MARK}", "")

@@ -28,7 +28,7 @@ def steady_mean(column: str) -> Column:
 
     Min-max scaling would otherwise stretch the summing error of a constant signal from 0 to 1.
     """
-    return clamp(F.avg(column), F.min(column), F.max(column))
+    return F.expr(f"least(greatest(avg({column}), min({column})), max({column}))")
 
 
 def sum_where(condition: Column, count: str) -> Column:

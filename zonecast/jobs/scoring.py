@@ -14,10 +14,11 @@ from zonecast.extraction.ingest import RECORD_KEYS
 from zonecast.functions.formula import SCORE
 from zonecast.jobs.ingestion import run_ingestion
 from zonecast.jobs.locations import Locations
+from zonecast.operators.features import ZONE
 from zonecast.operators.monthly import MONTH, monthly_zone_scores
 from zonecast.operators.scoring import score_market, with_projections
 from zonecast.operators.tuning import GRID_STEP, MIN_HISTORY_ROWS, tune_weights
-from zonecast.plans.staging import stage
+from zonecast.plans.staging import concurrently, stage
 from zonecast.sources import files
 from zonecast.sources.datasets import HISTORY, MARKET, MUNICIPAL, Dataset, usable_rows
 from zonecast.sources.scores import SCORE_COLUMNS, write_scores
@@ -71,11 +72,15 @@ def run_scoring(
     if tune and not files.exists(spark, locations.history):
         logger.warning("No history at %s; keeping the saved weights", locations.history)
         tune = False
-    weights = run_tuning(spark, locations) if tune else saved_weights(spark, locations)
 
     ids = [name for name in (MARKET.record_id, *RECORD_KEYS) if name in market.columns]
-    scores = with_projections(score_market(market, municipal, weights))
-    scores = stage(scores.select(*ids, *SCORE_COLUMNS))
+    # Bounds, sorting and the caller each read the market rows, so they are typed only once.
+    typed, weights = concurrently(
+        spark,
+        lambda: stage(market.select(*ids, *ZONE, *MARKET.numbers)),
+        lambda: run_tuning(spark, locations) if tune else stage(saved_weights(spark, locations)),
+    )
+    scores = with_projections(score_market(typed, municipal, weights)).select(*ids, *SCORE_COLUMNS)
     write_scores(scores, locations.scores)
     return scores
 

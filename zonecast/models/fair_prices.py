@@ -20,8 +20,8 @@ from zonecast.operators.listings import sightings
 from zonecast.operators.prices import PRICE, priced
 from zonecast.operators.spelling import folded_name
 from zonecast.plans.lookup import Lookup, SingleRow
-from zonecast.plans.ordered import medians
-from zonecast.plans.staging import stage
+from zonecast.plans.running import medians
+from zonecast.plans.staging import concurrently, stage
 
 # Words of a title that tell the kind of property.
 _KINDS = (
@@ -129,16 +129,16 @@ def fit(training: DataFrame) -> FairPriceModel:
     coefficients = _fit_effects(rows)
 
     net_price = (F.col("log_price") - _effect(coefficients)).alias("net_price")
-    levels = medians(rows.groupBy(*_PLACE, net_price).count(), _PLACE, "net_price")
+    levels = medians(rows.select(*_PLACE, net_price), _PLACE, "net_price")
     zones = Lookup(levels.withColumnRenamed("median", "zone_level"), _PLACE)
     pooled = F.expr("sum(zone_level * row_count) / sum(row_count)")
     last_years = rows.agg(F.max("years")).scalar()
-    return FairPriceModel(
-        coefficients,
-        zones,
-        Lookup(zones.table.groupBy("city_key").agg(pooled.alias("city_level")), ["city_key"]),
-        SingleRow(zones.table.agg(pooled.alias("overall_level")).withColumn("last_years", last_years)),
+    per_city = zones.table.groupBy("city_key").agg(pooled.alias("city_level"))
+    in_all = zones.table.agg(pooled.alias("overall_level")).withColumn("last_years", last_years)
+    cities, overall = concurrently(
+        training.sparkSession, lambda: Lookup(per_city, ["city_key"]), lambda: SingleRow(in_all)
     )
+    return FairPriceModel(coefficients, zones, cities, overall)
 
 
 def median_relative_error(predictions: DataFrame) -> float | None:

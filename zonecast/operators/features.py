@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.formula import LEAD, MARKET_SIGNALS
 from zonecast.functions.numbers import clamp, ratio_or_zero, steady_mean
 from zonecast.plans.lookup import Lookup
-from zonecast.plans.staging import concurrently, stage
+from zonecast.plans.staging import concurrently
 
 ZONE = ("city", "zone")
 
@@ -39,57 +39,77 @@ def lead_totals(municipal: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def roll_up_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`LEAD_TOTALS` at a coarser grain."""
+def _roll_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.groupBy(*keys).agg(*(how(name).alias(name) for name, how in LEAD_TOTALS.items()))
 
 
-def _means() -> Column:
-    count = F.col("declarations")
-    lead = clamp(F.col("impact_sum") / count, F.col("impact_min"), F.col("impact_max"))
-    return F.struct(
-        lead.alias(LEAD),
-        (F.col("lat_sum") / count).alias("lat"),
-        (F.col("lon_sum") / count).alias("lon"),
-    )
+def means_of_totals() -> Column:
+    """The mean impact, `lat` and `lon` as one struct, from the columns of `LEAD_TOTALS`."""
+    lead = clamp(F.expr("impact_sum / declarations"), F.col("impact_min"), F.col("impact_max"))
+    position = (F.expr(f"{axis}_sum / declarations AS {axis}") for axis in ("lat", "lon"))
+    return F.struct(lead.alias(LEAD), *position)
 
 
 def lead_means(municipal: DataFrame) -> DataFrame:
     """Mean impact and position per zone and per city. A city's row has an empty zone."""
     zones = lead_totals(municipal, ZONE)
-    cities = roll_up_totals(zones, ["city"]).selectExpr("*", "'city' AS grain", "'' AS zone")
+    cities = _roll_up(zones, ["city"]).selectExpr("*", "'city' AS grain", "'' AS zone")
     both = zones.withColumn("grain", F.lit("zone")).unionByName(cities)
-    return both.withColumn("means", _means()).select("grain", *ZONE, "declarations", "means.*")
+    averaged = both.withColumn("means", means_of_totals())
+    return averaged.select("grain", *ZONE, "declarations", "means.*")
 
 
-def means_lookup(totals: DataFrame, keys: Sequence[str]) -> Lookup:
-    """Totals and their means by key. The means are named after the last key, zone or city."""
-    return Lookup(totals.withColumn(f"_{keys[-1]}_means", _means()), keys)
+def _zone_else_city(rows: DataFrame) -> DataFrame:
+    """Turn `zone_means` and `city_means` into the lead, `lat`, `lon` and their `match_level`."""
+    means = F.coalesce("zone_means", "city_means")
+    level = F.when(F.isnotnull("zone_means"), "zone").when(F.isnotnull("city_means"), "city")
+    found = {name: means[name] for name in (LEAD, "lat", "lon")} | {"match_level": level}
+    return rows.withColumns(found).drop("zone_means", "city_means")
 
 
 @dataclass(frozen=True)
 class MunicipalLead:
-    """The means of declarations per zone, and per city for zones that have none."""
+    """The `zone_means` of declarations, and their `city_means` for zones that have none.
+
+    Further columns of `cities`, such as weights, are handed on along with the means.
+    """
 
-    zones: Lookup
-    cities: Lookup
+    zones: DataFrame
+    cities: DataFrame
+    scope: Sequence[str] = ()
 
     @classmethod
     def of(cls, municipal: DataFrame, scope: Sequence[str] = ()) -> "MunicipalLead":
-        """Work out both grains from one pass over the declarations."""
-        zone_keys, city_keys = [*scope, *ZONE], [*scope, "city"]
-        zones = means_lookup(lead_totals(municipal, zone_keys), zone_keys)
-        return cls(zones, means_lookup(roll_up_totals(zones.table, city_keys), city_keys))
-
-    def attach(self, rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-        """Add the lead, `lat`, `lon` and their `match_level`. Rows of a city without any
-        declaration are dropped, or get nulls."""
-        rows = self.zones.attach(rows, "left", ["_zone_means"])
-        rows = self.cities.attach(rows, "left" if keep_unmatched else "inner", ["_city_means"])
-        means = F.coalesce("_zone_means", "_city_means")
-        level = F.when(F.isnotnull("_zone_means"), "zone").when(F.isnotnull("_city_means"), "city")
-        found = {name: means[name] for name in (LEAD, "lat", "lon")} | {"match_level": level}
-        return rows.withColumns(found).drop("_zone_means", "_city_means")
+        """Work out both grains from one aggregation of the declarations."""
+        zone_keys, city_keys, means = [*scope, *ZONE], [*scope, "city"], means_of_totals()
+        totals = lead_totals(municipal, zone_keys)
+        zones = totals.select(*zone_keys, means.alias("zone_means"))
+        cities = _roll_up(totals, city_keys).select(*city_keys, means.alias("city_means"))
+        return cls(zones, cities, scope)
+
+    def join(self, zones: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+        """Add the lead and position to a table with one row per zone, in which no zone is hot.
+
+        Zones of a city without any declaration are dropped, or get nulls.
+        """
+        own = zones.join(self.zones, [*self.scope, *ZONE], "left")
+        both = own.join(self.cities, [*self.scope, "city"], "left" if keep_unmatched else "inner")
+        return _zone_else_city(both)
+
+
+class LeadLookup:
+    """A stored `MunicipalLead`, for market rows, of which one zone may have a great many."""
+
+    def __init__(self, lead: MunicipalLead):
+        self._zones, self._cities = concurrently(
+            lead.zones.sparkSession,
+            lambda: Lookup(lead.zones, [*lead.scope, *ZONE]),
+            lambda: Lookup(lead.cities, [*lead.scope, "city"]),
+        )
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the lead and position. Rows of a city without any declaration are dropped."""
+        return _zone_else_city(self._cities.attach(self._zones.attach(rows, "left")))
 
 
 def with_market_signals(market: DataFrame) -> DataFrame:
@@ -105,7 +125,7 @@ def with_market_signals(market: DataFrame) -> DataFrame:
 
 def zone_features(market: DataFrame, municipal: DataFrame) -> DataFrame:
     """Every market row of a city with declarations, with its six signals and a position."""
-    return MunicipalLead.of(municipal).attach(with_market_signals(market))
+    return LeadLookup(MunicipalLead.of(municipal)).attach(with_market_signals(market))
 
 
 def signal_ranges(signals: Sequence[str]) -> list[Column]:
@@ -114,21 +134,18 @@ def signal_ranges(signals: Sequence[str]) -> list[Column]:
 
 
 def market_zones(market: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per zone: `row_count`, and the range and mean of each market signal, the mean under the
-    signal's own name. A hot zone shrinks to one row per task before the shuffle."""
+    """Per zone: `row_count`, and each market signal's range and, under its own name, its mean.
+
+    A hot zone shrinks to one row per task before the shuffle.
+    """
     summary = (
         F.count("*").alias("row_count"),
         *signal_ranges(MARKET_SIGNALS),
         *(steady_mean(signal).alias(signal) for signal in MARKET_SIGNALS),
     )
-    return stage(with_market_signals(market).groupBy(*scope, *ZONE).agg(*summary))
+    return with_market_signals(market).groupBy(*scope, *ZONE).agg(*summary)
 
 
-def zone_profiles(market: DataFrame, municipal: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """`market_zones` with the municipal lead attached: `zone_features` condensed to zones."""
-    zones, lead = concurrently(
-        market.sparkSession,
-        lambda: market_zones(market, scope),
-        lambda: MunicipalLead.of(municipal, scope),
-    )
-    return lead.attach(zones)
+def zone_profiles(market: DataFrame, lead: MunicipalLead) -> DataFrame:
+    """`market_zones` with the municipal lead: `zone_features` condensed to one row per zone."""
+    return lead.join(market_zones(market, lead.scope))

@@ -13,13 +13,15 @@ from zonecast.functions.numbers import clamp, steady_mean, sum_where
 from zonecast.operators.features import ZONE
 from zonecast.plans.components import connected_components
 from zonecast.plans.lookup import Lookup, SingleRow
-from zonecast.plans.ordered import medians
 from zonecast.plans.proximity import Neighbourhoods, neighbourhoods
+from zonecast.plans.running import medians
 from zonecast.plans.staging import concurrently, stage
 
 NEIGHBOUR_KM = 2.0
 STRAY_KM = 25.0
 
+_CHAINED_PASSES = 4
+
 
 def is_located() -> Column:
     """Whether a declaration has a possible position that is not an extractor's stand-in."""
@@ -42,9 +44,8 @@ def median_positions(municipal: DataFrame) -> DataFrame:
     """
     located = municipal.where(is_located() & (F.col("city") != DEFAULT_CITY))
     coordinates = located.unpivot(list(ZONE), ["lat", "lon"], "axis", "degrees")
-    counts = coordinates.groupBy(*ZONE, "axis", "degrees").count()
     return (
-        medians(counts, [*ZONE, "axis"], "degrees")
+        medians(coordinates, [*ZONE, "axis"], "degrees")
         .groupBy(*ZONE)
         .agg(*(F.expr(f"max(if(axis = '{axis}', median, NULL)) {axis}") for axis in ("lat", "lon")))
     )
@@ -136,32 +137,50 @@ def _chebyshev_steps(tolerance: float) -> list[float]:
     return [1 / (1 + math.cos(math.pi * (k + 0.5) / passes) / 2) for k in range(passes)]
 
 
+def _smoothing_pass(around: Neighbourhoods, estimate: DataFrame, step: float) -> DataFrame:
+    """Move each zone's `lead` by `step` times its distance from what its equation asks for."""
+    values = estimate.selectExpr("id", "lead", "1L AS zones")
+    parts = around.part_values(values, {"lead": F.sum, "zones": F.sum})
+    # A zone lies within its own reach, so its link to itself takes it out of the sums again.
+    totals = (
+        around.reach.join(parts, "part_id")
+        .groupBy("probe_id")
+        .agg(
+            F.expr("max(own_lead) AS own_lead"),
+            F.expr("max(lead) FILTER (WHERE own_lead IS NOT NULL) AS lead"),
+            F.expr("sum(if(own_lead IS NULL, lead, -lead)) AS around"),
+            F.expr("sum(if(own_lead IS NULL, zones, -1)) AS neighbours"),
+        )
+    )
+    target = "if(neighbours = 0, own_lead, (own_lead + around / neighbours) / 2)"
+    moved = f"lead + {step!r}D * ({target} - lead) AS lead"
+    return totals.selectExpr("probe_id AS id", moved, "neighbours")
+
+
 def lead_spillover(
     municipal: DataFrame, radius_km: float = NEIGHBOUR_KM, tolerance: float = 1e-9
 ) -> DataFrame:
-    """Solve, for all zones at once: smoothed lead = (own lead + neighbours' mean smoothed lead) / 2."""
+    """Smooth the municipal lead, as public works also lift the zones around them.
+
+    A zone's `smoothed_lead` is half its `own_lead` plus half its neighbours' mean `smoothed_lead`.
+    These equations are solved for all zones together, by passes of one join each.
+    """
     leads = municipal.groupBy(*ZONE).agg(steady_mean("infra_impact_score").alias("own_lead"))
     zones = _with_ids(median_positions(municipal).join(leads, list(ZONE)))
     around = neighbourhoods(zones, zones, radius_km)
-    # An extra link to itself brings each zone its own values, so that a pass needs one join.
+    # An extra link to itself brings each zone its own values, which saves a join per pass.
     to_itself = zones.selectExpr("id AS probe_id", "id AS part_id", "own_lead")
     links = stage(around.reach.unionByName(to_itself, allowMissingColumns=True))
     around = Neighbourhoods(links, around.members and stage(around.members))
 
+    # With crowded places a pass reads the estimate twice, so that chained passes would double.
+    passes_per_stage = _CHAINED_PASSES if around.members is None else 1
+    steps = _chebyshev_steps(tolerance)
     estimate = zones.selectExpr("id", "own_lead AS lead")
-    for step in _chebyshev_steps(tolerance):
-        values = estimate.selectExpr("id", "lead", "1L AS zones")
-        parts = around.part_values(values, {"lead": F.sum, "zones": F.sum})
-        # A zone lies within its own reach, so it is taken out of the sums again.
-        totals = links.join(parts, "part_id").groupBy("probe_id").agg(
-            F.expr("max(own_lead) AS own_lead"),
-            F.expr("max(lead) FILTER (WHERE own_lead IS NOT NULL) AS lead"),
-            F.expr("sum(if(own_lead IS NULL, lead, -lead)) AS around"),
-            F.expr("sum(if(own_lead IS NULL, zones, -1)) AS neighbours"),
-        )
-        target = "if(neighbours = 0, own_lead, (own_lead + around / neighbours) / 2)"
-        moved = f"lead + {step!r}D * ({target} - lead) AS lead"
-        estimate = stage(totals.selectExpr("probe_id AS id", moved, "neighbours"))
+    for number, step in enumerate(steps, 1):
+        estimate = _smoothing_pass(around, estimate, step)
+        if number % passes_per_stage == 0 or number == len(steps):
+            estimate = stage(estimate)
 
     extremes = SingleRow(zones.selectExpr("min(own_lead) AS lowest", "max(own_lead) AS highest"))
     smoothed = clamp(F.col("lead"), F.col("lowest"), F.col("highest")).alias("smoothed_lead")

@@ -4,21 +4,19 @@ Portals give no ids, so a *listing* is one combination of `LISTING`, and each ma
 it with a price is a *sighting*.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.formula import HIGH_GROWTH
 from zonecast.functions.numbers import month_number, month_start
 from zonecast.operators.features import ZONE, with_market_signals
+from zonecast.plans.hot_keys import split_by_heat
 from zonecast.plans.lookup import Lookup
-from zonecast.plans.ordered import (
-    SLICE,
-    Running,
-    first_per_key,
-    newest_per_key,
-    ordered_slices,
-    with_running,
-)
+from zonecast.plans.ordered import first_per_key, newest_per_key
+from zonecast.plans.running import SLICE, Running, ordered_slices, with_running
+from zonecast.plans.staging import stage
 
 LISTING = ("portal", *ZONE, "property_title", "area_sqft")
 SIGHTING_ORDER = ("scraped_at", "row_id")
@@ -29,8 +27,23 @@ def sightings(market: DataFrame) -> DataFrame:
     return market.dropna(subset=list(LISTING)).where("price_current > 0")
 
 
-def _join_runs(runs: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Merge each key's consecutive runs of sightings into one, counting what changes between them."""
+def _as_runs(seen: DataFrame) -> DataFrame:
+    """Make each sighting a *run* of its own, a run being a stretch of a listing's history."""
+    return seen.selectExpr(
+        "*",
+        "1L AS sightings",
+        "1 AS months_seen",
+        "scraped_at AS first_seen",
+        "scraped_at AS last_seen",
+        "price_current AS first_price",
+        "price_current AS last_price",
+        "0L AS price_cuts",
+        "0L AS price_rises",
+    )
+
+
+def _join_runs(runs: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Merge each key's consecutive runs into one, counting what changes between them."""
     timeline = Window.partitionBy(*keys).orderBy(*order)
     linked = runs.select(
         "*",
@@ -54,25 +67,18 @@ def _join_runs(runs: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 def price_history(market: DataFrame) -> DataFrame:
     """Per listing: when it was seen, at what first and last price, and how often the price moved.
 
-    Sightings are condensed slice by slice first, so even one endlessly repeated listing is
-    shared among many tasks.
+    An endlessly repeated listing is condensed slice by slice first, so that many tasks share it.
     """
-    seen = sightings(market).select(*LISTING, *SIGHTING_ORDER, "price_current")
-    single = ordered_slices(seen, LISTING, SIGHTING_ORDER).selectExpr(
-        *LISTING,
-        SLICE,
-        "row_id",
-        "1L AS sightings",
-        "1 AS months_seen",
-        "scraped_at AS first_seen",
-        "scraped_at AS last_seen",
-        "price_current AS first_price",
-        "price_current AS last_price",
-        "0L AS price_cuts",
-        "0L AS price_rises",
-    )
-    per_slice = _join_runs(single, [*LISTING, SLICE], ["first_seen", "row_id"])
-    return _join_runs(per_slice, list(LISTING), [SLICE])
+
+    def at_once(seen: DataFrame) -> DataFrame:
+        return _join_runs(_as_runs(seen), LISTING, SIGHTING_ORDER)
+
+    def by_slices(seen: DataFrame) -> DataFrame:
+        runs = _as_runs(ordered_slices(seen, LISTING, SIGHTING_ORDER))
+        return _join_runs(_join_runs(runs, [*LISTING, SLICE], SIGHTING_ORDER), LISTING, [SLICE])
+
+    seen = stage(sightings(market).select(*LISTING, *SIGHTING_ORDER, "price_current"))
+    return split_by_heat(seen, LISTING, ordinary=at_once, hot=by_slices)
 
 
 def cross_portal_matches(market: DataFrame, tolerance_percent: float = 3) -> DataFrame:
@@ -82,22 +88,16 @@ def cross_portal_matches(market: DataFrame, tolerance_percent: float = 3) -> Dat
     With both portals' sightings in one order of price, the nearest offer is the last one at or
     below or the first one at or above, so no pairs are formed.
     """
-    offers = sightings(market).select(
-        *ZONE,
-        "area_sqft",
-        month_number("scraped_at").alias("month"),
-        F.col("price_current").alias("price"),
-        "row_id",
-        "portal",
-        F.expr("if(portal = 'B', struct(price_current AS price, ~row_id AS id), NULL) AS as_lower"),
-        F.expr("if(portal = 'B', struct(price_current AS price, row_id AS id), NULL) AS as_upper"),
-    )
-    flanked = with_running(
-        offers,
-        [*ZONE, "area_sqft", "month"],
-        ["price", "row_id"],
-        {"lower": Running(F.max, "as_lower"), "upper": Running(F.min, "as_upper", "from")},
+    keys = [*ZONE, "area_sqft", "month"]
+    dated = sightings(market).withColumn("month", month_number("scraped_at"))
+    # Among lower offers of equal price the greatest wins, so their ids are stored inverted.
+    offers = stage(dated.selectExpr(*keys, "price_current AS price", "row_id", "portal")).selectExpr(
+        "*",
+        "if(portal = 'B', struct(price, ~row_id AS id), NULL) AS as_lower",
+        "if(portal = 'B', struct(price, row_id AS id), NULL) AS as_upper",
     )
+    flanks = {"lower": Running(F.max, "as_lower"), "upper": Running(F.min, "as_upper", "from")}
+    flanked = with_running(offers, keys, ["price", "row_id"], flanks)
 
     def candidate(side: str, row_id: str) -> Column:
         fields = f"abs({side}.price - price) AS gap, {row_id} AS row_id, {side}.price"

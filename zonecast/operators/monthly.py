@@ -9,15 +9,14 @@ from zonecast.functions.formula import tier_label
 from zonecast.functions.numbers import month_start, two_decimals
 from zonecast.operators import features, reports, scoring
 from zonecast.operators.features import ZONE
-from zonecast.plans.lookup import Lookup
 from zonecast.plans.staging import concurrently, stage
 from zonecast.sources.weights import VERSION_ORDER, parse_weights
 
 MONTH = "month_start"
 
 
-def _lead_so_far(zones: DataFrame, totals: DataFrame, place: Sequence[str]) -> Lookup:
-    """The means of all declarations up to each month in which the place has market rows.
+def _lead_so_far(zones: DataFrame, totals: DataFrame, place: Sequence[str]) -> DataFrame:
+    """The means of all declarations up to each month in which a zone or city has market rows.
 
     A place has one row per month here, so its window is small however busy the place is.
     """
@@ -34,7 +33,8 @@ def _lead_so_far(zones: DataFrame, totals: DataFrame, place: Sequence[str]) -> L
     cumulated = timeline.withColumns(
         {name: combine(name).over(so_far) for name, combine in features.LEAD_TOTALS.items()}
     )
-    return features.means_lookup(cumulated.where("market_zones > 0 AND declarations > 0"), keys)
+    means = features.means_of_totals().alias(f"{place[-1]}_means")
+    return cumulated.where("market_zones > 0 AND declarations > 0").select(*keys, means)
 
 
 def _weights_in_force(zones: DataFrame, versions: DataFrame) -> DataFrame:
@@ -64,14 +64,10 @@ def monthly_zone_scores(market: DataFrame, municipal: DataFrame, versions: DataF
         lambda: features.market_zones(market, [MONTH]),
         lambda: stage(features.lead_totals(municipal, [MONTH, *ZONE])),
     )
-    zone_means, city_means, weights = concurrently(
-        market.sparkSession,
-        lambda: _lead_so_far(zones, totals, ZONE),
-        lambda: _lead_so_far(zones, totals, ["city"]),
-        lambda: scoring.CityWeights(_weights_in_force(zones, versions), [MONTH]),
-    )
-    zones = weights.attach(features.MunicipalLead(zone_means, city_means).attach(zones))
-    scores = scoring.with_score(scoring.ZoneContext(zones, [MONTH]).components(market))
+    cities = _lead_so_far(zones, totals, ["city"])
+    cities = scoring.with_weights(cities, stage(_weights_in_force(zones, versions)), [MONTH])
+    lead = features.MunicipalLead(_lead_so_far(zones, totals, ZONE), cities, [MONTH])
+    scores = scoring.with_score(scoring.ZoneContext(lead.join(zones), [MONTH]).components(market))
     return reports.zone_scores(scores, [MONTH]).select(
         MONTH, *ZONE, "row_count", "zone_score", "zone_tier"
     )

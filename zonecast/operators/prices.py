@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.numbers import month_number, month_start
 from zonecast.operators.features import ZONE
 from zonecast.plans.lookup import Lookup
-from zonecast.plans.ordered import medians
+from zonecast.plans.running import medians
 from zonecast.plans.staging import stage
 
 PRICE = "price_psf_current"
@@ -21,7 +21,7 @@ def observed_velocity(market: DataFrame) -> DataFrame:
     """Each zone's monthly median price, against its own median twelve months earlier."""
     keys = [*ZONE, "month_start"]
     dated = priced(market).withColumn("month_start", month_start("scraped_at"))
-    months = medians(dated.groupBy(*keys, PRICE).count(), keys, PRICE)
+    months = medians(stage(dated.select(*keys, PRICE)), keys, PRICE)
     year_ago = Window.partitionBy(*ZONE).orderBy(month_number("month_start")).rangeBetween(-12, -12)
     return months.withColumn("earlier", F.max("median").over(year_ago)).selectExpr(
         *keys,
@@ -35,13 +35,12 @@ def observed_velocity(market: DataFrame) -> DataFrame:
 def price_outliers(market: DataFrame, min_rows: int = 10, deviations: float = 6) -> DataFrame:
     """Rows further from their zone's median price than so many median absolute deviations."""
     prices = stage(priced(market).select("row_id", *ZONE, PRICE))
-    centres = medians(prices.groupBy(*ZONE, PRICE).count(), ZONE, PRICE)
-    centres = centres.where(F.col("row_count") >= min_rows).withColumnRenamed("median", "median_psf")
+    centres = medians(prices, ZONE, PRICE).withColumnRenamed("median", "median_psf")
+    centres = centres.where(F.col("row_count") >= min_rows)
     judged = Lookup(centres, ZONE, frequency="row_count").attach(prices, columns=["median_psf"])
 
     gap = F.abs(F.col(PRICE) - F.col("median_psf"))
-    keys = [*ZONE, "median_psf"]
-    spreads = medians(judged.groupBy(*keys, gap.alias("gap")).count(), keys, "gap")
+    spreads = medians(judged.withColumn("gap", gap), [*ZONE, "median_psf"], "gap")
     return (
         Lookup(spreads, ZONE, frequency="row_count")
         .attach(prices)

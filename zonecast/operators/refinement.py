@@ -16,11 +16,11 @@ from zonecast.operators.tuning import (
     SERIES,
     SERIES_PAIRS,
     covariance_with,
-    dot,
+    weighted_sum,
 )
-from zonecast.plans.lookup import shuffle_partitions
 from zonecast.plans.ordered import first_per_key
 from zonecast.plans.staging import stage
+from zonecast.session import shuffle_partitions
 
 _FREE_WEIGHT = 1 - len(WEIGHTS) * LOWEST_WEIGHT
 # The allowed triples form a triangle. In each corner one component has all the free weight.
@@ -31,10 +31,12 @@ def _corner_moments(moments: DataFrame) -> DataFrame:
     """Add the covariances of the corners' scores with each other (`s<i><j>`) and returns (`c<i>`)."""
     corners = [[LOWEST_WEIGHT + _FREE_WEIGHT * (i == k) for i in _CORNERS] for k in _CORNERS]
     with_series = [[covariance_with(corner, i) for i in range(len(SERIES))] for corner in corners]
-    return moments.withColumns(
-        {f"c{i}": with_series[i][RETURN] for i in _CORNERS}
-        | {f"s{i}{j}": dot(corners[j], with_series[i][:RETURN]) for i in _CORNERS for j in _CORNERS}
+    with_returns = (f"{with_series[i][RETURN]} AS c{i}" for i in _CORNERS)
+    with_corners = (
+        f"{weighted_sum(corners[j], with_series[i][:RETURN])} AS s{i}{j}"
+        for i, j in itertools.product(_CORNERS, _CORNERS)
     )
+    return moments.selectExpr("*", *with_returns, *with_corners)
 
 
 def _stationary_mixes() -> Iterator[Sequence[str]]:

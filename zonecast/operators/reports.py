@@ -10,9 +10,8 @@ from zonecast.functions.formula import EMERGING_CEILING, HIGH_GROWTH, HORIZON_MO
 from zonecast.functions.geo import mercator_tile
 from zonecast.functions.numbers import sum_where
 from zonecast.operators.features import ZONE, MunicipalLead
-from zonecast.operators.scoring import CityWeights
+from zonecast.operators.scoring import with_weights
 from zonecast.plans.ordered import first_per_key, numbered
-from zonecast.plans.staging import concurrently, stage
 from zonecast.sources.datasets import MARKET, is_complete, typed_rows
 
 
@@ -43,13 +42,19 @@ def top_hotspots(scores: DataFrame, count: int = 5) -> DataFrame:
 
 def map_centres(zones: DataFrame) -> DataFrame:
     """The mean position of the market rows, overall and per city, from their `zone_profiles`."""
-    centre = (
-        F.expr("coalesce(sum(row_count), 0) AS row_count"),
+    cities = zones.groupBy("city").agg(
+        F.sum("row_count").alias("row_count"),
         F.expr("sum(lat * row_count) / sum(row_count) AS lat"),
         F.expr("sum(lon * row_count) / sum(row_count) AS lon"),
     )
-    overall = zones.agg(*centre).selectExpr("'all' AS scope", "'' AS city", "*")
-    return overall.union(zones.groupBy("city").agg(*centre).selectExpr("'city' AS scope", "*"))
+    overall = cities.selectExpr(
+        "'all' AS scope",
+        "'' AS city",
+        "coalesce(sum(row_count), 0) AS row_count",
+        "sum(lat * row_count) / sum(row_count) AS lat",
+        "sum(lon * row_count) / sum(row_count) AS lon",
+    )
+    return overall.unionByName(cities.withColumn("scope", F.lit("city")))
 
 
 def zone_scores(scores: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -130,20 +135,15 @@ def city_input_coverage(
     raw_market: DataFrame, municipal: DataFrame, weights: DataFrame | None
 ) -> DataFrame:
     """What becomes of each city's raw market rows in scoring, and which weights apply."""
-    counts = (
+    zones = (
         typed_rows(raw_market, MARKET)
         .groupBy(*ZONE)
         .agg(F.count("*").alias("raw"), F.count_if(is_complete(MARKET)).alias("usable"))
     )
-    zones, lead, city_weights = concurrently(
-        raw_market.sparkSession,
-        lambda: stage(counts),
-        lambda: MunicipalLead.of(municipal),
-        lambda: CityWeights(weights),
-    )
     level = F.col("match_level")
     cities = (
-        lead.attach(zones, keep_unmatched=True)
+        MunicipalLead.of(municipal)
+        .join(zones, keep_unmatched=True)
         .groupBy("city")
         .agg(
             F.sum("raw").alias("raw_rows"),
@@ -153,4 +153,4 @@ def city_input_coverage(
             sum_where(level.isNull(), "usable").alias("unmatched_rows"),
         )
     )
-    return city_weights.attach(cities).select(*cities.columns, "weights_from")
+    return with_weights(cities, weights).select(*cities.columns, "weights_from")

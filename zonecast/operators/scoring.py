@@ -6,6 +6,7 @@ the rows, so they go through a single join, and through no shuffle if it can be
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,41 +24,52 @@ from zonecast.functions.formula import (
     WEIGHTS,
 )
 from zonecast.functions.numbers import clamp, two_decimals
-from zonecast.operators.features import ZONE, signal_ranges, with_market_signals, zone_profiles
+from zonecast.operators.features import (
+    ZONE,
+    MunicipalLead,
+    signal_ranges,
+    with_market_signals,
+    zone_profiles,
+)
 from zonecast.plans.lookup import Lookup, SingleRow, per_scope
-from zonecast.plans.staging import concurrently
+from zonecast.plans.staging import stage
 
 Bounds = Lookup | SingleRow
 
 
-class CityWeights:
-    """Weights by city: the city's own entry, else the entry 'default', else the built-in ones."""
-
-    def __init__(self, entries: DataFrame | None, scope: Sequence[str] = ()):
-        self._own = self._default = None
-        if entries is not None:
-            packed = entries.select(*scope, "city", F.struct(*WEIGHTS).alias("_own"))
-            self._own = Lookup(packed, [*scope, "city"])
-            default = self._own.table.where(F.col("city") == DEFAULT_CITY)
-            renamed = (f"_own.{name} AS _default_{name}" for name in WEIGHTS)
-            self._default = per_scope(default.selectExpr(*scope, *renamed), scope)
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the three weights, and `weights_from` to tell which kind applied."""
-        if self._own is None:
-            built_in = BUILT_IN_WEIGHTS | {"weights_from": "built_in"}
-            return rows.withColumns({name: F.lit(value) for name, value in built_in.items()})
-        defaults = [f"_default_{name}" for name in WEIGHTS]
-        origin = F.when(F.isnotnull("_own"), "city").when(F.isnotnull(defaults[0]), "default")
-        chosen = {
-            name: F.coalesce(f"_own.{name}", f"_default_{name}", F.lit(built_in))
-            for name, built_in in BUILT_IN_WEIGHTS.items()
-        }
-        return (
-            self._default.attach(self._own.attach(rows, "left"), "left")
-            .withColumns(chosen | {"weights_from": origin.otherwise("built_in")})
-            .drop("_own", *defaults)
-        )
+def with_weights(
+    cities: DataFrame, entries: DataFrame | None, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Add each city's weights: its own entry, else the entry 'default', else the built-in ones.
+
+    `weights_from` tells which applied. The `scope` columns pick among several sets of entries.
+    """
+    if entries is None:
+        built_in = BUILT_IN_WEIGHTS | {"weights_from": "built_in"}
+        return cities.withColumns({name: F.lit(value) for name, value in built_in.items()})
+
+    own = entries.select(*scope, "city", F.struct(*WEIGHTS).alias("_own"))
+    default = own.where(F.col("city") == DEFAULT_CITY).selectExpr(*scope, "_own AS _default")
+    offered = cities.join(own, [*scope, "city"], "left")
+    if scope:
+        offered = offered.join(default, list(scope), "left")
+    else:
+        offered = offered.withColumn("_default", default.scalar())
+    chosen = {
+        name: F.coalesce(f"_own.{name}", f"_default.{name}", F.lit(built_in))
+        for name, built_in in BUILT_IN_WEIGHTS.items()
+    }
+    origin = F.when(F.isnotnull("_own"), "city").when(F.isnotnull("_default"), "default")
+    chosen["weights_from"] = origin.otherwise("built_in")
+    return offered.withColumns(chosen).drop("_own", "_default")
+
+
+def weighted_lead(
+    municipal: DataFrame, weights: DataFrame | None, scope: Sequence[str] = ()
+) -> MunicipalLead:
+    """The municipal lead with each city's weights, so that one join by city brings both."""
+    lead = MunicipalLead.of(municipal, scope)
+    return replace(lead, cities=with_weights(lead.cities, weights))
 
 
 def row_bounds(rows: DataFrame, scope: Sequence[str] = ()) -> Bounds:
@@ -94,18 +106,6 @@ def with_projections(scores: DataFrame, horizons: Sequence[int] = HORIZON_MONTHS
     return scores.withColumns({f"projection_{m}m": formula.projection(score, m) for m in horizons})
 
 
-def weighted_zones(
-    market: DataFrame, municipal: DataFrame, weights: DataFrame | None, scope: Sequence[str] = ()
-) -> DataFrame:
-    """`zone_profiles` with each city's weights."""
-    zones, city_weights = concurrently(
-        market.sparkSession,
-        lambda: zone_profiles(market, municipal, scope),
-        lambda: CityWeights(weights),
-    )
-    return city_weights.attach(zones)
-
-
 class ZoneContext:
     """What all market rows of a zone share: the columns added to its profile, such as weights."""
 
@@ -135,8 +135,8 @@ def score_market(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """Score every market row whose city has a declaration. The rows keep their own columns."""
-    context = ZoneContext(weighted_zones(market, municipal, weights, scope), scope)
-    return with_score(context.components(market))
+    zones = zone_profiles(market, weighted_lead(municipal, weights, scope))
+    return with_score(ZoneContext(zones, scope).components(market))
 
 
 def explain_scores(scores: DataFrame) -> DataFrame:
@@ -155,5 +155,5 @@ def zone_components(market: DataFrame, municipal: DataFrame) -> DataFrame:
     Components are linear in the signals, so scaling a zone's mean signals gives its mean
     components, and one pass over the market rows is enough.
     """
-    zones = zone_profiles(market, municipal)
+    zones = stage(zone_profiles(market, MunicipalLead.of(municipal)))
     return with_components(zones, zone_bounds(zones)).select(*ZONE, *COMPONENTS)

@@ -12,8 +12,7 @@ from zonecast.functions.formula import DEFAULT_CITY
 from zonecast.functions.text import WHITE_SPACE
 from zonecast.operators.features import ZONE
 from zonecast.plans.ordered import first_per_key
-
-_PATTERN = ("city", "pattern")
+from zonecast.session import shuffle_partitions
 
 
 def folded_name(name: str) -> Column:
@@ -27,15 +26,17 @@ def _with_patterns(zones: DataFrame) -> DataFrame:
     Digits are never left out, as 'Sector 14' is not a misspelling of 'Sector 15'. The cut -1
     stands for the whole name, so that an exact match is not hidden by a busier near match.
     """
+    # Cutting multiplies the rows, so partitions that look small must not be merged before it.
     cuts = (
-        zones.withColumn("folded", folded_name("zone"))
+        zones.repartition(shuffle_partitions(zones.sparkSession), *ZONE)
+        .withColumn("folded", folded_name("zone"))
         .selectExpr("*", "explode(sequence(-1, length(folded))) AS cut")
         .selectExpr("*", "explode(array(0, 1)) AS gap")
         .where("gap = 0 OR cut >= 0 AND substr(folded, cut + 1, 1) RLIKE '[^0-9]'")
     )
     # A digest keeps the shuffled bytes linear in the length of a name.
     kept = "if(gap = 0, folded, overlay(folded, '', cut + 1, 1))"
-    return cuts.withColumn("pattern", F.expr(f"unhex(md5(concat(cut, ' ', {kept})))"))
+    return cuts.withColumn("pattern", F.expr(f"unhex(md5(concat_ws(' ', cut, {kept}, city)))"))
 
 
 def zone_spelling_matches(market: DataFrame, municipal: DataFrame) -> DataFrame:
@@ -50,11 +51,11 @@ def zone_spelling_matches(market: DataFrame, municipal: DataFrame) -> DataFrame:
     unmatched = offered.join(declared, list(ZONE), "left_anti")
 
     preference = (F.desc("declarations"), "matched_zone")
-    candidates = _with_patterns(declared).selectExpr(*_PATTERN, "zone matched_zone", "declarations")
+    candidates = _with_patterns(declared).selectExpr("pattern", "zone matched_zone", "declarations")
     matches = (
         _with_patterns(unmatched)
-        .selectExpr(*_PATTERN, "zone", "market_rows", "int(cut >= 0) AS edits")
-        .join(first_per_key(candidates, _PATTERN, preference), list(_PATTERN))
+        .selectExpr("pattern", *ZONE, "market_rows", "int(cut >= 0) AS edits")
+        .join(first_per_key(candidates, ["pattern"], preference), "pattern")
     )
     best = first_per_key(matches, ZONE, ["edits", *preference])
     return best.select(*ZONE, "matched_zone", "edits", "market_rows")

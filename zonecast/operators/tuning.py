@@ -6,17 +6,15 @@ instead of from the rows.
 """
 
 import itertools
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.formula import BUILT_IN_WEIGHTS, COMPONENTS, DEFAULT_CITY, ROI, WEIGHTS
 from zonecast.functions.numbers import clamp
 from zonecast.operators.scoring import row_bounds, with_components
-from zonecast.plans.ordered import first_per_key, newest_per_key
+from zonecast.plans.ordered import newest_per_key
 
 LOWEST_WEIGHT = 0.10
 GRID_STEP = 0.05
@@ -34,30 +32,35 @@ _CANCELLED = 1e-12
 # The grid is laid out in whole units of this size, so that steps add up exactly.
 _UNITS = 10_000
 
+# One weight per component, each a number or the name of a column.
+Weights = Sequence[str | float]
 
-def covariance(i: int, j: int) -> Column:
+
+def covariance(i: int, j: int) -> str:
     """The column of `city_moments` for two of `SERIES`."""
-    return F.col(f"cov_{min(i, j)}_{max(i, j)}")
+    return f"cov_{min(i, j)}_{max(i, j)}"
 
 
-def dot(left: Sequence[Column | float], right: Sequence[Column]) -> Column:
-    """The sum of products."""
-    return reduce(operator.add, (b * a for a, b in zip(left, right, strict=True)))
+def weighted_sum(weights: Weights, terms: Sequence[str]) -> str:
+    """SQL for the sum of each weight times its term."""
+    factors = (weight if isinstance(weight, str) else f"{weight!r}D" for weight in weights)
+    return f"({' + '.join(f'{a} * {b}' for a, b in zip(factors, terms, strict=True))})"
 
 
-def covariance_with(weights: Sequence[Column | float], series: int) -> Column:
-    """The covariance of the weighted sum of the components with one of `SERIES`."""
-    return dot(weights, [covariance(i, series) for i in range(len(weights))])
+def covariance_with(weights: Weights, series: int) -> str:
+    """SQL for the covariance of the weighted sum of the components with one of `SERIES`."""
+    return weighted_sum(weights, [covariance(i, series) for i in range(len(weights))])
 
 
-def correlation(weights: Sequence[Column | float] | None = None) -> Column:
+def correlation(weights: Weights = WEIGHTS) -> Column:
     """The Pearson correlation of the weighted sum with returns; null if either is constant."""
-    weights = weights or [F.col(name) for name in WEIGHTS]
-    variance = dot(weights, [covariance_with(weights, i) for i in range(len(weights))])
-    of_terms = dot([w * w for w in weights], [covariance(i, i) for i in range(len(weights))])
+    own = [weighted_sum([weight], [covariance(i, i)]) for i, weight in enumerate(weights)]
+    of_terms = weighted_sum(weights, own)
+    of_sum = weighted_sum(weights, [covariance_with(weights, i) for i in range(len(weights))])
     of_returns = covariance(RETURN, RETURN)
-    value = covariance_with(weights, RETURN) / F.sqrt(variance) / F.sqrt(of_returns)
-    return F.when((variance > _CANCELLED * of_terms) & (of_returns > 0), clamp(value, -1.0, 1.0))
+    both_vary = F.expr(f"{of_sum} > {_CANCELLED!r}D * {of_terms} AND {of_returns} > 0")
+    value = F.expr(f"{covariance_with(weights, RETURN)} / sqrt({of_sum}) / sqrt({of_returns})")
+    return F.when(both_vary, clamp(value, -1.0, 1.0))
 
 
 def scaled_history(history: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -85,13 +88,11 @@ def with_weight_grid(rows: DataFrame, step: float = GRID_STEP) -> DataFrame:
     stride, lowest = round(step * _UNITS), round(LOWEST_WEIGHT * _UNITS)
     if stride < 1:
         raise ValueError(f"The grid step must be at least {1 / _UNITS}, not {step}")
+    first = f"explode(sequence({lowest}, {_UNITS - 2 * lowest}, {stride})) AS _first"
+    second = f"explode(sequence({lowest}, {_UNITS - lowest} - _first, {stride})) AS _second"
     units = ("_first", "_second", f"({_UNITS} - _first - _second)")
-    return (
-        rows.selectExpr("*", f"explode(sequence({lowest}, {_UNITS - 2 * lowest}, {stride})) _first")
-        .selectExpr("*", f"explode(sequence({lowest}, {_UNITS - lowest} - _first, {stride})) _second")
-        .withColumns({name: F.expr(f"{share} / {_UNITS}") for name, share in zip(WEIGHTS, units)})
-        .drop("_first", "_second")
-    )
+    weights = (f"{share} / {_UNITS} AS {name}" for name, share in zip(WEIGHTS, units))
+    return rows.selectExpr("*", first).selectExpr("*", second).selectExpr(*rows.columns, *weights)
 
 
 def grid_correlations(moments: DataFrame, step: float = GRID_STEP) -> DataFrame:
@@ -104,18 +105,25 @@ def best_weights(moments: DataFrame, keys: Sequence[str], step: float = GRID_STE
     """Each key's best grid triple, ties going to the smaller municipal, then demand, weight.
 
     Where no triple correlates at all, the weights are the built-in ones and `correlation` is null.
+    The grid is walked twice, for the peak and then for the first triple that ties with it, which
+    costs less than sorting it once.
     """
-    value = F.col("correlation")
-    grid = grid_correlations(moments, step).select(*keys, *WEIGHTS, value, "history_rows")
-    judged = grid.withColumn("best", F.max(value).over(Window.partitionBy(*keys)))
-    winners = first_per_key(judged.where(value >= F.col("best") - _TIE), keys, WEIGHTS)
-    learned = F.col("best") > -1 + _TIE
-    return winners.select(
-        *keys,
-        *(F.when(learned, F.col(w)).otherwise(BUILT_IN_WEIGHTS[w]).alias(w) for w in WEIGHTS),
-        F.when(learned, value).alias("correlation"),
-        "history_rows",
+    carried = (F.first(name).alias(name) for name in moments.columns if name not in keys)
+    peak = F.max("correlation").alias("peak")
+    peaks = grid_correlations(moments, step).groupBy(*keys).agg(peak, *carried)
+
+    ties = F.expr(f"peak > {-1 + _TIE!r}D AND correlation >= peak - {_TIE!r}D")
+    turn = F.when(ties, F.col("w_municipal") * _UNITS + F.col("w_demand"))
+    winners = (
+        grid_correlations(peaks, step)
+        .withColumn("turn", turn)
+        .groupBy(*keys)
+        .agg(
+            *(F.min_by(name, "turn").alias(name) for name in (*WEIGHTS, "correlation")),
+            F.first("history_rows").alias("history_rows"),
+        )
     )
+    return winners.fillna(BUILT_IN_WEIGHTS)
 
 
 def tune_weights(

@@ -1,5 +1,8 @@
 """Checks on the scoring model: does it predict returns, and what does its output hinge on?"""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +10,11 @@ from zonecast.functions import formula
 from zonecast.functions.formula import BUILT_IN_WEIGHTS, ROI, SCORE, SIGNALS, WEIGHTS
 from zonecast.functions.numbers import two_decimals
 from zonecast.operators import scoring, tuning
-from zonecast.operators.features import ZONE
+from zonecast.operators.features import ZONE, LeadLookup, with_market_signals, zone_profiles
 from zonecast.plans.lookup import SingleRow
-from zonecast.plans.ordered import Running, numbered, with_ranks, with_running
-from zonecast.plans.staging import concurrently, stage
+from zonecast.plans.ordered import numbered
+from zonecast.plans.running import Running, with_ranks, with_running_in_slices
+from zonecast.plans.staging import stage
 
 # A return is known this many years after its signals were taken.
 _RETURN_YEARS = 2
@@ -47,7 +51,7 @@ def tuning_backtest(history: DataFrame, min_rows: int = tuning.MIN_HISTORY_ROWS)
 
 def roi_by_score_decile(history: DataFrame) -> DataFrame:
     """Observed returns by tenths of the history, ordered by its score under the built-in weights."""
-    scored = scoring.with_score(scoring.CityWeights(None).attach(tuning.scaled_history(history)))
+    scored = scoring.with_score(scoring.with_weights(tuning.scaled_history(history), None))
     placed = numbered(scored.select(SCORE, "history_id", ROI), [SCORE, "history_id"])
     decile = F.expr("int((10 * place + total - 1) DIV total)").alias("decile")
     return placed.groupBy(decile).agg(
@@ -66,13 +70,11 @@ def tuning_impact(
 
     Both scores are worked out side by side, so the rows need not be paired by a join.
     """
-    zones, tuned_weights = concurrently(
-        market.sparkSession,
-        lambda: scoring.weighted_zones(market, municipal, saved),
-        lambda: scoring.CityWeights(tuning.tune_weights(history)),
-    )
+    lead = scoring.weighted_lead(municipal, saved)
     saved_names = {weight: f"saved_{weight}" for weight in WEIGHTS}
-    context = scoring.ZoneContext(tuned_weights.attach(zones.withColumnsRenamed(saved_names)))
+    tuned = stage(tuning.tune_weights(history))
+    cities = scoring.with_weights(lead.cities.withColumnsRenamed(saved_names), tuned)
+    context = scoring.ZoneContext(zone_profiles(market, replace(lead, cities=cities)))
     pairs = context.components(market).select(
         "city",
         two_decimals(formula.points(list(saved_names.values()))).alias("saved"),
@@ -107,14 +109,19 @@ def _signal_values(rows: DataFrame, *others: str) -> DataFrame:
 
 
 def clipped_scores(
-    market: DataFrame, municipal: DataFrame, weights: DataFrame | None, tail_percent: int = 1
+    market: DataFrame,
+    municipal: DataFrame,
+    weights: DataFrame | None,
+    tail_percent: int = 1,
+    keep: Sequence[str] = ("row_id", *ZONE),
 ) -> DataFrame:
-    """Score between each signal's exact outer percentiles, so that one slip can't flatten the scale.
+    """Score between each signal's exact outer percentiles, so that no slip flattens the scale.
 
-    `clipped_signals` counts the row's values that lay outside those bounds.
+    `clipped_signals` counts the row's values that lay outside those bounds. Of the market's own
+    columns, those in `keep` remain.
     """
-    zones = scoring.weighted_zones(market, municipal, weights)
-    features = scoring.ZoneContext(zones).features(market)
+    lead = LeadLookup(scoring.weighted_lead(municipal, weights))
+    features = stage(lead.attach(with_market_signals(market)).select(*keep, *SIGNALS, *WEIGHTS))
     counts = _signal_values(features).groupBy("signal", "value").count()
 
     def holds(percent: int) -> str:
@@ -166,7 +173,7 @@ def signal_drift(features: DataFrame, history: DataFrame) -> DataFrame:
         "max(abs(try_divide(past_up_to, past_whole) - try_divide(now_up_to, now_whole))) largest_gap",
         f"if(sum(past) > 0, try_divide(sum(if({is_outside}, now, 0)), sum(now)), NULL) outside_share",
     )
-    cumulated = with_running(counts, ["signal"], ["value"], outputs)
+    cumulated = with_running_in_slices(counts, ["signal"], ["value"], outputs)
     drift = cumulated.groupBy("signal").agg(*map(F.expr, measures))
     names = features.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(SIGNALS))))
     return names.toDF("signal").join(drift, "signal", "left")

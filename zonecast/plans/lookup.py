@@ -1,30 +1,15 @@
 """Join many rows to a table with few rows per key, however unevenly the keys are spread."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.plans.staging import scratch_folder, stage, stage_at
+from zonecast.plans.hot_keys import estimated_counts, hot_keys
+from zonecast.plans.staging import scratch_folder, stage_at
+from zonecast.session import broadcast_limit
 from zonecast.sources import files
 
-# A key is split when it holds more than this share of an average shuffle partition.
-_SPLIT_SHARE = 0.25
-# Hot keys are looked for in this share of the rows. It affects the balance, never the result.
-_PROBE_FRACTION = 0.02
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
 
 class Lookup:
     """A table that is computed once, stored and measured, to be attached to rows by key.
@@ -43,7 +28,7 @@ class Lookup:
         self.table = stage_at(table, folder)
         self.keys = list(keys)
         self._frequency = frequency
-        self._is_small = files.size_in_bytes(spark, folder) <= _broadcast_limit(spark)
+        self._is_small = files.size_in_bytes(spark, folder) <= broadcast_limit(spark)
 
     def attach(
         self, rows: DataFrame, how: str = "inner", columns: Sequence[str] | None = None
@@ -52,29 +37,26 @@ class Lookup:
         table = self.table if columns is None else self.table.select(*self.keys, *columns)
         if self._is_small:
             return rows.join(F.broadcast(table), self.keys, how)
+        hot = hot_keys(self._counts(rows))
+        if hot is None:
+            return rows.join(table, self.keys, how)
 
-        hot_keys = F.broadcast(self._hot_keys(rows))
         splits = F.coalesce("_splits", F.lit(1))
         # A retried task salts its rows as before, and exact copies of a row still spread out.
-        salted = rows.withColumn("_salt", F.spark_partition_id()).join(hot_keys, self.keys, "left")
+        salted = rows.withColumn("_salt", F.spark_partition_id()).join(hot, self.keys, "left")
         salted = salted.withColumn("_salt", F.col("_salt") % splits).drop("_splits")
-        copies = table.join(hot_keys, self.keys, "left")
+        copies = table.join(hot, self.keys, "left")
         copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
         return salted.join(copies.drop("_splits"), [*self.keys, "_salt"], how).drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """Keys and their number of splits. Shares sum to 1, so there are few whatever the data."""
-        if self._frequency:
-            counts = self.table.select(*self.keys, F.col(self._frequency).alias("count"))
-        else:
-            counts = rows.sample(_PROBE_FRACTION, seed=0).groupBy(*self.keys).count()
-        share = F.try_divide(F.col("count"), counts.agg(F.sum("count")).scalar())
-        splits = F.ceil(share * shuffle_partitions(rows.sparkSession) / _SPLIT_SHARE).cast("int")
-        return stage(counts.select(*self.keys, splits.alias("_splits")).where("_splits > 1"))
+    def _counts(self, rows: DataFrame) -> DataFrame:
+        if self._frequency is None:
+            return estimated_counts(rows, self.keys)
+        return self.table.select(*self.keys, F.col(self._frequency).alias("count"))
 
 
 class SingleRow:
-    """A table of at most one row, such as overall bounds, to be attached to rows as constants."""
+    """An overall aggregate, such as the signals' bounds, to be attached to rows as constants."""
 
     def __init__(self, table: DataFrame):
         rows = table.collect()

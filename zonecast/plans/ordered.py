@@ -1,22 +1,13 @@
-"""Exact ranks, running totals and medians for groups too large for one task.
+"""Top rows per key, and sorting and numbering of whole tables, without a task that sees them all."""
 
-A window or an exact percentile sends each group to a single task. Here the rows are instead
-range-partitioned by key and order, which cuts a large group into consecutive *slices*. Each slice
-is handled on its own, and only one summary row per slice travels on to its neighbours.
-
-Keys must not be null.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.plans.staging import stage
 
-SLICE = "_slice"
-
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -37,120 +28,28 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return first_per_key(rows, keys, [F.desc(name) for name in order]).drop("place")
 
 
-def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a slice number that never falls along a key's order."""
-    return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
-
-
 def sorted_evenly(
     rows: DataFrame, order: Sequence[Column | str], tasks: int | None = None
 ) -> DataFrame:
     """`orderBy` that also splits a mass of tied rows, by the partition that each came from."""
     order = [*order, "_origin"]
     marked = rows.withColumn("_origin", F.spark_partition_id())
-    ranges = marked.repartitionByRange(tasks, *order) if tasks else marked.repartitionByRange(*order)
+    ranges = marked.repartitionByRange(*([tasks] if tasks else []), *order)
     return ranges.sortWithinPartitions(*order).drop("_origin")
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 1 in `place`, and give their count in `total`."""
-    in_order = stage(sorted_evenly(rows, order).withColumn("_id", F.monotonically_increasing_id()))
-    in_order = in_order.withColumn(SLICE, F.shiftright("_id", _ROW_BITS))
-
-    # One row per shuffle partition.
-    slices = Window.orderBy(SLICE)
-    offsets = in_order.groupBy(SLICE).agg(F.count("*").alias("rows"), F.min("_id").alias("first"))
-    offsets = offsets.select(
-        SLICE,
-        (F.sum("rows").over(slices) - F.col("rows") - F.col("first") + 1).alias("_shift"),
-        F.sum("rows").over(Window.partitionBy()).alias("total"),
-    )
-    placed = in_order.join(F.broadcast(offsets), SLICE)
-    return placed.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias("place"), "total")
+    """Number all rows from 1 in `place`, and give their count in `total`.
 
-
-@dataclass(frozen=True)
-class Running:
-    """A sum, minimum or maximum of a column over part of a key's rows, the current one included.
-
-    `span` is 'up_to' the current row, 'from' it onwards, or the 'whole' group.
+    Each sorted partition numbers its own rows. Only the partitions' sizes reach the application.
     """
-
-    aggregate: Callable[[str], Column]
-    column: str
-    span: str = "up_to"
-
-    def over(self, column: str, keys: Sequence[str], order: Sequence[str], last: int = 0) -> Column:
-        """The aggregate as a window that ends `last` rows after the current one."""
-        window = Window.partitionBy(*keys)
-        if self.span == "whole":
-            frame = window.orderBy(*order).rowsBetween(
-                Window.unboundedPreceding, Window.unboundedFollowing
-            )
-        else:
-            # A frame that starts at the current row is quadratic, so 'from' sorts backwards.
-            direction = F.asc if self.span == "up_to" else F.desc
-            frame = window.orderBy(*map(direction, order))
-            frame = frame.rowsBetween(Window.unboundedPreceding, last)
-        return self.aggregate(column).over(frame)
-
-    def merge(self, carried: Column, own: Column) -> Column:
-        """Combine what other slices carried in, if anything, with the slice's own value."""
-        if self.span == "whole":
-            return F.coalesce(carried, own)
-        if self.aggregate is F.sum:
-            return F.coalesce(carried, F.lit(0)) + own
-        return {F.min: F.least, F.max: F.greatest}[self.aggregate](carried, own)
-
-
-def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: Mapping[str, Running]
-) -> DataFrame:
-    """Add running aggregates per key. The `order` columns must tell a key's rows apart."""
-    sliced = stage(ordered_slices(rows, keys, order))
-    slice_keys = [*keys, SLICE]
-
-    totals = sliced.groupBy(*slice_keys).agg(
-        *(output.aggregate(output.column).alias(name) for name, output in outputs.items())
-    )
-    carried = totals.select(
-        *slice_keys,
-        F.count("*").over(Window.partitionBy(*keys)).alias("_slices"),
-        *(
-            output.over(name, keys, [SLICE], last=-1).alias(f"_carried_{name}")
-            for name, output in outputs.items()
-        ),
-    )
-    # Only the first and last key of a partition can continue in another one, which bounds this
-    # at two rows per shuffle partition.
-    carried = F.broadcast(carried.where("_slices > 1"))
-
-    return sliced.join(carried, slice_keys, "left").select(
+    in_order = stage(sorted_evenly(rows, order).withColumn("_id", F.monotonically_increasing_id()))
+    partition, position = f"int(shiftright(_id, {_ROW_BITS}))", f"_id % {1 << _ROW_BITS}"
+    sizes = dict(in_order.groupBy(F.expr(partition)).count().collect())
+    in_turn = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    first_places = ", ".join(f"{place}L" for place in itertools.accumulate(in_turn, initial=1))
+    return in_order.select(
         *rows.columns,
-        *(
-            output.merge(
-                F.col(f"_carried_{name}"), output.over(output.column, slice_keys, order)
-            ).alias(name)
-            for name, output in outputs.items()
-        ),
-    )
-
-
-def with_ranks(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Place the distinct values of each key, given with their `count`, in ascending order.
-
-    A value occupies the positions `first_rank` to `last_rank` of its key's `total`.
-    """
-    outputs = {"last_rank": Running(F.sum, "count"), "total": Running(F.sum, "count", "whole")}
-    ranked = with_running(counts, keys, [value], outputs)
-    return ranked.withColumn("first_rank", F.col("last_rank") - F.col("count") + 1)
-
-
-def medians(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact `median` and `row_count` per key, from its distinct values and their `count`."""
-    middle = with_ranks(counts, keys, value).where(
-        "2 * last_rank >= total AND 2 * (first_rank - 1) <= total"
-    )
-    return middle.groupBy(*keys).agg(
-        F.max("total").alias("row_count"), (F.min(value) / 2 + F.max(value) / 2).alias("median")
+        F.expr(f"array({first_places})[{partition}] + {position} AS place"),
+        F.lit(sum(sizes.values())).cast("bigint").alias("total"),
     )

@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 
 from zonecast.sources import files
 
+# Dictionaries can shrink a table a thousandfold, Snappy alone about twentyfold at most. Without
+# them a staged table's size bounds the memory that it takes, and it is quicker to write.
+_STAGED_FORMAT = {
+    "compression": "snappy",
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -31,9 +39,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def stage_at(rows: DataFrame, folder: str) -> DataFrame:
+def stage_at(rows: DataFrame, folder: str, **write_options) -> DataFrame:
     """Write the rows into an empty scratch folder and read them back."""
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").options(**_STAGED_FORMAT, **write_options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -8,7 +8,7 @@ from zonecast.jobs.locations import Locations
 from zonecast.operators.scoring import score_market
 from zonecast.plans.staging import scratch_folder
 from zonecast.sources import datasets
-from zonecast.sources.tables import read_landed, table_location
+from zonecast.sources.tables import read_landed, read_rows, table_location
 from zonecast.sources.weights import newest_weights
 
 
@@ -23,17 +23,25 @@ class DataFolder:
         """A landed table as it is."""
         return read_landed(self.spark, table_location(self.path, name), name)
 
+    def unchecked(self, name: str) -> DataFrame:
+        """A table with just the columns that its files have, for a loader to check."""
+        return read_rows(self.spark, table_location(self.path, name))
+
     def market(self) -> DataFrame:
-        """The usable market rows."""
-        return datasets.load_market(self.table("market_metrics"))
+        """The usable market rows, with their six metrics typed."""
+        return datasets.usable_rows(self.unchecked("market_metrics"), datasets.MARKET)
+
+    def market_with_cards(self) -> DataFrame:
+        """The usable market rows, with the details of their listing cards typed as well."""
+        return datasets.load_market(self.unchecked("market_metrics"))
 
     def municipal(self) -> DataFrame:
         """The usable declarations."""
-        return datasets.load_municipal(self.table("municipal_declarations"))
+        return datasets.load_municipal(self.unchecked("municipal_declarations"))
 
     def history(self) -> DataFrame:
         """The usable history rows."""
-        return datasets.load_history(self.table("historical_roi"))
+        return datasets.load_history(self.unchecked("historical_roi"))
 
     def weights(self) -> DataFrame:
         """The newest saved city weights."""

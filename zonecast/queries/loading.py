@@ -7,14 +7,15 @@ from zonecast.extraction.records import DECLARATION_FIELDS, RATE_FIELDS
 from zonecast.jobs.reporting import report_skipped, run_quarantine
 from zonecast.queries.data_folder import DataFolder
 from zonecast.sources import configs, csv_files
-from zonecast.sources.datasets import MARKET
+from zonecast.sources.datasets import HISTORY, MARKET
 from zonecast.sources.weights import parse_weights
 
 
 def market_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable market rows, typed."""
     card = ("property_title", "property_status", "area_sqft", "price_current", "portal")
-    return DataFolder(spark, data_dir).market().select("row_id", "scraped_at", *RATE_FIELDS, *card)
+    market = DataFolder(spark, data_dir).market_with_cards()
+    return market.select("row_id", "scraped_at", *RATE_FIELDS, *card)
 
 
 def municipal_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,8 @@ def municipal_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of the return history, typed."""
-    return DataFolder(spark, data_dir).history()
+    history = DataFolder(spark, data_dir).history()
+    return history.select("history_id", "as_of", "city", "zone", *HISTORY.numbers)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,18 +24,19 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each listing was on offer, and how its price moved."""
-    return listings.price_history(DataFolder(spark, data_dir).market())
+    return listings.price_history(DataFolder(spark, data_dir).market_with_cards())
 
 
 def cross_portal_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes that are offered on both portals, which scoring counts twice."""
-    return listings.cross_portal_matches(DataFolder(spark, data_dir).market())
+    return listings.cross_portal_matches(DataFolder(spark, data_dir).market_with_cards())
 
 
 def undervalued_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's ten most undervalued listings in High-Growth zones."""
     data = DataFolder(spark, data_dir)
-    shortlist = listings.undervalued_listings(data.market(), reports.zone_scores(data.scores()))
+    zones = reports.zone_scores(data.scores())
+    shortlist = listings.undervalued_listings(data.market_with_cards(), zones)
     details = ("property_title", "price_current", "undervaluation_raw", "zone_score")
     return shortlist.select("city", "place", "row_id", "zone", *details)
 
@@ -47,7 +48,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's estimated number of different listings, by month and overall."""
-    return listings.distinct_listings(DataFolder(spark, data_dir).market())
+    return listings.distinct_listings(DataFolder(spark, data_dir).market_with_cards())
 
 
 def approx_busiest_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def top_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where to centre the map, overall and for each city."""
     data = DataFolder(spark, data_dir)
-    return reports.map_centres(features.zone_profiles(data.market(), data.municipal()))
+    lead = features.MunicipalLead.of(data.municipal())
+    return reports.map_centres(features.zone_profiles(data.market(), lead))
 
 
 def zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def city_tier_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: how many market rows are dropped, matched to their zone or scored by fallback."""
     data = DataFolder(spark, data_dir)
-    return reports.city_input_coverage(data.table("market_metrics"), data.municipal(), data.weights())
+    raw_market = data.unchecked("market_metrics")
+    return reports.city_input_coverage(raw_market, data.municipal(), data.weights())
 
 
 def heat_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:

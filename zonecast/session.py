@@ -1,15 +1,20 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and the settings that the library reads."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+HOT_KEY_MIN_ROWS = "spark.zonecast.hotKeyMinRows"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One refresh generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,3 +26,20 @@ def build_session(
     """Start or join a session. Sizing and `spark.checkpoint.dir` are left to the cluster."""
     builder = SparkSession.builder.appName("zonecast").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a table; negative if it never does."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def hot_key_min_rows(spark: SparkSession) -> int:
+    """The number of rows below which a key is not worth splitting, whatever its share."""
+    return int(spark.conf.get(HOT_KEY_MIN_ROWS, "20000"))

@@ -5,6 +5,7 @@ typed. Columns that they don't know pass through. Names are never trimmed or cas
 """
 
 import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from zonecast.functions.cells import date_cell, finite, number_cell, text_cell
+from zonecast.functions.cells import date_cell, decimal_cell, finite, text_cell
 from zonecast.functions.formula import DEFAULT_CITY, ROI, SIGNALS
 from zonecast.functions.text import names_where
 from zonecast.plans.staging import quoted, with_columns_once
@@ -59,16 +60,24 @@ HISTORY = Dataset("historical", "history_id", numbers=(*SIGNALS, ROI), other_req
 DATASETS = (MUNICIPAL, MARKET, HISTORY)
 
 
+def _as_text(raw: DataFrame, name: str) -> str:
+    return f"string({name if name in raw.columns else 'NULL'})"
+
+
 def _text(raw: DataFrame, name: str) -> Column:
-    return text_cell((F.col(name) if name in raw.columns else F.lit(None)).cast("string"))
+    return text_cell(_as_text(raw, name))
 
 
 def _number(raw: DataFrame, name: str) -> Column:
-    if name not in raw.columns:
-        return F.lit(None).cast("double")
-    if isinstance(raw.schema[name].dataType, NumericType):
-        return finite(F.col(name).cast("double"))
-    return number_cell(F.col(name).cast("string"))
+    if name in raw.columns and isinstance(raw.schema[name].dataType, NumericType):
+        return F.col(name).cast("double")
+    return decimal_cell(_as_text(raw, name))
+
+
+def _with_numbers(raw: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn the columns into finite doubles. This is most of a scan's cost, so it happens once."""
+    parsed = with_columns_once(raw, {name: _number(raw, name) for name in names})
+    return parsed.withColumns({name: finite(F.col(name)) for name in names})
 
 
 def require_columns(raw: DataFrame, dataset: Dataset) -> None:
@@ -85,12 +94,12 @@ def typed_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     require_columns(raw, dataset)
     city = F.coalesce(_text(raw, "city"), F.lit(DEFAULT_CITY))
     named = raw.withColumns({"city": city, "zone": _text(raw, "zone")})
-    return with_columns_once(named, {name: _number(raw, name) for name in dataset.numbers})
+    return _with_numbers(named, dataset.numbers)
 
 
 def is_complete(dataset: Dataset) -> Column:
     """Whether a row of `typed_rows` is usable."""
-    return reduce(operator.and_, (F.isnotnull(name) for name in ("zone", *dataset.numbers)))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ("zone", *dataset.numbers)))
 
 
 def usable_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -102,12 +111,10 @@ def load_market(raw: DataFrame) -> DataFrame:
     """Usable market rows, with the details of listing cards typed and their `portal` named."""
     label = _text(raw, "declaration_type")
     portal = F.when(label.startswith("Portal A"), "A").when(label.startswith("Portal B"), "B")
-    return usable_rows(raw, MARKET).withColumns(
+    return _with_numbers(usable_rows(raw, MARKET), ("area_sqft", "price_current")).withColumns(
         {
             "property_title": _text(raw, "property_title"),
             "property_status": _text(raw, "property_status"),
-            "area_sqft": _number(raw, "area_sqft"),
-            "price_current": _number(raw, "price_current"),
             "portal": portal,
         }
     )
@@ -118,7 +125,7 @@ def load_municipal(raw: DataFrame) -> DataFrame:
     return usable_rows(raw, MUNICIPAL).withColumns(
         {
             "declaration_type": _text(raw, "declaration_type"),
-            "announced_date": date_cell(F.col("announced_date").cast("string")),
+            "announced_date": date_cell(_as_text(raw, "announced_date")),
             "source_url": _text(raw, "source_url"),
         }
     )
@@ -132,7 +139,7 @@ def load_history(raw: DataFrame) -> DataFrame:
 def rejected_records(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """One row per record that the loader drops: its copies, the faulty columns and raw cells."""
     require_columns(raw, dataset)
-    unread = {name: _number(raw, name).isNull() for name in dataset.numbers}
+    unread = {name: finite(_number(raw, name)).isNull() for name in dataset.numbers}
     missing = {name: _text(raw, name).isNull() for name in ("zone", *dataset.numbers)}
     cells = F.map_from_arrays(
         F.lit(raw.columns), F.array(*(F.col(quoted(name)).cast("string") for name in raw.columns))

@@ -1,5 +1,6 @@
 """File system calls that the DataFrame API lacks, for any location that Spark can read."""
 
+import contextlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,16 +54,33 @@ def create_transient_folder(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(path)
 
 
-def publish_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file beside the target and rename it into place, so no reader sees half of it."""
-    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+def join_parts(
+    spark: SparkSession, folder: str, target: str, opening: str, separator: str, closing: str
+) -> None:
+    """Make one file of the items in a folder's part files, each of which ends in the separator.
+
+    The bytes are streamed, never held. The file is drafted beside the target and then renamed
+    into place, so that no reader sees half of it.
+    """
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    streams = spark._jvm.org.apache.commons.io.IOUtils
+    source_system, pattern = _locate(spark, f"{folder}/part-*")
+    parts = list(source_system.globStatus(pattern))
+    remaining = max(sum(part.getLen() for part in parts) - len(separator.encode()), 0)
+
     file_system, path = _locate(spark, target)
-    draft = path.suffix(f".{uuid.uuid4().hex}")
     # Without a checksum file beside it, the target can be edited by hand later.
     if file_system.getUri().getScheme() == "file":
         file_system = file_system.getRawFileSystem()
-    hadoop.FileUtil.copy(*_locate(spark, source), file_system, draft, False, settings)
-
-    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    overwrite[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(file_system.getUri(), settings).rename(draft, path, overwrite)
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    with contextlib.closing(file_system.create(draft, False)) as joined:
+        joined.write(opening.encode())
+        for part in parts:
+            with contextlib.closing(source_system.open(part.getPath())) as items:
+                remaining -= streams.copyLarge(items, joined, 0, remaining)
+        joined.write(closing.encode())
+
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+    overwrite[0] = hadoop.fs.Options.Rename.OVERWRITE
+    context = hadoop.fs.FileContext.getFileContext(file_system.getUri(), settings)
+    context.rename(draft, path, overwrite)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.formula import HORIZON_MONTHS, SCORE, SIGNALS, WEIGHTS
-from zonecast.plans.lookup import shuffle_partitions
 from zonecast.plans.ordered import sorted_evenly
+from zonecast.session import shuffle_partitions
 from zonecast.sources import files
 from zonecast.sources.tables import CSV_DIALECT
 

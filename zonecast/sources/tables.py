@@ -37,7 +37,7 @@ SCHEMAS = {
 }
 
 # Tables of whole documents, which cost far more to parse than to read.
-_DOCUMENT_TABLES = ("portal_pages", "notice_files", "notice_pages", "csv_files")
+DOCUMENT_TABLES = ("portal_pages", "notice_files", "notice_pages", "csv_files")
 # Spark cuts files into splits no smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -62,7 +62,7 @@ def read_landed(spark: SparkSession, location: str, name: str) -> DataFrame:
     tables are never shuffled for this.
     """
     rows = spark.read.schema(SCHEMAS[name]).parquet(location)
-    if name in _DOCUMENT_TABLES:
+    if name in DOCUMENT_TABLES:
         cores = spark.sparkContext.defaultParallelism
         if files.size_in_bytes(spark, location) < cores * _SMALLEST_SPLIT_BYTES:
             return rows.repartition(cores)

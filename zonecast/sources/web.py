@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from zonecast.plans.lookup import shuffle_partitions
+from zonecast.session import shuffle_partitions
 
 # Statuses that mean 'try again later'.
 _TRANSIENT_STATUSES = (429, 500, 502, 503, 504)

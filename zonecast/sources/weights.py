@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions import json_values
+from zonecast.functions.cells import number_cell
 from zonecast.functions.formula import BUILT_IN_WEIGHTS, WEIGHTS
 from zonecast.plans.ordered import newest_per_key
 from zonecast.plans.staging import scratch_folder, with_columns_once
@@ -13,16 +14,18 @@ from zonecast.sources import files
 
 VERSION_ORDER = ("saved_at", "version_id")
 
+_OPENING, _SEPARATOR, _CLOSING = "{\n", ",\n", "\n}\n"
+
 
 def _member_name(weight: str) -> str:
     return weight.removeprefix("w_")
 
 
 def _given_weight(weight: str) -> Column:
-    """The marked value of a weight in `members`. Absent is not the same as null."""
+    """The text of a weight in `members`. Absent is not the same as null."""
     members, name = F.col("members"), _member_name(weight)
     given = F.when(json_values.has_member(members, name), json_values.member(members, name))
-    return given.otherwise(str(BUILT_IN_WEIGHTS[weight]))
+    return json_values.as_text(given.otherwise(str(BUILT_IN_WEIGHTS[weight])))
 
 
 def parse_weights(documents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -39,7 +42,7 @@ def parse_weights(documents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         .where(F.isnotnull("members"))
         .select(*keys, "name", *(_given_weight(weight).alias(weight) for weight in WEIGHTS))
     )
-    numbers = with_columns_once(given, {w: json_values.as_number(F.col(w)) for w in WEIGHTS})
+    numbers = with_columns_once(given, {weight: number_cell(weight) for weight in WEIGHTS})
     total = F.expr(" + ".join(WEIGHTS))
     return numbers.where(total > 0).select(
         *keys,
@@ -53,21 +56,29 @@ def newest_weights(versions: DataFrame) -> DataFrame:
     return parse_weights(versions.orderBy(*map(F.desc, VERSION_ORDER)).limit(1))
 
 
-def weights_documents(weights: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One `weights_json` object per key, with its cities in order."""
+def _entry_line() -> Column:
+    """A city and its weights as one line of a JSON object."""
     entry = F.struct(*(F.col(weight).alias(_member_name(weight)) for weight in WEIGHTS))
-    entries = F.sort_array(F.collect_list(F.struct("city", entry)))
-    document = F.to_json(F.map_from_entries(entries), {"pretty": "true"})
+    return F.regexp_replace(F.to_json(F.create_map("city", entry)), r"(?s)\A\{(.*)\}\z", "  $1")
+
+
+def weights_documents(weights: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One `weights_json` object per key, for keys with few cities, such as those of one file."""
+    lines = F.array_join(F.sort_array(F.collect_list(_entry_line())), _SEPARATOR)
+    document = F.concat(F.lit(_OPENING), lines, F.lit(_CLOSING))
     return weights.groupBy(*keys).agg(document.alias("weights_json"))
 
 
 def save_weights(weights: DataFrame, location: str) -> None:
-    """Store the weights as one JSON file with an entry per city, in place of the earlier one."""
+    """Store the weights as one JSON file with a line per city, in place of the earlier one.
+
+    The executors write the lines, so there may be any number of cities.
+    """
     spark = weights.sparkSession
     folder = scratch_folder(spark, "weights")
-    weights_documents(weights).write.mode("append").text(folder, compression="none")
-    (part,) = (name for name in files.list_names(spark, folder) if name.startswith("part-"))
-    files.publish_file(spark, f"{folder}/{part}", location)
+    lines = weights.sortWithinPartitions("city").select(_entry_line())
+    lines.write.mode("append").text(folder, compression="none", lineSep=_SEPARATOR)
+    files.join_parts(spark, folder, location, _OPENING, _SEPARATOR, _CLOSING)
 
 
 def read_weights(spark: SparkSession, location: str) -> DataFrame:

@@ -7,10 +7,13 @@ from zonecast.extraction import notices, records
 from zonecast.extraction.pages import FETCH_ORDER, is_usable
 from zonecast.plans.lookup import Lookup
 from zonecast.plans.ordered import newest_per_key
+from zonecast.plans.staging import concurrently
 from zonecast.sources.batch_tables import BatchTable, KeyedTable
 from zonecast.sources.configs import SOURCE_KEYS
 from zonecast.streaming.runner import StreamJob
 
+_STREAK = "failures_since_good"
+
 
 def page_ingestion(pages: DataFrame, location: str) -> StreamJob:
     """Append the market records of every usable fetch."""
@@ -43,43 +46,68 @@ def notice_records(notice_pages: DataFrame, location: str) -> StreamJob:
     return StreamJob(notice_pages, table, revise)
 
 
+def _health_totals(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new totals of a batch's sources, and how many earlier failures are `still_open`.
+
+    That number is null where a late good fetch landed in the middle of those failures.
+    """
+    as_totals = arrived.selectExpr(
+        *SOURCE_KEYS,
+        "1L AS fetches",
+        "bigint(NOT ok) AS failures",
+        "if(ok, at, NULL) AS last_good",
+        "if(ok, NULL, at) AS last_failure",
+    )
+    before = stored.withColumn("before", F.struct("last_good", "last_failure", _STREAK))
+    totals = (
+        as_totals.unionByName(before, allowMissingColumns=True)
+        .groupBy(*SOURCE_KEYS)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("fetches", "failures")),
+            *(F.max(name).alias(name) for name in ("last_good", "last_failure", "before")),
+        )
+    )
+    still_open = f"""CASE
+        WHEN last_good <=> before.last_good THEN coalesce(before.{_STREAK}, 0)
+        WHEN last_good < before.last_failure THEN NULL
+        ELSE 0
+    END"""
+    return totals.withColumn("still_open", F.expr(still_open)).drop("before")
+
+
 def source_health(pages: DataFrame, location: str) -> StreamJob:
     """Keep each source's `fetches`, `failures`, `last_good` fetch and `failures_since_good`.
 
     A late good fetch may land between any two failures, so counters alone won't do. Failures are
-    logged in a table of their own and counted again for the sources that a batch touches.
+    also logged in a table of their own, which is read only for sources where that happens.
     """
-    spark = pages.sparkSession
-    fetches = pages.select(*SOURCE_KEYS, F.struct(*FETCH_ORDER).alias("at"), is_usable().alias("ok"))
+    spark, keys = pages.sparkSession, list(SOURCE_KEYS)
+    fetches = pages.select(*keys, F.struct(*FETCH_ORDER).alias("at"), is_usable().alias("ok"))
     failure_log = BatchTable(spark, f"{location}/failures", fetches.drop("ok").schema)
+    fetch = "struct<fetched_at: timestamp_ntz, fetch_id: bigint>"
     schema = (
         "source_kind string, url string, fetches bigint, failures bigint, "
-        "last_good struct<fetched_at: timestamp_ntz, fetch_id: bigint>, failures_since_good bigint"
+        f"last_good {fetch}, last_failure {fetch}, {_STREAK} bigint"
     )
-    table = KeyedTable(spark, location, schema, SOURCE_KEYS)
+    table = KeyedTable(spark, location, schema, keys)
 
     def recount(arrived: DataFrame, batch_id: int) -> None:
-        failure_log.append(arrived.where("NOT ok").hint("rebalance"), batch_id)
-        totals = (
-            arrived.selectExpr(
-                *SOURCE_KEYS, "1L fetches", "bigint(NOT ok) failures", "if(ok, at, NULL) last_good"
-            )
-            .union(table.read(only=arrived).drop("failures_since_good"))
-            .groupBy(*SOURCE_KEYS)
-            .agg(
-                F.sum("fetches").alias("fetches"),
-                F.sum("failures").alias("failures"),
-                F.max("last_good").alias("last_good"),
-            )
+        failed = arrived.where("NOT ok").drop("ok")
+        totals, _ = concurrently(
+            spark,
+            lambda: Lookup(_health_totals(arrived, table.read(only=arrived)), keys, "failures"),
+            lambda: failure_log.append(failed.hint("rebalance"), batch_id),
         )
-        touched = Lookup(totals, SOURCE_KEYS, frequency="failures")
+        unsettled = totals.table.where("still_open IS NULL").select(*keys, "last_good")
+        from_batch = totals.attach(failed).where("still_open IS NOT NULL")
         streaks = (
-            touched.attach(failure_log.read(), columns=["last_good"])
+            from_batch.select(*keys, "at", "last_good")
+            .union(failure_log.read().join(unsettled, keys))
             .where("last_good IS NULL OR at > last_good")
-            .groupBy(*SOURCE_KEYS)
-            .agg(F.count("*").alias("failures_since_good"))
+            .groupBy(*keys)
+            .count()
         )
-        health = touched.table.join(streaks, list(SOURCE_KEYS), "left")
-        table.upsert(health.fillna(0, "failures_since_good"), batch_id)
+        streak = F.expr("coalesce(still_open, 0) + coalesce(count, 0)")
+        table.upsert(totals.table.join(streaks, keys, "left").withColumn(_STREAK, streak), batch_id)
 
     return StreamJob(fetches, table, recount)

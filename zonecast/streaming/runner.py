@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.plans.lookup import shuffle_partitions
-from zonecast.plans.staging import scratch_folder
+from zonecast.plans.staging import scratch_folder, stage_at
+from zonecast.session import shuffle_partitions
 from zonecast.sources import files
 from zonecast.sources.batch_tables import BatchTable
-from zonecast.sources.tables import SCHEMAS
+from zonecast.sources.tables import DOCUMENT_TABLES, SCHEMAS
 
 # Late rows are never dropped, so state only grows. RocksDB keeps it off the heap.
 _STATE_SETTINGS = {
@@ -99,9 +99,9 @@ def replay(
     size = files.size_in_bytes(spark, location)
     if files.count_matches(spark, f"{location}/[^_.]*") < batches:
         rows = spark.read.schema(SCHEMAS[name]).parquet(location)
+        tasks = spark.sparkContext.defaultParallelism if name in DOCUMENT_TABLES else 1
         location = scratch_folder(spark, "arrivals")
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-        writer.mode("append").parquet(location)
+        stage_at(rows, location, maxRecordsPerFile=math.ceil(rows.count() / (batches * tasks)))
     files_per_batch = max(files.count_matches(spark, f"{location}/[^_.]*") // batches, 1)
     partitions = min(shuffle_partitions(spark), size // _REPLAY_BYTES_PER_PARTITION + 1)
     return job(read_arrivals(spark, location, name, files_per_batch)).catch_up(partitions)

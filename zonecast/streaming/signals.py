@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.formula import LEAD, SCORE
 from zonecast.operators import scoring
-from zonecast.operators.features import ZONE, MunicipalLead, with_market_signals
+from zonecast.operators.features import ZONE, LeadLookup, with_market_signals
 from zonecast.operators.listings import LISTING, SIGHTING_ORDER, sightings
 from zonecast.plans.staging import concurrently
 from zonecast.sources.batch_tables import BatchTable, KeyedTable
@@ -47,11 +47,10 @@ def live_scores(
     """Append a score for each market row. Signals are scaled between the history's bounds and
     clipped, so a score depends on no other market row and is never revised."""
     spark = raw_market.sparkSession
-    lead, bounds, city_weights = concurrently(
+    lead, bounds = concurrently(
         spark,
-        lambda: MunicipalLead.of(municipal),
+        lambda: LeadLookup(scoring.weighted_lead(municipal, weights)),
         lambda: scoring.row_bounds(history),
-        lambda: scoring.CityWeights(weights),
     )
     schema = (
         "row_id bigint, scraped_at timestamp_ntz, city string, zone string, "
@@ -60,8 +59,7 @@ def live_scores(
     table = BatchTable(spark, location, schema)
 
     def score(arrived: DataFrame, batch_id: int) -> None:
-        features = city_weights.attach(lead.attach(arrived))
-        scaled = scoring.with_components(features, bounds, clip=True)
+        scaled = scoring.with_components(lead.attach(arrived), bounds, clip=True)
         table.append(scoring.with_score(scaled), batch_id)
 
     market = usable_rows(raw_market, MARKET).select("row_id", "scraped_at", *ZONE, *MARKET.numbers)
