@@ -1,4 +1,4 @@
-"""Small tables full of ties, copies, hot keys and broken text. All of it is made up for the tests."""
+"""Small tables full of ties, copies, hot keys and broken text. All made up for the tests."""
 
 import json
 import random
@@ -23,6 +23,7 @@ ZONES = (
     "null",
 )
 ODD_NUMBERS = (" 64 ", "+32.", ".5e2", "0", "-16", "1e999", "1d", "0x10", "1,024", " ", "NaN", None)
+LABELS = ("Portal A Resale", "Portal B", "portal a", "Portal Bx")
 MOMENTS = (
     datetime(2024, 1, 31, 23, 59, 59, 999999),
     datetime(2024, 2, 1),
@@ -43,7 +44,10 @@ POINTS = (
     ("28.6139", "77.209"),
     ("173.75", "18.5"),
 )
-DATES = ("2024-01-31", "31/1/24", "31-01-2024", "1/2/2024", "30/2/2024", "1/2-2024", " 2024-01-31", None)
+DATES = (
+    *("2024-01-31", "31/1/24", "31-01-2024", "1/2/2024"),
+    *("30/2/2024", "1/2-2024", " 2024-01-31", None),
+)
 
 PAGES = {
     "municipal": (
@@ -66,7 +70,8 @@ PAGES = {
         "",
     ),
     "portal_a": (
-        "<!DOCTYPE html><title>1,2 results</title><script>a = '<a href=pdpid>Properties (9)'</script>"
+        "<!DOCTYPE html><title>1,2 results</title>"
+        "<script>a = '<a href=pdpid>Properties (9)'</script>"
         "<div><span><a href='/x?project=1&amp;y' title='a > b'>Photos</a></span><h2> </h2>"
         "<h5>Small</h5>Shop for sale in Sector 4. Pune SUPER AREA 100 SqYrd ₹1.5 Cr Presale "
         "TRANSACTION Bank Auction<a href=/pdpid/></a></div>"
@@ -121,7 +126,8 @@ CSV_TEXTS = {
         "",
     ),
     "historical": (
-        f"{HISTORY_HEADER}\n" + "".join(f",A,{n},{n % 3},2,3,4,{n % 2},{n * n}\n" for n in range(5)),
+        f"{HISTORY_HEADER}\n"
+        + "".join(f",A,{n},{n % 3},2,3,4,{n % 2},{n * n}\n" for n in range(5)),
         f"{HISTORY_HEADER}\n" + "".join(f"Pune,A,{n},1,2,3,4,5,6\n" for n in range(4)),
         f"{HISTORY_HEADER}\n",
         "zone\nA\n",
@@ -162,7 +168,7 @@ def _market(rng):
             "property_status": rng.choice(("Resale", "Under Construction", "")),
             "area_sqft": _number(rng, "900", "900.0", "9e2", "1200"),
             "price_current": _number(rng, 9500, 9700, 9900, 10000, 10100, 10300, 10301),
-            "declaration_type": rng.choice(("Portal A Resale", "Portal B", "portal a", "Portal Bx")),
+            "declaration_type": rng.choice(LABELS),
         }
         rows += [row] * rng.choice((1, 1, 1, 2))
     rows += [rows[0] | {"city": "Pune", "zone": "Sector 4", "declaration_type": "Portal A"}] * 400
@@ -214,8 +220,10 @@ def _history(rng):
     fixed = row("Flat signals")
     rows += [fixed | {"observed_roi_24m": str(n), "as_of": days[n % 8]} for n in range(30)]
     for sign, city in ((1, "Aligned"), (-1, "Opposed")):
-        along = ({"municipal_lead_raw": str(n), "observed_roi_24m": str(sign * n)} for n in range(5))
-        rows += [fixed | values | {"city": city} for values in along]
+        rows += [
+            fixed | {"city": city, "municipal_lead_raw": str(n), "observed_roi_24m": str(sign * n)}
+            for n in range(5)
+        ]
     return [row | {"history_id": n} for n, row in enumerate(rng.sample(rows, len(rows)))]
 
 
@@ -239,7 +247,12 @@ def _notice_pages(rng):
     versions = [(path, MOMENTS[3], texts) for path, texts in NOTICES]
     versions += [("f/scan.pdf", MOMENTS[0], ("metro",)), ("g/x.pdf", MOMENTS[0], ("road", "old"))]
     rows = [
-        {"url": f"https://site.example/{path}", "fetched_at": at, "page_no": 5 * no, "page_text": text}
+        {
+            "url": f"https://site.example/{path}",
+            "fetched_at": at,
+            "page_no": 5 * no,
+            "page_text": text,
+        }
         for path, at, texts in versions
         for no, text in enumerate(texts, 1)
         for _ in range(rng.choice((1, 2)))

@@ -108,7 +108,9 @@ def declaration_in(row):
             "lon": loose(under(row, "lon|lng"), 77.2),
             "declaration_type": under(row, "project|work|declaration|type") or "Public Works",
             "announced_date": under(row, "date|announced|published") or str(row["fetched_at"])[:10],
-            "infra_impact_score": loose(under(row, "impact|priority|score"), loose(cells[-1], 60.0)),
+            "infra_impact_score": loose(
+                under(row, "impact|priority|score"), loose(cells[-1], 60.0)
+            ),
         }
 
 
@@ -161,7 +163,8 @@ def read_card(card, is_a, count):
 
     text = card["card_text"]
     stops = either(
-        "SUPER AREA|CARPET AREA|STATUS|TRANSACTION|FURNISHING", "Price|₹|Transaction|Carpet|Super Area"
+        "SUPER AREA|CARPET AREA|STATUS|TRANSACTION|FURNISHING",
+        "Price|₹|Transaction|Carpet|Super Area",
     )
     title = card["heading"] or card["link_text"] or group(f"^(.*?) (?:{stops})", text)
     where = either(r"for sale in ([^.]+?)(?:\. |$)", r"in ([a-z0-9 &-]+?)(?:(?:, ?| )Delhi|\.|$)")
@@ -172,7 +175,8 @@ def read_card(card, is_a, count):
     rupees, scale = (re.findall("₹ ?([0-9.,]+) ?(Cr|Lac)?", text) or [("", "")])[0]
     price = loose(rupees, 0.0) * {"Cr": 1e7, "Lac": 1e5, "": 1}[scale]
     size = r"([0-9,]+(?:\.[0-9]+)?)"
-    sizes = re.findall(f"(?i)(?:super|carpet|built up) area {either('', '?')}{size} ?sq(ft|yrd)", text)
+    label = f"(?:super|carpet|built up) area {either('', '?')}"
+    sizes = re.findall(f"(?i){label}{size} ?sq(ft|yrd)", text)
     measure, unit = (sizes or re.findall(f"(?i)covered area is {size} ?sq-(ft)", text) or ["00"])[0]
     stated = loose(measure, 0.0) * (9 if unit.lower() == "yrd" else 1)
     shop, house, flat = either((1200.0, 1800.0, 1500.0), (900.0, 1600.0, 1300.0))
@@ -180,8 +184,10 @@ def read_card(card, is_a, count):
     area = stated or by_word(text, usual | {"apartment": flat, "flat": flat}, 1000.0)
     rate = loose(group("₹ ?([0-9,]+) ?per sqft", text)) or price / area
     rent = max(either(25000, 20000), area * either(35, 32))
-    cities = {"pune": "Pune", "mumbai": "Mumbai", "bangalore": "Bangalore", "bengaluru": "Bangalore"}
-    cities |= {"gurgaon": "Gurgaon", "gurugram": "Gurgaon", "noida": "Noida"}
+    cities = {"pune": "Pune", "mumbai": "Mumbai", "bangalore": "Bangalore"}
+    cities |= {"bengaluru": "Bangalore", "gurgaon": "Gurgaon", "gurugram": "Gurgaon"}
+    cities |= {"noida": "Noida"}
+    is_ready = "ready to move" in text.lower()
     return card | {
         "title": title,
         "locality": locality,
@@ -197,7 +203,7 @@ def read_card(card, is_a, count):
         "price_psf_current": rate,
         "price_psf_12m_ago": rate * either(0.92, 0.91),
         "rental_yield": price and round(rent * 12 / price * 100 * 100) / 100,
-        "rental_absorption": by_word(text, {"ready to move": either(85.0, 82.0)}, either(68.0, 67.0)),
+        "rental_absorption": either(85.0, 82.0) if is_ready else either(68.0, 67.0),
         "listing_density": count or 1.0,
         "search_volume": count,
     }

@@ -83,7 +83,10 @@ def test_from_a_config_to_scores(spark, tmp_path):
         return [partial(page.decode, "utf-8") for page in pages]
 
     config = tmp_path / "config.json"
-    lists = {"listing_urls": ["rates", "rates", "x"], "municipal_pdf_urls": ["notice", "damaged", "x"]}
+    lists = {
+        "listing_urls": ["rates", "rates", "x"],
+        "municipal_pdf_urls": ["notice", "damaged", "x"],
+    }
     config.write_text(json.dumps(lists | {"default_city": "Pune"}))
     locations = replace(Locations.under(str(tmp_path), str(tmp_path)), source_configs=str(config))
 

@@ -74,7 +74,8 @@ def test_market_rows(spark, data_dir, files, tmp_path):
         if file["dataset"] == "market" and file["accepted"]
         for no, record in enumerate(file["records"], 1)
     ]
-    loaded = sql_rows(write_tables(tmp_path, market_metrics=as_table(records, "row_id")), "market_load")
+    as_crawled = write_tables(tmp_path, market_metrics=as_table(records, "row_id"))
+    loaded = sql_rows(as_crawled, "market_load")
     result = QUERIES["csv_market_rows"](spark, data_dir)
     assert_same_rows(result, pick((records[r["row_id"] - 1] | r for r in loaded), result.columns))
 

@@ -40,7 +40,7 @@ def test_price_quantiles_lie_within_one_percent_of_their_rank(spark, data_dir):
 def test_distinct_listings_are_close(spark, data_dir):
     seen = stated(data_dir, "listing_sightings")
     seen["listing"] = seen.groupby(list(LISTING)).ngroup()
-    both = pd.concat([seen.assign(period=seen.month.dt.strftime("%Y-%m")), seen.assign(period="all")])
+    both = pd.concat(seen.assign(period=p) for p in (seen.month.dt.strftime("%Y-%m"), "all"))
     true = both.groupby(["city", "period"]).listing.agg(["size", "nunique"])
     rows = result(spark, data_dir, "approx_distinct_listings").join(true, on=["city", "period"])
     error = (rows.listings - rows["nunique"]).abs()
@@ -79,7 +79,8 @@ def test_continuous_weights_beat_a_fine_grid(spark, data_dir):
         varying = variances > 1e-15
         reachable = fine[varying] @ moments[:3, 3] / np.sqrt(variances[varying] * moments[3, 3])
         assert weights.min() >= 0.1 - 1e-9 and weights.sum() == pytest.approx(1, abs=1e-9)
-        assert row.correlation == pytest.approx(np.corrcoef(points[:, :3] @ weights, points[:, 3])[0, 1])
+        attained = np.corrcoef(points[:, :3] @ weights, points[:, 3])[0, 1]
+        assert row.correlation == pytest.approx(attained)
         assert row.correlation >= reachable.max() - 1e-9
         assert row.grid_correlation == pytest.approx(on_grid.correlation[city])
         assert row.history_rows == len(points)
@@ -122,7 +123,8 @@ def test_roi_forecast_holds_up_against_least_squares(spark, data_dir):
 
 
 def test_fair_prices_hold_up_against_zone_medians(spark, data_dir):
-    offers = stated(data_dir, "listing_sightings").query("price_psf_current > 0").set_index("row_id")
+    seen = stated(data_dir, "listing_sightings").set_index("row_id")
+    offers = seen.query("price_psf_current > 0")
     held_out = offers.month.isin(sorted(set(offers.month))[-3:])
     training, test = offers[~held_out], offers[held_out]
 

@@ -1,7 +1,9 @@
 """Extraction and ingestion give what a plain reading of the same pages gives."""
 
+import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
@@ -91,6 +93,25 @@ def ingestion_counts(landed):
         }
 
 
+def workspace_states(landed):
+    sources = Counter(source["workspace_id"] for source in landed.sources)
+    municipal = Counter(row["workspace_id"] for row in landed.ingested(*MUNICIPAL))
+    market = Counter(row["workspace_id"] for row in landed.ingested(*MARKET))
+    for config in table_rows(landed.data_dir, "source_configs"):
+        key, state = config["workspace_id"], "invalid_config"
+        with suppress(TypeError, ValueError):
+            if isinstance(json.loads(config["config_json"]), dict):
+                with_municipal = "ok" if market[key] else "no_market"
+                state = with_municipal if municipal[key] else "no_municipal"
+        yield {
+            "workspace_id": key,
+            "sources": sources[key],
+            "municipal_rows": municipal[key],
+            "market_rows": market[key],
+            "state": state,
+        }
+
+
 def newest_records(landed, kinds, usable_only):
     for (kind, _), landings in landed.landings.items():
         eligible = [landing for landing in landings if landing["usable"] or not usable_only]
@@ -120,6 +141,7 @@ EXPECTED = {
     "ingestion_run": ingestion_counts,
     "source_coverage": coverage,
     "extraction_yield": monthly_yield,
+    "workspace_ingestion_status": workspace_states,
     "market_records_merge": lambda landed: newest_records(landed, MARKET, usable_only=True),
     "stream_page_ingestion": lambda landed: landed.items("records", *MARKET),
     "stream_notice_records": lambda landed: newest_records(landed, ["municipal_pdf"], False),
@@ -136,6 +158,14 @@ def test_query(spark, data_dir, landed, name):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["page_listing_counts", "header_layout_audit", "card_names", "portal_a_records"]
+)
+def test_pages_are_scanned_once(spark, awkward_dir, capsys, name):
+    QUERIES[name](spark, awkward_dir).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize(
     ("name", "statement"),
     [("ingest_and_score_run", "score_run"), ("monthly_refresh_run", "tune_and_score_run")],

@@ -61,7 +61,8 @@ def test_edge_values(spark, function):
 
 
 PIECES = (
-    *"<div> </div> <DIV> <td> </td> </TD> <tr> </tr> <template> </template> <td/> <br> </br>".split(),
+    *"<div> </div> <DIV> <td> </td> </TD> <tr> </tr>".split(),
+    *"<template> </template> <td/> <br> </br>".split(),
     "<a href='x>y'>",
     '<A title=t HREF = "a&amp;b"/>',
     "<a href=/p/>",

@@ -1,7 +1,9 @@
 """Merged and streamed tables survive stops, repeats and any order of arrival."""
 
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of, sql_rows, table_rows, write_file
 from zonecast.jobs import merges
 from zonecast.jobs.locations import Locations
+from zonecast.jobs.scoring import run_backfill
 from zonecast.jobs.streams import STREAMS, run_stream
 from zonecast.queries.catalog import QUERIES
 from zonecast.queries.data_folder import DataFolder
@@ -39,11 +42,26 @@ def test_keyed_table_follows_upserts_and_removals_across_snapshots(spark, tmp_pa
         assert sorted(table.read().collect()) == [kv for kv in expected.items() if kv[1] % 3]
 
 
+def test_only_a_fair_share_of_changes_brings_a_new_snapshot(spark, tmp_path):
+    def rows(count):
+        return spark.range(0, count, 1, 1).selectExpr("id AS key", "xxhash64(id) AS value")
+
+    table = KeyedTable(spark, str(tmp_path), "key long, value long", ["key"], snapshot_every=1)
+    for count in (5000, 1, 1):
+        table.upsert(rows(count))
+    assert table.superseded_folders() == []
+    table.upsert(rows(2000))
+    superseded = table.superseded_folders()
+    assert len(superseded) == 4 and table.read().count() == 5000
+    assert not any(folder in path for folder in superseded for path in table.read().inputFiles())
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key long, value long", ["key"])
     table.upsert(spark.range(2).selectExpr("id AS key", "id AS value"))
+    failing = spark.range(9).selectExpr("id AS key", "if(id < 8, 7L, raise_error('x')) AS value")
     with pytest.raises(PySparkException):
-        table.upsert(spark.range(9).selectExpr("id AS key", "if(id < 8, 7L, raise_error('x')) value"))
+        table.upsert(failing)
     assert sorted(table.read().collect()) == [(0, 0), (1, 1)]
     table.upsert(spark.range(1).selectExpr("id AS key", "5L AS value"))
     assert sorted(table.read().collect()) == [(0, 5), (1, 1)]
@@ -78,6 +96,21 @@ def test_tier_history_resumes_after_the_last_merged_month(spark, data, tmp_path)
     assert_same_rows(history.read(), sql_rows(data.path, "zone_tier_history"))
 
 
+@pytest.mark.parametrize(
+    ("name", "statement"),
+    [
+        ("declaration_register", "declaration_register_upsert"),
+        ("tier_history", "zone_tier_history"),
+    ],
+)
+def test_a_merge_job_may_be_given_the_same_rows_again(spark, data, tmp_path, name, statement):
+    locations = Locations.under(data.path, str(tmp_path))
+    if name == "tier_history":
+        run_backfill(spark, locations)
+    merges.run_merge(spark, locations, name)
+    assert_same_rows(merges.run_merge(spark, locations, name), sql_rows(data.path, statement))
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_stopped_around_a_write_ends_like_an_undisturbed_one(spark, data, tmp_path, name):
     define, table = STREAMS[name]
@@ -105,6 +138,24 @@ def test_a_stream_stopped_around_a_write_ends_like_an_undisturbed_one(spark, dat
     assert_same_rows(disturbed.catch_up(), rows_of(job("at_once", 3).catch_up(partitions=2)))
 
 
+def test_late_fetches_take_their_place_among_failures(spark, tmp_path):
+    locations = Locations.under(str(tmp_path / "data"), str(tmp_path / "out"))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier_scratch = set(scratch.iterdir())
+    # Each batch's statuses by day, and the failures since the last good fetch after it.
+    batches = [({2: 500, 4: 500, 6: 500}, 3), ({3: 200, 7: 500}, 3), ({1: 500, 8: 500}, 4)]
+    batches += [({9: 200, 5: 500, 10: 500}, 1)]
+    for number, (statuses, streak) in enumerate(batches):
+        source = {"source_kind": "listing", "url": "u", "html": ""}
+        fetches = (
+            source | {"fetch_id": day, "fetched_at": datetime(2025, 1, day), "http_status": status}
+            for day, status in statuses.items()
+        )
+        write_file(f"{locations.portal_pages}/{number}.parquet", "portal_pages", fetches)
+        assert run_stream(spark, locations, "source_health").first().failures_since_good == streak
+    assert set(scratch.iterdir()) == earlier_scratch
+
+
 def test_a_stream_job_picks_up_only_new_files(spark, awkward_dir, tmp_path):
     locations = Locations.under(str(tmp_path / "data"), str(tmp_path / "out"))
     rows = table_rows(awkward_dir, "market_metrics")

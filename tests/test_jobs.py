@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, pick, rows_of, sql_rows, table_rows, write_tables
@@ -18,8 +19,10 @@ from zonecast.jobs.ingestion import EmptyDatasetError, run_ingestion
 from zonecast.jobs.locations import Locations
 from zonecast.jobs.reporting import run_quarantine
 from zonecast.jobs.scoring import run_backfill, run_monthly_refresh, run_scoring, run_tuning
+from zonecast.queries.catalog import QUERIES
 from zonecast.sources.datasets import MissingColumnsError
 from zonecast.sources.scores import SCORE_COLUMNS, read_scores
+from zonecast.sources.tables import table_location
 from zonecast.sources.weights import parse_weights, read_weights
 
 MUNICIPAL_CSV = """zone,lat,lon,declaration_type,announced_date,infra_impact_score
@@ -89,8 +92,9 @@ def test_scoring_publishes_the_ranking(spark, example):
     assert by_zone(run_scoring(spark, example)) == BUILT_IN_SCORES
     north, east, south = stored_csv(example.scores)
     assert tuple(north) == SCORE_COLUMNS and len(SCORE_COLUMNS) == 19
-    assert [row["hotspot_tier"] for row in (north, east, south)] == ["High-Growth", "Emerging", "Monitor"]
-    assert (north["city"], north["projection_24m"], north["projection_60m"]) == ("default", "92.8", "112.0")
+    tiers = [row["hotspot_tier"] for row in (north, east, south)]
+    assert tiers == ["High-Growth", "Emerging", "Monitor"] and north["city"] == "default"
+    assert (north["projection_24m"], north["projection_60m"]) == ("92.8", "112.0")
     assert (east["municipal_lead_raw"], east["lat"], east["lon"]) == ("80.0", "10.0", "70.0")
 
 
@@ -123,7 +127,7 @@ def test_without_history_a_hand_written_weights_file_stays_in_force(spark, examp
 
 
 def test_each_input_falls_back_to_its_sample_separately(spark, example, tmp_path):
-    swapped = MUNICIPAL_CSV.replace("North", "_").replace("South", "North").replace("\n_", "\nSouth")
+    swapped = MUNICIPAL_CSV.replace("North", "South").replace("South,8", "North,8")
     locations = replace(example, ingested_municipal=write(tmp_path / "ingested.csv", swapped))
     assert by_zone(run_scoring(spark, locations)) == {"North": 35.0, "East": 57.5, "South": 65.0}
 
@@ -143,6 +147,26 @@ def test_missing_columns_are_named_before_any_write(spark, example, tmp_path, fi
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "needs_city"),
+    [
+        ("market_load", "market_metrics", False),
+        ("municipal_load", "municipal_declarations", False),
+        ("history_load", "historical_roi", True),
+    ],
+)
+def test_loading_checks_the_stored_columns(spark, awkward_dir, tmp_path, query, table, needs_city):
+    def load_without(*columns):
+        stored = pq.read_table(table_location(awkward_dir, table)).drop_columns(list(columns))
+        pq.write_table(stored, table_location(str(tmp_path), table))
+        return QUERIES[query](spark, str(tmp_path))
+
+    with pytest.raises(MissingColumnsError, match=": city, zone$" if needs_city else ": zone$"):
+        load_without("zone", "city")
+    if not needs_city:
+        assert {row.city for row in load_without("city").collect()} == {"default"}
+
+
 def test_stored_scores_keep_odd_names_and_their_order(spark, awkward, as_if_large):
     scores = pick(rows_of(run_scoring(spark, awkward)), SCORE_COLUMNS)
     assert any(row["hotspot_tier"] is None for row in scores)
@@ -162,7 +186,8 @@ def test_dashboard_scores_only_when_nothing_is_stored(spark, example):
 
 
 def test_dashboard_ranks_every_row(spark, data_dir, tmp_path):
-    scores = sorted(sql_rows(data_dir, "score_run"), key=lambda r: (-r[SCORE], r["city"], r["zone"]))
+    scores = sql_rows(data_dir, "score_run")
+    scores.sort(key=lambda row: (-row[SCORE], row["city"], row["zone"]))
     for place, row in enumerate(scores, 1):
         red, green = int(255 * (row[SCORE] / 100)), int(180 * (1 - row[SCORE] / 100))
         row.update(place=place, radius=row[SCORE] * 65, color_r=red, color_g=green, color_b=70)
@@ -266,3 +291,11 @@ def test_command_line_scores_and_explains_failures(spark, example, tmp_path, cap
     inputs = ("sample_municipal", "sample_market", "history")
     cli.main([*command, *(f"--at={name}={getattr(example, name)}" for name in inputs)])
     assert "|default|North|90.0|High-Growth|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_command_line_lists_and_stores_queries(spark, awkward_dir, tmp_path, capsys):
+    cli.main(["list"])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    cli.main(["query", "map_centres", "--data", awkward_dir, "--output", str(tmp_path)])
+    stored = spark.read.parquet(str(tmp_path / "queries" / "map_centres"))
+    assert_same_rows(stored, sql_rows(awkward_dir, "map_centres"))

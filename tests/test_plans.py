@@ -5,6 +5,7 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -18,7 +19,7 @@ from zonecast.plans.hot_keys import estimated_counts, hot_keys, split_by_heat
 from zonecast.plans.lookup import Lookup
 from zonecast.plans.proximity import neighbourhoods
 from zonecast.plans.running import Running
-from zonecast.plans.staging import scratch_folder, stage
+from zonecast.plans.staging import concurrently, scratch_folder, short_lived_scratch, stage
 from zonecast.session import HOT_KEY_MIN_ROWS
 
 
@@ -40,6 +41,15 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_short_lived_scratch_removes_just_its_own_folders(spark):
+    before = scratch_folder(spark, "kept")
+    with short_lived_scratch():
+        inside = [scratch_folder(spark, "direct")]
+        inside += concurrently(spark, lambda: scratch_folder(spark, "threaded"))
+    after = scratch_folder(spark, "kept")
+    assert [Path(f).exists() for f in (before, *inside, after)] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -126,7 +136,8 @@ def test_numbering_has_no_gaps_and_splits_ties(skewed, as_if_large):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(0).sample(range(1000), 300)
-    edges = [*itertools.pairwise(chain), *((2000, n) for n in range(2001, 2200)), (-1, -2), (-2, -1)]
+    star = [(2000, n) for n in range(2001, 2200)]
+    edges = [*itertools.pairwise(chain), *star, (-1, -2), (-2, -1)]
     groups = defaultdict(set)
     for row in connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
         groups[row.component].add(row.node)

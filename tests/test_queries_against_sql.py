@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, sql_rows, table_rows, write_tables
 from zonecast.queries import sql
 from zonecast.queries.catalog import QUERIES
 
@@ -18,3 +18,19 @@ def test_sample_tables(spark, data_dir, name):
 def test_without_broadcasts_in_another_time_zone(spark, awkward_dir, as_if_large, settings, name):
     settings({"spark.sql.session.timeZone": "America/Los_Angeles"})
     assert_same_rows(QUERIES[name](spark, awkward_dir), sql_rows(awkward_dir, name))
+
+
+def test_respelling_equals_scoring_corrected_tables(spark, data_dir, tmp_path):
+    matches = sql_rows(data_dir, "zone_spelling_matches")
+    meant = {(match["city"], match["zone"]): match["matched_zone"] for match in matches}
+    corrected = write_tables(
+        tmp_path,
+        market_metrics=(
+            row | {"zone": meant.get((row["city"], row["zone"]), row["zone"])}
+            for row in table_rows(data_dir, "market_metrics")
+        ),
+        municipal_declarations=table_rows(data_dir, "municipal_declarations"),
+        weight_files=table_rows(data_dir, "weight_files"),
+    )
+    respelled = QUERIES["respelled_zone_scores"](spark, data_dir)
+    assert_same_rows(respelled, sql_rows(corrected, "zone_scores"))

@@ -12,6 +12,7 @@ from zonecast.jobs import (
     crawl,
     dashboard,
     ingestion,
+    merges,
     reporting,
     scoring,
     streams,
@@ -40,6 +41,7 @@ _JOBS: dict[str, Callable[..., DataFrame]] = {
     "forecast": training.run_roi_forecast,
     "fair-prices": training.run_fair_prices,
     "segment": training.run_segmentation,
+    "merge": merges.run_merge,
     "stream": streams.run_stream,
 }
 _LOCATION_NAMES = [field.name for field in dataclasses.fields(Locations)]
@@ -48,10 +50,15 @@ _LOCATION_NAMES = [field.name for field in dataclasses.fields(Locations)]
 def _location(argument: str) -> tuple[str, str]:
     name, _, path = argument.partition("=")
     if name not in _LOCATION_NAMES or not path:
-        raise argparse.ArgumentTypeError(f"give NAME=PATH, with one of: {', '.join(_LOCATION_NAMES)}")
+        choices = ", ".join(_LOCATION_NAMES)
+        raise argparse.ArgumentTypeError(f"give NAME=PATH, with one of: {choices}")
     return name, path
 
 
+def _summary(function: Callable) -> str:
+    return function.__doc__.partition("\n\n")[0]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="zonecast", description="Rank city zones by growth.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -62,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="the folder for all outputs")
         return command
 
-    jobs = {name: add(name, job.__doc__.partition("\n\n")[0]) for name, job in _JOBS.items()}
+    jobs = {name: add(name, _summary(job)) for name, job in _JOBS.items()}
     for command in jobs.values():
         command.add_argument(
             "--at",
@@ -73,12 +80,18 @@ def _parser() -> argparse.ArgumentParser:
         )
     jobs["score"].add_argument("--ingest", action="store_true", help="ingest first")
     jobs["score"].add_argument("--tune", action="store_true", help="learn new weights first")
+    jobs["score"].add_argument(
+        "--min-span", type=float, default=0.0, help="relative range of a signal that is just noise"
+    )
     jobs["tune"].add_argument("--step", type=float, default=GRID_STEP, help="of the weight grid")
     jobs["tune"].add_argument("--min-rows", type=int, default=MIN_HISTORY_ROWS, help="per city")
     jobs["backfill"].add_argument("--month", type=date.fromisoformat, help="any day, as yyyy-mm-dd")
+    jobs["merge"].add_argument("name", choices=merges.MERGES)
     jobs["stream"].add_argument("name", choices=streams.STREAMS)
     jobs["stream"].add_argument("--every", help="keep running at this interval, e.g. '5 minutes'")
-    add("query", "Run a named query and store its rows.").add_argument("name", choices=QUERIES)
+    query = add("query", "Run a named query and store its rows.")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'list'")
+    subparsers.add_parser("list", help="Name the queries and say what each returns.")
     return parser
 
 
@@ -95,6 +108,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     parser = _parser()
     arguments = parser.parse_args(argv)
+    if arguments.command == "list":
+        for name, query in QUERIES.items():
+            print(f"{name:30}{_summary(query)}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zonecast").setLevel(logging.INFO)
     try:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.extraction import notices, records
+from zonecast.extraction import ingest, notices, records
 from zonecast.extraction.pages import FETCH_ORDER, is_usable
 from zonecast.extraction.table_rows import TABLE_STAND_IN_POINT
 from zonecast.functions.numbers import month_start
-from zonecast.sources.configs import NOTICE_KIND, SOURCE_KEYS
+from zonecast.sources.configs import NOTICE_KIND, SOURCE_KEYS, is_valid_config
 
 
 def source_coverage(sources: DataFrame, pages: DataFrame, notice_pages: DataFrame) -> DataFrame:
@@ -64,3 +64,44 @@ def extraction_yield(pages: DataFrame) -> DataFrame:
             F.count_if("fell_back").alias("fallback_records"),
         )
     )
+
+
+def page_changes(pages: DataFrame) -> DataFrame:
+    """Per page with a usable fetch: how many `versions` it had, and when the newest first came.
+
+    Versions are told apart by a digest of the markup, so no page is shuffled.
+    """
+    versions = (
+        pages.where(is_usable())
+        .groupBy(*SOURCE_KEYS, F.sha2("html", 256))
+        .agg(F.count("*").alias("fetches"), F.min("fetched_at").alias("first_fetched_at"))
+    )
+    return versions.groupBy(*SOURCE_KEYS).agg(
+        F.sum("fetches").alias("usable_fetches"),
+        F.count("*").alias("versions"),
+        (1 - F.count("*") / F.sum("fetches")).alias("repeat_share"),
+        F.max("first_fetched_at").alias("last_new_at"),
+    )
+
+
+def workspace_status(configs: DataFrame, tables: ingest.Tables) -> DataFrame:
+    """Each workspace's sources and ingested rows, and whether it could be scored from them alone.
+
+    `state` is the first that applies of 'invalid_config', 'no_municipal', 'no_market' and 'ok'.
+    """
+    counted = {
+        "sources": tables.sources,
+        "municipal_rows": tables.municipal,
+        "market_rows": tables.market,
+    }
+    workspaces = configs.select("workspace_id", is_valid_config().alias("is_valid"))
+    for name, rows in counted.items():
+        counts = rows.groupBy("workspace_id").agg(F.count("*").alias(name))
+        workspaces = workspaces.join(counts, "workspace_id", "left")
+    state = (
+        F.when(~F.col("is_valid"), "invalid_config")
+        .when(F.isnull("municipal_rows"), "no_municipal")
+        .when(F.isnull("market_rows"), "no_market")
+        .otherwise("ok")
+    )
+    return workspaces.select("workspace_id", *counted, state.alias("state")).fillna(0)

@@ -4,13 +4,16 @@ A page is parsed once and its records are then handed to every config entry that
 newest landing is unusable the source gives nothing: an older one never stands in.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.extraction import notices, records
 from zonecast.extraction.pages import newest_fetches
 from zonecast.plans.lookup import Lookup
-from zonecast.sources.configs import NOTICE_KIND, SOURCE_KEYS
+from zonecast.plans.staging import concurrently, stage
+from zonecast.sources.configs import NOTICE_KIND, SOURCE_KEYS, list_sources
 
 # What identifies a row of an ingested table.
 RECORD_KEYS = ("workspace_id", "source_kind", "list_no", "record_no")
@@ -52,3 +55,28 @@ def market_table(sources: DataFrame, pages: DataFrame) -> DataFrame:
     """Each source's market rows, from `current_pages`."""
     fields = (*records.RATE_FIELDS, *records.CARD_FIELDS)
     return _per_source(sources, records.market_records(pages), fields)
+
+
+class Tables(NamedTuple):
+    """The listed sources and the two tables that they give."""
+
+    sources: DataFrame
+    municipal: DataFrame
+    market: DataFrame
+
+
+def extract_tables(configs: DataFrame, pages: DataFrame, notice_pages: DataFrame) -> Tables:
+    """Run all five extractors over the whole fetch log and all notice pages."""
+    spark = configs.sparkSession
+    sources = stage(list_sources(configs))
+    newest_pages, newest_notices = concurrently(
+        spark,
+        lambda: current_pages(sources, pages),
+        lambda: current_notice_pages(sources, notice_pages),
+    )
+    municipal, market = concurrently(
+        spark,
+        lambda: municipal_table(sources, newest_pages, newest_notices),
+        lambda: market_table(sources, newest_pages),
+    )
+    return Tables(sources, municipal, market)

@@ -28,7 +28,8 @@ def decimal_cell(cell: str) -> Column:
     starts with 1 to 9 and ends in a digit, so most cells are spared the regular expression.
     """
     is_ordinary = f"{cell} >= '1' AND {cell} < ':' AND contains('0123456789', substr({cell}, -1))"
-    return F.expr(f"try_cast(if({is_ordinary} OR {cell} RLIKE r'{_NUMBER}', {cell}, NULL) AS double)")
+    may_be_number = f"{is_ordinary} OR {cell} RLIKE r'{_NUMBER}'"
+    return F.expr(f"try_cast(if({may_be_number}, {cell}, NULL) AS double)")
 
 
 def finite(number: Column) -> Column:

@@ -27,6 +27,8 @@ COMPONENTS = ("municipal_lead_norm", "demand_norm", "undervaluation_norm")
 # The weights of the three components where none are saved or tuned.
 BUILT_IN_WEIGHTS = {"w_municipal": 0.45, "w_demand": 0.35, "w_undervaluation": 0.20}
 WEIGHTS = tuple(BUILT_IN_WEIGHTS)
+# What each weighted component contributes to the score.
+POINTS = ("municipal_points", "demand_points", "undervaluation_points")
 
 SCORE = "growth_velocity_score"
 ROI = "observed_roi_24m"

@@ -17,7 +17,9 @@ from zonecast.sources.tables import append_landed, read_landed_if_any
 from zonecast.sources.web import Fetcher
 
 
-def run_fetch(spark: SparkSession, locations: Locations, fetcher: Fetcher | None = None) -> DataFrame:
+def run_fetch(
+    spark: SparkSession, locations: Locations, fetcher: Fetcher | None = None
+) -> DataFrame:
     """Fetch each listed URL once, however many workspaces list it, and land every answer.
 
     Web pages go to the fetch log and PDF files to `notice_files`, failures included. Returns each

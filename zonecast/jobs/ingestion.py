@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from zonecast.extraction import ingest
 from zonecast.jobs.locations import Locations
 from zonecast.jobs.reporting import report_skipped
-from zonecast.plans.staging import concurrently, stage
-from zonecast.sources.configs import SOURCE_KINDS, invalid_configs, list_sources, read_configs
+from zonecast.plans.staging import concurrently
+from zonecast.sources.configs import SOURCE_KINDS, invalid_configs, read_configs
 from zonecast.sources.tables import read_landed_if_any, replace_table
 
 
@@ -22,18 +22,10 @@ def run_ingestion(spark: SparkSession, locations: Locations) -> DataFrame:
     must not wipe out the last good tables.
     """
     configs = read_configs(spark, locations.source_configs)
-    sources = stage(list_sources(configs))
-    landed_pages = read_landed_if_any(spark, locations.portal_pages, "portal_pages")
-    landed_notices = read_landed_if_any(spark, locations.notice_pages, "notice_pages")
-    pages, notice_pages = concurrently(
-        spark,
-        lambda: ingest.current_pages(sources, landed_pages),
-        lambda: ingest.current_notice_pages(sources, landed_notices),
-    )
-    municipal, market = concurrently(
-        spark,
-        lambda: ingest.municipal_table(sources, pages, notice_pages),
-        lambda: ingest.market_table(sources, pages),
+    sources, municipal, market = ingest.extract_tables(
+        configs,
+        read_landed_if_any(spark, locations.portal_pages, "portal_pages"),
+        read_landed_if_any(spark, locations.notice_pages, "notice_pages"),
     )
 
     emptiness = zip(("municipal", "market"), concurrently(spark, municipal.isEmpty, market.isEmpty))
@@ -60,7 +52,10 @@ def _row_counts(sources: DataFrame, municipal: DataFrame, market: DataFrame) ->
         municipal.select(*ingest.RECORD_KEYS)
         .union(market.select(*ingest.RECORD_KEYS))
         .groupBy("source_kind")
-        .agg(F.expr("count_if(record_no = 1) AS sources_with_rows"), F.count("*").alias("row_count"))
+        .agg(
+            F.count_if(F.col("record_no") == 1).alias("sources_with_rows"),
+            F.count("*").alias("row_count"),
+        )
     )
     return (
         kinds.join(listed, "source_kind", "left")

@@ -29,6 +29,7 @@ class Locations:
     monthly_scores: str
     workspace_scores: str
     workspace_weights: str
+    merged: str
     streams: str
     models: str
     reports: str
@@ -54,6 +55,7 @@ class Locations:
             monthly_scores=f"{output_dir}/monthly_scores",
             workspace_scores=f"{output_dir}/workspaces/scores",
             workspace_weights=f"{output_dir}/workspaces/weights",
+            merged=f"{output_dir}/merged",
             streams=f"{output_dir}/streams",
             models=f"{output_dir}/models",
             reports=f"{output_dir}/reports",

@@ -12,12 +12,18 @@ from zonecast.extraction import records
 from zonecast.extraction.pages import FETCH_ORDER, is_usable, newest_fetches
 from zonecast.functions.formula import tier_label
 from zonecast.functions.numbers import month_number
+from zonecast.jobs.locations import Locations
+from zonecast.operators.declarations import ANNOUNCEMENT
 from zonecast.operators.features import ZONE
 from zonecast.operators.monthly import MONTH
 from zonecast.plans.lookup import Lookup
-from zonecast.plans.staging import concurrently, stage
+from zonecast.plans.staging import concurrently, short_lived_scratch, stage
 from zonecast.sources.batch_tables import KeyedTable
 from zonecast.sources.configs import SOURCE_KEYS
+from zonecast.sources.datasets import load_municipal
+from zonecast.sources.tables import read_landed, read_rows
+
+MERGES = ("declaration_register", "current_market", "tier_history")
 
 
 def in_batches(rows: DataFrame, position: str, count: int) -> Iterator[DataFrame]:
@@ -40,7 +46,6 @@ class DeclarationRegister:
     Rows without a type or date can't be told apart from others and are kept in `set_aside`.
     """
 
-    KEYS = (*ZONE, "declaration_type", "announced_date")
     _DECLARATION = (
         "city string, zone string, declaration_type string, announced_date date, "
         "declaration_id bigint, lat double, lon double, infra_impact_score double"
@@ -51,7 +56,7 @@ class DeclarationRegister:
             spark,
             f"{location}/current",
             f"{self._DECLARATION}, first_seen timestamp_ntz, last_seen timestamp_ntz",
-            self.KEYS,
+            ANNOUNCEMENT,
         )
         self.set_aside = KeyedTable(
             spark,
@@ -71,7 +76,7 @@ class DeclarationRegister:
         details = ("last_seen", "declaration_id", "lat", "lon", "infra_impact_score")
         merged = (
             known.union(arrived.select(*known.columns))
-            .groupBy(*self.KEYS)
+            .groupBy(*ANNOUNCEMENT)
             .agg(F.min("first_seen").alias("first_seen"), F.max(F.struct(*details)).alias("newest"))
             .select("*", "newest.*")
         )
@@ -102,6 +107,7 @@ class CurrentMarket:
         )
         self._table = KeyedTable(spark, location, schema, SOURCE_KEYS)
 
+    @short_lived_scratch()
     def merge(self, pages: DataFrame) -> None:
         """Merge a batch of fetches. Only those that win are parsed."""
         usable = pages.where(F.col("source_kind").isin(*records.MARKET_KINDS) & is_usable())
@@ -169,3 +175,25 @@ class TierHistory:
     def read(self) -> DataFrame:
         """The history as it is now. A zone's open run has no `valid_to`."""
         return self._table.read()
+
+
+def run_merge(spark: SparkSession, locations: Locations, name: str) -> DataFrame:
+    """Merge one batch into a stored table and return the table.
+
+    The batch is whatever lies at the location of the declarations, the fetch log or the monthly
+    scores. It may be just the latest delivery, or repeat rows that were merged before.
+    """
+    location = f"{locations.merged}/{name}"
+    if name == "declaration_register":
+        table = DeclarationRegister(spark, location)
+        batch = load_municipal(read_rows(spark, locations.sample_municipal))
+    elif name == "current_market":
+        table = CurrentMarket(spark, location)
+        batch = read_landed(spark, locations.portal_pages, "portal_pages")
+    elif name == "tier_history":
+        table = TierHistory(spark, location)
+        batch = read_rows(spark, locations.monthly_scores)
+    else:
+        raise ValueError(f"No merged table {name!r}; there are {', '.join(MERGES)}")
+    table.merge(batch)
+    return table.read()

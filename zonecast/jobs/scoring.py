@@ -15,7 +15,7 @@ from zonecast.functions.formula import SCORE
 from zonecast.jobs.ingestion import run_ingestion
 from zonecast.jobs.locations import Locations
 from zonecast.operators.features import ZONE
-from zonecast.operators.monthly import MONTH, monthly_zone_scores
+from zonecast.operators.monthly import MONTH, monthly_scores, monthly_zone_scores
 from zonecast.operators.scoring import score_market, with_projections
 from zonecast.operators.tuning import GRID_STEP, MIN_HISTORY_ROWS, tune_weights
 from zonecast.plans.staging import concurrently, stage
@@ -57,12 +57,17 @@ def run_tuning(
 
 
 def run_scoring(
-    spark: SparkSession, locations: Locations, ingest: bool = False, tune: bool = False
+    spark: SparkSession,
+    locations: Locations,
+    ingest: bool = False,
+    tune: bool = False,
+    min_span: float = 0.0,
 ) -> DataFrame:
     """Score, project and publish the ranking. Returns its rows with the ids that the input had.
 
     Each input is the ingested table if that exists, else the sample. `ingest` renews the ingested
-    tables first. `tune` learns new weights, unless there is no history to learn from.
+    tables first. `tune` learns new weights, unless there is no history to learn from. For
+    `min_span`, see `score_market`.
     """
     if ingest:
         run_ingestion(spark, locations)
@@ -80,18 +85,19 @@ def run_scoring(
         lambda: stage(market.select(*ids, *ZONE, *MARKET.numbers)),
         lambda: run_tuning(spark, locations) if tune else stage(saved_weights(spark, locations)),
     )
-    scores = with_projections(score_market(typed, municipal, weights)).select(*ids, *SCORE_COLUMNS)
+    scored = score_market(typed, municipal, weights, min_span=min_span)
+    scores = with_projections(scored).select(*ids, *SCORE_COLUMNS)
     write_scores(scores, locations.scores)
     return scores
 
 
 def score_summary(scores: DataFrame) -> DataFrame:
     """The ranking in brief, in its published order."""
-    return scores.select("city", "zone", SCORE, "hotspot_tier").orderBy("city", F.desc(SCORE), "zone")
+    return scores.select(*ZONE, SCORE, "hotspot_tier").orderBy("city", F.desc(SCORE), "zone")
 
 
 def run_monthly_refresh(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Ingest, retune and rescore once. Meant to be started by a scheduler on the first of a month."""
+    """Ingest, retune and rescore once, for a scheduler to start on the first of each month."""
     scores = run_scoring(spark, locations, ingest=True, tune=True)
     logger.info("Refresh complete: %d rows scored", scores.count())
     return scores
@@ -106,14 +112,15 @@ def run_backfill(spark: SparkSession, locations: Locations, month: date | None =
     municipal = _load(spark, MUNICIPAL, locations.sample_municipal)
     versions = read_landed_if_any(spark, locations.weight_versions, "weight_files")
     if month is None:
-        scores = monthly_zone_scores(market, municipal, versions)
+        scores = monthly_zone_scores(monthly_scores(market, municipal, versions))
         writer = scores.hint("rebalance", MONTH).write.partitionBy(MONTH)
         target = locations.monthly_scores
     else:
         start = month.replace(day=1)
         before_end = F.col("scraped_at") < F.add_months(F.lit(start), 1)
         in_month = market.where(before_end & (F.col("scraped_at") >= F.lit(start)))
-        scores = monthly_zone_scores(in_month, municipal.where(before_end), versions)
+        known = municipal.where(before_end)
+        scores = monthly_zone_scores(monthly_scores(in_month, known, versions))
         writer = scores.drop(MONTH).write
         target = f"{locations.monthly_scores}/{MONTH}={start}"
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)

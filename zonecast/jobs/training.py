@@ -14,7 +14,9 @@ from zonecast.sources.tables import read_rows, replace_table
 logger = logging.getLogger(__name__)
 
 
-def _report_error(spark: SparkSession, locations: Locations, name: str, error: float | None) -> None:
+def _report_error(
+    spark: SparkSession, locations: Locations, name: str, error: float | None
+) -> None:
     logger.info("%s on the held-out rows: %s", name, error)
     row = spark.range(0, 1, 1, 1).select(F.lit(error).cast("double").alias("error"))
     replace_table(row, f"{locations.reports}/{name}")

@@ -45,9 +45,8 @@ def fit(training: DataFrame, prior_rows: float = 20.0) -> DataFrame:
     terms = (f"{term} AS t{i}" for i, term in enumerate(("1D", *standard, ROI)))
     cells = itertools.product(range(_TERMS), range(_TERMS + 1))
     products = ", ".join(f"sum(t{min(cell)} * t{max(cell)})" for cell in cells)
-    cities = stage(
-        training.selectExpr("city", *terms).groupBy("city").agg(F.expr(f"array({products}) AS sums"))
-    )
+    per_city = training.selectExpr("city", *terms).groupBy("city")
+    cities = stage(per_city.agg(F.expr(f"array({products}) AS sums")))
 
     totals = cities.selectExpr(*(f"sum(sums[{i}])" for i in range(_TERMS * (_TERMS + 1)))).first()
     equations = np.reshape(totals, (_TERMS, _TERMS + 1))

@@ -62,7 +62,9 @@ def segment_zones(
     )
     centres, earlier = _band_centres(zones, count, centre), []
     for _ in range(max_steps):
-        placed = zones.withColumns({"distances": _distances(centres), "earlier": _distances(earlier)})
+        placed = zones.withColumns(
+            {"distances": _distances(centres), "earlier": _distances(earlier)}
+        )
         segments = sorted(placed.groupBy(_nearest("distances")).agg(*summary).collect())
         means = [segment.centre for segment in segments]
         if len(means) < count and (outlier := _furthest_point(placed)):

@@ -90,8 +90,9 @@ def cross_portal_matches(market: DataFrame, tolerance_percent: float = 3) -> Dat
     """
     keys = [*ZONE, "area_sqft", "month"]
     dated = sightings(market).withColumn("month", month_number("scraped_at"))
+    narrow = stage(dated.selectExpr(*keys, "price_current AS price", "row_id", "portal"))
     # Among lower offers of equal price the greatest wins, so their ids are stored inverted.
-    offers = stage(dated.selectExpr(*keys, "price_current AS price", "row_id", "portal")).selectExpr(
+    offers = narrow.selectExpr(
         "*",
         "if(portal = 'B', struct(price, ~row_id AS id), NULL) AS as_lower",
         "if(portal = 'B', struct(price, row_id AS id), NULL) AS as_upper",

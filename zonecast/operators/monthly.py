@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.functions.formula import tier_label
+from zonecast.functions.formula import MARKET_SIGNALS, POINTS, tier_label
 from zonecast.functions.numbers import month_start, two_decimals
 from zonecast.operators import features, reports, scoring
 from zonecast.operators.features import ZONE
@@ -54,36 +54,58 @@ def _weights_in_force(zones: DataFrame, versions: DataFrame) -> DataFrame:
     return parse_weights(in_force, [MONTH])
 
 
-def monthly_zone_scores(market: DataFrame, municipal: DataFrame, versions: DataFrame) -> DataFrame:
+def monthly_scores(market: DataFrame, municipal: DataFrame, versions: DataFrame) -> DataFrame:
     """Score each month's market rows with the declarations and weights known by its end."""
-    market, municipal = (
-        rows.withColumn(MONTH, month_start("scraped_at")) for rows in (market, municipal)
-    )
+    market = market.withColumn(MONTH, month_start("scraped_at"))
+    municipal = municipal.withColumn(MONTH, month_start("scraped_at"))
     zones, totals = concurrently(
         market.sparkSession,
-        lambda: features.market_zones(market, [MONTH]),
+        lambda: stage(features.market_zones(market, [MONTH]).drop(*MARKET_SIGNALS)),
         lambda: stage(features.lead_totals(municipal, [MONTH, *ZONE])),
     )
     cities = _lead_so_far(zones, totals, ["city"])
     cities = scoring.with_weights(cities, stage(_weights_in_force(zones, versions)), [MONTH])
     lead = features.MunicipalLead(_lead_so_far(zones, totals, ZONE), cities, [MONTH])
-    scores = scoring.with_score(scoring.ZoneContext(lead.join(zones), [MONTH]).components(market))
-    return reports.zone_scores(scores, [MONTH]).select(
-        MONTH, *ZONE, "row_count", "zone_score", "zone_tier"
-    )
+    return scoring.with_score(scoring.row_components(market, lead.join(zones), [MONTH]))
+
 
+def monthly_zone_scores(scores: DataFrame) -> DataFrame:
+    """Condense `monthly_scores` to one score and tier per month and zone."""
+    zones = reports.zone_scores(scores, [MONTH])
+    return zones.select(MONTH, *ZONE, "row_count", "zone_score", "zone_tier")
 
-def tier_transitions(monthly_scores: DataFrame) -> DataFrame:
-    """How many zones went from each tier to each tier since the calendar month before."""
+
+def _month_before(value: Column) -> Column:
+    """The zone's value in the calendar month before; null if it had no rows then."""
     timeline = Window.partitionBy(*ZONE).orderBy(MONTH)
     follows_on = F.lag(MONTH).over(timeline) == F.add_months(MONTH, -1)
+    return F.when(follows_on, F.lag(value).over(timeline))
+
+
+def tier_transitions(zone_months: DataFrame) -> DataFrame:
+    """How many `monthly_zone_scores` went from each tier to each tier since the month before."""
     tier, score = tier_label("zone_tier"), F.col("zone_score")
-    moves = monthly_scores.select(
+    moves = zone_months.select(
         MONTH,
-        F.when(follows_on, F.lag(tier).over(timeline)).otherwise("Absent").alias("from_tier"),
+        F.coalesce(_month_before(tier), F.lit("Absent")).alias("from_tier"),
         tier.alias("to_tier"),
-        F.when(follows_on, score - F.lag(score).over(timeline)).alias("rise"),
+        (score - _month_before(score)).alias("rise"),
     )
     return moves.groupBy(MONTH, "from_tier", "to_tier").agg(
         F.count("*").alias("zone_count"), two_decimals(F.max("rise")).alias("largest_rise")
     )
+
+
+def score_changes(scores: DataFrame) -> DataFrame:
+    """How each zone's mean of `monthly_scores` moved since the month before, and through what.
+
+    The changes in the three components' points add up to `score_change`. Nothing is rounded.
+    """
+    zones = (
+        scoring.explain_scores(scores)
+        .groupBy(MONTH, *ZONE)
+        .agg(*(F.avg(name).alias(name) for name in POINTS))
+    )
+    changes = {f"{name}_change": F.col(name) - _month_before(F.col(name)) for name in POINTS}
+    moved = zones.withColumns(changes).withColumn("score_change", F.expr(" + ".join(changes)))
+    return moved.where(F.isnotnull("score_change")).select(MONTH, *ZONE, "score_change", *changes)

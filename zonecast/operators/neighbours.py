@@ -1,35 +1,26 @@
-"""Where zones lie, and what lies around them. Distances are great-circle distances."""
+"""What lies around each zone, by the great-circle distance between `median_positions`."""
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.extraction.notices import NOTICE_STAND_IN_POINT
-from zonecast.extraction.table_rows import TABLE_STAND_IN_POINT
-from zonecast.functions.formula import DEFAULT_CITY, HIGH_GROWTH
-from zonecast.functions.geo import distance_km
+from zonecast.functions.formula import HIGH_GROWTH
 from zonecast.functions.numbers import clamp, steady_mean, sum_where
 from zonecast.operators.features import ZONE
+from zonecast.operators.positions import is_located, km_from_zone, median_positions
 from zonecast.plans.components import connected_components
 from zonecast.plans.lookup import Lookup, SingleRow
 from zonecast.plans.proximity import Neighbourhoods, neighbourhoods
-from zonecast.plans.running import medians
 from zonecast.plans.staging import concurrently, stage
 
 NEIGHBOUR_KM = 2.0
-STRAY_KM = 25.0
 
 _CHAINED_PASSES = 4
 
 
-def is_located() -> Column:
-    """Whether a declaration has a possible position that is not an extractor's stand-in."""
-    stand_ins = " OR ".join(
-        f"lat = {lat!r}D AND lon = {lon!r}D"
-        for lat, lon in (TABLE_STAND_IN_POINT, NOTICE_STAND_IN_POINT)
-    )
-    return F.expr(f"abs(lat) <= 90 AND abs(lon) <= 180 AND NOT ({stand_ins})")
+def _staged_works(municipal: DataFrame) -> DataFrame:
+    return stage(municipal.select(*ZONE, "lat", "lon", "infra_impact_score"))
 
 
 def _with_ids(rows: DataFrame) -> DataFrame:
@@ -37,42 +28,10 @@ def _with_ids(rows: DataFrame) -> DataFrame:
     return stage(rows.withColumn("id", F.monotonically_increasing_id()))
 
 
-def median_positions(municipal: DataFrame) -> DataFrame:
-    """The exact median `lat` and `lon` of each zone's located declarations.
-
-    Zones of the city 'default' are left out, as that is no real place.
-    """
-    located = municipal.where(is_located() & (F.col("city") != DEFAULT_CITY))
-    coordinates = located.unpivot(list(ZONE), ["lat", "lon"], "axis", "degrees")
-    return (
-        medians(coordinates, [*ZONE, "axis"], "degrees")
-        .groupBy(*ZONE)
-        .agg(*(F.expr(f"max(if(axis = '{axis}', median, NULL)) {axis}") for axis in ("lat", "lon")))
-    )
-
-
-def zone_positions(municipal: DataFrame, stray_km: float = STRAY_KM) -> DataFrame:
-    """`median_positions`, with counts of the zone's located, unlocated and far-off declarations."""
-    declarations = stage(municipal.select(*ZONE, "lat", "lon"))
-    centres = median_positions(declarations).toDF(*ZONE, "zone_lat", "zone_lon")
-    distance = distance_km(*map(F.col, ("lat", "lon", "zone_lat", "zone_lon")))
-    return (
-        Lookup(centres, ZONE)
-        .attach(declarations)
-        .groupBy(*ZONE)
-        .agg(
-            F.min("zone_lat").alias("lat"),
-            F.min("zone_lon").alias("lon"),
-            F.count_if(is_located()).alias("located_rows"),
-            F.count_if(~is_located()).alias("unlocated_rows"),
-            F.count_if(is_located() & (distance > stray_km)).alias("stray_rows"),
-        )
-    )
-
-
 def nearby_declarations(municipal: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """The located declarations around each zone, whatever name they were filed under."""
-    located = municipal.where(is_located())
+    works = _staged_works(municipal)
+    located = works.where(is_located())
     spots = located.groupBy(*ZONE, "lat", "lon").agg(
         F.count("*").alias("rows"),
         F.sum("infra_impact_score").alias("impact_sum"),
@@ -80,7 +39,7 @@ def nearby_declarations(municipal: DataFrame, radius_km: float = NEIGHBOUR_KM) -
     )
     zones, spots = concurrently(
         municipal.sparkSession,
-        lambda: _with_ids(median_positions(municipal)),
+        lambda: _with_ids(median_positions(works)),
         lambda: _with_ids(spots),
     )
     # Each pair is looked at just once here, so larger cubes are cheaper than deeper cuts.
@@ -88,9 +47,11 @@ def nearby_declarations(municipal: DataFrame, radius_km: float = NEIGHBOUR_KM) -
         spots, {"rows": F.sum, "impact_sum": F.sum, "max_impact": F.max}
     )
     centres = Lookup(zones.selectExpr(*ZONE, "id", "lat zone_lat", "lon zone_lon"), ZONE)
-    distance = distance_km(*map(F.col, ("lat", "lon", "zone_lat", "zone_lon")))
-    own = centres.attach(spots.drop("id")).groupBy("id", *ZONE)
-    own = own.agg(sum_where(distance <= radius_km, "rows").alias("own_rows"))
+    own = (
+        centres.attach(spots.drop("id"))
+        .groupBy("id", *ZONE)
+        .agg(sum_where(km_from_zone() <= radius_km, "rows").alias("own_rows"))
+    )
     return own.join(around, "id", "left").selectExpr(
         *ZONE,
         "coalesce(rows, 0) AS nearby_rows",
@@ -101,11 +62,11 @@ def nearby_declarations(municipal: DataFrame, radius_km: float = NEIGHBOUR_KM) -
 
 
 def hotspot_corridors(
-    zone_scores: DataFrame, positions: DataFrame, radius_km: float = NEIGHBOUR_KM
+    zone_scores: DataFrame, municipal: DataFrame, radius_km: float = NEIGHBOUR_KM
 ) -> DataFrame:
     """Group High-Growth zones that chains of neighbours connect, under their best member's name."""
     hotspots = zone_scores.where(F.col("zone_tier") == HIGH_GROWTH).select(*ZONE, "zone_score")
-    zones = _with_ids(hotspots.join(positions, list(ZONE)))
+    zones = _with_ids(hotspots.join(median_positions(_staged_works(municipal)), list(ZONE)))
     around = neighbourhoods(zones, zones, radius_km)
     edges = around.reach
     if around.members is not None:
@@ -165,8 +126,9 @@ def lead_spillover(
     A zone's `smoothed_lead` is half its `own_lead` plus half its neighbours' mean `smoothed_lead`.
     These equations are solved for all zones together, by passes of one join each.
     """
-    leads = municipal.groupBy(*ZONE).agg(steady_mean("infra_impact_score").alias("own_lead"))
-    zones = _with_ids(median_positions(municipal).join(leads, list(ZONE)))
+    works = _staged_works(municipal)
+    leads = works.groupBy(*ZONE).agg(steady_mean("infra_impact_score").alias("own_lead"))
+    zones = _with_ids(median_positions(works).join(leads, list(ZONE)))
     around = neighbourhoods(zones, zones, radius_km)
     # An extra link to itself brings each zone its own values, which saves a join per pass.
     to_itself = zones.selectExpr("id AS probe_id", "id AS part_id", "own_lead")

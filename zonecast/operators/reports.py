@@ -74,7 +74,8 @@ def zone_scores(scores: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def city_top_zones(zones: DataFrame, count: int = 5) -> DataFrame:
     """Each city's best `zone_scores`. Among equals, the zone with more rows leads."""
-    return first_per_key(zones, ["city"], [F.desc("zone_score"), F.desc("row_count"), "zone"], count)
+    order = [F.desc("zone_score"), F.desc("row_count"), "zone"]
+    return first_per_key(zones, ["city"], order, count)
 
 
 def rising_zones(zones: DataFrame, horizons: Sequence[int] = HORIZON_MONTHS) -> DataFrame:

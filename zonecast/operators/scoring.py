@@ -19,6 +19,7 @@ from zonecast.functions.formula import (
     HORIZON_MONTHS,
     LEAD,
     MARKET_SIGNALS,
+    POINTS,
     SCORE,
     SIGNALS,
     WEIGHTS,
@@ -77,10 +78,18 @@ def row_bounds(rows: DataFrame, scope: Sequence[str] = ()) -> Bounds:
     return per_scope(rows.groupBy(*scope).agg(*signal_ranges(SIGNALS)), scope)
 
 
-def zone_bounds(zones: DataFrame, scope: Sequence[str] = ()) -> Bounds:
-    """The same as `row_bounds`, read off the rows' `zone_profiles`."""
+def zone_bounds(zones: DataFrame, scope: Sequence[str] = (), min_span: float = 0.0) -> Bounds:
+    """The same as `row_bounds`, read off the rows' `zone_profiles`.
+
+    A signal counts as constant if its range is at most `min_span` times its size.
+    """
     ends = (F.expr(f"{e}({s}_{e}) AS {s}_{e}") for s in MARKET_SIGNALS for e in ("min", "max"))
-    return per_scope(zones.groupBy(*scope).agg(*signal_ranges([LEAD]), *ends), scope)
+    bounds = zones.groupBy(*scope).agg(*signal_ranges([LEAD]), *ends)
+    if min_span:
+        narrowed = "if({0}_max - {0}_min <= {1!r}D * abs({0}_max), {0}_min, {0}_max)"
+        highs = {f"{signal}_max": F.expr(narrowed.format(signal, min_span)) for signal in SIGNALS}
+        bounds = bounds.withColumns(highs)
+    return per_scope(bounds, scope)
 
 
 def with_components(rows: DataFrame, bounds: Bounds, clip: bool = False) -> DataFrame:
@@ -106,26 +115,19 @@ def with_projections(scores: DataFrame, horizons: Sequence[int] = HORIZON_MONTHS
     return scores.withColumns({f"projection_{m}m": formula.projection(score, m) for m in horizons})
 
 
-class ZoneContext:
-    """What all market rows of a zone share: the columns added to its profile, such as weights."""
-
-    def __init__(self, zones: DataFrame, scope: Sequence[str] = ()):
-        self._scope = scope
-        self._zones = Lookup(zones.drop(*MARKET_SIGNALS), [*scope, *ZONE], frequency="row_count")
-
-    def features(self, market: DataFrame) -> DataFrame:
-        """The market rows of these zones, with their signals and their zone's columns."""
-        summaries = ("row_count", *MARKET_SIGNALS)
-        shared = [
-            name
-            for name in self._zones.table.columns
-            if name not in self._zones.keys and not name.startswith(summaries)
-        ]
-        return self._zones.attach(with_market_signals(market.drop(*shared)), columns=shared)
+def row_components(
+    market: DataFrame, zones: DataFrame, scope: Sequence[str] = (), min_span: float = 0.0
+) -> DataFrame:
+    """The market rows of these `zone_profiles`, with their signals and components.
 
-    def components(self, market: DataFrame) -> DataFrame:
-        """`features`, scaled over all rows of the scope."""
-        return with_components(self.features(market), zone_bounds(self._zones.table, self._scope))
+    Rows also get the columns that all rows of their zone share, such as position and weights.
+    """
+    keys = [*scope, *ZONE]
+    profiles = Lookup(zones.drop(*MARKET_SIGNALS), keys, frequency="row_count")
+    summaries = ("row_count", *MARKET_SIGNALS)
+    shared = [name for name in zones.columns if name not in keys and not name.startswith(summaries)]
+    features = profiles.attach(with_market_signals(market.drop(*shared)), columns=shared)
+    return with_components(features, zone_bounds(profiles.table, scope, min_span))
 
 
 def score_market(
@@ -133,18 +135,42 @@ def score_market(
     municipal: DataFrame,
     weights: DataFrame | None = None,
     scope: Sequence[str] = (),
+    min_span: float = 0.0,
 ) -> DataFrame:
-    """Score every market row whose city has a declaration. The rows keep their own columns."""
+    """Score every market row whose city has a declaration. The rows keep their own columns.
+
+    Args:
+        market: Usable market rows, as `load_market` gives them.
+        municipal: Usable declarations, as `load_municipal` gives them.
+        weights: Entries by `city`, as `read_weights` or `tune_weights` give them.
+        scope: Columns of both inputs whose values are scored apart, such as a workspace.
+        min_span: The relative range up to which a signal counts as constant. One portal's cards
+            all have the same price change but for rounding error, which scaling stretches from 0
+            to 1. A value such as 1e-12 prevents that.
+    """
     zones = zone_profiles(market, weighted_lead(municipal, weights, scope))
-    return with_score(ZoneContext(zones, scope).components(market))
+    return with_score(row_components(market, zones, scope, min_span))
+
+
+def score_features(features: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+    """Score rows that already carry the six signals, such as the history, scaled over all of them.
+
+    They need a `city` only if there are weights to look up.
+    """
+    if weights is None:
+        weighted = with_weights(features, None)
+    else:
+        cities = with_weights(features.groupBy("city").count(), weights)
+        weighted = Lookup(cities, ["city"], frequency="count").attach(features, columns=WEIGHTS)
+    return with_score(with_components(weighted, row_bounds(features)))
 
 
 def explain_scores(scores: DataFrame) -> DataFrame:
     """Add the points that each component contributes. They sum to the unrounded score."""
     return scores.withColumns(
         {
-            f"{weight.removeprefix('w_')}_points": 100.0 * F.col(component) * F.col(weight)
-            for weight, component in zip(WEIGHTS, COMPONENTS)
+            points: 100.0 * F.col(component) * F.col(weight)
+            for points, component, weight in zip(POINTS, COMPONENTS, WEIGHTS)
         }
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.formula import DEFAULT_CITY
 from zonecast.functions.text import WHITE_SPACE
 from zonecast.operators.features import ZONE
+from zonecast.plans.lookup import Lookup
 from zonecast.plans.ordered import first_per_key
 from zonecast.session import shuffle_partitions
 
@@ -59,3 +60,10 @@ def zone_spelling_matches(market: DataFrame, municipal: DataFrame) -> DataFrame:
     )
     best = first_per_key(matches, ZONE, ["edits", *preference])
     return best.select(*ZONE, "matched_zone", "edits", "market_rows")
+
+
+def respelled(market: DataFrame, municipal: DataFrame) -> DataFrame:
+    """The market rows, each misspelled zone replaced by its match in `zone_spelling_matches`."""
+    matches = Lookup(zone_spelling_matches(market, municipal), ZONE, frequency="market_rows")
+    matched = matches.attach(market, "left", ["matched_zone"])
+    return matched.withColumn("zone", F.coalesce("matched_zone", "zone")).drop("matched_zone")

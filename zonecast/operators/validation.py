@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions import formula
 from zonecast.functions.formula import BUILT_IN_WEIGHTS, ROI, SCORE, SIGNALS, WEIGHTS
-from zonecast.functions.numbers import two_decimals
+from zonecast.functions.numbers import sum_where, two_decimals
 from zonecast.operators import scoring, tuning
 from zonecast.operators.features import ZONE, LeadLookup, with_market_signals, zone_profiles
 from zonecast.plans.lookup import SingleRow
@@ -50,8 +50,8 @@ def tuning_backtest(history: DataFrame, min_rows: int = tuning.MIN_HISTORY_ROWS)
 
 
 def roi_by_score_decile(history: DataFrame) -> DataFrame:
-    """Observed returns by tenths of the history, ordered by its score under the built-in weights."""
-    scored = scoring.with_score(scoring.with_weights(tuning.scaled_history(history), None))
+    """Observed returns by tenths of the history, ordered by score under the built-in weights."""
+    scored = scoring.score_features(history)
     placed = numbered(scored.select(SCORE, "history_id", ROI), [SCORE, "history_id"])
     decile = F.expr("int((10 * place + total - 1) DIV total)").alias("decile")
     return placed.groupBy(decile).agg(
@@ -74,8 +74,8 @@ def tuning_impact(
     saved_names = {weight: f"saved_{weight}" for weight in WEIGHTS}
     tuned = stage(tuning.tune_weights(history))
     cities = scoring.with_weights(lead.cities.withColumnsRenamed(saved_names), tuned)
-    context = scoring.ZoneContext(zone_profiles(market, replace(lead, cities=cities)))
-    pairs = context.components(market).select(
+    zones = zone_profiles(market, replace(lead, cities=cities))
+    pairs = scoring.row_components(market, zones).select(
         "city",
         two_decimals(formula.points(list(saved_names.values()))).alias("saved"),
         two_decimals(formula.points()).alias("tuned"),
@@ -93,7 +93,7 @@ def tuning_impact(
 
 
 def weight_sensitivity(zone_components: DataFrame) -> DataFrame:
-    """The range of each zone's score over all grid triples, and how often it is in the outer tiers."""
+    """Each zone's range of scores over all grid triples, and how often it is in an outer tier."""
     value = F.col("value")
     values = tuning.with_weight_grid(zone_components).withColumn("value", formula.points())
     return values.groupBy(*ZONE).agg(
@@ -166,14 +166,17 @@ def signal_drift(features: DataFrame, history: DataFrame) -> DataFrame:
         for side in ("past", "now")
         for span in ("up_to", "whole")
     }
-    is_outside = "past_up_to = 0 OR past_up_to - past = past_whole"
-    measures = (
-        "try_divide(sum(value * past), sum(past)) AS history_mean",
-        "try_divide(sum(value * now), sum(now)) AS current_mean",
-        "max(abs(try_divide(past_up_to, past_whole) - try_divide(now_up_to, now_whole))) largest_gap",
-        f"if(sum(past) > 0, try_divide(sum(if({is_outside}, now, 0)), sum(now)), NULL) outside_share",
+    share_gap = F.expr("try_divide(past_up_to, past_whole) - try_divide(now_up_to, now_whole)")
+    outside = sum_where(F.expr("past_up_to = 0 OR past_up_to - past = past_whole"), "now")
+    drift = (
+        with_running_in_slices(counts, ["signal"], ["value"], outputs)
+        .groupBy("signal")
+        .agg(
+            F.expr("try_divide(sum(value * past), sum(past)) AS history_mean"),
+            F.expr("try_divide(sum(value * now), sum(now)) AS current_mean"),
+            F.max(F.abs(share_gap)).alias("largest_gap"),
+            F.when(F.sum("past") > 0, F.try_divide(outside, F.sum("now"))).alias("outside_share"),
+        )
     )
-    cumulated = with_running_in_slices(counts, ["signal"], ["value"], outputs)
-    drift = cumulated.groupBy("signal").agg(*map(F.expr, measures))
     names = features.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(SIGNALS))))
     return names.toDF("signal").join(drift, "signal", "left")

@@ -37,7 +37,8 @@ def hot_keys(counts: DataFrame) -> DataFrame | None:
         return None
     share = F.try_divide(F.col("count"), counts.agg(F.sum("count")).scalar())
     splits = F.ceil(share * shuffle_partitions(spark) / _HOT_SHARE).cast("int")
-    return F.broadcast(stage(large.withColumn("_splits", splits).where("_splits > 1").drop("count")))
+    hot = large.withColumn("_splits", splits).where("_splits > 1").drop("count")
+    return F.broadcast(stage(hot))
 
 
 def split_by_heat(rows: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Plan) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Top rows per key, and sorting and numbering of whole tables, without a task that sees them all."""
+"""Top rows per key, and sorting and numbering of whole tables, spread evenly over the tasks."""
 
 import itertools
 from collections.abc import Sequence

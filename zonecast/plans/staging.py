@@ -1,9 +1,10 @@
 """Keep intermediate results so that they are computed once and outlive any executor."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,8 @@ _STAGED_FORMAT = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_releases: ContextVar[ExitStack | None] = ContextVar("scratch_releases", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -34,11 +37,25 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder below `spark.checkpoint.dir` that lasts as long as the application."""
-    folder = f"{_shared_folder(spark)}/zonecast-{label}-{uuid.uuid4().hex}"
-    files.create_transient_folder(spark, folder)
+    prefix = f"{_shared_folder(spark)}/zonecast-{label}"
+    folder, release = files.create_transient_folder(spark, prefix)
+    if releases := _releases.get():
+        releases.callback(release)
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends.
+
+    This keeps streams and merges from piling them up, batch after batch. Frames that were staged
+    inside the block can't be read after it.
+    """
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
+
+
 def stage_at(rows: DataFrame, folder: str, **write_options) -> DataFrame:
     """Write the rows into an empty scratch folder and read them back."""
     rows.write.mode("append").options(**_STAGED_FORMAT, **write_options).parquet(folder)
@@ -72,5 +89,6 @@ def quoted(name: str) -> str:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, so that one's small stages leave no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.jobs.locations import Locations
+from zonecast.operators.monthly import monthly_scores
 from zonecast.operators.scoring import score_market
 from zonecast.plans.staging import scratch_folder
 from zonecast.sources import datasets
@@ -51,6 +52,10 @@ class DataFolder:
         """The market rows, scored with the newest saved weights."""
         return score_market(self.market(), self.municipal(), self.weights())
 
+    def monthly_scores(self) -> DataFrame:
+        """The market rows, each scored with what was known by the end of its month."""
+        return monthly_scores(self.market(), self.municipal(), self.table("weight_files"))
+
     def trial_locations(self) -> Locations:
         """Locations for a job that reads this folder and writes to a new scratch folder."""
         return Locations.under(self.path, scratch_folder(self.spark, "outputs"))

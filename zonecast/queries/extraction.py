@@ -27,58 +27,95 @@ def _finished(found: DataFrame) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visible text of every usable fetch."""
+    """The visible text of every usable fetch.
+
+    Markup, scripts and comments are gone and white space is collapsed, so that text rules see a
+    page as a visitor does. Failed fetches are skipped.
+    """
     return pages.page_texts(_fetches(spark, data_dir)).select("fetch_id", "url", "page_text")
 
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of every table on municipal and listing pages, with the table's headers."""
+    """Every row of every table on municipal and listing pages, with the table's headers.
+
+    This is what the two table extractors start from. A row of a nested table appears once for each
+    table around it.
+    """
     rows = pages.page_items(_fetches(spark, data_dir), pages.TABLE_KINDS)
     return rows.select(*_ROW, "headers", "cells")
 
 
 def municipal_table_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declarations in the tables of municipal pages."""
+    """The declarations in the tables of municipal pages.
+
+    A row counts if it speaks of a zone, sector or ward. Its fields are found by words in the
+    headers, and stand-ins fill what the table doesn't state.
+    """
     found = records.declaration_records(_fetches(spark, data_dir))
     return _finished(found).select(*_ROW, *DECLARATION_FIELDS, "source_url")
 
 
 def listing_table_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market rows in the rate tables of listing pages."""
+    """The market rows in the rate tables of listing pages.
+
+    A row counts if it has three cells and a zone. Its metrics are found by words in the headers. An
+    absent one is 0, except that last year's price falls back to the current one.
+    """
     found = records.rate_records(_fetches(spark, data_dir))
     return _finished(found).select(*_ROW, *RATE_FIELDS, "source_url")
 
 
 def header_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every table layout, and the header that feeds each field in it."""
+    """Every table layout, and the header that feeds each field in it.
+
+    Header words also match inside longer words, so 'population' can pass for a latitude. This shows
+    such mix-ups, and how many tables and URLs they affect.
+    """
     return table_rows.header_layouts(pages.page_items(_fetches(spark, data_dir), pages.TABLE_KINDS))
 
 
 def portal_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing cards of each portal page, without repeats."""
+    """The listing cards of each portal page, without repeats.
+
+    A card is the nearest container around a link to a listing. Finding cards by their links
+    survives most redesigns of a portal.
+    """
     found = _cards(spark, data_dir)
     return found.select(*_CARD, "source_kind", "card_text", "heading", "link_text")
 
 
 def page_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total number of listings that each portal page advertises."""
+    """The total number of listings that each portal page advertises.
+
+    Portals publish neither supply nor search figures, so this number stands in for both.
+    """
     texts = pages.page_texts(_fetches(spark, data_dir).where(F.col("source_kind").isin(*PORTALS)))
     return texts.select("fetch_id", "source_kind", cards.listing_count().alias("listing_count"))
 
 
 def card_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's title, locality and zone."""
+    """Each card's title, locality and zone.
+
+    The zone, which links a listing to declarations, is the locality, else the title, else null.
+    """
     return cards.with_names(_cards(spark, data_dir)).select(*_CARD, "title", "locality", "zone")
 
 
 def card_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's city, building status and transaction type."""
+    """Each card's city, building status and transaction type.
+
+    All three are read from key phrases in the card's text, with a default where there is none.
+    """
     labelled = _finished(cards.with_labels(_cards(spark, data_dir)))
     return labelled.select(*_CARD, "city", "property_status", "transaction_type")
 
 
 def card_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's price, area and price per square foot, in rupees and square feet."""
+    """Each card's price, area and price per square foot, in rupees and square feet.
+
+    Lac, Cr and square yards are converted. An area that isn't stated is estimated from the kind of
+    property and flagged, and a rate that isn't stated is price divided by area.
+    """
     amounts = ("price_current", "area_sqft", "area_estimated", "price_psf_current")
     return cards.with_amounts(_cards(spark, data_dir)).select(*_CARD, *amounts)
 
@@ -89,40 +126,64 @@ def _portal_records(spark: SparkSession, data_dir: str, portal: Portal) -> DataF
 
 
 def portal_a_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One market row per listing card of portal A."""
+    """One market row per listing card of portal A.
+
+    Cards show no rent, absorption or past price, so the portal's rules of thumb supply them.
+    """
     return _portal_records(spark, data_dir, PORTAL_A)
 
 
 def portal_b_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One market row per listing card of portal B."""
+    """One market row per listing card of portal B.
+
+    The extractor is that of `portal_a_records`, with this portal's wording and rules of thumb.
+    """
     return _portal_records(spark, data_dir, PORTAL_B)
 
 
 def notice_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole cleaned text of each notice."""
+    """The whole cleaned text of each notice that has any.
+
+    Pages land out of order and at times twice, and phrases run across them, so they are put
+    together before any rule is applied.
+    """
     return notices.notice_texts(DataFolder(spark, data_dir).table("notice_pages"))
 
 
 def notice_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each notice's type and infrastructure impact."""
+    """Each notice's type and infrastructure impact.
+
+    The type follows from the most telling keyword, and the impact is that of the weightiest one.
+    """
     topics = notices.with_topic(notice_texts(spark, data_dir))
     return topics.select(*notices.NOTICE_KEYS, "declaration_type", "infra_impact_score")
 
 
 def notice_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone that each notice concerns, from its text or else its file name."""
+    """The zone that each notice concerns, from its text or else its file name.
+
+    `zone_from` tells which, as names taken from files match market zones far less often.
+    """
     zones = notices.with_zone(notice_texts(spark, data_dir))
     return zones.select(*notices.NOTICE_KEYS, "zone", "zone_from")
 
 
 def notice_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One declaration per notice."""
+    """One declaration per notice, with city, zone, position, type, date and impact.
+
+    This puts notices on a par with the rows of municipal tables. Stand-ins fill what a notice
+    doesn't state.
+    """
     found = notices.with_declaration(notice_texts(spark, data_dir))
     return _finished(found).select("source_url", "fetched_at", *DECLARATION_FIELDS)
 
 
 def ingested_municipal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declarations of every configured source's newest landing."""
+    """The declarations of every configured source's newest landing, from tables and notices.
+
+    This is the municipal table that `ingestion_run` stores. A source gives its records once per
+    config entry, with that config's default city.
+    """
     data = DataFolder(spark, data_dir)
     sources = stage(list_sources(data.table("source_configs")))
     landings = concurrently(
@@ -134,19 +195,51 @@ def ingested_municipal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingested_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market rows of every configured source's newest fetch."""
+    """The market rows of every configured source's newest fetch, from rate tables and cards.
+
+    This is the market table that `ingestion_run` stores. The card columns are null for rate tables.
+    """
     data = DataFolder(spark, data_dir)
     sources = stage(list_sources(data.table("source_configs")))
     return ingest.market_table(sources, ingest.current_pages(sources, data.table("portal_pages")))
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which listed sources ingestion would skip, and which landed ones nobody lists."""
+    """Which listed sources ingestion would skip, and which landed ones nobody lists.
+
+    Ingestion passes over a failing or never fetched source without a word, so this is where lost
+    data and wasted fetches show.
+    """
     data = DataFolder(spark, data_dir)
     sources = list_sources(data.table("source_configs"))
     return audits.source_coverage(sources, data.table("portal_pages"), data.table("notice_pages"))
 
 
 def extraction_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each page extractor got, month by month."""
+    """How many records each page extractor got, month by month.
+
+    When a portal changes its layout nothing fails. Instead, fetches without records and records
+    with stand-in values become more common.
+    """
     return audits.extraction_yield(_fetches(spark, data_dir))
+
+
+def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different versions each page had, and what share of its fetches brought nothing new.
+
+    Pages that hardly ever change can be fetched less often, and one whose last new version is old
+    may have been abandoned.
+    """
+    return audits.page_changes(_fetches(spark, data_dir))
+
+
+def workspace_ingestion_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workspace's sources and ingested rows, and what keeps it from being scored alone.
+
+    `ingestion_run` pools all workspaces and succeeds if any delivers, which hides those that get no
+    municipal or no market rows.
+    """
+    data = DataFolder(spark, data_dir)
+    configs = data.table("source_configs")
+    tables = ingest.extract_tables(configs, data.table("portal_pages"), data.table("notice_pages"))
+    return audits.workspace_status(configs, tables)

@@ -18,7 +18,11 @@ _BATCHES = 3
 
 
 def declaration_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per declaration, across repeated crawls."""
+    """One current row per declaration, across repeated crawls.
+
+    Batches are merged into a stored register that keeps each announcement's newest details and when
+    it was first and last seen.
+    """
     register = merges.DeclarationRegister(spark, scratch_folder(spark, "register"))
     municipal = DataFolder(spark, data_dir).municipal()
     for batch in merges.in_batches(municipal, "declaration_id", _BATCHES):
@@ -27,7 +31,11 @@ def declaration_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def market_records_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market rows of each page's newest usable fetch."""
+    """The market rows of each page's newest usable fetch.
+
+    Unlike ingestion, this parses only what is new, and a failed fetch leaves a page's last good
+    records in place.
+    """
     market = merges.CurrentMarket(spark, scratch_folder(spark, "market"))
     pages = DataFolder(spark, data_dir).table("portal_pages")
     for batch in merges.in_batches(pages, "fetch_id", _BATCHES):
@@ -36,10 +44,13 @@ def market_records_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's tiers, with the months from and to which they held."""
+    """Each zone's tiers, with the months from and to which they held.
+
+    Months are merged in order into a stored history, which can say what tier a zone had on any
+    date. The current run has no end.
+    """
     history = merges.TierHistory(spark, scratch_folder(spark, "tiers"))
-    data = DataFolder(spark, data_dir)
-    months = stage(monthly_zone_scores(data.market(), data.municipal(), data.table("weight_files")))
+    months = stage(monthly_zone_scores(DataFolder(spark, data_dir).monthly_scores()))
     for batch in merges.in_batches(months, f"unix_date({MONTH})", _BATCHES):
         history.merge(batch)
     return history.read()
@@ -53,21 +64,31 @@ def _streamed(
 
 
 def stream_page_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market rows of every fetch, extracted as pages land."""
+    """The market rows of every fetch, extracted as pages land.
+
+    Each fetch's records are appended exactly once, which builds up a price history without waiting
+    for the monthly run.
+    """
     table = _streamed(spark, data_dir, "portal_pages", landings.page_ingestion)
     fetch = ("fetch_id", "record_no", "source_kind", "fetched_at")
     return table.select(*fetch, *RATE_FIELDS, "property_title")
 
 
 def stream_notice_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declaration of each URL's newest notice, revised as its pages arrive."""
+    """The declaration of each URL's newest notice, revised as its pages arrive.
+
+    A late page can change a notice's type or zone, and a newer notice replaces the older one.
+    """
     table = _streamed(spark, data_dir, "notice_pages", landings.notice_records)
     with_text = table.where("declaration IS NOT NULL")
     return with_text.selectExpr("url AS source_url", "fetched_at", "declaration.*")
 
 
 def stream_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's fetches, failures, and failures since it last worked."""
+    """Each source's fetches, failures, and failures since it last worked.
+
+    A growing run of failures is the thing to alert on. Late fetches take their proper place in it.
+    """
     return _streamed(spark, data_dir, "portal_pages", landings.source_health).selectExpr(
         "source_kind",
         "url",
@@ -79,22 +100,36 @@ def stream_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_zone_lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's municipal lead as declarations arrive, without redeliveries."""
+    """Each zone's municipal lead as declarations arrive.
+
+    A declaration that is delivered again counts once, however much later it comes.
+    """
     return _streamed(spark, data_dir, "municipal_declarations", signals.zone_lead)
 
 
 def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market rows scored on arrival, against fixed municipal means, bounds and weights."""
+    """Market rows scored on arrival, against fixed municipal means, bounds and weights.
+
+    Signals are scaled between the history's bounds, so a score depends on no other market row and
+    never has to be revised.
+    """
     data = DataFolder(spark, data_dir)
     fixed = {"municipal": data.municipal(), "history": data.history(), "weights": data.weights()}
     return _streamed(spark, data_dir, "market_metrics", partial(signals.live_scores, **fixed))
 
 
 def stream_market_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's supply, price and absorption over four-week windows that slide by a week."""
+    """Each city's supply, price and absorption over four-week windows that slide by a week.
+
+    It shows where a market is heading between two monthly runs. Late rows still count in their own
+    windows.
+    """
     return _streamed(spark, data_dir, "market_metrics", signals.market_windows)
 
 
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings whose latest price is at least 5% below their highest."""
+    """The listings whose latest price is at least 5% below their highest.
+
+    It is a live watch list for buyers, from which a listing drops when its price recovers.
+    """
     return _streamed(spark, data_dir, "market_metrics", signals.price_drops)

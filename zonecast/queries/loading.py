@@ -12,36 +12,57 @@ from zonecast.sources.weights import parse_weights
 
 
 def market_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable market rows, typed."""
+    """The usable market rows, typed.
+
+    Scoring needs a zone and six numbers, so a row that lacks any of them is dropped. A row without
+    a city belongs to the city 'default'. Repeats stay, and names are left exactly as they are.
+    """
     card = ("property_title", "property_status", "area_sqft", "price_current", "portal")
     market = DataFolder(spark, data_dir).market_with_cards()
     return market.select("row_id", "scraped_at", *RATE_FIELDS, *card)
 
 
 def municipal_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable declarations, typed."""
+    """The usable declarations, typed.
+
+    A declaration needs a zone, a position and an impact. Dates may be ISO or day-first, and one
+    that can't be read is null without costing the row.
+    """
     municipal = DataFolder(spark, data_dir).municipal()
     return municipal.select("declaration_id", "scraped_at", *DECLARATION_FIELDS, "source_url")
 
 
 def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable rows of the return history, typed."""
+    """The usable rows of the return history, typed.
+
+    Tuning learns from these. A row needs a zone, all six signals and the return that followed.
+    """
     history = DataFolder(spark, data_dir).history()
     return history.select("history_id", "as_of", "city", "zone", *HISTORY.numbers)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the three loaders drop, with the columns at fault."""
+    """The records that the three loaders drop, with the columns at fault.
+
+    Missing cells are told from unparsable ones, as the first point to the source and the second to
+    its format. The records are also stored with their raw cells, so that they can be repaired.
+    """
     return run_quarantine(spark, DataFolder(spark, data_dir).trial_locations()).drop("raw_cells")
 
 
 def weights_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable entries of every saved version of the weights, scaled to sum to 1."""
+    """The usable entries of every saved version of the weights, scaled to sum to 1.
+
+    The files are kept by hand, so a faulty entry is skipped without harm to its neighbours.
+    """
     return parse_weights(DataFolder(spark, data_dir).table("weight_files"), ["version_id"])
 
 
 def config_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every source that a workspace lists. Configs that are not JSON objects are reported."""
+    """Every source that a workspace lists, with its kind, position and default city.
+
+    This is the work list of fetching and ingestion. Configs that are not JSON objects are reported.
+    """
     data = DataFolder(spark, data_dir)
     documents = data.table("source_configs")
     report_skipped(configs.invalid_configs(documents), data.trial_locations(), "invalid_configs")
@@ -49,7 +70,10 @@ def config_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each CSV file has its dataset's required columns, and which it lacks."""
+    """Whether each CSV file has its dataset's required columns, and which it lacks.
+
+    It tells a workspace's owner what to fix before any job trips over the file.
+    """
     checked = csv_files.check_headers(DataFolder(spark, data_dir).table("csv_files"))
     return checked.select(
         "file_id", "dataset", "accepted", "missing_columns", "has_city", "data_rows"
@@ -57,7 +81,11 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable records of all market CSV files. Files that lack columns are reported."""
+    """The usable records of all market CSV files, as one typed table.
+
+    Each file is read by its own header, so columns may come in any order. Files that lack required
+    columns are reported.
+    """
     data = DataFolder(spark, data_dir)
     market_files = data.table("csv_files").where(F.col("dataset") == MARKET.name)
     rejected = csv_files.rejected_files(market_files)
@@ -67,5 +95,8 @@ def csv_market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_input_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two files that scoring would read for each workspace, and whether it could run."""
+    """The two files that scoring would read for each workspace, and whether it could run.
+
+    For the municipal and the market data separately, an ingested file wins over a sample.
+    """
     return csv_files.choose_inputs(DataFolder(spark, data_dir).table("csv_files")).drop("problem")

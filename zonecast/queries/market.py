@@ -7,33 +7,56 @@ from zonecast.queries.data_folder import DataFolder
 
 
 def announcement_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A zone's asking prices in the 180 days before and after each announcement."""
+    """A zone's asking prices in the 180 days before and after each announcement.
+
+    The score assumes that public works lead prices, and this is the evidence. There is one row per
+    zone and announcement date.
+    """
     data = DataFolder(spark, data_dir)
     return prices.announcement_response(data.market(), data.municipal())
 
 
 def observed_price_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's year-on-year change of its median price, in place of the portals' fixed guess."""
+    """Each zone's year-on-year change of its median price, month by month.
+
+    Listing cards show no past price, so their velocity is a fixed guess. Past crawls give the real
+    one.
+    """
     return prices.observed_velocity(DataFolder(spark, data_dir).market())
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market rows whose price per square foot is far from their zone's."""
+    """Market rows whose price per square foot is far from their zone's.
+
+    Far means more than six median deviations from the median, in a zone with at least ten prices.
+    Most are slips of units.
+    """
     return prices.price_outliers(DataFolder(spark, data_dir).market())
 
 
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each listing was on offer, and how its price moved."""
+    """How long each listing was on offer, and how its price moved.
+
+    Long stays and repeated cuts are signs of weak demand that no single crawl shows.
+    """
     return listings.price_history(DataFolder(spark, data_dir).market_with_cards())
 
 
 def cross_portal_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Homes that are offered on both portals, which scoring counts twice."""
+    """Homes that are offered on both portals, which scoring counts twice.
+
+    Two offers match if zone, area and month agree and their prices are within 3%. Each portal A
+    sighting gets its nearest match.
+    """
     return listings.cross_portal_matches(DataFolder(spark, data_dir).market_with_cards())
 
 
 def undervalued_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's ten most undervalued listings in High-Growth zones."""
+    """Each city's ten most undervalued listings in High-Growth zones.
+
+    It turns the zone ranking into a short list of offers, ordered by rental yield per unit of their
+    last seen price.
+    """
     data = DataFolder(spark, data_dir)
     zones = reports.zone_scores(data.scores())
     shortlist = listings.undervalued_listings(data.market_with_cards(), zones)
@@ -42,15 +65,25 @@ def undervalued_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's estimated low, middle and high price per square foot, by month."""
+    """Each city's estimated low, middle and high price per square foot, by month.
+
+    The 10th, 50th and 90th percentile trace a market's price range, unmoved by outliers. Each is
+    off by at most a thousandth of the rows.
+    """
     return prices.price_quantiles(DataFolder(spark, data_dir).market())
 
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's estimated number of different listings, by month and overall."""
+    """Each city's estimated number of different listings, by month and overall.
+
+    Row counts overstate supply, as every crawl sees most listings again.
+    """
     return listings.distinct_listings(DataFolder(spark, data_dir).market_with_cards())
 
 
 def approx_busiest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zones that hold at least a thousandth of the market rows."""
+    """The zones that hold at least a thousandth of the market rows.
+
+    They crowd the row-level rankings and pull the map centre their way.
+    """
     return prices.busiest_zones(DataFolder(spark, data_dir).market())

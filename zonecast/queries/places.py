@@ -1,36 +1,92 @@
-"""Zones on the map, their neighbours and their names."""
+"""Zones on the map, their neighbours, their names and the works announced in them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.operators import geography, reports, spelling
-from zonecast.plans.staging import concurrently
+from zonecast.operators import declarations, neighbours, positions, reports, spelling
+from zonecast.operators.scoring import score_market
 from zonecast.queries.data_folder import DataFolder
 
 
 def zone_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's position, undisturbed by stand-in and stray coordinates."""
-    return geography.zone_positions(DataFolder(spark, data_dir).municipal())
+    """Each zone's position, undisturbed by stand-in and stray coordinates.
+
+    It is the median of the zone's real coordinates, as one stand-in can pull a mean across the
+    country. All queries about neighbours use it.
+    """
+    return positions.zone_positions(DataFolder(spark, data_dir).municipal())
+
+
+def swapped_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declarations whose latitude and longitude seem to be exchanged.
+
+    They lie over 25 km from their zone as given, and within 25 km the other way round, so they can
+    be repaired with confidence.
+    """
+    return positions.swapped_coordinates(DataFolder(spark, data_dir).municipal())
 
 
 def nearby_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The public works declared within 2 km of each zone."""
-    return geography.nearby_declarations(DataFolder(spark, data_dir).municipal())
+    """The public works declared within 2 km of each zone.
+
+    A metro station lifts its surroundings whatever name it was filed under. `foreign_rows` counts
+    the works that the zone's own lead misses.
+    """
+    return neighbours.nearby_declarations(DataFolder(spark, data_dir).municipal())
 
 
 def lead_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's municipal lead, smoothed across its neighbours within 2 km."""
-    return geography.lead_spillover(DataFolder(spark, data_dir).municipal())
+    """Each zone's municipal lead, smoothed across its neighbours within 2 km.
+
+    Half of the smoothed lead is the zone's own and half its neighbours' smoothed lead, so public
+    works count for less with every step away.
+    """
+    return neighbours.lead_spillover(DataFolder(spark, data_dir).municipal())
 
 
 def hotspot_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High-Growth zones, grouped into corridors by chains of neighbours within 2 km."""
+    """High-Growth zones, grouped into corridors by chains of neighbours within 2 km.
+
+    A run of adjacent hotspots is firmer evidence than a lone one. Each corridor is named after its
+    best zone.
+    """
     data = DataFolder(spark, data_dir)
-    municipal = data.municipal()
-    scores, positions = concurrently(spark, data.scores, lambda: geography.median_positions(municipal))
-    return geography.hotspot_corridors(reports.zone_scores(scores), positions)
+    return neighbours.hotspot_corridors(reports.zone_scores(data.scores()), data.municipal())
 
 
 def zone_spelling_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared zone that each misspelled market zone probably means."""
+    """The declared zone that each misspelled market zone probably means.
+
+    Scoring compares names exactly, so a typo costs a row its zone's lead. A match has the same
+    digits and, apart from case, spaces and hyphens, at most one other character.
+    """
     data = DataFolder(spark, data_dir)
     return spelling.zone_spelling_matches(data.market(), data.municipal())
+
+
+def respelled_zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of `zone_scores` if all of `zone_spelling_matches` were accepted.
+
+    Misspelled variants merge into their zone and get its lead in place of the city's mean.
+    """
+    data = DataFolder(spark, data_dir)
+    municipal = data.municipal()
+    market = spelling.respelled(data.market(), municipal)
+    return reports.zone_scores(score_market(market, municipal, data.weights()))
+
+
+def declaration_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announcements of public works whose stated impact changed between scrapes.
+
+    The municipal lead averages over all scrapes, so it is slow to show that works were scaled up or
+    down.
+    """
+    return declarations.revisions(DataFolder(spark, data_dir).municipal())
+
+
+def recent_zone_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's mean impact of the last year's announcements, next to that of earlier ones.
+
+    The municipal lead ignores dates, so it can't tell a zone with fresh plans from one that lives
+    on old ones.
+    """
+    return declarations.recent_lead(DataFolder(spark, data_dir).municipal())

@@ -7,17 +7,29 @@ from zonecast.queries.data_folder import DataFolder
 
 
 def roi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted and observed returns for the four latest dates, which training never sees."""
+    """Predicted and observed returns for the four latest dates, which training never sees.
+
+    The score only ranks zones. This model puts a figure on the return, from the city and the six
+    signals. It is saved, and its error is reported.
+    """
     predictions = training.run_roi_forecast(spark, DataFolder(spark, data_dir).trial_locations())
     return predictions.select("history_id", "city", "observed_roi_24m", "predicted_roi")
 
 
 def listing_fair_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fair and asking prices for the three latest months, which training never sees."""
+    """Fair and asking prices for the three latest months, which training never sees.
+
+    The fair price per square foot is what comparable listings of the zone asked, so an offer well
+    below it is worth a look.
+    """
     predictions = training.run_fair_prices(spark, DataFolder(spark, data_dir).trial_locations())
     return predictions.select("row_id", "city", "zone", "price_psf_current", "fair_psf")
 
 
 def zone_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's profile, one of six, by municipal lead, demand and undervaluation."""
+    """Each zone's profile, one of six, by municipal lead, demand and undervaluation.
+
+    Zones with the same score can be quite different bets. Each profile's mean and size are stored
+    as well.
+    """
     return training.run_segmentation(spark, DataFolder(spark, data_dir).trial_locations())

@@ -7,50 +7,91 @@ from zonecast.queries.data_folder import DataFolder
 
 
 def ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all configured sources, and count sources and stored rows per extractor."""
+    """Ingest all configured sources, and count sources and stored rows per extractor.
+
+    The five extractors turn each source's newest landing into the municipal and the market table.
+    The five rows returned show at a glance whether one kind of source has stopped delivering. The
+    run fails, storing nothing, if either table would be empty.
+    """
     return ingestion.run_ingestion(spark, DataFolder(spark, data_dir).trial_locations())
 
 
 def score_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score, tier and project every market row with the saved weights."""
+    """Score, tier and project every market row with the saved weights.
+
+    This is the product's main output: one row per usable market row whose city has any declaration,
+    with its position, six signals, weights, growth velocity score, tier and four projections. The
+    same rows are published as a sorted CSV ranking.
+    """
     return scoring.run_scoring(spark, DataFolder(spark, data_dir).trial_locations())
 
 
 def tune_city_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and save each city's three weights from observed returns."""
+    """Learn and save each city's three weights from observed returns.
+
+    Cities reward different things, so each with at least four history rows gets the grid triple
+    whose score correlates best with its returns. The entry 'default' serves all other cities.
+    """
     return scoring.run_tuning(spark, DataFolder(spark, data_dir).trial_locations())
 
 
 def tune_and_score_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn new weights and score with them."""
+    """Learn new weights, save them and score with them.
+
+    Returns the rows of `score_run`. The history and the current rows are each scaled between their
+    own bounds. Later runs without tuning reuse the saved weights.
+    """
     return scoring.run_scoring(spark, DataFolder(spark, data_dir).trial_locations(), tune=True)
 
 
 def ingest_and_score_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from configs and landed pages to scores, with the saved weights."""
+    """Go from configs and landed pages to scores, with the saved weights.
+
+    Each row is one ingested market record, known by its workspace, source and place in that source.
+    All workspaces share the municipal means and the scaling bounds.
+    """
     return scoring.run_scoring(spark, DataFolder(spark, data_dir).trial_locations(), ingest=True)
 
 
 def monthly_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest, retune and rescore."""
+    """Ingest, retune and rescore, replacing every stored output.
+
+    This is the job to schedule. Nothing stored earlier affects its result, so a stopped run is
+    repaired by starting it again. Returns the rows of `ingest_and_score_run` under the new weights.
+    """
     return scoring.run_monthly_refresh(spark, DataFolder(spark, data_dir).trial_locations())
 
 
 def dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored scores as one ranking, with each row's map marker."""
+    """The stored scores as one ranking, with each row's map marker.
+
+    Rows are placed from 1 by falling score. A marker grows and turns from green to red with the
+    score, so a front end only has to draw. Scoring runs first if no scores are stored.
+    """
     return dashboard.build_dashboard(spark, DataFolder(spark, data_dir).trial_locations()).ranking
 
 
 def workspace_score_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each workspace alone, from its own CSV files."""
+    """Score each workspace alone, from its own CSV files.
+
+    One job serves any number of deployments. Means and bounds never cross workspaces, and one with
+    an absent or broken file is reported and skipped. Returns a row per scored market record.
+    """
     return workspaces.run_workspace_scoring(spark, DataFolder(spark, data_dir).trial_locations())
 
 
 def workspace_weight_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune each workspace's weights alone, from its own history file."""
+    """Tune each workspace's weights alone, from its own history file.
+
+    Returns the rows of `tune_city_weights` per workspace, and stores one weights document for each.
+    """
     return workspaces.run_workspace_tuning(spark, DataFolder(spark, data_dir).trial_locations())
 
 
 def monthly_score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each past month's zone scores, from what was known by the end of that month."""
+    """Each past month's zone scores, from what was known by the end of that month.
+
+    A month's market rows are scored with the declarations scraped, and the weights saved, up to
+    then. That gives a score history free of hindsight, stored in one folder per month.
+    """
     return scoring.run_backfill(spark, DataFolder(spark, data_dir).trial_locations())

@@ -2,79 +2,127 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.functions.formula import COMPONENTS, SCORE, SIGNALS
+from zonecast.functions.formula import COMPONENTS, POINTS, SCORE, SIGNALS
 from zonecast.operators import features, monthly, reports, scoring
 from zonecast.operators.features import ZONE
 from zonecast.queries.data_folder import DataFolder
 
 
 def municipal_lead_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean declared impact and position, per zone and per city."""
+    """Mean declared impact and position, per zone and per city.
+
+    A zone's mean impact is its municipal lead. The city's mean, which is taken over declarations
+    and not over zones, stands in for zones without any.
+    """
     return features.lead_means(DataFolder(spark, data_dir).municipal())
 
 
 def zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each market row's six signals and position, from its zone's declarations or its city's."""
+    """Each market row's six signals and position, from its zone's declarations or its city's.
+
+    These are the inputs of the score. `match_level` tells which of the two applied, and rows of a
+    city without declarations are left out.
+    """
     data = DataFolder(spark, data_dir)
     rows = features.zone_features(data.market(), data.municipal())
     return rows.select("row_id", *ZONE, "match_level", "lat", "lon", *SIGNALS)
 
 
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each score's three components, and the points that each contributes."""
+    """Each score's three components, and the points that each contributes.
+
+    The points add up to the unrounded score, which answers why a row ranks where it does.
+    """
     explained = scoring.explain_scores(DataFolder(spark, data_dir).scores())
-    points = ("municipal_points", "demand_points", "undervaluation_points")
-    return explained.select("row_id", *ZONE, *COMPONENTS, *points)
+    return explained.select("row_id", *ZONE, *COMPONENTS, *POINTS)
 
 
 def top_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five highest-scoring rows."""
+    """The five highest-scoring rows.
+
+    This is the dashboard's short list. One zone may fill several places; `city_top_zones` has
+    distinct zones.
+    """
     best = reports.top_hotspots(DataFolder(spark, data_dir).scores())
     return best.select("place", "row_id", *ZONE, SCORE, "hotspot_tier")
 
 
 def map_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where to centre the map, overall and for each city."""
+    """Where to centre the map, overall and for each city.
+
+    A centre is the mean position of the scored rows, so it leans towards the busy zones.
+    """
     data = DataFolder(spark, data_dir)
     lead = features.MunicipalLead.of(data.municipal())
     return reports.map_centres(features.zone_profiles(data.market(), lead))
 
 
 def zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One score and tier per zone."""
+    """One score and tier per zone.
+
+    Investors pick zones and not listing cards, so the zone's score is the mean of its rows' scores.
+    Their range shows how much those disagree.
+    """
     return reports.zone_scores(DataFolder(spark, data_dir).scores())
 
 
 def city_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best zones of every city."""
+    """The five best zones of every city.
+
+    Among zones with equal scores, the one with more market rows behind its score leads.
+    """
     best = reports.city_top_zones(zone_scores(spark, data_dir))
     return best.select("city", "place", "zone", "zone_score", "zone_tier", "row_count")
 
 
 def rising_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones that are projected to become High-Growth, and how soon."""
+    """Zones that are projected to become High-Growth, and how soon.
+
+    These are the early opportunities: below the top tier today, and in it at one of the four
+    horizons.
+    """
     return reports.rising_zones(zone_scores(spark, data_dir))
 
 
 def city_tier_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each city's rows spread over the tiers."""
+    """How each city's rows spread over the tiers, with each tier's median score.
+
+    It tells a city with a few hotspots from one that is growing throughout.
+    """
     return reports.city_tier_shares(DataFolder(spark, data_dir).scores())
 
 
 def city_input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per city: how many market rows are dropped, matched to their zone or scored by fallback."""
+    """Per city: how many market rows are dropped, matched to their zone or scored by fallback.
+
+    Every raw row is in exactly one count, so this says how far a city's scores can be trusted.
+    `weights_from` adds whether it has weights of its own.
+    """
     data = DataFolder(spark, data_dir)
     raw_market = data.unchecked("market_metrics")
     return reports.city_input_coverage(raw_market, data.municipal(), data.weights())
 
 
 def heat_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores summed up into map tiles at three zoom levels."""
+    """The scores summed up into Web Mercator tiles at three zoom levels.
+
+    A map can't draw a marker for each of millions of rows, but it can draw the tiles in view.
+    """
     return reports.heat_map_tiles(DataFolder(spark, data_dir).scores())
 
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How zones moved between tiers from each month to the next."""
-    data = DataFolder(spark, data_dir)
-    months = monthly.monthly_zone_scores(data.market(), data.municipal(), data.table("weight_files"))
-    return monthly.tier_transitions(months)
+    """How many zones moved between which tiers from each month to the next.
+
+    It shows how stable the tiers are. A zone without rows in the month before comes from 'Absent'.
+    """
+    scores = DataFolder(spark, data_dir).monthly_scores()
+    return monthly.tier_transitions(monthly.monthly_zone_scores(scores))
+
+
+def zone_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each zone's mean score moved since the month before, split by component.
+
+    It tells a rise that new public works caused from one that came from demand or from prices.
+    """
+    return monthly.score_changes(DataFolder(spark, data_dir).monthly_scores())

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.functions.formula import SCORE, WEIGHTS
-from zonecast.operators import features, refinement, scoring, tuning, validation
+from zonecast.operators import bootstrap, continuous_tuning, features, scoring, tuning, validation
 from zonecast.queries.data_folder import DataFolder
 
 
 def weight_grid_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well every candidate triple, in whole percent, tracks returns in each city."""
+    """How well every candidate triple, in whole percent, tracks returns in each city.
+
+    Tuning keeps only the winner. The whole grid shows whether that is a sharp peak or one of many
+    that do about as well.
+    """
     scaled = tuning.scaled_history(DataFolder(spark, data_dir).history())
     grid = tuning.grid_correlations(tuning.city_moments(scaled, ["city"], tuning.MIN_HISTORY_ROWS))
     percents = (f"int(rint({w} * 100)) AS {w.removeprefix('w_')}_pct" for w in WEIGHTS)
@@ -16,39 +20,64 @@ def weight_grid_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continuous_weight_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's best weights when they need not lie on the grid."""
-    return refinement.continuous_weights(DataFolder(spark, data_dir).history())
+    """Each city's best weights when they need not lie on the grid.
+
+    Next to `grid_correlation`, the result shows what the grid's coarse steps cost.
+    """
+    return continuous_tuning.continuous_weights(DataFolder(spark, data_dir).history())
 
 
 def weight_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's tuned weights with 90% intervals, from retuning on 200 resamples."""
-    return refinement.weight_intervals(DataFolder(spark, data_dir).history())
+    """Each city's tuned weights with 90% intervals, from retuning on 200 resamples.
+
+    A wide interval or a low `agreement` warns that the city's history is too thin to tune on.
+    """
+    return bootstrap.weight_intervals(DataFolder(spark, data_dir).history())
 
 
 def tuning_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year by year, whether weights tuned on returns known at the time beat the built-in ones."""
+    """Year by year, whether weights tuned on returns known at the time beat the built-in ones.
+
+    Tuning always looks good on its own rows. Here each year and city is judged with weights from
+    signals that were at least two years old at New Year.
+    """
     return validation.tuning_backtest(DataFolder(spark, data_dir).history())
 
 
 def roi_by_score_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed returns by tenths of the scored history."""
+    """Observed returns by tenths of the scored history.
+
+    If the score is worth anything, mean returns rise and losses thin out from the first tenth to
+    the last.
+    """
     return validation.roi_by_score_decile(DataFolder(spark, data_dir).history())
 
 
 def tuning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What switching from the saved weights to freshly tuned ones would change in each city."""
+    """What switching from the saved weights to freshly tuned ones would change in each city.
+
+    It is a dry run to look at before publishing: it counts rows that move and tiers that flip, and
+    stores nothing.
+    """
     data = DataFolder(spark, data_dir)
     return validation.tuning_impact(data.market(), data.municipal(), data.weights(), data.history())
 
 
 def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's lowest and highest score over all candidate triples."""
+    """Each zone's lowest and highest score over all candidate triples.
+
+    A zone that is High-Growth under nearly all of them doesn't owe its rank to the weights.
+    """
     data = DataFolder(spark, data_dir)
     return validation.weight_sensitivity(scoring.zone_components(data.market(), data.municipal()))
 
 
 def clipped_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores with every signal clipped to its 1st and 99th percentile."""
+    """Scores with every signal clipped to its 1st and 99th percentile.
+
+    Under plain scaling, a single price that is a hundred times too high squeezes all other rows to
+    one end of the scale.
+    """
     data = DataFolder(spark, data_dir)
     return validation.clipped_scores(data.market(), data.municipal(), data.weights()).selectExpr(
         "row_id",
@@ -60,7 +89,10 @@ def clipped_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each signal has moved from the history that the weights were tuned on."""
+    """How far each signal has moved from the history that the weights were tuned on.
+
+    A large gap between the two distributions means that the weights may no longer fit.
+    """
     data = DataFolder(spark, data_dir)
     current = features.zone_features(data.market(), data.municipal())
     return validation.signal_drift(current, data.history())

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from zonecast.sources import files
 
+# Changes are folded into a new snapshot when they reach this share of the old one's bytes.
+_SNAPSHOT_SHARE = 0.25
+
 
 class BatchTable:
     """A table to which each batch is appended exactly once."""
@@ -40,14 +43,16 @@ class BatchTable:
     def _published(self) -> list[str]:
         return files.list_names(self.spark, f"{self.location}/published")
 
+    def _folder(self, name: str) -> str:
+        return f"{self.location}/data/{name}"
+
     def _publish(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         name = f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/data/{name}")
+        rows.write.parquet(self._folder(name))
         files.create_marker(self.spark, f"{self.location}/published/{name}")
 
     def _read(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        folders = (f"{self.location}/data/{name}" for name in names)
-        rows = self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder, names))
         return rows if names else rows.limit(0)
 
 
@@ -55,7 +60,9 @@ class KeyedTable(BatchTable):
     """A table in which a batch replaces all rows of the keys that it holds.
 
     A batch stores only its own rows, so writing costs as much as the change and not as the table.
-    Readers lay the changes over the last snapshot, which is renewed every `snapshot_every` batches.
+    Readers lay the changes over the last snapshot. Every `snapshot_every` batches a new snapshot is
+    taken if the changes have grown to a fair share of the old one, so that a trickle of small
+    batches never rewrites a large table.
     """
 
     def __init__(
@@ -85,7 +92,7 @@ class KeyedTable(BatchTable):
         elif batch_id > last:
             marks = (F.lit(batch_id).cast("bigint").alias("_batch_id"), removed.alias("_removed"))
             self._publish(rows.select(*self.schema.names, *marks), batch_id, "changes")
-            if len(self._current()) > self._snapshot_every:
+            if self._needs_snapshot():
                 self._publish(self.read().hint("rebalance"), batch_id, "snapshot")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
@@ -95,12 +102,25 @@ class KeyedTable(BatchTable):
         snapshot, changes = self._read(current[:1], self.schema), self._read(current[1:], marked)
         if only is not None:
             wanted = only.select(*self.keys).distinct()
-            snapshot, changes = (r.join(wanted, self.keys, "left_semi") for r in (snapshot, changes))
+            snapshot = snapshot.join(wanted, self.keys, "left_semi")
+            changes = changes.join(wanted, self.keys, "left_semi")
         recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch_id")))
         changed = changes.withColumn("_recency", recency).where("_recency = 1 AND NOT _removed")
         unchanged = snapshot.join(changes, self.keys, "left_anti")
         return unchanged.select(*self.schema.names).union(changed.select(*self.schema.names))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that a snapshot has made redundant, for housekeeping to clear in its time."""
+        published, current = self._published(), self._current()
+        return [self._folder(name) for name in published if name < current[0]]
+
+    def _needs_snapshot(self) -> bool:
+        snapshot, *changes = map(self._folder, self._current())
+        if len(changes) % self._snapshot_every:
+            return False
+        changed_bytes = sum(files.size_in_bytes(self.spark, folder) for folder in changes)
+        return changed_bytes >= _SNAPSHOT_SHARE * files.size_in_bytes(self.spark, snapshot)
+
     def _current(self) -> list[str]:
         """The last snapshot and the batches after it."""
         published = self._published()

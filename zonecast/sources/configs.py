@@ -1,8 +1,9 @@
 """The workspaces' source configs: JSON objects with a default city and one URL list per kind."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.extraction.portals import PORTALS
 from zonecast.functions import json_values
 from zonecast.functions.formula import DEFAULT_CITY
 from zonecast.sources import files
@@ -14,8 +15,7 @@ SOURCE_KINDS = {
     "municipal": "municipal",
     NOTICE_KIND: "municipal",
     "listing": "market",
-    "portal_a": "market",
-    "portal_b": "market",
+    **dict.fromkeys(PORTALS, "market"),
 }
 SOURCE_KEYS = ("source_kind", "url")
 
@@ -60,6 +60,11 @@ def list_sources(configs: DataFrame) -> DataFrame:
     )
 
 
+def is_valid_config() -> Column:
+    """Whether a config is a JSON object. Any other lists nothing."""
+    return json_values.parse_object(F.col("config_json")).isNotNull()
+
+
 def invalid_configs(configs: DataFrame) -> DataFrame:
-    """The configs that are not JSON objects, and so list nothing."""
-    return configs.where(json_values.parse_object(F.col("config_json")).isNull())
+    """The configs that are not JSON objects."""
+    return configs.where(~is_valid_config())

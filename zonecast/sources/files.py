@@ -2,6 +2,7 @@
 
 import contextlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -45,14 +46,24 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
-def create_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that goes away when the application ends."""
+def create_transient_folder(spark: SparkSession, prefix: str) -> tuple[str, Callable[[], None]]:
+    """Create a folder with a new, unique name that goes away when the application ends.
+
+    Returns the folder, and a function that removes it sooner.
+    """
+    folder = f"{prefix}-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, folder)
     if file_system.exists(path):
         raise FileExistsError(folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
 
+    def release() -> None:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+    return folder, release
+
 
 def join_parts(
     spark: SparkSession, folder: str, target: str, opening: str, separator: str, closing: str

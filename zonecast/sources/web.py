@@ -110,4 +110,5 @@ class Fetcher:
 
         tasks = self.tasks or shuffle_partitions(sources.sparkSession)
         urls = sources.select("url").distinct().repartition(tasks, "url")
-        return urls.mapInArrow(fetch_batches, from_arrow_schema(_ANSWERS, prefer_timestamp_ntz=True))
+        schema = from_arrow_schema(_ANSWERS, prefer_timestamp_ntz=True)
+        return urls.mapInArrow(fetch_batches, schema)

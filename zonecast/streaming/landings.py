@@ -29,7 +29,8 @@ def notice_records(notice_pages: DataFrame, location: str) -> StreamJob:
     not in the stream's state, and go away as soon as a newer notice replaces theirs.
     """
     schema = (
-        "url string, fetched_at timestamp_ntz, pages array<struct<page_no: int, page_text: string>>,"
+        "url string, fetched_at timestamp_ntz, "
+        "pages array<struct<page_no: int, page_text: string>>, "
         "declaration struct<city: string, zone: string, lat: double, lon: double, "
         "declaration_type: string, announced_date: string, infra_impact_score: double>"
     )

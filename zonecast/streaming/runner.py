@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.plans.staging import scratch_folder, stage_at
+from zonecast.plans.staging import scratch_folder, short_lived_scratch, stage_at
 from zonecast.session import shuffle_partitions
 from zonecast.sources import files
 from zonecast.sources.batch_tables import BatchTable
@@ -71,7 +71,8 @@ class StreamJob:
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.table.last_batch_id():
-            self.store(batch, batch_id)
+            with short_lived_scratch():
+                self.store(batch, batch_id)
         else:
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
