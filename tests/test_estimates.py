@@ -1,6 +1,7 @@
 """Queries without one exact answer keep their promises, judged by brute force in numpy."""
 
 from bisect import bisect_left, bisect_right
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from tests.support import assert_same_rows, rows_of, sql_rows, table_rows, write
 from zonecast.functions.formula import COMPONENTS, ROI, SIGNALS, WEIGHTS
 from zonecast.operators.listings import LISTING
 from zonecast.queries.catalog import QUERIES
+from zonecast.sources.datasets import MARKET
 
 ZONE = ["city", "zone"]
 
@@ -48,7 +50,7 @@ def test_distinct_listings_are_close(spark, data_dir):
     assert (error <= np.maximum(0.05 * rows["nunique"], 1)).all()
 
 
-def test_spillover_solves_its_equations(spark, data_dir):
+def solved_spillover(data_dir):
     zones = stated(data_dir, "zone_positions")[ZONE].merge(stated(data_dir, "municipal_lead_means"))
     index = {key: position for position, key in enumerate(zip(zones.city, zones.zone))}
     adjacent = -np.eye(len(zones))
@@ -62,7 +64,37 @@ def test_spillover_solves_its_equations(spark, data_dir):
         neighbours=degree.astype(int),
         smoothed_lead=np.linalg.solve(2 * np.eye(len(zones)) - averaging, own),
     )
-    assert_same_rows(QUERIES["lead_spillover"](spark, data_dir), expected.to_dict("records"))
+    return expected.to_dict("records")
+
+
+def test_spillover_solves_its_equations(spark, data_dir):
+    assert_same_rows(QUERIES["lead_spillover"](spark, data_dir), solved_spillover(data_dir))
+
+
+@pytest.mark.parametrize("name", ["lead_spillover", "hotspot_corridors", "nearby_declarations"])
+def test_neighbours_in_a_crowded_place(spark, tmp_path, name):
+    """Most zones lie within one square kilometre, and the rest along a road that leads away."""
+    random, moment = np.random.default_rng(0), datetime(2025, 1, 1)
+    places = [*random.normal((18.5, 73.8), 0.001, (800, 2))]
+    places += [(18.51 + 0.0004 * step**2, 73.8) for step in range(30)]
+    zones = [{"scraped_at": moment, "city": "Pune", "zone": str(n)} for n in range(len(places))]
+    declarations = [
+        zone
+        | {"declaration_id": 5 * n + k, "lat": str(lat + k / 1e5), "lon": str(lon)}
+        | {"infra_impact_score": str(70 + n % 30 if n else 0)}
+        for n, (zone, (lat, lon)) in enumerate(zip(zones, places))
+        for k in range(5)
+    ]
+    metrics = dict.fromkeys(MARKET.numbers, "1")
+    weights = '{"default": {"municipal": 1, "demand": 0, "undervaluation": 0}}'
+    data = write_tables(
+        tmp_path,
+        municipal_declarations=declarations,
+        market_metrics=[zone | metrics | {"row_id": n} for n, zone in enumerate(zones)],
+        weight_files=[{"version_id": 1, "saved_at": moment, "weights_json": weights}],
+    )
+    expected = solved_spillover(data) if name == "lead_spillover" else sql_rows(data, name)
+    assert_same_rows(QUERIES[name](spark, data), expected)
 
 
 def test_continuous_weights_beat_a_fine_grid(spark, data_dir):

@@ -17,7 +17,7 @@ from zonecast.plans import ordered, running
 from zonecast.plans.components import connected_components
 from zonecast.plans.hot_keys import estimated_counts, hot_keys, split_by_heat
 from zonecast.plans.lookup import Lookup
-from zonecast.plans.proximity import neighbourhoods
+from zonecast.plans.proximity import neighbourhoods, totals_within
 from zonecast.plans.running import Running
 from zonecast.plans.staging import concurrently, scratch_folder, short_lived_scratch, stage
 from zonecast.session import HOT_KEY_MIN_ROWS
@@ -127,6 +127,17 @@ def test_medians_are_exact(skewed, as_if_large):
     assert_same_rows(running.medians(skewed, ["key"], "value"), expected)
 
 
+def test_chained_medians_equal_windows(skewed, as_if_large):
+    values = {
+        "centre": F.expr("if(id % 5 > 0, value, NULL)"),
+        "spread": F.expr("abs(value - centre)"),
+    }
+    expected = skewed.withColumn("row_count", F.count("*").over(Window.partitionBy("key")))
+    for name, value in values.items():
+        expected = expected.withColumn(name, F.median(value).over(Window.partitionBy("key")))
+    assert_same_rows(running.with_medians(skewed, ["key"], values), rows_of(expected))
+
+
 def test_numbering_has_no_gaps_and_splits_ties(skewed, as_if_large):
     placed = sorted(ordered.numbered(skewed, [F.desc("key")]).collect(), key=lambda row: row.place)
     assert [row.place for row in placed] == list(range(1, 12_001))
@@ -162,13 +173,11 @@ def test_neighbourhoods_equal_all_pairs(spark, capacity):
     points = [(rng.gauss(18.5, 0.02), rng.gauss(73.8, 0.02)) for _ in range(400)]
     points += [(18.5, 73.8)] * 100 + [(90.0, 0.0), (89.99, 120.0), (89.99, -60.0)]
     points += [(rng.gauss(0, 0.01), rng.choice((-1, 1)) * 179.995) for _ in range(30)]
-    sites = as_points(spark, points)
-    values = sites.selectExpr("id", "1L AS sites", "id AS id_sum")
-    around = neighbourhoods(sites, sites, 2.0, capacity)
+    sites = as_points(spark, points).selectExpr("*", "1L AS found", "id AS id_sum")
     reached = [[n for n, b in enumerate(points) if kilometres(a, b) <= 2] for a in points]
     assert_same_rows(
-        around.gather(values, {"sites": F.sum, "id_sum": F.sum}),
-        [{"id": n, "sites": len(ids), "id_sum": sum(ids)} for n, ids in enumerate(reached)],
+        totals_within(sites, sites, 2.0, {"found": F.sum, "id_sum": F.sum}, capacity),
+        [{"id": n, "found": len(ids), "id_sum": sum(ids)} for n, ids in enumerate(reached)],
     )
 
 

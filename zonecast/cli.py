@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -109,8 +110,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:30}{_summary(query)}")
+        sys.stdout.write("".join(f"{name:30}{_summary(q)}\n" for name, q in QUERIES.items()))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zonecast").setLevel(logging.INFO)

@@ -11,7 +11,7 @@ from zonecast.operators.features import ZONE
 from zonecast.operators.positions import is_located, km_from_zone, median_positions
 from zonecast.plans.components import connected_components
 from zonecast.plans.lookup import Lookup, SingleRow
-from zonecast.plans.proximity import Neighbourhoods, neighbourhoods
+from zonecast.plans.proximity import Neighbourhoods, neighbourhoods, totals_within
 from zonecast.plans.staging import concurrently, stage
 
 NEIGHBOUR_KM = 2.0
@@ -42,10 +42,8 @@ def nearby_declarations(municipal: DataFrame, radius_km: float = NEIGHBOUR_KM) -
         lambda: _with_ids(median_positions(works)),
         lambda: _with_ids(spots),
     )
-    # Each pair is looked at just once here, so larger cubes are cheaper than deeper cuts.
-    around = neighbourhoods(zones, spots, radius_km, capacity=2048).gather(
-        spots, {"rows": F.sum, "impact_sum": F.sum, "max_impact": F.max}
-    )
+    totals = {"rows": F.sum, "impact_sum": F.sum, "max_impact": F.max}
+    around = totals_within(zones, spots, radius_km, totals)
     centres = Lookup(zones.selectExpr(*ZONE, "id", "lat zone_lat", "lon zone_lon"), ZONE)
     own = (
         centres.attach(spots.drop("id"))

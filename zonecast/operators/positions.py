@@ -8,8 +8,7 @@ from zonecast.extraction.table_rows import TABLE_STAND_IN_POINT
 from zonecast.functions.formula import DEFAULT_CITY
 from zonecast.functions.geo import distance_km
 from zonecast.operators.features import ZONE
-from zonecast.plans.lookup import Lookup
-from zonecast.plans.running import medians
+from zonecast.plans.running import medians, with_medians
 from zonecast.plans.staging import stage
 
 # A declaration further than this from its zone's position doesn't belong there.
@@ -46,9 +45,11 @@ def median_positions(municipal: DataFrame) -> DataFrame:
 
 
 def _with_zone_position(municipal: DataFrame, *columns: str) -> DataFrame:
-    declarations = stage(municipal.select(*columns, *ZONE, "lat", "lon"))
-    centres = median_positions(declarations).toDF(*ZONE, "zone_lat", "zone_lon")
-    return Lookup(centres, ZONE).attach(declarations)
+    """The declarations of the zones in `median_positions`, with `zone_lat` and `zone_lon`."""
+    in_cities = municipal.where(F.col("city") != DEFAULT_CITY)
+    declarations = stage(in_cities.select(*columns, *ZONE, "lat", "lon"))
+    located = {f"zone_{axis}": F.when(is_located(), F.col(axis)) for axis in ("lat", "lon")}
+    return with_medians(declarations, ZONE, located).where(F.isnotnull("zone_lat"))
 
 
 def zone_positions(municipal: DataFrame, stray_km: float = STRAY_KM) -> DataFrame:

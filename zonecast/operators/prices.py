@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.numbers import month_number, month_start
 from zonecast.operators.features import ZONE
-from zonecast.plans.lookup import Lookup
-from zonecast.plans.running import medians
+from zonecast.plans.running import medians, with_medians
 from zonecast.plans.staging import stage
 
 PRICE = "price_psf_current"
@@ -35,18 +34,10 @@ def observed_velocity(market: DataFrame) -> DataFrame:
 def price_outliers(market: DataFrame, min_rows: int = 10, deviations: float = 6) -> DataFrame:
     """Rows further from their zone's median price than so many median absolute deviations."""
     prices = stage(priced(market).select("row_id", *ZONE, PRICE))
-    centres = medians(prices, ZONE, PRICE).withColumnRenamed("median", "median_psf")
-    centres = centres.where(F.col("row_count") >= min_rows)
-    judged = Lookup(centres, ZONE, frequency="row_count").attach(prices, columns=["median_psf"])
-
     gap = F.abs(F.col(PRICE) - F.col("median_psf"))
-    spreads = medians(judged.withColumn("gap", gap), [*ZONE, "median_psf"], "gap")
-    return (
-        Lookup(spreads, ZONE, frequency="row_count")
-        .attach(prices)
-        .where(gap > deviations * F.col("median"))
-        .selectExpr("row_id", *ZONE, PRICE, "median_psf", "median AS median_deviation")
-    )
+    judged = with_medians(prices, ZONE, {"median_psf": F.col(PRICE), "median_deviation": gap})
+    is_outlier = (F.col("row_count") >= min_rows) & (gap > deviations * F.col("median_deviation"))
+    return judged.where(is_outlier).select(*prices.columns, "median_psf", "median_deviation")
 
 
 def announcement_response(market: DataFrame, municipal: DataFrame, days: int = 180) -> DataFrame:

@@ -8,6 +8,7 @@ is exact, and a probe's work grows with the rim of its circle instead of the are
 """
 
 import itertools
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,10 +21,16 @@ from zonecast.plans.lookup import Lookup
 from zonecast.plans.staging import stage
 
 _AXES = ("x", "y", "z")
+_SITE_AXES = tuple(f"site_{axis}" for axis in _AXES)
 _CUTS_PER_AXIS = 4
+# Once a place has to be cut at all, its cubes count as crowded from this share of the capacity.
+_INNER_CAPACITY_SHARE = 1 / 32
 # Cubes stop shrinking at a micrometre, where coordinates can no longer be told apart.
 _SMALLEST_CUBE_KM = 1e-9
 
+# Columns of the sites, each with the way it combines over several: `F.sum`, `F.min` or `F.max`.
+Totals = Mapping[str, Callable[[str], Column]]
+
 
 @dataclass(frozen=True)
 class Neighbourhoods:
@@ -37,33 +44,25 @@ class Neighbourhoods:
     reach: DataFrame
     members: DataFrame | None
 
-    def part_values(
-        self, values: DataFrame, aggregates: Mapping[str, Callable[[str], Column]]
-    ) -> DataFrame:
+    def part_values(self, values: DataFrame, totals: Totals) -> DataFrame:
         """Turn values per site `id` into values per `part_id`."""
-        sites = values.select(F.col("id").alias("part_id"), *aggregates)
+        sites = values.select(F.col("id").alias("part_id"), *totals)
         if self.members is None:
             return sites
         cubes = self.members.join(sites.withColumnRenamed("part_id", "site_id"), "site_id")
-        return sites.union(cubes.groupBy("part_id").agg(*_named(aggregates)))
-
-    def gather(
-        self, values: DataFrame, aggregates: Mapping[str, Callable[[str], Column]]
-    ) -> DataFrame:
-        """Per probe `id` with any site in reach: sums, minima or maxima of those sites' values."""
-        reached = self.reach.join(self.part_values(values, aggregates), "part_id")
-        return reached.groupBy(F.col("probe_id").alias("id")).agg(*_named(aggregates))
+        return sites.union(cubes.groupBy("part_id").agg(*_named(totals)))
 
 
-def _named(aggregates: Mapping[str, Callable[[str], Column]]) -> list[Column]:
-    return [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
+def _named(totals: Totals) -> list[Column]:
+    return [combine(name).alias(name) for name, combine in totals.items()]
 
 
-def _in_space(points: DataFrame, role: str) -> DataFrame:
+def _in_space(points: DataFrame, role: str, *carried: str) -> DataFrame:
     coordinates = cartesian_km(F.col("lat"), F.col("lon"))
     return points.select(
         F.col("id").alias(f"{role}_id"),
         *(value.alias(f"{role}_{axis}") for axis, value in zip(_AXES, coordinates)),
+        *carried,
     )
 
 
@@ -79,64 +78,89 @@ def _within(gap: str, chord: float) -> Column:
     return F.expr(squares) <= chord**2
 
 
-def _crowded_cubes(sites: DataFrame, capacity: int, depth: int) -> Lookup:
+def _crowded_cubes(sites: DataFrame, capacity: int, depth: int, totals: Totals) -> Lookup:
+    """The cubes with more sites than the capacity: their boxes, totals and a `part_id`."""
     boxes = sites.groupBy("cube").agg(
-        F.count("*").alias("sites"),
+        F.count("*").alias("_sites"),
         *(F.min(f"site_{axis}").alias(f"low_{axis}") for axis in _AXES),
         *(F.max(f"site_{axis}").alias(f"high_{axis}") for axis in _AXES),
+        *_named(totals),
     )
     part_id = -1 - (F.monotonically_increasing_id() * 64 + depth)
-    return Lookup(boxes.where(F.col("sites") > capacity).withColumn("part_id", part_id), ["cube"])
+    return Lookup(boxes.where(F.col("_sites") > capacity).withColumn("part_id", part_id), ["cube"])
+
+
+def _first_visits(probes: DataFrame, margin: float, side: float) -> DataFrame:
+    """Each probe with each `cube` that holds a corner of the box around its reach."""
+    ends = ([f"probe_{axis} {sign} {margin!r}D" for sign in "-+"] for axis in _AXES)
+    cubes = F.array(*(_cube("0", corner, side) for corner in itertools.product(*ends)))
+    return _in_space(probes, "probe").withColumn("cube", F.explode(F.array_distinct(cubes)))
+
+
+def _cut(visits: DataFrame, sites: DataFrame, side: float) -> tuple[DataFrame, DataFrame]:
+    """Move visits and the visited sites on to smaller cubes, of which only occupied ones exist."""
+    visits = stage(visits)
+    visited = Lookup(visits.select("cube").distinct(), ["cube"]).attach(sites, "left_semi")
+    sites = stage(visited.withColumn("child", _cube("cube", _SITE_AXES, side)))
+    visits = Lookup(sites.select("cube", "child").distinct(), ["cube"]).attach(visits)
+    return tuple(rows.drop("cube").withColumnRenamed("child", "cube") for rows in (visits, sites))
 
 
 def neighbourhoods(
-    probes: DataFrame, sites: DataFrame, radius_km: float, capacity: int = 256
+    probes: DataFrame,
+    sites: DataFrame,
+    radius_km: float,
+    capacity: int = 256,
+    totals: Totals | None = None,
 ) -> Neighbourhoods:
     """The sites at most `radius_km` from each probe, along the earth's surface.
 
     Both inputs have `lat`, `lon` and a stable, unique, non-negative `id`. A cube is crowded when
-    it holds more than `capacity` sites.
+    it holds more than `capacity` sites. Each part of the reach also carries its `totals`.
     """
+    totals = totals or {}
     chord = chord_km(radius_km)
     margin = chord + _SMALLEST_CUBE_KM
     side = 2.001 * margin
-    site_axes = [f"site_{axis}" for axis in _AXES]
-    corners = itertools.product(*([f"probe_{a} {s} {margin!r}D" for s in "-+"] for a in _AXES))
-    cubes = F.array_distinct(F.array(*(_cube("0", corner, side) for corner in corners)))
+    visits = _first_visits(probes, margin, side)
+    sites = _in_space(sites, "site", *totals).withColumn("cube", _cube("0", _SITE_AXES, side))
 
-    visits = _in_space(probes, "probe").withColumn("cube", F.explode(cubes))
-    sites = _in_space(sites, "site").withColumn("cube", _cube("0", site_axes, side))
     site_in_reach = _within("probe_{0} - site_{0}", chord)
     box_in_reach = _within("greatest(probe_{0} - low_{0}, high_{0} - probe_{0})", chord)
     box_touched = _within("greatest(low_{0} - probe_{0}, probe_{0} - high_{0}, 0D)", chord)
 
-    def pairs(visits: DataFrame, sites: DataFrame) -> DataFrame:
-        return visits.join(sites, "cube").where(site_in_reach).select("probe_id", "site_id")
+    def site_by_site(visits: DataFrame, sites: DataFrame) -> DataFrame:
+        near = visits.join(sites, "cube").where(site_in_reach)
+        return near.select("probe_id", "site_id", *totals)
 
     reach, members = [], []
     while side > _SMALLEST_CUBE_KM:
-        crowded = _crowded_cubes(sites, capacity, depth=len(members))
+        limit = math.ceil(capacity * _INNER_CAPACITY_SHARE) if members else capacity
+        crowded = _crowded_cubes(sites, limit, len(members), totals)
         if crowded.table.isEmpty():
             break
-        reach.append(pairs(visits, crowded.attach(sites, "left_anti")))
-        met, inside = crowded.attach(visits), crowded.attach(sites, columns=["part_id"])
-        reach.append(met.where(box_in_reach).select("probe_id", "part_id"))
-        members.append(inside.select("part_id", "site_id"))
+        met = crowded.attach(visits)
+        reach.append(site_by_site(visits, crowded.attach(sites, "left_anti")))
+        reach.append(met.where(box_in_reach).select("probe_id", "part_id", *totals))
+        members.append(crowded.attach(sites, columns=["part_id"]).select("part_id", "site_id"))
 
+        undecided = met.where(box_touched & ~box_in_reach).select(visits.columns)
         side /= _CUTS_PER_AXIS
-        undecided = stage(met.where(box_touched & ~box_in_reach).select(visits.columns))
-        finer = stage(
-            Lookup(undecided.select("cube").distinct(), ["cube"])
-            .attach(sites, "left_semi")
-            .withColumn("child", _cube("cube", site_axes, side))
-        )
-        children = Lookup(finer.select("cube", "child").distinct(), ["cube"])
-        visits, sites = (
-            rows.drop("cube").withColumnRenamed("child", "cube")
-            for rows in (children.attach(undecided), finer)
-        )
-    reach.append(pairs(visits, sites))
+        visits, sites = _cut(undecided, sites, side)
+    reach.append(site_by_site(visits, sites))
     return Neighbourhoods(
-        reduce(DataFrame.union, reach).toDF("probe_id", "part_id"),
+        reduce(DataFrame.union, reach).toDF("probe_id", "part_id", *totals),
         reduce(DataFrame.union, members) if members else None,
     )
+
+
+def totals_within(
+    probes: DataFrame, sites: DataFrame, radius_km: float, totals: Totals, capacity: int = 2048
+) -> DataFrame:
+    """Per probe `id` with any site in reach: the totals of those sites.
+
+    Pairs are summed up in the task that finds them and never stored or shuffled, so larger cubes
+    pay off here than in `neighbourhoods`.
+    """
+    reach = neighbourhoods(probes, sites, radius_km, capacity, totals).reach
+    return reach.groupBy(F.col("probe_id").alias("id")).agg(*_named(totals))

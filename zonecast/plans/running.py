@@ -106,20 +106,48 @@ def with_ranks(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return ranked.withColumn("first_rank", F.col("last_rank") - F.col("count") + 1)
 
 
+def _middle(ranked: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    central = ranked.where("2 * last_rank >= total AND 2 * (last_rank - count) <= total")
+    median = F.min(value) / 2 + F.max(value) / 2
+    return central.groupBy(*keys).agg(F.max("total").alias("row_count"), median.alias("median"))
+
+
+def _hot_medians(hot_rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    counts = hot_rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
+    return _middle(with_ranks(counts, keys, value), keys, value)
+
+
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact `median` of a column without nulls, and the `row_count`, per key."""
 
-    def middle(ranked: DataFrame) -> DataFrame:
-        central = ranked.where("2 * last_rank >= total AND 2 * (last_rank - count) <= total")
-        return central.groupBy(*keys).agg(
-            F.max("total").alias("row_count"),
-            (F.min(value) / 2 + F.max(value) / 2).alias("median"),
-        )
+    def ordinary(part: DataFrame) -> DataFrame:
+        ranked = _in_windows(part.withColumn("count", F.lit(1)), keys, [value], _RANKS)
+        return _middle(ranked, keys, value)
+
+    narrow = rows.select(*keys, value)
+    return split_by_heat(narrow, keys, ordinary, hot=lambda part: _hot_medians(part, keys, value))
+
+
+def with_medians(rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Give each row its key's `row_count`, and its key's exact median of each named expression.
+
+    Nulls are ignored. An expression may use the medians that are named before it.
+    """
 
     def ordinary(part: DataFrame) -> DataFrame:
-        return middle(_in_windows(part.withColumn("count", F.lit(1)), keys, [value], _RANKS))
+        group = Window.partitionBy(*keys)
+        part = part.withColumn("row_count", F.count("*").over(group))
+        for name, value in values.items():
+            part = part.withColumn(name, F.median(value).over(group))
+        return part
 
     def hot(part: DataFrame) -> DataFrame:
-        return middle(with_ranks(part.groupBy(*keys, value).count(), keys, value))
-
-    return split_by_heat(rows.select(*keys, value), keys, ordinary, hot)
+        # Each of these broadcasts has one row per hot key.
+        for name, value in values.items():
+            found = _hot_medians(part.withColumn(name, value), keys, name)
+            named = stage(found.select(*keys, F.col("median").alias(name)))
+            part = part.join(F.broadcast(named), list(keys), "left")
+        sizes = part.groupBy(*keys).agg(F.count("*").alias("row_count"))
+        return part.join(F.broadcast(sizes), list(keys))
+
+    return split_by_heat(rows, keys, ordinary, hot)

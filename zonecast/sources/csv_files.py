@@ -26,19 +26,20 @@ def _body() -> Column:
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def _raw_cells(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
 def _unquote(cell: Column) -> Column:
     inside = F.regexp_replace(cell, r'\A"((?:[^"]++|"")*+)"?', "$1")
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+def _cells(record: Column) -> Column:
+    """A record's cells. Most records have no quotes, and are simply split at their commas."""
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    unquoted = F.transform(as_written, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
 def _header() -> Column:
-    names = F.transform(_raw_cells(first_match(_body(), _RECORD, 0)), _unquote)
-    return F.coalesce(names, F.array().cast("array<string>"))
+    return F.coalesce(_cells(first_match(_body(), _RECORD, 0)), F.array().cast("array<string>"))
 
 
 def _absent(dataset: Dataset) -> Column:
@@ -86,12 +87,9 @@ def read_records(csv_files: DataFrame, dataset: Dataset) -> DataFrame:
             F.posexplode(F.when(F.size(_absent(dataset)) == 0, records)).alias("record_no", "text"),
         )
         .where("record_no > 0")
-        .withColumn("cells", _raw_cells(F.col("text")))
-    )
-    cells = (
-        _unquote(F.get("cells", F.get("positions", index))).alias(name)
-        for index, name in enumerate(names)
+        .withColumn("cells", _cells(F.col("text")))
     )
+    cells = (F.get("cells", F.get("positions", i)).alias(name) for i, name in enumerate(names))
     return usable_rows(split.select("file_id", "record_no", "workspace_id", *cells), dataset)
 
 

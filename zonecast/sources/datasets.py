@@ -4,10 +4,8 @@ The loaders take batch or streaming frames whose cells are text, as in a CSV fil
 typed. Columns that they don't know pass through. Names are never trimmed or case-folded.
 """
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,21 +137,21 @@ def load_history(raw: DataFrame) -> DataFrame:
 def rejected_records(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """One row per record that the loader drops: its copies, the faulty columns and raw cells."""
     require_columns(raw, dataset)
-    unread = {name: finite(_number(raw, name)).isNull() for name in dataset.numbers}
-    missing = {name: _text(raw, name).isNull() for name in ("zone", *dataset.numbers)}
-    cells = F.map_from_arrays(
-        F.lit(raw.columns), F.array(*(F.col(quoted(name)).cast("string") for name in raw.columns))
-    )
-    faults = raw.where(reduce(operator.or_, unread.values(), missing["zone"])).select(
-        F.lit(dataset.name).alias("dataset"),
-        F.col(dataset.record_id).alias("record_id"),
-        names_where(missing).alias("missing_columns"),
-        names_where({name: unread[name] & ~missing[name] for name in unread}).alias(
-            "unparsable_columns"
+    checked = ("zone", *dataset.numbers)
+    with_originals = raw.withColumns({f"_raw_{name}": F.col(name) for name in checked})
+    typed = _with_numbers(with_originals.withColumn("zone", _text(raw, "zone")), dataset.numbers)
+    missing = {name: _text(typed, f"_raw_{name}").isNull() for name in checked}
+    unparsable = {name: F.isnull(name) & ~missing[name] for name in dataset.numbers}
+    originals = (F.col(f"_raw_{name}" if name in checked else quoted(name)) for name in raw.columns)
+    details = {
+        "missing_columns": names_where(missing),
+        "unparsable_columns": names_where(unparsable),
+        "raw_cells": F.map_from_arrays(
+            F.lit(raw.columns), F.array(*(cell.cast("string") for cell in originals))
         ),
-        cells.alias("raw_cells"),
-    )
-    details = ("missing_columns", "unparsable_columns", "raw_cells")
-    return faults.groupBy("dataset", "record_id").agg(
-        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in details)
+    }
+    return (
+        typed.where(~is_complete(dataset))
+        .groupBy(F.lit(dataset.name).alias("dataset"), F.col(dataset.record_id).alias("record_id"))
+        .agg(F.count("*").alias("copies"), *(F.first(v).alias(name) for name, v in details.items()))
     )
