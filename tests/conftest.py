@@ -1,12 +1,14 @@
 """Fixtures. `TEST_DATA_DIR` names the folder that holds the sample tables in several sizes."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import write_tables
+from zonecast.queries.catalog import QUERIES
 from zonecast.session import HOT_KEY_MIN_ROWS, build_session
 
 
@@ -14,7 +16,9 @@ from zonecast.session import HOT_KEY_MIN_ROWS, build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -72,3 +76,31 @@ def as_if_large(settings):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture(scope="session")
+def finished_queries() -> dict:
+    return {}
+
+
+@pytest.fixture
+def query_result(request, spark, finished_queries, name):
+    """A function from a data folder to the Arrow table of the query `name`.
+
+    On small tables a query mostly waits for its plans. So the first case of a test runs the
+    queries of all its cases side by side, and each case then picks up its own result or error.
+    """
+
+    def run(query: str, data_dir: str):
+        return QUERIES[query](spark, data_dir).toArrow()
+
+    def result(data_dir: str):
+        key = (request.function, data_dir)
+        if key not in finished_queries:
+            cases = (case for case in request.session.items if case.function is request.function)
+            names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+            with ThreadPoolExecutor(6) as pool:
+                finished_queries[key] = {n: pool.submit(run, n, data_dir) for n in names}
+        return finished_queries[key].pop(name).result()
+
+    return result

@@ -1,6 +1,10 @@
-"""Every query copes with tables that have no rows."""
+"""Every query copes with tables that have no rows, and returns its documented columns."""
+
+import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.support import assert_same_rows, sql_rows, write_tables
 from zonecast.jobs.ingestion import EmptyDatasetError
@@ -8,6 +12,13 @@ from zonecast.queries import sql
 from zonecast.queries.catalog import QUERIES
 
 INGESTING = ("ingestion_run", "ingest_and_score_run", "monthly_refresh_run")
+GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
+
+
+def documented_columns() -> dict[str, list[tuple[str, str]]]:
+    sections = GUIDE.read_text(encoding="utf-8").split("\n### ")[1:]
+    lists = {text.split()[0]: re.search(r"(?s)Columns:(.*?)\.\n", text)[1] for text in sections}
+    return {name: re.findall(r"`(\w+)`\s([\w<>]+)", listed) for name, listed in lists.items()}
 
 
 @pytest.fixture(scope="module")
@@ -16,9 +27,15 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in INGESTING])
-def test_only_fixed_rows_remain(spark, empty_dir, name):
-    expected = sql_rows(empty_dir, name) if name in sql.names() else []
-    assert_same_rows(QUERIES[name](spark, empty_dir), expected)
+def test_only_the_columns_and_fixed_rows_remain(query_result, empty_dir, name):
+    result = query_result(empty_dir)
+    schema = from_arrow_schema(result.schema, prefer_timestamp_ntz=True)
+    assert [(f.name, f.dataType.simpleString()) for f in schema] == documented_columns()[name]
+    assert_same_rows(result.to_pylist(), sql_rows(empty_dir, name) if name in sql.names() else [])
+
+
+def test_the_guide_describes_every_query():
+    assert documented_columns().keys() == QUERIES.keys()
 
 
 def test_ingestion_refuses(spark, empty_dir):

@@ -73,17 +73,17 @@ def test_spillover_solves_its_equations(spark, data_dir):
 
 @pytest.mark.parametrize("name", ["lead_spillover", "hotspot_corridors", "nearby_declarations"])
 def test_neighbours_in_a_crowded_place(spark, tmp_path, name):
-    """Most zones lie within one square kilometre, and the rest along a road that leads away."""
+    """Most zones lie within a few hundred metres, the rest along a road that leads away."""
     random, moment = np.random.default_rng(0), datetime(2025, 1, 1)
-    places = [*random.normal((18.5, 73.8), 0.001, (800, 2))]
+    places = [*random.normal((18.5, 73.8), 0.0005, (300, 2))]
     places += [(18.51 + 0.0004 * step**2, 73.8) for step in range(30)]
     zones = [{"scraped_at": moment, "city": "Pune", "zone": str(n)} for n in range(len(places))]
     declarations = [
         zone
-        | {"declaration_id": 5 * n + k, "lat": str(lat + k / 1e5), "lon": str(lon)}
+        | {"declaration_id": 8 * n + k, "lat": str(lat + k / 1e5), "lon": str(lon)}
         | {"infra_impact_score": str(70 + n % 30 if n else 0)}
         for n, (zone, (lat, lon)) in enumerate(zip(zones, places))
-        for k in range(5)
+        for k in range(8)
     ]
     metrics = dict.fromkeys(MARKET.numbers, "1")
     weights = '{"default": {"municipal": 1, "demand": 0, "undervaluation": 0}}'

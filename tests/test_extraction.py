@@ -149,13 +149,13 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_query(spark, data_dir, landed, name):
-    result = QUERIES[name](spark, data_dir)
-    expected = [{c: row.get(c) for c in result.columns} for row in EXPECTED[name](landed)]
+def test_query(query_result, data_dir, landed, name):
+    result = query_result(data_dir)
+    expected = [{c: row.get(c) for c in result.column_names} for row in EXPECTED[name](landed)]
     for row in expected:
         if row.get("city", "") is None:
             row["city"] = "default"
-    assert_same_rows(result, expected)
+    assert_same_rows(result.to_pylist(), expected)
 
 
 @pytest.mark.parametrize(

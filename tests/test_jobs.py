@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, pick, rows_of, sql_rows, table_rows, write_tables
 from zonecast import cli
@@ -21,9 +22,9 @@ from zonecast.jobs.reporting import run_quarantine
 from zonecast.jobs.scoring import run_backfill, run_monthly_refresh, run_scoring, run_tuning
 from zonecast.queries.catalog import QUERIES
 from zonecast.sources.datasets import MissingColumnsError
-from zonecast.sources.scores import SCORE_COLUMNS, read_scores
+from zonecast.sources.scores import SCORE_COLUMNS, read_scores, write_scores
 from zonecast.sources.tables import table_location
-from zonecast.sources.weights import parse_weights, read_weights
+from zonecast.sources.weights import parse_weights, read_weights, save_weights
 
 MUNICIPAL_CSV = """zone,lat,lon,declaration_type,announced_date,infra_impact_score
 North,10,70,Road,15/01/2025,90
@@ -120,6 +121,15 @@ def test_saved_weights_load_back(spark, awkward):
     assert_same_rows(read_weights(spark, awkward.weights), pick(tuned, ["city", *WEIGHTS]))
 
 
+@pytest.mark.parametrize("cities", [0, 1, 500])
+def test_weights_from_many_tasks_make_one_json_object(spark, tmp_path, cities):
+    named = spark.range(0, cities, 1, 7).selectExpr("concat('\"{', id, '},') AS city")
+    save_weights(named.withColumns(dict.fromkeys(WEIGHTS, F.lit(0.5))), str(tmp_path / "w.json"))
+    entry = {"municipal": 0.5, "demand": 0.5, "undervaluation": 0.5}
+    expected = {f'"{{{n}}},': entry for n in range(cities)}
+    assert json.loads((tmp_path / "w.json").read_text()) == expected
+
+
 def test_without_history_a_hand_written_weights_file_stays_in_force(spark, example, tmp_path):
     write(Path(example.weights), '{"default": {"municipal": 0, "demand": 0, "undervaluation": 7}}')
     scores = run_scoring(spark, replace(example, history=str(tmp_path / "none")), tune=True)
@@ -175,6 +185,15 @@ def test_stored_scores_keep_odd_names_and_their_order(spark, awkward, as_if_larg
     assert order == sorted((row["city"], -row[SCORE], row["zone"]) for row in scores)
 
 
+def test_any_name_survives_storing(spark, example):
+    names = [" ", "\t", '"', '""', "\\", '\\"', "a\rb", "a\r", "\n", "#", "\0", "\ufeffa", ",", "'"]
+    scores = run_scoring(spark, example).withColumn("city", F.explode(F.lit(names)))
+    scores = scores.withColumn("zone", F.col("city"))
+    write_scores(scores, example.scores)
+    assert_same_rows(read_scores(spark, example.scores), rows_of(scores), tolerance=0)
+    assert {row["zone"] for row in stored_csv(example.scores)} == set(names)
+
+
 def test_dashboard_scores_only_when_nothing_is_stored(spark, example):
     assert by_zone(build_dashboard(spark, example).top) == BUILT_IN_SCORES
     run_tuning(spark, example)

@@ -10,14 +10,14 @@ STATED = [name for name in sql.names() if name in QUERIES]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), sql_rows(data_dir, name))
+def test_sample_tables(query_result, data_dir, name):
+    assert_same_rows(query_result(data_dir).to_pylist(), sql_rows(data_dir, name))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_without_broadcasts_in_another_time_zone(spark, awkward_dir, as_if_large, settings, name):
+def test_as_if_large_in_another_time_zone(query_result, awkward_dir, as_if_large, settings, name):
     settings({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    assert_same_rows(QUERIES[name](spark, awkward_dir), sql_rows(awkward_dir, name))
+    assert_same_rows(query_result(awkward_dir).to_pylist(), sql_rows(awkward_dir, name))
 
 
 def test_respelling_equals_scoring_corrected_tables(spark, data_dir, tmp_path):

@@ -36,15 +36,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while not edges.isEmpty():
         leaders = _leaders(edges, seed=len(passes))
-        passes.append(leaders.table)
+        passes.append(leaders)
         turned = leaders.attach(edges).selectExpr("other AS node", "leader AS other")
         edges = _simple(leaders.attach(turned).selectExpr("leader AS node", "other"))
-
-    # The later passes are the smaller ones, so labels are handed down from the last.
-    labels = (passes.pop() if passes else edges).toDF("node", "component")
-    for earlier in reversed(passes):
-        later = Lookup(labels.toDF("leader", "component"), ["leader"])
-        labels = later.attach(earlier, "left").selectExpr(
-            "node", "coalesce(component, leader) AS component"
-        )
-    return labels
+    if not passes:
+        return edges.toDF("node", "component")
+
+    # Follow each node from leader to leader, until one has no edge left in the next pass.
+    trail = passes[0].table.toDF("start", "node")
+    for leaders in passes[1:]:
+        trail = leaders.attach(trail, "left").selectExpr("start", "coalesce(leader, node) AS node")
+        if not leaders.is_small:
+            trail = stage(trail)
+    return trail.toDF("node", "component")

@@ -28,14 +28,14 @@ class Lookup:
         self.table = stage_at(table, folder)
         self.keys = list(keys)
         self._frequency = frequency
-        self._is_small = files.size_in_bytes(spark, folder) <= broadcast_limit(spark)
+        self.is_small = files.size_in_bytes(spark, folder) <= broadcast_limit(spark)
 
     def attach(
         self, rows: DataFrame, how: str = "inner", columns: Sequence[str] | None = None
     ) -> DataFrame:
         """Join the rows with the table's `columns`: 'inner', 'left', 'left_semi' or 'left_anti'."""
         table = self.table if columns is None else self.table.select(*self.keys, *columns)
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(table), self.keys, how)
         hot = hot_keys(self._counts(rows))
         if hot is None:

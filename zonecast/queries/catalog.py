@@ -1,4 +1,4 @@
-"""All queries by name."""
+"""All queries by name: the public functions of the modules below, in the order of their source."""
 
 import inspect
 
@@ -19,6 +19,7 @@ _MODULES = (runs, loading, extraction, scores, weights, places, market, incremen
 QUERIES = {
     name: function
     for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and inspect.getmodule(function) is module
+    if not name.startswith("_")
 }

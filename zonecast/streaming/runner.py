@@ -1,6 +1,7 @@
 """Read a landed table as a stream, and run a stream into a stored table exactly once."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ _STATE_SETTINGS = {
 }
 _REPLAY_BYTES_PER_PARTITION = 1024 * 1024
 
+_starting = threading.Lock()
+
 
 @contextmanager
 def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -60,8 +63,8 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self._store_once)
         writer = writer.option("checkpointLocation", f"{self.table.location}/stream")
         sizing = {"spark.sql.shuffle.partitions": str(partitions or shuffle_partitions(spark))}
-        # A stream copies the session's settings when it starts.
-        with _settings(spark, _STATE_SETTINGS | sizing):
+        # A stream copies the session's settings when it starts, so they change for just a moment.
+        with _starting, _settings(spark, _STATE_SETTINGS | sizing):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, partitions: int | None = None) -> DataFrame:
