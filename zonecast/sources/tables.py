@@ -36,8 +36,13 @@ SCHEMAS = {
     "weight_files": "version_id bigint, saved_at timestamp_ntz, weights_json string",
 }
 
-# Tables of whole documents, which cost far more to parse than to read.
-DOCUMENT_TABLES = ("portal_pages", "notice_files", "notice_pages", "csv_files")
+# Tables of whole documents, which cost far more to parse than to read, and their keys.
+DOCUMENT_TABLES = {
+    "portal_pages": ("fetch_id",),
+    "notice_files": ("url", "fetched_at"),
+    "notice_pages": ("url", "fetched_at"),
+    "csv_files": ("file_id",),
+}
 # Spark cuts files into splits no smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -65,7 +70,7 @@ def read_landed(spark: SparkSession, location: str, name: str) -> DataFrame:
     if name in DOCUMENT_TABLES:
         cores = spark.sparkContext.defaultParallelism
         if files.size_in_bytes(spark, location) < cores * _SMALLEST_SPLIT_BYTES:
-            return rows.repartition(cores)
+            return rows.repartition(cores, *DOCUMENT_TABLES[name])
     return rows
 
 
