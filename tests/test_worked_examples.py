@@ -1,4 +1,4 @@
-"""Small examples whose results were worked out by hand. All places and figures are made up."""
+"""Small examples with results that were worked out apart from this code. All input is made up."""
 
 from datetime import datetime
 

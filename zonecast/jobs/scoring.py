@@ -67,7 +67,7 @@ def run_scoring(
 
     Each input is the ingested table if that exists, else the sample. `ingest` renews the ingested
     tables first. `tune` learns new weights, unless there is no history to learn from. For
-    `min_span`, see `score_market`.
+    `min_span`, see `score_market`. The command line prints the rows' `score_summary`.
     """
     if ingest:
         run_ingestion(spark, locations)

@@ -25,6 +25,11 @@ LEAD_TOTALS = {
     "lat_sum": F.sum,
     "lon_sum": F.sum,
 }
+# The columns in which `market_zones` sums up a zone's rows.
+MARKET_SUMMARY = (
+    "row_count",
+    *(f"{signal}{suffix}" for signal in MARKET_SIGNALS for suffix in ("", "_min", "_max")),
+)
 
 
 def lead_totals(municipal: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -26,6 +26,7 @@ from zonecast.functions.formula import (
 )
 from zonecast.functions.numbers import clamp, two_decimals
 from zonecast.operators.features import (
+    MARKET_SUMMARY,
     ZONE,
     MunicipalLead,
     signal_ranges,
@@ -35,7 +36,9 @@ from zonecast.operators.features import (
 from zonecast.plans.lookup import Lookup, SingleRow, per_scope
 from zonecast.plans.staging import stage
 
+# Each signal's lowest and highest value, per scope or overall, in the columns below.
 Bounds = Lookup | SingleRow
+_BOUND_COLUMNS = tuple(f"{signal}_{end}" for signal in SIGNALS for end in ("min", "max"))
 
 
 def with_weights(
@@ -83,8 +86,11 @@ def zone_bounds(zones: DataFrame, scope: Sequence[str] = (), min_span: float = 0
 
     A signal counts as constant if its range is at most `min_span` times its size.
     """
-    ends = (F.expr(f"{e}({s}_{e}) AS {s}_{e}") for s in MARKET_SIGNALS for e in ("min", "max"))
-    bounds = zones.groupBy(*scope).agg(*signal_ranges([LEAD]), *ends)
+    bounds = zones.groupBy(*scope).agg(
+        *signal_ranges([LEAD]),
+        *(F.min(f"{signal}_min").alias(f"{signal}_min") for signal in MARKET_SIGNALS),
+        *(F.max(f"{signal}_max").alias(f"{signal}_max") for signal in MARKET_SIGNALS),
+    )
     if min_span:
         narrowed = "if({0}_max - {0}_min <= {1!r}D * abs({0}_max), {0}_min, {0}_max)"
         highs = {f"{signal}_max": F.expr(narrowed.format(signal, min_span)) for signal in SIGNALS}
@@ -93,14 +99,14 @@ def zone_bounds(zones: DataFrame, scope: Sequence[str] = (), min_span: float = 0
 
 
 def with_components(rows: DataFrame, bounds: Bounds, clip: bool = False) -> DataFrame:
-    """Add the three components, scaled between the bounds. The bounds stay as columns."""
+    """Add the three components, scaled between the bounds. `clip` moves outliers onto them."""
     scaled = {
         signal: formula.min_max_scale(F.col(signal), F.col(f"{signal}_min"), F.col(f"{signal}_max"))
         for signal in SIGNALS
     }
     if clip:
         scaled = {signal: clamp(value, 0.0, 1.0) for signal, value in scaled.items()}
-    return bounds.attach(rows, "left").withColumns(formula.components(scaled))
+    return bounds.attach(rows, "left").withColumns(formula.components(scaled)).drop(*_BOUND_COLUMNS)
 
 
 def with_score(rows: DataFrame) -> DataFrame:
@@ -124,8 +130,7 @@ def row_components(
     """
     keys = [*scope, *ZONE]
     profiles = Lookup(zones.drop(*MARKET_SIGNALS), keys, frequency="row_count")
-    summaries = ("row_count", *MARKET_SIGNALS)
-    shared = [name for name in zones.columns if name not in keys and not name.startswith(summaries)]
+    shared = [name for name in zones.columns if name not in (*keys, *MARKET_SUMMARY)]
     features = profiles.attach(with_market_signals(market.drop(*shared)), columns=shared)
     return with_components(features, zone_bounds(profiles.table, scope, min_span))
 
@@ -161,7 +166,8 @@ def score_features(features: DataFrame, weights: DataFrame | None = None) -> Dat
         weighted = with_weights(features, None)
     else:
         cities = with_weights(features.groupBy("city").count(), weights)
-        weighted = Lookup(cities, ["city"], frequency="count").attach(features, columns=WEIGHTS)
+        by_city = Lookup(cities, ["city"], frequency="count")
+        weighted = by_city.attach(features.drop(*WEIGHTS), columns=WEIGHTS)
     return with_score(with_components(weighted, row_bounds(features)))
 
 

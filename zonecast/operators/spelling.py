@@ -53,10 +53,12 @@ def zone_spelling_matches(market: DataFrame, municipal: DataFrame) -> DataFrame:
 
     preference = (F.desc("declarations"), "matched_zone")
     candidates = _with_patterns(declared).selectExpr("pattern", "zone matched_zone", "declarations")
+    # Size estimates ignore how cutting multiplies rows, so they must not lead to a broadcast.
+    best_per_pattern = first_per_key(candidates, ["pattern"], preference).hint("merge")
     matches = (
         _with_patterns(unmatched)
         .selectExpr("pattern", *ZONE, "market_rows", "int(cut >= 0) AS edits")
-        .join(first_per_key(candidates, ["pattern"], preference), "pattern")
+        .join(best_per_pattern, "pattern")
     )
     best = first_per_key(matches, ZONE, ["edits", *preference])
     return best.select(*ZONE, "matched_zone", "edits", "market_rows")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions import formula
@@ -108,6 +108,29 @@ def _signal_values(rows: DataFrame, *others: str) -> DataFrame:
     return rows.unpivot(list(others), list(SIGNALS), "signal", "value")
 
 
+def _percentile_bounds(features: DataFrame, tail_percent: int) -> SingleRow:
+    """Each signal's values at the ranks of the two tails, ranks being rounded up."""
+
+    def holds(percent: int) -> str:
+        return f"({percent} * total + 99) DIV 100 BETWEEN first_rank AND last_rank"
+
+    ends = {"min": holds(tail_percent), "max": holds(100 - tail_percent)}
+    counts = _signal_values(features).groupBy("signal", "value").count()
+    at_ends = with_ranks(counts, ["signal"], "value").where(" OR ".join(ends.values()))
+    bounds = (
+        f"max(value) FILTER (WHERE signal = '{signal}' AND {at_end}) AS {signal}_{end}"
+        for signal in SIGNALS
+        for end, at_end in ends.items()
+    )
+    return SingleRow(at_ends.selectExpr(*bounds))
+
+
+def _is_outside(signal: str) -> Column:
+    """Whether a value lies beyond its bounds by more than rounding error."""
+    low, high = f"{signal}_min", f"{signal}_max"
+    return F.expr(f"{low} - {signal} > 1e-9 * abs({low}) OR {signal} - {high} > 1e-9 * abs({high})")
+
+
 def clipped_scores(
     market: DataFrame,
     municipal: DataFrame,
@@ -122,29 +145,10 @@ def clipped_scores(
     """
     lead = LeadLookup(scoring.weighted_lead(municipal, weights))
     features = stage(lead.attach(with_market_signals(market)).select(*keep, *SIGNALS, *WEIGHTS))
-    counts = _signal_values(features).groupBy("signal", "value").count()
-
-    def holds(percent: int) -> str:
-        return f"({percent} * total + 99) DIV 100 BETWEEN first_rank AND last_rank"
-
-    ends = {"min": holds(tail_percent), "max": holds(100 - tail_percent)}
-    bounds = (
-        with_ranks(counts, ["signal"], "value")
-        .where(" OR ".join(ends.values()))
-        .selectExpr(
-            *(
-                f"max(value) FILTER (WHERE signal = '{signal}' AND {at_end}) AS {signal}_{end}"
-                for signal in SIGNALS
-                for end, at_end in ends.items()
-            )
-        )
-    )
-    outside = " + ".join(
-        f"int({s}_min - {s} > 1e-9 * abs({s}_min) OR {s} - {s}_max > 1e-9 * abs({s}_max))"
-        for s in SIGNALS
-    )
-    scaled = scoring.with_components(features, SingleRow(bounds), clip=True)
-    return scoring.with_score(scaled).withColumn("clipped_signals", F.expr(outside))
+    bounds = _percentile_bounds(features, tail_percent)
+    outside = sum(_is_outside(signal).cast("int") for signal in SIGNALS)
+    counted = bounds.attach(features).withColumn("clipped_signals", outside)
+    return scoring.with_score(scoring.with_components(counted, bounds, clip=True))
 
 
 def signal_drift(features: DataFrame, history: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ WITH objects AS (
 ), lists AS (
     SELECT *, json_extract(config -> (source_kind || '_urls'), '$[*]') AS elements
     FROM objects,
-        unnest(['municipal', 'municipal_pdf', 'listing', 'portal_a', 'portal_b']) kinds (source_kind)
+        unnest(['municipal', 'municipal_pdf', 'listing', 'portal_a', 'portal_b']) kinds
+            (source_kind)
     WHERE json_type(config) = 'OBJECT'
 ), entries AS (
     SELECT *, generate_subscripts(elements, 1)::INT AS list_no, unnest(elements) AS element

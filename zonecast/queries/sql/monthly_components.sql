@@ -24,7 +24,8 @@ WITH market AS (
 ), scaled AS (
     SELECT month_start, city, zone,
         coalesce((municipal_lead_raw - min(municipal_lead_raw) OVER scope)
-            / nullif(max(municipal_lead_raw) OVER scope - min(municipal_lead_raw) OVER scope, 0), 0) AS m,
+            / nullif(max(municipal_lead_raw) OVER scope - min(municipal_lead_raw) OVER scope, 0), 0)
+                AS m,
         0.30 * coalesce((listing_density - min(listing_density) OVER scope)
             / nullif(max(listing_density) OVER scope - min(listing_density) OVER scope, 0), 0)
         + 0.30 * coalesce((rental_absorption - min(rental_absorption) OVER scope)
@@ -32,9 +33,11 @@ WITH market AS (
         + 0.25 * coalesce((search_volume - min(search_volume) OVER scope)
             / nullif(max(search_volume) OVER scope - min(search_volume) OVER scope, 0), 0)
         + 0.15 * coalesce((pricing_velocity - min(pricing_velocity) OVER scope)
-            / nullif(max(pricing_velocity) OVER scope - min(pricing_velocity) OVER scope, 0), 0) AS d,
+            / nullif(max(pricing_velocity) OVER scope - min(pricing_velocity) OVER scope, 0), 0)
+                AS d,
         coalesce((undervaluation_raw - min(undervaluation_raw) OVER scope)
-            / nullif(max(undervaluation_raw) OVER scope - min(undervaluation_raw) OVER scope, 0), 0) AS u
+            / nullif(max(undervaluation_raw) OVER scope - min(undervaluation_raw) OVER scope, 0), 0)
+                AS u
     FROM features
     WINDOW scope AS (PARTITION BY month_start)
 )

@@ -8,7 +8,8 @@ WITH weighted AS (
     LEFT JOIN newest_weights fallback ON fallback.city = 'default'
 ), scored AS (
     SELECT *,
-        round_even(100 * (w_municipal * m + w_demand * d + w_undervaluation * u) * 100, 0) / 100 AS s
+        round_even(100 * (w_municipal * m + w_demand * d + w_undervaluation * u) * 100, 0) / 100
+            AS s
     FROM weighted
 )
 SELECT row_id, city, zone, lat, lon, municipal_lead_raw, listing_density, rental_absorption,

@@ -18,7 +18,8 @@ WITH cells AS (
     SELECT row_id, scaled['municipal_lead_raw'] AS m, scaled['undervaluation_raw'] AS u,
         0.30 * scaled['listing_density'] + 0.30 * scaled['rental_absorption']
         + 0.25 * scaled['search_volume'] + 0.15 * scaled['pricing_velocity'] AS d,
-        round_even(100 * (w_municipal * m + w_demand * d + w_undervaluation * u) * 100, 0) / 100 AS s
+        round_even(100 * (w_municipal * m + w_demand * d + w_undervaluation * u) * 100, 0) / 100
+            AS s
     FROM clipped
     JOIN score_run USING (row_id)
 )

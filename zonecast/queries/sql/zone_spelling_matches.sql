@@ -9,7 +9,8 @@ WITH names AS (
         m.folded AS a, d.folded AS b
     FROM names m
     JOIN names d ON d.city = m.city
-        AND regexp_replace(d.folded, '[^0-9]', '', 'g') = regexp_replace(m.folded, '[^0-9]', '', 'g')
+        AND regexp_replace(d.folded, '[^0-9]', '', 'g')
+            = regexp_replace(m.folded, '[^0-9]', '', 'g')
     WHERE m.declarations = 0 AND d.declarations > 0
 )
 -- The built-in edit distance counts bytes, so the three kinds of edit are tried at each position.
