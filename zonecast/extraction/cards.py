@@ -17,10 +17,12 @@ _CITY_RULES = (
 )
 
 # Amounts as cards write them, each captured together with its unit, and what the units are worth.
+# Areas are looked for in lower-cased text and by a fixed start, which lets the matcher skip ahead.
 _PRICE = r"₹ ?([0-9.,]++ ?(?:Cr|Lac)?)"
-_PRICE_PER_SQFT = r"(?iu)₹ ?([0-9,]++) ?per sqft"
+_PRICE_PER_SQFT = r"₹ ?([0-9,]++) ?(?iu:per sqft)"
 _MEASURE = r"[0-9,]++(?:\.[0-9]++)?"
-_COVERED_AREA = rf"(?iu)covered area is ({_MEASURE}) ?sq-ft"
+_AREA_LABEL = r" area(?<=super area|carpet area|built up area)"
+_COVERED_AREA = rf"covered area is ({_MEASURE}) ?sq-ft"
 _RUPEES = {"Cr": 10_000_000.0, "Lac": 100_000.0}
 _SQUARE_FEET = {"sqyrd": 9.0}
 _AREA_OF_UNKNOWN_KIND = 1000.0
@@ -96,19 +98,25 @@ def _usual_area(portal: Portal) -> Column:
     return F.coalesce(first_rule(F.col("lower_text"), rules), F.lit(_AREA_OF_UNKNOWN_KIND))
 
 
+def _stated_area(portal: Portal) -> Column:
+    labelled = rf"{_AREA_LABEL}{portal.area_gap_pattern}({_MEASURE} ?(?:sqft|sqyrd))"
+    text = F.col("lower_text")
+    return F.coalesce(first_match(text, labelled), first_match(text, _COVERED_AREA))
+
+
 def with_amounts(cards: DataFrame) -> DataFrame:
     """Add `price_current`, `area_sqft`, `area_estimated` and `price_psf_current`."""
     text, area, rate = F.col("card_text"), F.col("_area"), F.col("_rate")
-    labelled_area = per_portal(
-        lambda p: first_match(text, rf"(?iu){p.area_label_pattern}({_MEASURE} ?(?:sqft|sqyrd))")
+    as_written = {
+        "_price": F.regexp_extract(text, _PRICE, 1),
+        "_area": per_portal(_stated_area),
+        "_rate": F.regexp_extract(text, _PRICE_PER_SQFT, 1),
+    }
+    stated = (
+        _with_lowered(cards)
+        .withColumns(as_written)
+        .withColumns({"_area": _amount(area, _SQUARE_FEET), "_rate": _amount(rate)})
     )
-    stated = _with_lowered(cards).withColumns(
-        {
-            "_price": first_match(text, _PRICE),
-            "_area": F.lower(F.coalesce(labelled_area, first_match(text, _COVERED_AREA))),
-            "_rate": _amount(first_match(text, _PRICE_PER_SQFT)),
-        }
-    ).withColumn("_area", _amount(area, _SQUARE_FEET))
     filled = stated.withColumns(
         {
             "price_current": _amount(F.col("_price"), _RUPEES),

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The building status, as whole words.
-STATUS_PATTERN = r"(?iU)(?=[run])\b(Ready to Move|Under Construction|New Property|Resale)\b"
+STATUS_PATTERN = r"(?=[RUNrun])(?iU)\b(Ready to Move|Under Construction|New Property|Resale)\b"
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,8 @@ class Portal:
     title_pattern: str
     locality_pattern: str
     transaction_pattern: str
-    area_label_pattern: str
+    # What stands between a label such as 'carpet area' and its number.
+    area_gap_pattern: str
     # Square feet to assume for a card that states no area.
     shop_area: float
     house_area: float
@@ -54,7 +55,7 @@ PORTAL_A = Portal(
     title_pattern=r"(?iu)^(.*?) (?:SUPER AREA|CARPET AREA|STATUS|TRANSACTION|FURNISHING)",
     locality_pattern=r"(?iu)for sale in ([^.]+?)(?:\. |$)",
     transaction_pattern=r"(?iu)TRANSACTION ([A-Za-z ]++)$",
-    area_label_pattern=r"(?:super|carpet|built up) area ",
+    area_gap_pattern=" ",
     shop_area=1200.0,
     house_area=1800.0,
     flat_area=1500.0,
@@ -76,7 +77,7 @@ PORTAL_B = Portal(
     title_pattern=r"(?iu)^(.*?) (?:Price|₹|Transaction|Carpet|Super Area)",
     locality_pattern=r"(?iu)in ([A-Za-z0-9 &\-]+?)(?:, ?Delhi| Delhi|\.|$)",
     transaction_pattern=STATUS_PATTERN,
-    area_label_pattern=r"(?:super|carpet|built up) area ?",
+    area_gap_pattern=" ?",
     shop_area=900.0,
     house_area=1600.0,
     flat_area=1300.0,

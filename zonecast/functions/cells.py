@@ -6,6 +6,8 @@ The `*_cell` functions take the name of a text column, or SQL that gives text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zonecast.functions.text import first_match
+
 # Spellings of an absent value in CSV exports.
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
@@ -61,4 +63,4 @@ def loose_number(text: Column) -> Column:
     """
     kept = F.regexp_replace(text, r"[^0-9.\-]+", "")
     # A cast that fails costs an exception, so it only gets to see numbers.
-    return F.regexp_substr(kept, F.lit(rf"\A-?{_DECIMAL}\z")).try_cast("double")
+    return first_match(kept, rf"\A-?{_DECIMAL}\z", 0).try_cast("double")

@@ -20,7 +20,8 @@ def clean_text(text: Column) -> Column:
 
 def non_empty(text: Column) -> Column:
     """The text, or null if it is empty."""
-    return F.nullif(text, F.lit(""))
+    # Inside a conditional branch `nullif` would work the text out twice, and it is often a search.
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def first_match(text: Column, pattern: str, group: int = 1) -> Column:

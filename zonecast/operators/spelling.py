@@ -29,7 +29,7 @@ def _with_patterns(zones: DataFrame) -> DataFrame:
     """
     # Cutting multiplies the rows, so partitions that look small must not be merged before it.
     cuts = (
-        zones.repartition(shuffle_partitions(zones.sparkSession), *ZONE)
+        zones.repartition(shuffle_partitions(zones.sparkSession), F.xxhash64(*ZONE))
         .withColumn("folded", folded_name("zone"))
         .selectExpr("*", "explode(sequence(-1, length(folded))) AS cut")
         .selectExpr("*", "explode(array(0, 1)) AS gap")

@@ -89,6 +89,16 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return files.count_matches(spark, f"{folder}/[^_.]*")
+
+
+def _files_per_batch(file_count: int, batches: int) -> int:
+    """An even share of the files, rounded up unless that would leave too few batches."""
+    rounded_up = math.ceil(file_count / batches)
+    return max(rounded_up if rounded_up * (batches - 1) < file_count else rounded_up - 1, 1)
+
+
 def replay(
     spark: SparkSession,
     location: str,
@@ -101,11 +111,11 @@ def replay(
     A table of too few files for that is first copied into more.
     """
     size = files.size_in_bytes(spark, location)
-    if files.count_matches(spark, f"{location}/[^_.]*") < batches:
+    if _count_files(spark, location) < batches:
         rows = spark.read.schema(SCHEMAS[name]).parquet(location)
         tasks = spark.sparkContext.defaultParallelism if name in DOCUMENT_TABLES else 1
         location = scratch_folder(spark, "arrivals")
         stage_at(rows, location, maxRecordsPerFile=math.ceil(rows.count() / (batches * tasks)))
-    files_per_batch = max(files.count_matches(spark, f"{location}/[^_.]*") // batches, 1)
+    files_per_batch = _files_per_batch(_count_files(spark, location), batches)
     partitions = min(shuffle_partitions(spark), size // _REPLAY_BYTES_PER_PARTITION + 1)
     return job(read_arrivals(spark, location, name, files_per_batch)).catch_up(partitions)
