@@ -163,3 +163,8 @@ def test_a_stream_job_picks_up_only_new_files(spark, awkward_dir, tmp_path):
         write_file(f"{locations.sample_market}/{part}.parquet", "market_metrics", rows[part::2])
         windows = run_stream(spark, locations, "market_windows")
     assert_same_rows(windows, sql_rows(awkward_dir, "stream_market_windows"))
+
+
+def test_a_stream_job_takes_a_table_that_is_one_file(spark, awkward_dir, tmp_path):
+    lead = run_stream(spark, Locations.under(awkward_dir, str(tmp_path)), "zone_lead")
+    assert_same_rows(lead, sql_rows(awkward_dir, "stream_zone_lead"))

@@ -318,3 +318,15 @@ def test_command_line_lists_and_stores_queries(spark, awkward_dir, tmp_path, cap
     cli.main(["query", "map_centres", "--data", awkward_dir, "--output", str(tmp_path)])
     stored = spark.read.parquet(str(tmp_path / "queries" / "map_centres"))
     assert_same_rows(stored, sql_rows(awkward_dir, "map_centres"))
+
+
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [(["merge", "tier_history"], "No data at"), (["decode-pdfs"], "the single file")],
+)
+def test_command_line_explains_unfit_locations(
+    spark, awkward_dir, tmp_path, capsys, command, message
+):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main([*command, "--data", awkward_dir, "--output", str(tmp_path)])
+    assert message in capsys.readouterr().err

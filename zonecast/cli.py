@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.jobs import (
@@ -45,6 +46,13 @@ _JOBS: dict[str, Callable[..., DataFrame]] = {
     "merge": merges.run_merge,
     "stream": streams.run_stream,
 }
+# Faults of the input, which get a message and no stack trace.
+_INPUT_ERRORS = (
+    FileNotFoundError,
+    NotADirectoryError,
+    MissingColumnsError,
+    ingestion.EmptyDatasetError,
+)
 _LOCATION_NAMES = [field.name for field in dataclasses.fields(Locations)]
 
 
@@ -116,5 +124,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("zonecast").setLevel(logging.INFO)
     try:
         _run(build_session(), **vars(arguments)).show(truncate=40)
-    except (FileNotFoundError, MissingColumnsError, ingestion.EmptyDatasetError) as error:
+    except _INPUT_ERRORS as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(1, f"{parser.prog}: No data at {error.getMessageParameters()['path']}\n")

@@ -11,12 +11,19 @@ from zonecast.jobs.locations import Locations
 from zonecast.plans.lookup import Lookup
 from zonecast.plans.ordered import numbered
 from zonecast.plans.staging import concurrently, stage
+from zonecast.sources import files
 from zonecast.sources.configs import NOTICE_KIND, SOURCE_KEYS, list_sources, read_configs
 from zonecast.sources.pdf_files import PdfOpener, decode_pages, open_with_pypdf
 from zonecast.sources.tables import append_landed, read_landed_if_any
 from zonecast.sources.web import Fetcher
 
 
+def _require_folders(spark: SparkSession, *tables: str) -> None:
+    for table in tables:
+        if files.is_file(spark, table):
+            raise NotADirectoryError(f"Rows can't be added to the single file {table}")
+
+
 def run_fetch(
     spark: SparkSession, locations: Locations, fetcher: Fetcher | None = None
 ) -> DataFrame:
@@ -25,6 +32,7 @@ def run_fetch(
     Web pages go to the fetch log and PDF files to `notice_files`, failures included. Returns each
     source's `fetched_at`, `http_status`, `attempts`, `error` and `content_bytes`.
     """
+    _require_folders(spark, locations.portal_pages, locations.notice_files)
     listed = list_sources(read_configs(spark, locations.source_configs))
     sources = stage(listed.select(*SOURCE_KEYS).distinct())
     log = read_landed_if_any(spark, locations.portal_pages, "portal_pages")
@@ -55,6 +63,7 @@ def run_pdf_decoding(
     spark: SparkSession, locations: Locations, opener: PdfOpener = open_with_pypdf
 ) -> DataFrame:
     """Decode the fetched PDF files that have no pages yet, land their pages and return them."""
+    _require_folders(spark, locations.notice_pages)
     fetched = read_landed_if_any(spark, locations.notice_files, "notice_files")
     fetched = fetched.where("http_status < 400")
     decoded = read_landed_if_any(spark, locations.notice_pages, "notice_pages")

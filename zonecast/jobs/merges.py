@@ -181,7 +181,8 @@ def run_merge(spark: SparkSession, locations: Locations, name: str) -> DataFrame
     """Merge one batch into a stored table and return the table.
 
     The batch is whatever lies at the location of the declarations, the fetch log or the monthly
-    scores. It may be just the latest delivery, or repeat rows that were merged before.
+    scores. It may be just the latest delivery, or repeat rows that were merged before. The tier
+    history takes each month only once, so give it finished months.
     """
     location = f"{locations.merged}/{name}"
     if name == "declaration_register":

@@ -1,4 +1,4 @@
-"""The streams as jobs over the landed tables, which must be folders that files are added to."""
+"""The streams as jobs over the landed tables. New rows arrive as new files in their folders."""
 
 from functools import partial
 

@@ -12,14 +12,18 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def exists(spark: SparkSession, location: str | None) -> bool:
-    """Whether a location is given and something lies there."""
-    if location is None:
-        return False
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder lies at the location."""
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a single file lies at the location."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, path = _locate(spark, location)

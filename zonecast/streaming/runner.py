@@ -82,11 +82,15 @@ class StreamJob:
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, location: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The rows of a landed table as a stream, as its Parquet files appear in the folder."""
+    """The rows of a landed table as a stream, as its Parquet files appear at the location."""
+    if files.is_file(spark, location):
+        # The file source takes no single file, but it does take a pattern that matches only one.
+        folder, slash, file_name = location.rpartition("/")
+        location = f"{folder}{slash}{{{file_name}}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(location)
 
 
 def _count_files(spark: SparkSession, folder: str) -> int:
