@@ -42,8 +42,11 @@ def source_coverage(sources: DataFrame, pages: DataFrame, notice_pages: DataFram
 
 
 def extraction_yield(pages: DataFrame) -> DataFrame:
-    """Fetches and records per kind and month. A changed layout shows as barren fetches, or as
-    records that fell back to the stand-in position or to a price of 0."""
+    """Fetches and records per kind and month.
+
+    A changed layout shows as barren fetches, or as records that fell back to the stand-in position
+    or to a price of 0.
+    """
     keys = ("source_kind", month_start("fetched_at").alias("month_start"))
     lat, lon = TABLE_STAND_IN_POINT
     declarations = records.declaration_records(pages).select(

@@ -6,10 +6,11 @@ from sums of products that a single aggregation collects.
 """
 
 import itertools
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.cells import finite
@@ -30,41 +31,67 @@ def hold_out_latest(history: DataFrame, dates: int = 4) -> tuple[DataFrame, Data
     return history.where(~is_latest), history.where(is_latest)
 
 
-def fit(training: DataFrame, prior_rows: float = 20.0) -> DataFrame:
-    """The model as a table. The overall fit weighs as much as `prior_rows` of a city's own rows."""
-    spark = training.sparkSession
-    rows, means, spreads = training.agg(
-        F.count("*"), F.array(*map(F.avg, SIGNALS)), F.array(*map(F.stddev_pop, SIGNALS))
-    ).first()
-    if rows == 0:
-        return spark.createDataFrame([], MODEL_SCHEMA)
-    # A signal that is constant but for summing error gets the scale 0, and so no slope.
-    scales = [1 / s if s > 1e-12 * abs(m) else 0.0 for m, s in zip(means, spreads)]
+@dataclass(frozen=True)
+class _Standardiser:
+    """Centres the signals and brings them to unit spread, so that one pull suits all slopes."""
+
+    means: list[float]
+    scales: list[float]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Standardiser | None":
+        """The standardiser for these rows; None if there are none."""
+        summary = (F.array(*map(aggregate, SIGNALS)) for aggregate in (F.avg, F.stddev_pop))
+        means, spreads = rows.agg(*summary).first()
+        if None in means:
+            return None
+        # A signal that is constant but for summing error gets the scale 0, and so no slope.
+        return cls(means, [1 / s if s > 1e-12 * abs(m) else 0.0 for m, s in zip(means, spreads)])
+
+    def signals(self) -> list[Column]:
+        """The standardised signals."""
+        return [(F.col(name) - m) * s for name, m, s in zip(SIGNALS, self.means, self.scales)]
+
+    def in_raw_units(self, coefficients: np.ndarray) -> np.ndarray:
+        """Turn rows of coefficients for standardised signals into rows for the signals as given."""
+        slopes = coefficients[:, 1:] * self.scales
+        return np.column_stack([coefficients[:, 0] - slopes @ np.array(self.means), slopes])
 
-    standard = (f"({name} - {m!r}D) * {s!r}D" for name, m, s in zip(SIGNALS, means, scales))
-    terms = (f"{term} AS t{i}" for i, term in enumerate(("1D", *standard, ROI)))
+
+def _normal_equations(training: DataFrame, standardiser: _Standardiser) -> DataFrame:
+    """Per city, the `sums` of each term times every term and the return, as a flat matrix."""
+    terms = (F.lit(1.0), *standardiser.signals(), F.col(ROI))
+    rows = training.select("city", *(term.alias(f"t{i}") for i, term in enumerate(terms)))
     cells = itertools.product(range(_TERMS), range(_TERMS + 1))
-    products = ", ".join(f"sum(t{min(cell)} * t{max(cell)})" for cell in cells)
-    per_city = training.selectExpr("city", *terms).groupBy("city")
-    cities = stage(per_city.agg(F.expr(f"array({products}) AS sums")))
+    # Mirrored cells are written alike, so that Spark sums them only once.
+    sums = ", ".join(f"sum(t{min(cell)} * t{max(cell)})" for cell in cells)
+    return rows.groupBy("city").agg(F.expr(f"array({sums}) AS sums"))
+
 
+def _overall_fit(cities: DataFrame) -> np.ndarray:
     totals = cities.selectExpr(*(f"sum(sums[{i}])" for i in range(_TERMS * (_TERMS + 1)))).first()
     equations = np.reshape(totals, (_TERMS, _TERMS + 1))
-    overall = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-12)[0]
+    return np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-12)[0]
 
-    def in_raw_units(coefficients: np.ndarray) -> np.ndarray:
-        slopes = coefficients[:, 1:] * scales
-        return np.column_stack([coefficients[:, 0] - slopes @ np.array(means), slopes])
+
+def fit(training: DataFrame, prior_rows: float = 20.0) -> DataFrame:
+    """The model as a table. The overall fit weighs as much as `prior_rows` of a city's own rows."""
+    spark = training.sparkSession
+    standardiser = _Standardiser.of(training)
+    if standardiser is None:
+        return spark.createDataFrame([], MODEL_SCHEMA)
+    cities = stage(_normal_equations(training, standardiser))
+    overall = _overall_fit(cities)
 
     @F.pandas_udf("array<double>")
     def city_fit(sums: pd.Series) -> pd.Series:
         equations = np.stack(sums).reshape(-1, _TERMS, _TERMS + 1)
         left = equations[:, :, :-1] + prior_rows * np.eye(_TERMS)
         right = equations[:, :, -1:] + prior_rows * overall[:, None]
-        return pd.Series(list(in_raw_units(np.linalg.solve(left, right)[:, :, 0])))
+        return pd.Series(list(standardiser.in_raw_units(np.linalg.solve(left, right)[:, :, 0])))
 
     overall_row = spark.range(0, 1, 1, 1).select(
-        F.lit(None).cast("string"), F.lit(in_raw_units(overall[None])[0].tolist())
+        F.lit(None).cast("string"), F.lit(standardiser.in_raw_units(overall[None])[0].tolist())
     )
     return cities.select("city", city_fit("sums").alias("coefficients")).union(overall_row)
 

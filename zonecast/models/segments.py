@@ -35,17 +35,43 @@ def _nearest(distances: str) -> Column:
     return F.expr(f"int(array_position({distances}, array_min({distances})))")
 
 
-def _band_centres(zones: DataFrame, count: int, centre: Column) -> Centres:
+def _mean_point() -> Column:
+    return F.array(*map(steady_mean, COMPONENTS)).alias("centre")
+
+
+def _band_centres(zones: DataFrame, count: int) -> Centres:
     """The mean points of `count` near-equal bands of municipal lead, as `ntile` would cut them."""
     size, larger = f"(total DIV {count})", f"(total % {count})"
     band = F.expr(
         f"if(place <= {larger} * ({size} + 1), (place - 1) DIV ({size} + 1),"
         f" (place - 1 - {larger}) DIV {size})"
     )
-    bands = numbered(zones, [COMPONENTS[0], *ZONE]).groupBy(band).agg(centre)
+    bands = numbered(zones, [COMPONENTS[0], *ZONE]).groupBy(band).agg(_mean_point())
     return sorted(row.centre for row in bands.collect())
 
 
+def _step(zones: DataFrame, centres: Centres, earlier: Centres) -> tuple[Centres, float]:
+    """The mean point of the zones nearest to each centre, for the centres that have any.
+
+    Also returns the share of zones that stayed in the segment they had under the `earlier` centres.
+    """
+    placed = zones.withColumns({"distances": _distances(centres), "earlier": _distances(earlier)})
+    per_segment = placed.groupBy(_nearest("distances")).agg(
+        _mean_point(),
+        F.count("*").alias("zones"),
+        F.count_if(_nearest("distances") == _nearest("earlier")).alias("stayed"),
+    )
+    segments = sorted(per_segment.collect())
+    stayed = sum(s.stayed for s in segments) / sum(s.zones for s in segments) if segments else 1.0
+    return [segment.centre for segment in segments], stayed
+
+
+def _furthest_point(zones: DataFrame, centres: Centres) -> Sequence[float] | None:
+    """The point that a segment without zones restarts from; None if all lie on their centres."""
+    gap = F.array_min(_distances(centres))
+    return zones.where(gap > 0).orderBy(gap.desc(), *COMPONENTS).select(*COMPONENTS).first()
+
+
 def segment_zones(
     zone_components: DataFrame, count: int = 6, settled_share: float = 0.99, max_steps: int = 200
 ) -> DataFrame:
@@ -54,38 +80,23 @@ def segment_zones(
     The search ends when `settled_share` of the zones are nearest to their own segment's mean.
     """
     zones = stage(zone_components)
-    centre = F.array(*map(steady_mean, COMPONENTS)).alias("centre")
-    summary = (
-        centre,
-        F.count("*").alias("zones"),
-        F.count_if(_nearest("distances") == _nearest("earlier")).alias("settled"),
-    )
-    centres, earlier = _band_centres(zones, count, centre), []
+    centres, earlier = _band_centres(zones, count), []
     for _ in range(max_steps):
-        placed = zones.withColumns(
-            {"distances": _distances(centres), "earlier": _distances(earlier)}
-        )
-        segments = sorted(placed.groupBy(_nearest("distances")).agg(*summary).collect())
-        means = [segment.centre for segment in segments]
-        if len(means) < count and (outlier := _furthest_point(placed)):
+        means, stayed = _step(zones, centres, earlier)
+        if len(means) < count and (outlier := _furthest_point(zones, centres)):
             centres, earlier = [*means, outlier], []
-        elif sum(s.settled for s in segments) >= settled_share * sum(s.zones for s in segments):
+        elif stayed >= settled_share:
+            # The step has shown this of the segments under the earlier centres, so those are kept.
+            centres = earlier
             break
         else:
             centres, earlier = means, centres if len(means) == len(centres) else []
     else:
         logger.warning("Segments were still moving after %d steps", max_steps)
-        earlier = centres
-    assigned = zones.withColumn("distances", _distances(earlier))
+    assigned = zones.withColumn("distances", _distances(centres))
     return assigned.select(*zones.columns, _nearest("distances").alias("segment"))
 
 
-def _furthest_point(placed: DataFrame) -> Sequence[float] | None:
-    """The point that a segment without zones restarts from; None if all lie on their centres."""
-    gap = F.array_min("distances")
-    return placed.where(gap > 0).orderBy(gap.desc(), *COMPONENTS).select(*COMPONENTS).first()
-
-
 def segment_profiles(segmented: DataFrame) -> DataFrame:
     """Each segment's size and mean point."""
     means = (F.avg(name).alias(name) for name in COMPONENTS)

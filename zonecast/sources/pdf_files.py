@@ -21,8 +21,10 @@ def open_with_pypdf(content: bytes) -> Sequence[Callable[[], str | None]]:
 
 
 def _unless_damaged(read: Callable, *arguments):
-    """What `read` returns, or None. Damaged files raise all sorts of errors, but a missing
-    package must stop the job, or every notice would pass for damaged."""
+    """What `read` returns, or None, as damaged files raise all sorts of errors.
+
+    A missing package must still stop the job, or every notice would pass for damaged.
+    """
     try:
         return read(*arguments)
     except ImportError:

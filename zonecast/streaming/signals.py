@@ -44,8 +44,11 @@ def live_scores(
     history: DataFrame,
     weights: DataFrame | None = None,
 ) -> StreamJob:
-    """Append a score for each market row. Signals are scaled between the history's bounds and
-    clipped, so a score depends on no other market row and is never revised."""
+    """Append a score for each market row.
+
+    Signals are scaled between the history's bounds and clipped, so a score depends on no other
+    market row and is never revised. The other inputs are read once, when the job is defined.
+    """
     spark = raw_market.sparkSession
     lead, bounds = concurrently(
         spark,
