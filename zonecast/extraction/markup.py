@@ -13,7 +13,7 @@ from html import unescape
 ROOT = 0
 
 # Elements that never have content. Comments, scripts and styles go by the empty name.
-_VOID = {"", *"area base br col embed hr img input link meta param source track wbr".split()}
+VOID = {"", *"area base br col embed hr img input link meta param source track wbr".split()}
 
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _MARKUP = re.compile(
@@ -34,6 +34,27 @@ def _cleaned(text: str) -> str:
     return " ".join(text.split())
 
 
+def split_markup(html: str) -> tuple[list[str], list[str | None], list[str]]:
+    """Each tag's lower-case name and raw attributes, and the decoded text that follows it.
+
+    End tags keep their slash. The first entry stands for the start of the page.
+    """
+    parts = [None, None, None, *_MARKUP.split(html)]
+    names = [tag.lower() if tag else "" for tag in parts[1::4]]
+    return names, parts[2::4], [unescape(text) if "&" in text else text for text in parts[3::4]]
+
+
+def parse_attributes(raw: str | None) -> dict[str, str]:
+    """A tag's decoded attribute values by lower-case name. The last of a repeated name counts."""
+    found = _ATTRIBUTE.findall(raw or "")
+    return {name.lower(): unescape("".join(value)) for name, *value in found}
+
+
+def closes_itself(raw: str | None) -> bool:
+    """Whether a start tag with these raw attributes ends in a slash that is no part of a value."""
+    return bool(raw) and raw[-1] == "/" and not _UNQUOTED_LAST_VALUE.search(raw)
+
+
 class Page:
     """A page as a row of tags, each followed by a text.
 
@@ -41,10 +62,7 @@ class Page:
     """
 
     def __init__(self, html: str):
-        parts = [None, None, None, *_MARKUP.split(html)]
-        self.names = [tag.lower() if tag else "" for tag in parts[1::4]]
-        self._attributes = parts[2::4]
-        self._texts = [unescape(text) if "&" in text else text for text in parts[3::4]]
+        self.names, self._attributes, self._texts = split_markup(html)
         self.parents, self._ends = self._nesting()
         if "template" in self.names:
             for start in self.find(ROOT, {"template"}):
@@ -57,7 +75,7 @@ class Page:
         parents, ends = [ROOT] * len(names), [len(names)] * len(names)
         current, open_counts = ROOT, defaultdict(int)
         for position, name in enumerate(names):
-            if name in _VOID:
+            if name in VOID:
                 continue
             if name[0] == "/":
                 name, closed = name[1:], None
@@ -67,7 +85,7 @@ class Page:
                     ends[current], current = position, parents[current]
                 continue
             parents[position], given = current, attributes[position]
-            if given and given[-1] == "/" and not _UNQUOTED_LAST_VALUE.search(given):
+            if given and closes_itself(given):
                 ends[position] = position
             else:
                 open_counts[name] += 1
@@ -76,10 +94,7 @@ class Page:
 
     def attribute(self, element: int, wanted: str) -> str:
         """The decoded value of one of the element's attributes; empty if it is absent."""
-        for name, *value in reversed(_ATTRIBUTE.findall(self._attributes[element] or "")):
-            if name.lower() == wanted:
-                return unescape("".join(value))
-        return ""
+        return parse_attributes(self._attributes[element]).get(wanted, "")
 
     def find(self, within: int, wanted: Container[str]) -> list[int]:
         """The elements with one of these names anywhere inside another, in start-tag order."""

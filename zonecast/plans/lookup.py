@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.plans.hot_keys import estimated_counts, hot_keys
+from zonecast.plans.sieve import Sieve
 from zonecast.plans.staging import scratch_folder, stage_at
 from zonecast.session import broadcast_limit
 from zonecast.sources import files
@@ -49,6 +50,23 @@ class Lookup:
         copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
         return salted.join(copies.drop("_splits"), [*self.keys, "_salt"], how).drop("_salt")
 
+    def pick(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """Join wide rows with distinct keys, such as documents: 'inner' or 'left_semi'.
+
+        Rows that surely have no partner are dropped where they are read, not shuffled.
+        """
+        if self.is_small:
+            return self.attach(rows, how)
+        return Sieve(self.table, self.keys).likely(rows).join(self.table, self.keys, how)
+
+    def omit(self, rows: DataFrame) -> DataFrame:
+        """The opposite of `pick`. Only rows that may have a partner are shuffled."""
+        if self.is_small:
+            return self.attach(rows, "left_anti")
+        sieve = Sieve(self.table, self.keys)
+        spared = sieve.likely(rows).join(self.table, self.keys, "left_anti")
+        return spared.unionByName(sieve.absent(rows))
+
     def _counts(self, rows: DataFrame) -> DataFrame:
         if self._frequency is None:
             return estimated_counts(rows, self.keys)

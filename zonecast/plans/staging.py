@@ -21,6 +21,8 @@ _STAGED_FORMAT = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _releases: ContextVar[ExitStack | None] = ContextVar("scratch_releases", default=None)
 
 
@@ -56,6 +58,20 @@ def short_lived_scratch() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of a block's actions as soon as each one ends.
+
+    Otherwise they stay until a garbage collection, and a chain of staged steps piles them up.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def stage_at(rows: DataFrame, folder: str, **write_options) -> DataFrame:
     """Write the rows into an empty scratch folder and read them back."""
     rows.write.mode("append").options(**_STAGED_FORMAT, **write_options).parquet(folder)

@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and host that Spark would give it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder lies at the location."""
     file_system, path = _locate(spark, location)

@@ -1,5 +1,7 @@
 """The landed tables, and how tables are read and replaced."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -60,17 +62,23 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_landed(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read a landed table with its declared schema.
+def dealt_out_if_small(rows: DataFrame, location: str, keys: Sequence[str]) -> DataFrame:
+    """Spread documents that fill fewer splits than there are cores over all cores.
 
-    Documents that fill fewer splits than there are cores are dealt out to all cores. Larger
-    tables are never shuffled for this.
+    Larger tables are never shuffled for this.
     """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if files.size_in_bytes(spark, location) < cores * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(cores, *keys)
+    return rows
+
+
+def read_landed(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read a landed table with its declared schema."""
     rows = spark.read.schema(SCHEMAS[name]).parquet(location)
     if name in DOCUMENT_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if files.size_in_bytes(spark, location) < cores * _SMALLEST_SPLIT_BYTES:
-            return rows.repartition(cores, *DOCUMENT_TABLES[name])
+        return dealt_out_if_small(rows, location, DOCUMENT_TABLES[name])
     return rows
 
 
