@@ -33,17 +33,19 @@ def sliced(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator[pa
 
 
 def text_function(prepare: Callable[[], ArrayFunction], returns: str) -> Callable[[Column], Column]:
-    """A column function on non-null texts. Each task calls `prepare` once for its array function.
+    """A column function on non-null texts, or on structs whose first field is such a text.
 
-    It is marked as nondeterministic only so that the optimiser never evaluates it twice.
+    Each task calls `prepare` once for the function that maps its arrays. The column is marked as
+    nondeterministic only so that the optimiser never evaluates it twice.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         apply = None
-        for texts in batches:
+        for values in batches:
             apply = apply or prepare()
+            texts = values.field(0) if pa.types.is_struct(values.type) else values
             for rows in _slice_bounds(texts):
-                yield apply(texts[rows])
+                yield apply(values[rows])
 
     return F.arrow_udf(run, returns).asNondeterministic()
 
