@@ -1,9 +1,12 @@
-"""A small corpus with every kind of awkward row, and the sample corpus."""
+"""A small corpus with every kind of awkward row, the sample corpus, and a tokenizer."""
 
 import pytest
+from tokenizers import Tokenizer
 
 from tests.llm.corpus import awkward_documents, frame_of
 from tests.support import table_rows
+from zonecast.llm.queries import TOKENIZER_FILE
+from zonecast.llm.word_cache import library_encoder, vocabulary_file
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +32,20 @@ def awkward_docs(spark, awkward_rows):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return frame_of(spark, [])
+
+
+@pytest.fixture(scope="session")
+def tokenizer_file():
+    return vocabulary_file(TOKENIZER_FILE)
+
+
+@pytest.fixture(scope="session")
+def library_ids(tokenizer_file):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture(scope="session")
+def word_cache(tokenizer_file):
+    return library_encoder(tokenizer_file)()

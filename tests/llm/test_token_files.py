@@ -9,7 +9,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from tests.llm.corpus import in_any_order, prose
 from zonecast.llm import queries
@@ -18,23 +17,6 @@ from zonecast.llm.token_files import read_token_files, write_token_files
 from zonecast.llm.word_cache import library_encoder, vocabulary_file
 
 
-@pytest.fixture(scope="module")
-def tokenizer_file():
-    return vocabulary_file(queries.TOKENIZER_FILE)
-
-
-@pytest.fixture(scope="module")
-def expected_ids(tokenizer_file):
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
-
-
-@pytest.fixture(scope="module")
-def cache(tokenizer_file):
-    return library_encoder(tokenizer_file)()
-
-
 def file_of(ids: list[int], layout: PlaneLayout) -> bytes:
     sink = io.BytesIO()
     writer = PlaneWriter(sink, layout)
@@ -45,8 +27,8 @@ def file_of(ids: list[int], layout: PlaneLayout) -> bytes:
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text("ab's1!  \n\t  　\x85\x1cé") | st.text(), min_size=1))
-def test_encoding_word_by_word_changes_nothing(cache, expected_ids, texts):
-    assert cache.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+def test_encoding_word_by_word_changes_nothing(word_cache, library_ids, texts):
+    assert word_cache.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 
 
 @given(st.lists(st.integers(0, 2**31 - 1)), st.integers(1, 20), st.sampled_from([1, 8]), st.data())
@@ -67,10 +49,10 @@ def test_tokenizers_that_cannot_be_cut_at_spaces_are_refused():
         library_encoder(vocabulary_file("word_bpe_49k.json"))
 
 
-def test_sample_corpus(spark, corpus_dir, sample_rows, expected_ids, as_if_large):
+def test_sample_corpus(spark, corpus_dir, sample_rows, library_ids, as_if_large):
     expected, start = [], 0
     for doc_id, text in sorted(sample_rows):
-        ids = np.array([*expected_ids(text), 0], "<u4")
+        ids = np.array([*library_ids(text), 0], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert sorted(map(tuple, queries.token_plane_files(spark, corpus_dir).collect())) == expected
@@ -78,7 +60,7 @@ def test_sample_corpus(spark, corpus_dir, sample_rows, expected_ids, as_if_large
 
 @pytest.mark.parametrize("layout", [PlaneLayout(), PlaneLayout(block_ids=1001, plane_bits=1)])
 def test_awkward_rows(
-    spark, awkward_docs, awkward_rows, tokenizer_file, expected_ids, tmp_path, as_if_large, layout
+    spark, awkward_docs, awkward_rows, tokenizer_file, library_ids, tmp_path, as_if_large, layout
 ):
     folder = tmp_path / "with space"
     write_token_files(awkward_docs, str(folder), tokenizer_file, 70_000, layout)
@@ -86,7 +68,7 @@ def test_awkward_rows(
     (folder / "ids-000000-lost.planes").write_bytes(b"half a file")
     rows = read_token_files(spark, str(folder)).orderBy("start").collect()
 
-    expected = ((doc_id, [*expected_ids(text), 70_000]) for doc_id, text in awkward_rows)
+    expected = ((doc_id, [*library_ids(text), 70_000]) for doc_id, text in awkward_rows)
     assert in_any_order((row.doc_id, row.ids) for row in rows) == in_any_order(expected)
     known = sorted(doc_id for doc_id, _ in awkward_rows if doc_id is not None)
     assert [row.doc_id for row in rows] == [None, None, *known]
@@ -94,8 +76,8 @@ def test_awkward_rows(
     assert [row.start for row in rows] == [0, *ends[:-1]]
 
 
-def test_the_usual_layout_beats_plain_16_bit_ids(expected_ids):
-    ids = expected_ids(prose(1, 60_000))
+def test_the_usual_layout_beats_plain_16_bit_ids(library_ids):
+    ids = library_ids(prose(1, 60_000))
     assert len(file_of(ids, PlaneLayout())) < 2 * len(ids)
 
 

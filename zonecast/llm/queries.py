@@ -1,11 +1,24 @@
 """Each corpus operator on a whole table of a data folder, with its usual parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import byte_bpe, jaccard, sharding, tables, token_files
+from zonecast.llm import (
+    byte_bpe,
+    decontamination,
+    jaccard,
+    main_text,
+    pii,
+    quality,
+    sharding,
+    tables,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from zonecast.llm.pii_patterns import PATTERN_KINDS
 from zonecast.llm.word_cache import vocabulary_file
-from zonecast.plans.staging import scratch_folder
+from zonecast.plans.staging import scratch_folder, stage
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -15,13 +28,61 @@ def hash_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among 16 shards, and its shard once there is one more."""
     topology = sharding.Topology.regular(regions=2, racks=2, shards=4)
     return sharding.shard_manifest(tables.documents(spark, data_dir), topology).select(
-        *("doc_id", "size", "text_crc32"),
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("key").alias("law"),
-        *("shard", "slot"),
+        "shard",
+        "slot",
         topology.grown().shard_of(F.col("doc_id")).alias("grown_shard"),
     )
 
 
+def quality_decision_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, whether it is kept, and the learned rule that rejects it."""
+    statistics = stage(quality.text_statistics(tables.documents(spark, data_dir)))
+    rules = quality.learn_quality_rules(statistics, tables.labels(spark, data_dir))
+    judged = quality.judge(statistics, rules)
+    return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "rule")
+
+
+def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens before and after its email addresses and the like are masked."""
+    tokenizer_file = vocabulary_file(TOKENIZER_FILE)
+    docs = tables.documents(spark, data_dir).withColumn("spans", pii.personal_spans(model=None))
+    indexed = token_counts.index_tokens(docs, tokenizer_file).selectExpr("*", "n_tokens AS before")
+    masked = token_counts.apply_edits(indexed, pii.masking_edits(F.col("spans")), tokenizer_file)
+    return masked.selectExpr(
+        "doc_id",
+        "before AS n_tokens",
+        "bigint(size(spans)) AS n_edits",
+        "n_tokens AS n_tokens_masked",
+        "n_reencoded_chars",
+    )
+
+
+def _listed(spans: Column) -> Column:
+    places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.concat_ws(",", places)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data, with counts and a digest of what the patterns alone find."""
+    spans = pii.personal_spans(pii.starter_model(spark))
+    base = F.filter("spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")
+
+    found = tables.documents(spark, data_dir).select("doc_id", spans.alias("spans"))
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_plane_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and tell from them where each document lies."""
     folder = scratch_folder(spark, "tokens")
@@ -31,11 +92,23 @@ def token_plane_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it is closest to."""
+    docs, items = tables.documents(spark, data_dir), tables.benchmark(spark, data_dir)
+    return decontamination.contamination_report(docs, items)
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at 80% of five-word shingles."""
     return jaccard.jaccard_components(tables.documents(spark, data_dir))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's article, without the furniture around it."""
+    texts = main_text.extract_main_text(tables.pages(spark, data_dir))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     ranks = byte_bpe.read_ranks(vocabulary_file(RANKS_FILE))
@@ -45,3 +118,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned without the held-out labels."""
+    docs = tables.documents(spark, data_dir)
+    lexicon = toxicity.learn_lexicon(docs, tables.training_labels(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.REJECTION_SCORE).cast("int")
+    return toxicity.score_toxicity(docs, lexicon).select(
+        "doc_id", tables.is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )

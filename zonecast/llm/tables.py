@@ -1,6 +1,7 @@
 """The tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonecast.sources.tables import dealt_out_if_small, table_location
 
@@ -26,6 +27,16 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "labels")
 
 
+def is_held_out() -> Column:
+    """Whether a `doc_id` is in the quarter whose toxicity labels are kept for evaluation."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return labels(spark, data_dir).where(~is_held_out())
+
+
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluation items that must not be trained on: `item_id`, `text` and perhaps `answer`."""
     return _read(spark, data_dir, "benchmark")
