@@ -1,6 +1,7 @@
 """Helpers to build small tables and to compare results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zonecast.queries import sql
 from zonecast.sources.tables import SCHEMAS, table_location
@@ -83,3 +85,25 @@ def pick(rows: Iterable[Mapping], columns: Iterable[str]) -> list[dict]:
     """Just these columns of the rows."""
     columns = list(columns)
     return [{name: row[name] for name in columns} for row in rows]
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task makes."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def rows_shuffled_with(rows: DataFrame, column: str) -> int:
+    """Compute the rows, and count those that carry this column through a shuffle on the way."""
+
+    def count(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        children = node.children()
+        below = sum(count(children.apply(at)) for at in range(children.size()))
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan().executedPlan())

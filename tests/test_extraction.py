@@ -163,7 +163,8 @@ def test_query(query_result, data_dir, landed, name):
 )
 def test_pages_are_scanned_once(spark, awkward_dir, capsys, name):
     QUERIES[name](spark, awkward_dir).explain()
-    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == 1
 
 
 @pytest.mark.parametrize(

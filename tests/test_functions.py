@@ -88,7 +88,7 @@ def test_the_page_scan_agrees_with_a_tree(html):
             page.names[page.parents[e]],
             page.attribute(e, "href"),
             page.text(e),
-            len(page.find(e, names)),
+            len(list(page.find(e, names))),
         )
         for e in page.find(ROOT, names)
     ] == [

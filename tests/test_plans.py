@@ -4,7 +4,7 @@ import itertools
 import math
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, largest_share, rows_of
 from zonecast.plans import ordered, running
 from zonecast.plans.components import connected_components
 from zonecast.plans.hot_keys import estimated_counts, hot_keys, split_by_heat
@@ -31,11 +31,6 @@ def skewed(spark):
     )
 
 
-def largest_share(rows) -> float:
-    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
-
-
 def test_staged_rows_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in stage(spark.range(3)).inputFiles())
@@ -73,6 +68,15 @@ def test_salted_lookup_spreads_exact_copies(skewed, as_if_large, frequency):
     assert largest_share(Lookup(counts, ["key"], frequency).attach(copies)) < 0.3
 
 
+def test_sifted_joins_equal_plain_ones(spark, skewed, as_if_large):
+    rows = skewed.withColumn("id", F.expr("nullif(id, 7)"))
+    table = spark.range(0, 20_000, 7)
+    lookup = Lookup(table, ["id"])
+    assert_same_rows(lookup.pick(rows), rows_of(rows.join(table, "id", "left_semi")))
+    assert_same_rows(lookup.omit(rows), rows_of(rows.join(table, "id", "left_anti")))
+    assert lookup.sift(rows).count() < 1.1 * 12_000 / 7
+
+
 def test_lookup_broadcasts_only_within_the_limit(spark, skewed, settings, capsys):
     table = spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS payload")
     for limit, is_salted in (("1m", False), ("20k", True)):

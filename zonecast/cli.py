@@ -2,14 +2,18 @@
 
 import argparse
 import dataclasses
+import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from zonecast.extraction.portals import PORTALS, Portals, adjusted_portals
 from zonecast.jobs import (
     crawl,
     dashboard,
@@ -64,6 +68,13 @@ def _location(argument: str) -> tuple[str, str]:
     return name, path
 
 
+def _portals(path: str) -> Portals:
+    try:
+        return adjusted_portals(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _summary(function: Callable) -> str:
     return function.__doc__.partition("\n\n")[0]
 
@@ -79,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     jobs = {name: add(name, _summary(job)) for name, job in _JOBS.items()}
-    for command in jobs.values():
+    for name, command in jobs.items():
         command.add_argument(
             "--at",
             type=_location,
@@ -87,6 +98,10 @@ def _parser() -> argparse.ArgumentParser:
             metavar="NAME=PATH",
             help="use another path for one input or output",
         )
+        if "portals" in inspect.signature(_JOBS[name]).parameters:
+            command.add_argument(
+                "--portals", type=_portals, default=PORTALS, help="a JSON file of portal profiles"
+            )
     jobs["score"].add_argument("--ingest", action="store_true", help="ingest first")
     jobs["score"].add_argument("--tune", action="store_true", help="learn new weights first")
     jobs["score"].add_argument(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.extraction.portals import STATUS_PATTERN, Portal, per_portal
+from zonecast.extraction.portals import PORTALS, STATUS_PATTERN, Portal, Portals, per_portal
 from zonecast.functions.numbers import ratio_or_zero, two_decimals
 from zonecast.functions.text import first_match, first_rule
 
@@ -37,28 +37,29 @@ def _amount(stated: Column, units: dict[str, float] | None = None) -> Column:
     return F.coalesce(number, F.lit(0.0))
 
 
-def listing_count() -> Column:
+def listing_count(portals: Portals = PORTALS) -> Column:
     """The number of listings that a portal's `page_text` advertises; 0 if it names none."""
-    text = F.col("page_text")
-    return _amount(
-        per_portal(lambda p: F.coalesce(*(first_match(text, c) for c in p.count_patterns)))
-    )
+
+    def stated(portal: Portal) -> Column:
+        return F.coalesce(*(first_match(F.col("page_text"), c) for c in portal.count_patterns))
+
+    return _amount(per_portal(portals, stated))
 
 
-def _title(text: Column, heading: Column, link_text: Column) -> Column:
-    opening = per_portal(lambda portal: first_match(text, portal.title_pattern))
+def _title(portals: Portals, text: Column, heading: Column, link_text: Column) -> Column:
+    opening = per_portal(portals, lambda portal: first_match(text, portal.title_pattern))
     return F.coalesce(heading, link_text, F.trim(opening))
 
 
-def _locality(text: Column) -> Column:
-    return F.trim(per_portal(lambda portal: first_match(text, portal.locality_pattern)))
+def _locality(portals: Portals, text: Column) -> Column:
+    return F.trim(per_portal(portals, lambda portal: first_match(text, portal.locality_pattern)))
 
 
-def is_listing(card: Column) -> Column:
+def is_listing(card: Column, portals: Portals = PORTALS) -> Column:
     """Whether a card has a title or a locality, which navigation links mostly lack."""
     text = card["card_text"]
-    title = _title(text, card["heading"], card["link_text"])
-    return F.coalesce(title, _locality(text)).isNotNull()
+    title = _title(portals, text, card["heading"], card["link_text"])
+    return F.coalesce(title, _locality(portals, text)).isNotNull()
 
 
 def _with_lowered(cards: DataFrame) -> DataFrame:
@@ -68,18 +69,18 @@ def _with_lowered(cards: DataFrame) -> DataFrame:
     return cards.withColumn("lower_text", F.lower("card_text"))
 
 
-def with_names(cards: DataFrame) -> DataFrame:
+def with_names(cards: DataFrame, portals: Portals = PORTALS) -> DataFrame:
     """Add `title`, `locality` and the `zone` that follows from them. All may be null."""
     text = F.col("card_text")
-    title = _title(text, F.col("heading"), F.col("link_text"))
-    named = cards.withColumns({"title": title, "locality": _locality(text)})
+    title = _title(portals, text, F.col("heading"), F.col("link_text"))
+    named = cards.withColumns({"title": title, "locality": _locality(portals, text)})
     return named.withColumn("zone", F.coalesce("locality", "title"))
 
 
-def with_labels(cards: DataFrame) -> DataFrame:
+def with_labels(cards: DataFrame, portals: Portals = PORTALS) -> DataFrame:
     """Add `property_status`, `transaction_type` and the `city`, null if the card names none."""
     text = F.col("card_text")
-    transaction = per_portal(lambda portal: first_match(text, portal.transaction_pattern))
+    transaction = per_portal(portals, lambda portal: first_match(text, portal.transaction_pattern))
     return _with_lowered(cards).withColumns(
         {
             "city": first_rule(F.col("lower_text"), _CITY_RULES),
@@ -104,12 +105,12 @@ def _stated_area(portal: Portal) -> Column:
     return F.coalesce(first_match(text, labelled), first_match(text, _COVERED_AREA))
 
 
-def with_amounts(cards: DataFrame) -> DataFrame:
+def with_amounts(cards: DataFrame, portals: Portals = PORTALS) -> DataFrame:
     """Add `price_current`, `area_sqft`, `area_estimated` and `price_psf_current`."""
     text, area, rate = F.col("card_text"), F.col("_area"), F.col("_rate")
     as_written = {
         "_price": F.regexp_extract(text, _PRICE, 1),
-        "_area": per_portal(_stated_area),
+        "_area": per_portal(portals, _stated_area),
         "_rate": F.regexp_extract(text, _PRICE_PER_SQFT, 1),
     }
     stated = (
@@ -120,7 +121,7 @@ def with_amounts(cards: DataFrame) -> DataFrame:
     filled = stated.withColumns(
         {
             "price_current": _amount(F.col("_price"), _RUPEES),
-            "area_sqft": F.when(area == 0, per_portal(_usual_area)).otherwise(area),
+            "area_sqft": F.when(area == 0, per_portal(portals, _usual_area)).otherwise(area),
             "area_estimated": area == 0,
         }
     )
@@ -128,28 +129,30 @@ def with_amounts(cards: DataFrame) -> DataFrame:
     return filled.withColumn("price_psf_current", per_sqft).drop("_price", "_area", "_rate")
 
 
-def with_market_fields(cards: DataFrame) -> DataFrame:
+def with_market_fields(cards: DataFrame, portals: Portals = PORTALS) -> DataFrame:
     """Add all fields of a market row to cards that carry their page's `listing_count`."""
     monthly_rent = per_portal(
+        portals,
         lambda p: F.greatest(
             F.lit(p.lowest_monthly_rent), F.col("area_sqft") * p.monthly_rent_per_sqft
-        )
+        ),
     )
     is_ready = F.col("lower_text").contains("ready to move")
-    count = F.col("listing_count")
-    return with_amounts(with_labels(with_names(cards))).withColumns(
+    count, label = F.col("listing_count"), per_portal(portals, lambda p: p.label)
+    return with_amounts(with_labels(with_names(cards, portals), portals), portals).withColumns(
         {
             "listing_density": F.when(count == 0, 1.0).otherwise(count),
             "search_volume": count,
             "price_psf_12m_ago": F.col("price_psf_current")
-            * per_portal(lambda p: p.last_year_price_ratio),
+            * per_portal(portals, lambda p: p.last_year_price_ratio),
             "rental_yield": two_decimals(
                 ratio_or_zero(monthly_rent * 12.0, F.col("price_current")) * 100.0
             ),
             "rental_absorption": per_portal(
-                lambda p: F.when(is_ready, p.ready_absorption).otherwise(p.other_absorption)
+                portals,
+                lambda p: F.when(is_ready, p.ready_absorption).otherwise(p.other_absorption),
             ),
             "property_title": F.coalesce("title", "zone"),
-            "declaration_type": F.concat_ws(" ", per_portal(lambda p: p.label), "transaction_type"),
+            "declaration_type": F.concat_ws(" ", label, "transaction_type"),
         }
     )

@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 
 from zonecast.extraction import notices, records
 from zonecast.extraction.pages import newest_fetches
+from zonecast.extraction.portals import PORTALS, Portals
 from zonecast.plans.lookup import Lookup
 from zonecast.plans.staging import concurrently, stage
 from zonecast.sources.configs import NOTICE_KIND, SOURCE_KEYS, list_sources
 
-# What identifies a row of an ingested table.
-RECORD_KEYS = ("workspace_id", "source_kind", "list_no", "record_no")
+# What identifies an entry of a config, and a row of an ingested table.
+_ENTRY_KEYS = ("workspace_id", "source_kind", "list_no")
+RECORD_KEYS = (*_ENTRY_KEYS, "record_no")
 
 
 def current_pages(sources: DataFrame, pages: DataFrame) -> DataFrame:
     """The newest fetch of each listed page."""
     listed = sources.select(*SOURCE_KEYS).distinct()
     newest = newest_fetches(pages).join(listed, list(SOURCE_KEYS), "left_semi")
-    return Lookup(newest.select("fetch_id"), ["fetch_id"]).attach(pages, "left_semi")
+    return Lookup(newest.select("fetch_id"), ["fetch_id"]).pick(pages)
 
 
 def current_notice_pages(sources: DataFrame, notice_pages: DataFrame) -> DataFrame:
@@ -31,11 +33,12 @@ def current_notice_pages(sources: DataFrame, notice_pages: DataFrame) -> DataFra
     listed = sources.where(F.col("source_kind") == NOTICE_KIND).select("url").distinct()
     newest = notice_pages.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
     versions = Lookup(newest.join(listed, "url", "left_semi"), notices.NOTICE_KEYS)
-    return versions.attach(notice_pages, "left_semi")
+    return versions.pick(notice_pages)
 
 
 def _per_source(sources: DataFrame, found: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    handed = Lookup(found.select(*SOURCE_KEYS, "record_no", *fields), SOURCE_KEYS).attach(sources)
+    by_page = Lookup(found.select(*SOURCE_KEYS, "record_no", *fields), SOURCE_KEYS)
+    handed = by_page.fan_out(sources, _ENTRY_KEYS)
     return records.with_default_city(handed, F.col("default_city")).select(
         *RECORD_KEYS, *fields, F.col("url").alias("source_url")
     )
@@ -51,10 +54,10 @@ def municipal_table(sources: DataFrame, pages: DataFrame, notice_pages: DataFram
     return _per_source(sources, found, records.DECLARATION_FIELDS)
 
 
-def market_table(sources: DataFrame, pages: DataFrame) -> DataFrame:
+def market_table(sources: DataFrame, pages: DataFrame, portals: Portals = PORTALS) -> DataFrame:
     """Each source's market rows, from `current_pages`."""
     fields = (*records.RATE_FIELDS, *records.CARD_FIELDS)
-    return _per_source(sources, records.market_records(pages), fields)
+    return _per_source(sources, records.market_records(pages, portals), fields)
 
 
 class Tables(NamedTuple):
@@ -65,10 +68,12 @@ class Tables(NamedTuple):
     market: DataFrame
 
 
-def extract_tables(configs: DataFrame, pages: DataFrame, notice_pages: DataFrame) -> Tables:
-    """Run all five extractors over the whole fetch log and all notice pages."""
+def extract_tables(
+    configs: DataFrame, pages: DataFrame, notice_pages: DataFrame, portals: Portals = PORTALS
+) -> Tables:
+    """Run all extractors over the whole fetch log and all notice pages."""
     spark = configs.sparkSession
-    sources = stage(list_sources(configs))
+    sources = stage(list_sources(configs, portals))
     newest_pages, newest_notices = concurrently(
         spark,
         lambda: current_pages(sources, pages),
@@ -77,6 +82,6 @@ def extract_tables(configs: DataFrame, pages: DataFrame, notice_pages: DataFrame
     municipal, market = concurrently(
         spark,
         lambda: municipal_table(sources, newest_pages, newest_notices),
-        lambda: market_table(sources, newest_pages),
+        lambda: market_table(sources, newest_pages, portals),
     )
     return Tables(sources, municipal, market)

@@ -4,9 +4,11 @@ An end tag closes the nearest open element of its name and everything inside it.
 closes an element early, so an unclosed cell holds the cells after it.
 """
 
+import bisect
+import itertools
 import re
 from collections import defaultdict
-from collections.abc import Container
+from collections.abc import Container, Iterator
 from html import unescape
 
 # The element that stands for the whole page.
@@ -62,12 +64,16 @@ class Page:
     """
 
     def __init__(self, html: str):
-        self.names, self._attributes, self._texts = split_markup(html)
+        self.names, self._attributes, texts = split_markup(html)
         self.parents, self._ends = self._nesting()
         if "template" in self.names:
             for start in self.find(ROOT, {"template"}):
                 end = self._ends[start]
-                self._texts[start:end] = [""] * (end - start)
+                texts[start:end] = [""] * (end - start)
+        # The page's text is cleaned once, and each element's text is a range of it.
+        self._pieces = [" ".join(words) + " " if (words := text.split()) else "" for text in texts]
+        self._text = "".join(self._pieces)
+        self._offsets = [0, *itertools.accumulate(map(len, self._pieces))]
 
     def _nesting(self) -> tuple[list[int], list[int]]:
         """Each element's parent, and the position of the tag that closes it."""
@@ -96,18 +102,29 @@ class Page:
         """The decoded value of one of the element's attributes; empty if it is absent."""
         return parse_attributes(self._attributes[element]).get(wanted, "")
 
-    def find(self, within: int, wanted: Container[str]) -> list[int]:
+    def find(self, within: int, wanted: Container[str]) -> Iterator[int]:
         """The elements with one of these names anywhere inside another, in start-tag order."""
         names = self.names
-        return [at for at in range(within + 1, self._ends[within]) if names[at] in wanted]
+        return (at for at in range(within + 1, self._ends[within]) if names[at] in wanted)
+
+    def among(self, within: int, elements: list[int]) -> range:
+        """The places in a sorted list of those elements that lie inside another."""
+        end = bisect.bisect_left(elements, self._ends[within])
+        return range(bisect.bisect_right(elements, within), end)
+
+    def mentioning(self, elements: list[int], word: re.Pattern) -> list[int]:
+        """Those of the elements in whose text a pattern without spaces matches."""
+        hits = [at for at, piece in enumerate(self._pieces) if piece and word.search(piece)]
+        hits.append(len(self._pieces))
+        return [at for at in elements if hits[bisect.bisect_left(hits, at)] < self._ends[at]]
 
     def text(self, element: int) -> str:
         """All visible text inside the element, cleaned, each tag counting as a space."""
-        return _cleaned(" ".join(self._texts[element : self._ends[element]]))
+        return self._text[self._offsets[element] : self._offsets[self._ends[element]]][:-1]
 
-    def texts(self, within: int, wanted: Container[str]) -> list[str]:
+    def texts(self, within: int, wanted: Container[str]) -> Iterator[str]:
         """The text of each element that `find` gives."""
-        return [self.text(element) for element in self.find(within, wanted)]
+        return map(self.text, self.find(within, wanted))
 
 
 def visible_text(html: str) -> str:

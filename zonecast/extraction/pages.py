@@ -1,10 +1,11 @@
 """Cut landed pages into *items*: the rows of their tables, or their listing cards.
 
-Each page is scanned once, inside an Arrow batch and without a shuffle. All rules that turn items
-into records are column expressions, in `table_rows` and `cards`.
+Each page is scanned once, in the task that reads it. Without end tags a cell holds all the text
+after it, so a small page can have very large items. They leave the scan in batches of bounded size.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,9 @@ from zonecast.extraction.markup import ROOT, Page, visible_text
 from zonecast.extraction.portals import PORTALS, Portal
 from zonecast.sources.configs import SOURCE_KEYS
 
-TABLE_KINDS = ("municipal", "listing")
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
+_BATCH_CHARS = 4 << 20
 _CARD_TAGS = ("article", "li", "div", "section")
 _ITEM = pa.struct(
     {
@@ -31,15 +32,28 @@ _ITEM = pa.struct(
         "link_text": pa.string(),
     }
 )
-_CONTENT = pa.struct({"page_text": pa.string(), "items": pa.list_(_ITEM)})
+# Some of a page's items, and how many came before them.
+_PORTION = pa.struct({"page_text": pa.string(), "before": pa.int32(), "items": pa.list_(_ITEM)})
 
+# Gives a page's portions, at least one, each with the rough number of its characters.
+Cutter = Callable[[Page], Iterable[tuple[dict, int]]]
 
-def _table_rows(page: Page) -> Iterator[dict]:
-    for table_no, table in enumerate(page.find(ROOT, {"table"}), 1):
-        headers = [header.lower() for header in page.texts(table, {"th"})]
-        for row_no, row in enumerate(page.find(table, {"tr"}), 1):
-            cells = page.texts(row, {"td"})
-            yield {"table_no": table_no, "row_no": row_no, "headers": headers, "cells": cells}
+
+def in_portions(table_rows: Callable[[Page], Iterable[dict]]) -> Cutter:
+    """A cutter for a function that lists a page's table rows."""
+
+    def cut(page: Page) -> Iterator[tuple[dict, int]]:
+        before, items, chars = 0, [], 0
+        for row in table_rows(page):
+            if chars >= _BATCH_CHARS:
+                yield {"before": before, "items": items}, chars
+                before, items, chars = before + len(items), [], 0
+            items.append(row)
+            texts = [*row.get("headers", ()), *row.get("cells", ())]
+            chars += sum(map(len, texts), len(texts))
+        yield {"before": before, "items": items}, chars
+
+    return cut
 
 
 def _card_around(page: Page, link: int) -> int:
@@ -70,15 +84,35 @@ def _cards(page: Page, portal: Portal) -> Iterator[dict]:
             }
 
 
-def _content(kind: str, html: str) -> dict:
-    page = Page(html)
-    if kind in PORTALS:
-        return {"page_text": page.text(ROOT), "items": list(_cards(page, PORTALS[kind]))}
-    return {"items": list(_table_rows(page))}
+def _cut_cards(portal: Portal, page: Page) -> Iterator[tuple[dict, int]]:
+    text, cards = page.text(ROOT), list(_cards(page, portal))
+    chars = len(text) + sum(len(card["card_text"]) for card in cards)
+    yield {"page_text": text, "before": 0, "items": cards}, chars
+
+
+def card_cutters(portals: Sequence[Portal] = PORTALS) -> dict[str, Cutter]:
+    """For each portal's kind, a cutter that gives a page's text and all its cards together."""
+    return {portal.kind: partial(_cut_cards, portal) for portal in portals}
+
 
+def _scan(
+    cutters: Mapping[str, Cutter], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def beside_fetches(batch: pa.RecordBatch, found: list[tuple[int, dict]]) -> pa.RecordBatch:
+        rows, portions = map(list, zip(*found))
+        fetches = batch.drop_columns("html").take(rows)
+        return fetches.append_column("portion", pa.array(portions, _PORTION))
 
-def _scan_pages(kinds: pa.Array, pages: pa.Array) -> pa.Array:
-    return pa.array(map(_content, kinds.to_pylist(), (p.as_py() for p in pages)), _CONTENT)
+    for batch in batches:
+        found, chars = [], 0
+        for row, (kind, html) in enumerate(zip(batch["source_kind"].to_pylist(), batch["html"])):
+            for portion, size in cutters[kind](Page(html.as_py())):
+                found.append((row, portion))
+                if (chars := chars + size) >= _BATCH_CHARS:
+                    yield beside_fetches(batch, found)
+                    found, chars = [], 0
+        if found:
+            yield beside_fetches(batch, found)
 
 
 def _strip_pages(pages: pa.Array) -> pa.Array:
@@ -104,28 +138,28 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
 def page_items(
     pages: DataFrame,
-    kinds: Iterable[str],
-    keep: Callable[[Column], Column] | None = None,
+    cutters: Mapping[str, Cutter],
+    keep_card: Callable[[Column], Column] | None = None,
     per_page: Mapping[str, Column] | None = None,
     keep_barren: bool = False,
 ) -> DataFrame:
-    """One row per item of the usable fetches of these kinds, with the fetch's own columns.
+    """One row per item of the usable fetches of the cutters' kinds, with the fetch's own columns.
 
-    `keep` picks items, which `record_no` then numbers from 1 within the fetch. `per_page` adds
-    columns that are worked out once per fetch and may use a portal's `page_text`. With
-    `keep_barren`, a fetch without items gives one row whose `record_no` is null.
+    `keep_card` picks among cards, and `record_no` numbers the remaining items from 1 within the
+    fetch. `per_page` adds columns that may use a portal's `page_text`, which is not repeated for
+    each item. With `keep_barren`, a fetch without items gives one row whose `record_no` is null.
     """
-    per_page = per_page or {}
-    scan = F.arrow_udf(_scan_pages, from_arrow_type(_CONTENT))
-    fetch = [name for name in pages.columns if name != "html"]
-    # For an inner explode Catalyst would infer a filter, and scan each page a second time for it.
-    item = F.posexplode_outer(F.filter("items", keep) if keep else "items").alias("index", "item")
-    items = (
-        pages.where(F.col("source_kind").isin(*kinds) & is_usable())
-        .select(*fetch, scan("source_kind", "html").alias("content"))
-        .select(*fetch, "content.*")
+    per_page, fetch = per_page or {}, pages.drop("html")
+    schema = fetch.withColumn("portion", F.lit(None).cast(from_arrow_type(_PORTION))).schema
+    kept = F.col("items")
+    if keep_card:
+        kept = F.filter(kept, lambda item: item["card_no"].isNull() | keep_card(item))
+    explode = F.posexplode_outer if keep_barren else F.posexplode
+    return (
+        pages.where(F.col("source_kind").isin(*cutters) & is_usable())
+        .mapInArrow(partial(_scan, cutters), schema)
+        .select(*fetch.columns, "portion.*")
         .withColumns(dict(per_page))
-        .select("*", item)
-        .select(*fetch, *per_page, (F.col("index") + 1).alias("record_no"), "item.*")
+        .select("*", explode(kept).alias("index", "item"))
+        .selectExpr(*fetch.columns, *per_page, "before + index + 1 AS record_no", "item.*")
     )
-    return items if keep_barren else items.where(F.isnotnull("record_no"))

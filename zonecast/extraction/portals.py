@@ -1,7 +1,7 @@
 """What sets the listing portals apart. One extractor serves them all, steered by these profiles."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,10 +87,26 @@ PORTAL_B = Portal(
     ready_absorption=82.0,
     other_absorption=67.0,
 )
-PORTALS = {portal.kind: portal for portal in (PORTAL_A, PORTAL_B)}
+PORTALS = (PORTAL_A, PORTAL_B)
 
+Portals = Sequence[Portal]
 
-def per_portal(value: Callable[[Portal], Column | str | float]) -> Column:
+
+def adjusted_portals(changes: Mapping[str, Mapping]) -> Portals:
+    """The known profiles with some fields changed, by kind, as a JSON file would give them.
+
+    A new kind names the known one that it starts from under 'like'.
+    """
+    portals = {portal.kind: portal for portal in PORTALS}
+    for kind, fields in changes.items():
+        fields = {k: tuple(v) if isinstance(v, list) else v for k, v in fields.items()}
+        if (like := fields.pop("like", kind)) not in portals:
+            raise ValueError(f"The portal {kind} must be 'like' one of: {', '.join(portals)}")
+        portals[kind] = replace(portals[like], kind=kind, **fields)
+    return tuple(portals.values())
+
+
+def per_portal(portals: Portals, value: Callable[[Portal], Column | str | float]) -> Column:
     """The value for the portal in the row's `source_kind`; null for any other kind."""
     kind = F.col("source_kind")
-    return F.coalesce(*(F.when(kind == p.kind, value(p)) for p in PORTALS.values()))
+    return F.coalesce(*(F.when(kind == portal.kind, value(portal)) for portal in portals))

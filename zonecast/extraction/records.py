@@ -4,19 +4,15 @@ A record's `city` stays null where its page names none. That way a page is parse
 many workspaces list it with default cities of their own; `with_default_city` fills it in.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.extraction import cards, table_rows
-from zonecast.extraction.pages import page_items
-from zonecast.extraction.portals import PORTALS
+from zonecast.extraction.pages import card_cutters, page_items
+from zonecast.extraction.portals import PORTALS, Portals
 from zonecast.functions.formula import DEFAULT_CITY
 from zonecast.sources.datasets import MARKET
 
-MARKET_KINDS = ("listing", *PORTALS)
-
 DECLARATION_FIELDS = (
     "city",
     "zone",
@@ -46,39 +42,49 @@ def with_default_city(records: DataFrame, city: Column | str = DEFAULT_CITY) ->
 
 def declaration_records(pages: DataFrame) -> DataFrame:
     """One record per table row that announces public works on a municipal page."""
-    rows = page_items(pages, ["municipal"], table_rows.is_declaration)
+    rows = page_items(pages, table_rows.DECLARATION_ROWS)
     records = rows.withColumns(table_rows.declaration_fields())
     return records.select(*_ORIGIN, "table_no", "row_no", *DECLARATION_FIELDS)
 
 
 def rate_records(pages: DataFrame) -> DataFrame:
     """One record per line of a rate table on a generic listing page."""
-    records = page_items(pages, ["listing"], table_rows.is_rate).withColumns(
-        table_rows.rate_fields()
-    )
+    records = page_items(pages, table_rows.RATE_ROWS).withColumns(table_rows.rate_fields())
     return records.select(*_ORIGIN, "table_no", "row_no", *RATE_FIELDS)
 
 
-def card_records(pages: DataFrame, kinds: Sequence[str] = tuple(PORTALS)) -> DataFrame:
+def card_records(pages: DataFrame, portals: Portals = PORTALS) -> DataFrame:
     """One record per listing card on the pages of these portals."""
-    listings = page_items(pages, kinds, cards.is_listing, {"listing_count": cards.listing_count()})
-    return cards.with_market_fields(listings).select(
+    listings = page_items(
+        pages,
+        card_cutters(portals),
+        lambda card: cards.is_listing(card, portals),
+        {"listing_count": cards.listing_count(portals)},
+    )
+    return cards.with_market_fields(listings, portals).select(
         *_ORIGIN, "card_no", *RATE_FIELDS, *CARD_FIELDS
     )
 
 
-def market_records(pages: DataFrame, keep_barren: bool = False) -> DataFrame:
+def market_kinds(portals: Portals = PORTALS) -> list[str]:
+    """The kinds of pages that give market records."""
+    return [*table_rows.RATE_ROWS, *card_cutters(portals)]
+
+
+def market_records(
+    pages: DataFrame, portals: Portals = PORTALS, keep_barren: bool = False
+) -> DataFrame:
     """The records of `rate_records` and `card_records` together, from one scan of the pages."""
     from_table = F.col("source_kind") == "listing"
     items = page_items(
         pages,
-        MARKET_KINDS,
-        lambda item: F.when(from_table, table_rows.is_rate(item)).otherwise(cards.is_listing(item)),
-        {"listing_count": cards.listing_count()},
+        table_rows.RATE_ROWS | card_cutters(portals),
+        lambda card: cards.is_listing(card, portals),
+        {"listing_count": cards.listing_count(portals)},
         keep_barren,
     )
     rate = table_rows.rate_fields()
-    return cards.with_market_fields(items).select(
+    return cards.with_market_fields(items, portals).select(
         *_ORIGIN,
         *(F.when(from_table, rate[f]).otherwise(F.col(f)).alias(f) for f in RATE_FIELDS),
         *(F.when(~from_table, F.col(field)).alias(field) for field in CARD_FIELDS),

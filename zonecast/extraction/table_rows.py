@@ -4,11 +4,14 @@ The first header that contains one of a field's words feeds the field, even wher
 'velocity' contains 'city'. `header_layouts` shows where this happens.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.extraction.markup import ROOT, Page
+from zonecast.extraction.pages import in_portions
 from zonecast.functions.cells import loose_number
 from zonecast.functions.text import contains_any, non_empty
 
@@ -36,42 +39,96 @@ RATE_WORDS = {
 # What a declaration gets when its table states no position or impact.
 TABLE_STAND_IN_POINT = (28.61, 77.20)
 _STAND_IN_IMPACT = 60.0
+_ZONE_MENTION = re.compile("|".join(MUNICIPAL_WORDS["zone"]), re.ASCII | re.IGNORECASE)
 
+HeaderWords = Mapping[str, Sequence[str]]
 
-def _header_no(headers: Column, words: Sequence[str]) -> Column:
-    """The position, from 1, of the first header with one of the words; 0 if there is none."""
-    matches = F.transform(headers, lambda header: contains_any(header, words))
-    return F.array_position(matches, True).cast("int")
+
+def _tables(page: Page) -> Iterator[tuple[int, list[tuple[dict, int]]]]:
+    """Each table that has rows, with each row's numbers and element."""
+    for table_no, table in enumerate(page.find(ROOT, {"table"}), 1):
+        rows = enumerate(page.find(table, {"tr"}), 1)
+        if numbered := [({"table_no": table_no, "row_no": row_no}, row) for row_no, row in rows]:
+            yield table, numbered
+
+
+def _headers(page: Page, table: int) -> Iterator[str]:
+    return map(str.lower, page.texts(table, {"th"}))
+
+
+def _whole_rows(page: Page) -> Iterator[dict]:
+    for table, rows in _tables(page):
+        headers = list(_headers(page, table))
+        for numbers, row in rows:
+            yield numbers | {"headers": headers, "cells": list(page.texts(row, {"td"}))}
+
+
+def _table_headers(page: Page) -> Iterator[dict]:
+    return ({"headers": list(_headers(page, table))} for table, _ in _tables(page))
 
 
-def _cell_under(headers: Column, cells: Column, words: Sequence[str]) -> Column:
-    return non_empty(F.get(cells, _header_no(headers, words) - 1))
+def _wanted_cells(
+    page: Page, cells: list[int], words: HeaderWords, min_cells: int
+) -> Iterator[tuple[dict, int, Iterator[str]]]:
+    """Each row of enough cells, and the texts of each field's cell, its first and its last one."""
+    for table, rows in _tables(page):
+        columns = {}
+        for column, header in enumerate(_headers(page, table)):
+            for field in words.keys() - columns.keys():
+                if any(word in header for word in words[field]):
+                    columns[field] = column
+        wanted = [*(columns.get(field, len(cells)) for field in words), 0, -1]
+        for numbers, row in rows:
+            if len(own := page.among(row, cells)) >= min_cells:
+                texts = (page.text(cells[own[at]]) if at < len(own) else "" for at in wanted)
+                yield numbers, row, texts
 
 
-def _cells_by_field(words: dict[str, Sequence[str]]) -> dict[str, Column]:
-    headers, cells = F.col("headers"), F.col("cells")
-    return {field: _cell_under(headers, cells, words[field]) for field in words}
+def _declaration_rows(page: Page) -> Iterator[dict]:
+    """The rows that have two cells and speak of a zone, sector or ward."""
+    cells = list(page.find(ROOT, {"td"}))
+    mentions = page.mentioning(cells, _ZONE_MENTION)
+    for numbers, row, texts in _wanted_cells(page, cells, MUNICIPAL_WORDS, min_cells=2):
+        if page.among(row, mentions):
+            yield numbers | {"cells": list(texts)}
+
+
+def _rate_rows(page: Page) -> Iterator[dict]:
+    """The rows that have three cells and name a zone, under its header or in the first cell."""
+    cells, zone = list(page.find(ROOT, {"td"})), list(RATE_WORDS).index("zone")
+    for numbers, _, texts in _wanted_cells(page, cells, RATE_WORDS, min_cells=3):
+        if (texts := list(texts))[zone] or texts[len(RATE_WORDS)]:
+            yield numbers | {"cells": texts}
+
+
+# Cutters for `page_items`. Only the first gives whole rows; records get just the cells they need.
+WHOLE_ROWS = dict.fromkeys(("municipal", "listing"), in_portions(_whole_rows))
+TABLE_HEADERS = dict.fromkeys(WHOLE_ROWS, in_portions(_table_headers))
+DECLARATION_ROWS = {"municipal": in_portions(_declaration_rows)}
+RATE_ROWS = {"listing": in_portions(_rate_rows)}
+
+
+def _header_no(headers: Column, words: Sequence[str]) -> Column:
+    """The position, from 1, of the first header with one of the words; 0 if there is none."""
+    matches = F.transform(headers, lambda header: contains_any(header, words))
+    return F.array_position(matches, True).cast("int")
 
 
-def is_declaration(row: Column) -> Column:
-    """Whether a table row has two cells and speaks of a zone, sector or ward."""
-    text = F.lower(F.array_join(row["cells"], " "))
-    return (F.size(row["cells"]) >= 2) & contains_any(text, MUNICIPAL_WORDS["zone"])
+def _cells_by_field(words: HeaderWords) -> dict[str, Column]:
+    return {field: non_empty(F.get("cells", place)) for place, field in enumerate(words)}
 
 
-def is_rate(row: Column) -> Column:
-    """Whether a table row has three cells and names a zone."""
-    zone = _cell_under(row["headers"], row["cells"], RATE_WORDS["zone"])
-    return (F.size(row["cells"]) >= 3) & ((F.get(row["cells"], 0) != "") | zone.isNotNull())
+def _first_cell() -> Column:
+    return F.try_element_at("cells", F.lit(-2))
 
 
 def declaration_fields() -> dict[str, Column]:
-    """A declaration's fields, from `headers` and `cells`. The city is null if none is stated."""
+    """A declaration's fields, from its `cells`. The city is null if none is stated."""
     found = _cells_by_field(MUNICIPAL_WORDS)
     lat, lon = TABLE_STAND_IN_POINT
     return {
         "city": found["city"],
-        "zone": F.coalesce(found["zone"], F.get("cells", 0)),
+        "zone": F.coalesce(found["zone"], _first_cell()),
         "lat": F.coalesce(loose_number(found["lat"]), F.lit(lat)),
         "lon": F.coalesce(loose_number(found["lon"]), F.lit(lon)),
         "declaration_type": F.coalesce(found["declaration_type"], F.lit("Public Works")),
@@ -87,24 +144,23 @@ def declaration_fields() -> dict[str, Column]:
 
 
 def rate_fields() -> dict[str, Column]:
-    """A market row's fields, from `headers` and `cells`. The city is null if none is stated."""
+    """A market row's fields, from its `cells`. The city is null if none is stated."""
     found = _cells_by_field(RATE_WORDS)
-    fields = {"city": found.pop("city"), "zone": F.coalesce(found.pop("zone"), F.get("cells", 0))}
+    fields = {"city": found.pop("city"), "zone": F.coalesce(found.pop("zone"), _first_cell())}
     last_year = loose_number(found.pop("price_psf_12m_ago"))
     fields |= {name: F.coalesce(loose_number(cell), F.lit(0.0)) for name, cell in found.items()}
     return fields | {"price_psf_12m_ago": F.coalesce(last_year, fields["price_psf_current"])}
 
 
-def header_layouts(table_rows: DataFrame) -> DataFrame:
+def header_layouts(tables: DataFrame) -> DataFrame:
     """Per kind, layout and field: the header that feeds the field, and how common the layout is."""
     layouts = (
-        table_rows.where("row_no = 1")
-        .groupBy("source_kind", F.array_join("headers", "|").alias("layout"))
+        tables.groupBy("source_kind", F.array_join("headers", "|").alias("layout"))
         .agg(F.count("*").alias("table_count"), F.count_distinct("url").alias("url_count"))
         .withColumn("pieces", F.split("layout", r"\|"))
     )
 
-    def matches(words: dict[str, Sequence[str]]) -> Column:
+    def matches(words: HeaderWords) -> Column:
         positions = (_header_no(F.col("pieces"), words[field]) for field in words)
         return F.map_from_arrays(F.lit(list(words)), F.array(*positions))
 

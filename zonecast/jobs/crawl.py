@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.extraction.notices import NOTICE_KEYS
+from zonecast.extraction.portals import PORTALS, Portals
 from zonecast.jobs.locations import Locations
 from zonecast.plans.lookup import Lookup
 from zonecast.plans.ordered import numbered
@@ -25,7 +26,10 @@ def _require_folders(spark: SparkSession, *tables: str) -> None:
 
 
 def run_fetch(
-    spark: SparkSession, locations: Locations, fetcher: Fetcher | None = None
+    spark: SparkSession,
+    locations: Locations,
+    fetcher: Fetcher | None = None,
+    portals: Portals = PORTALS,
 ) -> DataFrame:
     """Fetch each listed URL once, however many workspaces list it, and land every answer.
 
@@ -33,7 +37,7 @@ def run_fetch(
     source's `fetched_at`, `http_status`, `attempts`, `error` and `content_bytes`.
     """
     _require_folders(spark, locations.portal_pages, locations.notice_files)
-    listed = list_sources(read_configs(spark, locations.source_configs))
+    listed = list_sources(read_configs(spark, locations.source_configs), portals)
     sources = stage(listed.select(*SOURCE_KEYS).distinct())
     log = read_landed_if_any(spark, locations.portal_pages, "portal_pages")
     answers, requests, last_id = concurrently(
@@ -68,6 +72,6 @@ def run_pdf_decoding(
     fetched = fetched.where("http_status < 400")
     decoded = read_landed_if_any(spark, locations.notice_pages, "notice_pages")
     waiting = fetched.select(*NOTICE_KEYS).subtract(decoded.select(*NOTICE_KEYS).distinct())
-    pages = stage(decode_pages(Lookup(waiting, NOTICE_KEYS).attach(fetched, "left_semi"), opener))
+    pages = stage(decode_pages(Lookup(waiting, NOTICE_KEYS).pick(fetched), opener))
     append_landed(pages, locations.notice_pages, "notice_pages")
     return pages

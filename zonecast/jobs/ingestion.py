@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.extraction import ingest
+from zonecast.extraction.portals import PORTALS, Portals
 from zonecast.jobs.locations import Locations
 from zonecast.jobs.reporting import report_skipped
 from zonecast.plans.staging import concurrently
-from zonecast.sources.configs import SOURCE_KINDS, invalid_configs, read_configs
+from zonecast.sources.configs import invalid_configs, read_configs, source_kinds
 from zonecast.sources.tables import read_landed_if_any, replace_table
 
 
@@ -15,7 +16,9 @@ class EmptyDatasetError(RuntimeError):
     """No configured source gave any record for a dataset."""
 
 
-def run_ingestion(spark: SparkSession, locations: Locations) -> DataFrame:
+def run_ingestion(
+    spark: SparkSession, locations: Locations, portals: Portals = PORTALS
+) -> DataFrame:
     """Replace both ingested tables, and return the sources and rows per kind of source.
 
     If either dataset would be empty the job fails and stores nothing, as an outage of the portals
@@ -26,6 +29,7 @@ def run_ingestion(spark: SparkSession, locations: Locations) -> DataFrame:
         configs,
         read_landed_if_any(spark, locations.portal_pages, "portal_pages"),
         read_landed_if_any(spark, locations.notice_pages, "notice_pages"),
+        portals,
     )
 
     emptiness = zip(("municipal", "market"), concurrently(spark, municipal.isEmpty, market.isEmpty))
@@ -41,12 +45,14 @@ def run_ingestion(spark: SparkSession, locations: Locations) -> DataFrame:
         lambda: replace_table(market, locations.ingested_market),
         lambda: report_skipped(invalid_configs(configs), locations, "invalid_configs"),
     )
-    return _row_counts(sources, municipal, market)
+    return _row_counts(ingest.Tables(sources, municipal, market), portals)
 
 
-def _row_counts(sources: DataFrame, municipal: DataFrame, market: DataFrame) -> DataFrame:
-    values = ", ".join(f"('{dataset}', '{kind}')" for kind, dataset in SOURCE_KINDS.items())
-    kinds = sources.sparkSession.sql(f"VALUES {values} AS kinds (dataset, source_kind)")
+def _row_counts(tables: ingest.Tables, portals: Portals) -> DataFrame:
+    sources, municipal, market = tables
+    datasets = F.create_map(*(F.lit(x) for pair in source_kinds(portals).items() for x in pair))
+    one_row = sources.sparkSession.range(0, 1, 1, 1)
+    kinds = one_row.select(F.explode(datasets).alias("source_kind", "dataset"))
     listed = sources.groupBy("source_kind").agg(F.count("*").alias("sources"))
     stored = (
         municipal.select(*ingest.RECORD_KEYS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from zonecast.extraction import records
 from zonecast.extraction.pages import FETCH_ORDER, is_usable, newest_fetches
+from zonecast.extraction.portals import PORTALS, Portals
 from zonecast.functions.formula import tier_label
 from zonecast.functions.numbers import month_number
 from zonecast.jobs.locations import Locations
@@ -98,7 +99,8 @@ class CurrentMarket:
     an older one arriving later can't bring its records back.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, portals: Portals = PORTALS):
+        self._portals = portals
         schema = (
             "source_kind string, url string, fetched_at timestamp_ntz, record_no int, "
             "fetch_id bigint, city string, zone string, listing_density double, "
@@ -110,15 +112,16 @@ class CurrentMarket:
     @short_lived_scratch()
     def merge(self, pages: DataFrame) -> None:
         """Merge a batch of fetches. Only those that win are parsed."""
-        usable = pages.where(F.col("source_kind").isin(*records.MARKET_KINDS) & is_usable())
+        is_market = F.col("source_kind").isin(records.market_kinds(self._portals))
+        usable = pages.where(is_market & is_usable())
         arrived = stage(newest_fetches(usable))
         stored = self._table.read(only=arrived).where("coalesce(record_no, 1) = 1")
         stored = stored.select(*SOURCE_KEYS, F.struct(*FETCH_ORDER).alias("stored"))
         newer = arrived.join(stored, list(SOURCE_KEYS), "left").where(
             F.isnull("stored") | (F.struct(*FETCH_ORDER) > F.col("stored"))
         )
-        winners = Lookup(newer.select("fetch_id"), ["fetch_id"]).attach(usable, "left_semi")
-        found = records.market_records(winners, keep_barren=True)
+        winners = Lookup(newer.select("fetch_id"), ["fetch_id"]).pick(usable)
+        found = records.market_records(winners, self._portals, keep_barren=True)
         self._table.upsert(records.with_default_city(found))
 
     def read(self) -> DataFrame:
@@ -177,7 +180,9 @@ class TierHistory:
         return self._table.read()
 
 
-def run_merge(spark: SparkSession, locations: Locations, name: str) -> DataFrame:
+def run_merge(
+    spark: SparkSession, locations: Locations, name: str, portals: Portals = PORTALS
+) -> DataFrame:
     """Merge one batch into a stored table and return the table.
 
     The batch is whatever lies at the location of the declarations, the fetch log or the monthly
@@ -189,7 +194,7 @@ def run_merge(spark: SparkSession, locations: Locations, name: str) -> DataFrame
         table = DeclarationRegister(spark, location)
         batch = load_municipal(read_rows(spark, locations.sample_municipal))
     elif name == "current_market":
-        table = CurrentMarket(spark, location)
+        table = CurrentMarket(spark, location, portals)
         batch = read_landed(spark, locations.portal_pages, "portal_pages")
     elif name == "tier_history":
         table = TierHistory(spark, location)

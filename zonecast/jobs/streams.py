@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonecast.extraction.portals import PORTALS, Portals
 from zonecast.jobs.locations import Locations
 from zonecast.jobs.scoring import saved_weights
 from zonecast.sources.datasets import load_history, load_municipal
@@ -24,14 +25,20 @@ STREAMS = {
 
 
 def run_stream(
-    spark: SparkSession, locations: Locations, name: str, every: str | None = None
+    spark: SparkSession,
+    locations: Locations,
+    name: str,
+    every: str | None = None,
+    portals: Portals = PORTALS,
 ) -> DataFrame:
     """Bring a stream's table up to date and return it. Each run resumes where the last one ended.
 
     With an interval such as '5 minutes' in `every`, keep running until the stream is stopped.
     """
     define, table = STREAMS[name]
-    if define is signals.live_scores:
+    if define is landings.page_ingestion:
+        define = partial(define, portals=portals)
+    elif define is signals.live_scores:
         define = partial(
             define,
             municipal=load_municipal(read_rows(spark, locations.sample_municipal)),

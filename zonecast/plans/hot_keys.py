@@ -5,7 +5,7 @@ Which keys count as hot affects how work is spread, never a result.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.plans.staging import stage
@@ -41,6 +41,22 @@ def hot_keys(counts: DataFrame) -> DataFrame | None:
     return F.broadcast(stage(hot))
 
 
+def salted(rows: DataFrame, hot: DataFrame | None, keys: Sequence[str], by: Column) -> DataFrame:
+    """Add a `_salt` that deals the rows of each of the `hot_keys` over its splits."""
+    if hot is None:
+        return rows.withColumn("_salt", F.lit(0))
+    marked = rows.withColumn("_salt", by).join(hot, list(keys), "left")
+    return marked.withColumn("_salt", F.pmod("_salt", F.expr("nvl(_splits, 1)"))).drop("_splits")
+
+
+def copied(table: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The other side of a join with `salted` rows: each row once per `_salt` of its key."""
+    if hot is None:
+        return table.withColumn("_salt", F.lit(0))
+    salts = F.expr("explode(sequence(0, nvl(_splits, 1) - 1))")
+    return table.join(hot, list(keys), "left").withColumn("_salt", salts).drop("_splits")
+
+
 def split_by_heat(rows: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Plan) -> DataFrame:
     """Run one plan on the rows of ordinary keys and another on those of hot keys; unite both.
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.plans.hot_keys import estimated_counts, hot_keys
+from zonecast.plans.hot_keys import copied, estimated_counts, hot_keys, salted
 from zonecast.plans.sieve import Sieve
-from zonecast.plans.staging import scratch_folder, stage_at
-from zonecast.session import broadcast_limit
+from zonecast.plans.staging import scratch_folder, stage, stage_at
+from zonecast.session import broadcast_limit, shuffle_partitions
 from zonecast.sources import files
 
 
@@ -41,23 +41,39 @@ class Lookup:
         hot = hot_keys(self._counts(rows))
         if hot is None:
             return rows.join(table, self.keys, how)
-
-        splits = F.coalesce("_splits", F.lit(1))
         # A retried task salts its rows as before, and exact copies of a row still spread out.
-        salted = rows.withColumn("_salt", F.spark_partition_id()).join(hot, self.keys, "left")
-        salted = salted.withColumn("_salt", F.col("_salt") % splits).drop("_splits")
-        copies = table.join(hot, self.keys, "left")
-        copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-        return salted.join(copies.drop("_splits"), [*self.keys, "_salt"], how).drop("_salt")
+        rows = salted(rows, hot, self.keys, by=F.spark_partition_id())
+        return rows.join(copied(table, hot, self.keys), [*self.keys, "_salt"], how).drop("_salt")
 
-    def pick(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        """Join wide rows with distinct keys, such as documents: 'inner' or 'left_semi'.
+    def fan_out(self, rows: DataFrame, row_keys: Sequence[str]) -> DataFrame:
+        """An inner join in which stored rows, told apart by `row_keys`, each meet many partners.
 
-        Rows that surely have no partner are dropped where they are read, not shuffled.
+        The work lies in the output, so the rows are dealt out however few they are, and a key is
+        hot by its rows times its partners.
         """
+        tasks = shuffle_partitions(rows.sparkSession)
+        if self.is_small:
+            return self.attach(rows.repartition(tasks, *row_keys))
+        partners = self.table.groupBy(*self.keys).agg(F.count("*").alias("partners"))
+        sizes = rows.groupBy(*self.keys).count().join(partners, self.keys)
+        hot = hot_keys(stage(sizes.selectExpr(*self.keys, "count * partners AS count")))
+        keys = [*self.keys, "_salt"]
+        rows = salted(rows, hot, self.keys, by=F.hash(*row_keys)).repartition(tasks, *keys)
+        return rows.join(copied(self.table, hot, self.keys), keys).drop("_salt")
+
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a partner and perhaps a few others, without any shuffle."""
         if self.is_small:
-            return self.attach(rows, how)
-        return Sieve(self.table, self.keys).likely(rows).join(self.table, self.keys, how)
+            return self.attach(rows, "left_semi")
+        return Sieve(self.table, self.keys).likely(rows)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a partner, for wide rows without hot keys, such as documents.
+
+        Nearly all others are dropped where they are read, not shuffled.
+        """
+        sifted = self.sift(rows)
+        return sifted if self.is_small else sifted.join(self.table, self.keys, "left_semi")
 
     def omit(self, rows: DataFrame) -> DataFrame:
         """The opposite of `pick`. Only rows that may have a partner are shuffled."""

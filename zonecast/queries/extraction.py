@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.extraction import audits, cards, ingest, notices, pages, records, table_rows
-from zonecast.extraction.portals import PORTAL_A, PORTAL_B, PORTALS, Portal
+from zonecast.extraction.portals import PORTAL_A, PORTAL_B, PORTALS, Portal, adjusted_portals
 from zonecast.extraction.records import CARD_FIELDS, DECLARATION_FIELDS, RATE_FIELDS
+from zonecast.jobs.ingestion import run_ingestion
 from zonecast.plans.staging import concurrently, stage
 from zonecast.queries.data_folder import DataFolder
 from zonecast.sources.configs import list_sources
+from zonecast.sources.tables import read_rows
 
 _ROW = ("fetch_id", "table_no", "row_no")
 _CARD = ("fetch_id", "card_no")
@@ -19,7 +21,7 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.page_items(_fetches(spark, data_dir), PORTALS)
+    return pages.page_items(_fetches(spark, data_dir), pages.card_cutters())
 
 
 def _finished(found: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     This is what the two table extractors start from. A row of a nested table appears once for each
     table around it.
     """
-    rows = pages.page_items(_fetches(spark, data_dir), pages.TABLE_KINDS)
+    rows = pages.page_items(_fetches(spark, data_dir), table_rows.WHOLE_ROWS)
     return rows.select(*_ROW, "headers", "cells")
 
 
@@ -71,7 +73,8 @@ def header_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Header words also match inside longer words, so 'population' can pass for a latitude. This shows
     such mix-ups, and how many tables and URLs they affect.
     """
-    return table_rows.header_layouts(pages.page_items(_fetches(spark, data_dir), pages.TABLE_KINDS))
+    tables = pages.page_items(_fetches(spark, data_dir), table_rows.TABLE_HEADERS)
+    return table_rows.header_layouts(tables)
 
 
 def portal_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +92,8 @@ def page_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Portals publish neither supply nor search figures, so this number stands in for both.
     """
-    texts = pages.page_texts(_fetches(spark, data_dir).where(F.col("source_kind").isin(*PORTALS)))
+    is_portal = F.col("source_kind").isin([portal.kind for portal in PORTALS])
+    texts = pages.page_texts(_fetches(spark, data_dir).where(is_portal))
     return texts.select("fetch_id", "source_kind", cards.listing_count().alias("listing_count"))
 
 
@@ -121,7 +125,7 @@ def card_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _portal_records(spark: SparkSession, data_dir: str, portal: Portal) -> DataFrame:
-    found = records.card_records(_fetches(spark, data_dir), [portal.kind])
+    found = records.card_records(_fetches(spark, data_dir), [portal])
     return _finished(found).select(*_CARD, *RATE_FIELDS, *CARD_FIELDS, "source_url")
 
 
@@ -204,6 +208,18 @@ def ingested_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.market_table(sources, ingest.current_pages(sources, data.table("portal_pages")))
 
 
+def portal_profile_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market table of an ingestion that is given a portal profile of the caller's own.
+
+    Portal B's pages are read as those of a partner site, whose listings link to 'ads.example'. All
+    other rows are those of `ingested_market`.
+    """
+    portals = adjusted_portals({"portal_b": {"link_marks": ["ads.example"], "label": "Partner"}})
+    locations = DataFolder(spark, data_dir).trial_locations()
+    run_ingestion(spark, locations, portals)
+    return read_rows(spark, locations.ingested_market)
+
+
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed sources ingestion would skip, and which landed ones nobody lists.
 

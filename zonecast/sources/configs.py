@@ -3,23 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.extraction.portals import PORTALS
+from zonecast.extraction.portals import PORTALS, Portals
 from zonecast.functions import json_values
 from zonecast.functions.formula import DEFAULT_CITY
 from zonecast.sources import files
 from zonecast.sources.tables import read_landed
 
 NOTICE_KIND = "municipal_pdf"
-# The dataset that each kind of source feeds. A config lists a kind under '<kind>_urls'.
-SOURCE_KINDS = {
-    "municipal": "municipal",
-    NOTICE_KIND: "municipal",
-    "listing": "market",
-    **dict.fromkeys(PORTALS, "market"),
-}
 SOURCE_KEYS = ("source_kind", "url")
 
 
+def source_kinds(portals: Portals = PORTALS) -> dict[str, str]:
+    """The dataset that each kind of source feeds. A config lists a kind under '<kind>_urls'."""
+    market_kinds = dict.fromkeys(["listing", *(portal.kind for portal in portals)], "market")
+    return {"municipal": "municipal", NOTICE_KIND: "municipal", **market_kinds}
+
+
 def read_configs(spark: SparkSession, location: str) -> DataFrame:
     """Read the table of configs, or a single '.json' file as the config of workspace 1."""
     if not files.exists(spark, location):
@@ -30,7 +29,7 @@ def read_configs(spark: SparkSession, location: str) -> DataFrame:
     return read_landed(spark, location, "source_configs")
 
 
-def list_sources(configs: DataFrame) -> DataFrame:
+def list_sources(configs: DataFrame, portals: Portals = PORTALS) -> DataFrame:
     """One row per listed URL, repeats included, with its position and the default city.
 
     A member of the wrong type is passed over without harm to the rest of its config.
@@ -42,7 +41,7 @@ def list_sources(configs: DataFrame) -> DataFrame:
             F.lit(kind).alias("source_kind"),
             json_values.member(config, f"{kind}_urls").alias("urls"),
         )
-        for kind in SOURCE_KINDS
+        for kind in source_kinds(portals)
     )
     return (
         configs.withColumn("config", json_values.parse_object(F.col("config_json")))

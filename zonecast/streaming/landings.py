@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecast.extraction import notices, records
 from zonecast.extraction.pages import FETCH_ORDER, is_usable
+from zonecast.extraction.portals import PORTALS, Portals
 from zonecast.plans.lookup import Lookup
 from zonecast.plans.ordered import newest_per_key
 from zonecast.plans.staging import concurrently
@@ -15,9 +16,9 @@ from zonecast.streaming.runner import StreamJob
 _STREAK = "failures_since_good"
 
 
-def page_ingestion(pages: DataFrame, location: str) -> StreamJob:
+def page_ingestion(pages: DataFrame, location: str, portals: Portals = PORTALS) -> StreamJob:
     """Append the market records of every usable fetch."""
-    found = records.with_default_city(records.market_records(pages))
+    found = records.with_default_city(records.market_records(pages, portals))
     table = BatchTable(pages.sparkSession, location, found.schema)
     return StreamJob(found, table, table.append)
 
