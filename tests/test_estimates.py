@@ -10,6 +10,8 @@ import pytest
 from tests.support import assert_same_rows, rows_of, sql_rows, table_rows, write_tables
 from zonecast.functions.formula import COMPONENTS, ROI, SIGNALS, WEIGHTS
 from zonecast.operators.listings import LISTING
+from zonecast.models.segments import segment_zones
+from zonecast.operators.bootstrap import weight_intervals
 from zonecast.queries.catalog import QUERIES
 from zonecast.sources.datasets import MARKET
 
@@ -140,6 +142,21 @@ def test_weight_intervals_agree_with_a_plain_bootstrap(spark, data_dir):
     assert gaps and np.mean(gaps) < 0.025
 
 
+def test_resamples_too_small_to_tune_are_left_out(spark):
+    history = spark.range(4).selectExpr(
+        "id AS history_id", "'C' AS city", *(f"double(id) AS {name}" for name in (*SIGNALS, ROI))
+    )
+    # Four Poisson counts of mean 1 sum to four or more in 57% of all draws.
+    assert 90 < weight_intervals(history).first().resamples < 135
+
+
+def test_segments_that_cannot_settle_are_refused(spark):
+    components = (f"double(id) AS {name}" for name in COMPONENTS)
+    zones = spark.range(3).selectExpr("'C' AS city", "id AS zone", *components)
+    with pytest.raises(ArithmeticError):
+        segment_zones(zones, count=2, settled_share=1.5)
+
+
 def test_roi_forecast_holds_up_against_least_squares(spark, data_dir):
     history = stated(data_dir, "history_load").assign(intercept=1.0).set_index("history_id")
     held_out = history.as_of.isin(sorted(set(history.as_of))[-4:])

@@ -5,7 +5,6 @@ never worse than that simple split. MLlib's estimator accepts no such start, so
 written out here as one aggregation.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +16,6 @@ from zonecast.operators.features import ZONE
 from zonecast.plans.ordered import numbered
 from zonecast.plans.staging import stage
 
-logger = logging.getLogger(__name__)
-
 Centres = Sequence[Sequence[float]]
 
 
@@ -73,15 +70,19 @@ def _furthest_point(zones: DataFrame, centres: Centres) -> Sequence[float] | Non
 
 
 def segment_zones(
-    zone_components: DataFrame, count: int = 6, settled_share: float = 0.99, max_steps: int = 200
+    zone_components: DataFrame, count: int = 6, settled_share: float = 0.99
 ) -> DataFrame:
     """Add a `segment` from 1 to `count`.
 
-    The search ends when `settled_share` of the zones are nearest to their own segment's mean.
+    The search ends when `settled_share` of the zones are nearest to their own segment's mean. Every
+    step shortens the distances, so it does end; should rounding make it go in circles, it fails.
     """
     zones = stage(zone_components)
-    centres, earlier = _band_centres(zones, count), []
-    for _ in range(max_steps):
+    centres, earlier, visited = _band_centres(zones, count), [], []
+    while True:
+        if (centres, earlier) in visited:
+            raise ArithmeticError(f"The segments never settle for {settled_share:.0%} of the zones")
+        visited.append((centres, earlier))
         means, stayed = _step(zones, centres, earlier)
         if len(means) < count and (outlier := _furthest_point(zones, centres)):
             centres, earlier = [*means, outlier], []
@@ -91,8 +92,6 @@ def segment_zones(
             break
         else:
             centres, earlier = means, centres if len(means) == len(centres) else []
-    else:
-        logger.warning("Segments were still moving after %d steps", max_steps)
     assigned = zones.withColumn("distances", _distances(centres))
     return assigned.select(*zones.columns, _nearest("distances").alias("segment"))
 

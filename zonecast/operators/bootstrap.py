@@ -1,8 +1,7 @@
 """How far tuned weights can be trusted, by tuning again on resamples of each city's history.
 
-This is the Poisson bootstrap over blocks (Chamandy et al., 2012). A city's rows are hashed into a
-fixed number of blocks, and each resample counts each block a random number of times. Only the
-blocks' sums are multiplied, so the cost of resampling doesn't grow with the rows.
+This is the Poisson bootstrap (Chamandy et al., 2012): each resample counts each row a random number
+of times. The copies are summed up in the task that reads the row, so only sums are shuffled.
 """
 
 import itertools
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.formula import ROI, WEIGHTS
 from zonecast.operators import tuning
 from zonecast.operators.tuning import MIN_HISTORY_ROWS, SERIES, SERIES_PAIRS
+from zonecast.plans.lookup import Lookup
 from zonecast.plans.staging import stage
 from zonecast.session import shuffle_partitions
 
@@ -27,10 +27,11 @@ _DRAW_RESOLUTION = 1 << 30
 
 
 def _poisson_draw(random_bits: Column) -> Column:
-    """A count with the Poisson distribution of mean 1, from a hash."""
+    """A count with the Poisson distribution of mean 1, as exact as the hash's bits allow."""
     uniform = F.pmod(random_bits, F.lit(_DRAW_RESOLUTION)) / _DRAW_RESOLUTION
-    limits = itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(9))
-    return sum((uniform >= limit).cast("int") for limit in limits)
+    limits = itertools.accumulate(math.exp(-1) / math.factorial(k) for k in itertools.count())
+    reachable = itertools.takewhile(lambda limit: limit <= 1 - 1 / _DRAW_RESOLUTION, limits)
+    return sum((uniform >= limit).cast("int") for limit in reachable)
 
 
 def _covariance_of_sums(i: int, j: int) -> Column:
@@ -42,42 +43,36 @@ def _covariance_of_sums(i: int, j: int) -> Column:
     return F.expr(f"if({both_vary}, {spread(i, j)} / rows, 0D)").alias(tuning.covariance(i, j))
 
 
-def _resampled_moments(scaled: DataFrame, resamples: int, blocks: int, seed: int) -> DataFrame:
-    """`city_moments` per city and `resample`."""
-    block = F.pmod(F.xxhash64("history_id", F.lit(seed)), F.lit(blocks)).alias("block")
-    per_block = scaled.groupBy("city", block).agg(
-        *(F.sum(F.expr(term)).alias(name) for name, term in _SUMS.items())
-    )
+def _resampled_moments(scaled: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """`city_moments` per city and `resample`, for the resamples that are large enough to tune."""
+    # Ranges keep a small city in one task, where its copies add up, and still split a large one.
     drawn = (
-        per_block.repartition(shuffle_partitions(scaled.sparkSession), "city")
+        scaled.repartitionByRange(shuffle_partitions(scaled.sparkSession), "city", "history_id")
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("times", _poisson_draw(F.xxhash64("city", "block", "resample", F.lit(seed))))
+        .withColumn("times", _poisson_draw(F.xxhash64("history_id", "resample", F.lit(seed))))
         .groupBy("city", "resample")
-        .agg(*(F.expr(f"sum(times * {name}) AS {name}") for name in _SUMS))
-        .where("rows > 0")
+        .agg(*(F.expr(f"sum(times * {term}) AS {name}") for name, term in _SUMS.items()))
+        .where(F.col("rows") >= MIN_HISTORY_ROWS)
     )
     covariances = itertools.starmap(_covariance_of_sums, SERIES_PAIRS)
     return drawn.select("city", "resample", F.col("rows").alias("history_rows"), *covariances)
 
 
 def weight_intervals(
-    history: DataFrame,
-    resamples: int = 200,
-    confidence: float = 0.90,
-    blocks: int = 256,
-    seed: int = 0,
+    history: DataFrame, resamples: int = 200, confidence: float = 0.90, seed: int = 0
 ) -> DataFrame:
     """Each tuned city's weights, with the range (`_low`, `_high`) they take over resamples.
 
-    `resamples` counts those in which anything could be learned, and `agreement` is the share of
-    them that chose exactly the tuned triple. Draws are hashes, so reruns give the same answer.
+    `resamples` counts those that had enough rows and anything to learn, and `agreement` is the
+    share of them that chose exactly the tuned triple. Draws are hashes, so reruns agree.
     """
     scaled = stage(tuning.scaled_history(history).select("history_id", "city", *SERIES))
     tuned = tuning.best_weights(tuning.city_moments(scaled, ["city"], MIN_HISTORY_ROWS), ["city"])
+    tuned = Lookup(tuned, ["city"], frequency="history_rows")
 
     # Sums of products lose precision far from zero, and a correlation ignores the shift.
     centred = scaled.withColumn(ROI, F.col(ROI) - scaled.agg(F.avg(ROI)).scalar())
-    moments = _resampled_moments(centred, resamples, blocks, seed)
+    moments = _resampled_moments(tuned.attach(centred, "left_semi"), resamples, seed)
     retuned = tuning.best_weights(moments, ["city", "resample"]).where(F.isnotnull("correlation"))
     tails = {"low": (1 - confidence) / 2, "high": (1 + confidence) / 2}
     # A city has at most `resamples` rows here.
@@ -90,7 +85,7 @@ def weight_intervals(
         ),
     )
     agreeing = F.filter("triples", lambda triple: triple == F.struct(*WEIGHTS))
-    return tuned.join(spread, "city", "left").select(
+    return tuned.table.join(spread, "city", "left").select(
         "city",
         "history_rows",
         "correlation",
