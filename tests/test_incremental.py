@@ -56,6 +56,19 @@ def test_only_a_fair_share_of_changes_brings_a_new_snapshot(spark, tmp_path):
     assert not any(folder in path for folder in superseded for path in table.read().inputFiles())
 
 
+def test_a_batch_of_one_key_opens_only_its_bucket(spark, tmp_path, settings):
+    table = KeyedTable(spark, str(tmp_path), "key long, value long", ["key"], bucket_by=["key"])
+    for step, buckets in enumerate(["8", "5"]):
+        settings({"spark.sql.shuffle.partitions": buckets})
+        table.upsert(spark.range(0, 1000, step + 1).selectExpr("id AS key", f"{step}L AS value"))
+    for key in (6, 7):
+        found = table.read(only=spark.range(1).selectExpr(f"int({key}) AS key"))
+        assert found.collect() == [(key, 1 - key % 2)]
+        assert len({Path(file).parent for file in found.inputFiles()}) == 2
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 13
+    assert table.read(only=spark.range(0).toDF("key")).inputFiles() == []
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key long, value long", ["key"])
     table.upsert(spark.range(2).selectExpr("id AS key", "id AS value"))

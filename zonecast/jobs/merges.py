@@ -1,6 +1,6 @@
 """Tables that are kept current by merging in one batch after another.
 
-Each merge reads only the stored rows that its batch touches and writes only what changes.
+Each merge opens only the buckets that its batch touches and writes only what changes.
 """
 
 from collections.abc import Iterator
@@ -58,6 +58,7 @@ class DeclarationRegister:
             f"{location}/current",
             f"{self._DECLARATION}, first_seen timestamp_ntz, last_seen timestamp_ntz",
             ANNOUNCEMENT,
+            bucket_by=ANNOUNCEMENT,
         )
         self.set_aside = KeyedTable(
             spark,
@@ -107,7 +108,7 @@ class CurrentMarket:
             "price_psf_current double, price_psf_12m_ago double, rental_yield double, "
             "rental_absorption double, search_volume double"
         )
-        self._table = KeyedTable(spark, location, schema, SOURCE_KEYS)
+        self._table = KeyedTable(spark, location, schema, SOURCE_KEYS, bucket_by=SOURCE_KEYS)
 
     @short_lived_scratch()
     def merge(self, pages: DataFrame) -> None:
@@ -142,7 +143,7 @@ class TierHistory:
             "city string, zone string, valid_from date, valid_to date, tier string, "
             "months_scored int, opening_score double"
         )
-        self._table = KeyedTable(spark, location, schema, [*ZONE, "valid_from"])
+        self._table = KeyedTable(spark, location, schema, [*ZONE, "valid_from"], bucket_by=ZONE)
 
     def merge(self, monthly_scores: DataFrame) -> None:
         """Merge whole months of zone scores: extend or close open runs, and open new ones."""
@@ -157,7 +158,7 @@ class TierHistory:
             F.lit(1).alias("months_scored"),
             F.col("zone_score").alias("opening_score"),
         )
-        open_runs = self.read().where(F.isnull("valid_to")).join(arrived, list(ZONE), "left_semi")
+        open_runs = self._table.read(only=arrived).where(F.isnull("valid_to"))
 
         timeline = Window.partitionBy(*ZONE).orderBy("valid_from")
         opens_run = ~F.col("tier").eqNullSafe(F.lag("tier").over(timeline))

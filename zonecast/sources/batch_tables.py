@@ -2,7 +2,8 @@
 
 A batch is written to a new folder and then published by an empty marker file. Readers follow only
 markers, so a writer that stops halfway changes nothing, and no file is ever rewritten or removed.
-A table takes one writer at a time.
+A table takes one writer at a time. If it has `bucket_by` columns, each folder is divided by their
+hash, and a reader that wants only some of their values opens only those buckets.
 """
 
 import uuid
@@ -12,19 +13,32 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zonecast.session import shuffle_partitions
 from zonecast.sources import files
 
 # Changes are folded into a new snapshot when they reach this share of the old one's bytes.
 _SNAPSHOT_SHARE = 0.25
 
 
+def _bucket_count(name: str) -> int:
+    """The number of buckets that a folder's name records; 0 if it has none."""
+    return int(name.partition("-of-")[2] or 0)
+
+
 class BatchTable:
     """A table to which each batch is appended exactly once."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        bucket_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.bucket_by = list(bucket_by)
 
     def last_batch_id(self) -> int:
         """The number of the newest published batch; -1 if there is none."""
@@ -36,9 +50,13 @@ class BatchTable:
         if batch_id > self.last_batch_id():
             self._publish(rows.select(*self.schema.names), batch_id, "rows")
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later batches don't change the returned frame."""
-        return self._read(self._published(), self.schema)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later batches don't change the returned frame.
+
+        With `only`, just the rows whose `bucket_by` values occur in that frame.
+        """
+        published = self._published()
+        return self._read(published, self.schema, only, self._wanted_buckets(published, only))
 
     def _published(self) -> list[str]:
         return files.list_names(self.spark, f"{self.location}/published")
@@ -46,14 +64,46 @@ class BatchTable:
     def _folder(self, name: str) -> str:
         return f"{self.location}/data/{name}"
 
+    def _bucket(self, count: int) -> Column:
+        keys = (F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*keys), count)
+
     def _publish(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         name = f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder(name))
+        writer = rows.write
+        if self.bucket_by:
+            count = shuffle_partitions(self.spark)
+            name = f"{name}-of-{count}"
+            bucketed = rows.withColumn("_bucket", self._bucket(count)).hint("rebalance", "_bucket")
+            writer = bucketed.write.partitionBy("_bucket")
+        writer.parquet(self._folder(name))
         files.create_marker(self.spark, f"{self.location}/published/{name}")
 
-    def _read(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*map(self._folder, names))
-        return rows if names else rows.limit(0)
+    def _wanted_buckets(self, names: Sequence[str], only: DataFrame | None) -> dict[int, list[int]]:
+        """For each number of buckets among the folders, those that the frame's rows fall into."""
+        counts = sorted(set(map(_bucket_count, names)) - {0})
+        if only is None or not counts:
+            return {}
+        return dict(zip(counts, only.agg(*map(F.collect_set, map(self._bucket, counts))).first()))
+
+    def _read(
+        self, names: Sequence[str], schema: StructType, only: DataFrame | None, wanted: dict
+    ) -> DataFrame:
+        paths = []
+        for name in names:
+            folder, buckets = self._folder(name), wanted.get(_bucket_count(name))
+            if buckets is None:
+                paths.append(folder)
+            elif buckets:
+                needed = {f"_bucket={bucket}" for bucket in buckets}
+                present = needed.intersection(files.list_names(self.spark, folder))
+                paths += [f"{folder}/{bucket}" for bucket in sorted(present)]
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        if not paths:
+            return rows.limit(0)
+        if only is None:
+            return rows
+        return rows.join(only.select(*self.bucket_by).distinct(), self.bucket_by, "left_semi")
 
 
 class KeyedTable(BatchTable):
@@ -72,8 +122,9 @@ class KeyedTable(BatchTable):
         schema: StructType | str,
         keys: Sequence[str],
         snapshot_every: int = 10,
+        bucket_by: Sequence[str] = (),
     ):
-        super().__init__(spark, location, schema)
+        super().__init__(spark, location, schema, bucket_by)
         self.keys = list(keys)
         self._snapshot_every = snapshot_every
 
@@ -96,14 +147,12 @@ class KeyedTable(BatchTable):
                 self._publish(self.read().hint("rebalance"), batch_id, "snapshot")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, just those whose key occurs in that frame."""
+        """The current rows; with `only`, just those whose `bucket_by` values occur there."""
         current = self._current()
         marked = StructType(list(self.schema)).add("_batch_id", "long").add("_removed", "boolean")
-        snapshot, changes = self._read(current[:1], self.schema), self._read(current[1:], marked)
-        if only is not None:
-            wanted = only.select(*self.keys).distinct()
-            snapshot = snapshot.join(wanted, self.keys, "left_semi")
-            changes = changes.join(wanted, self.keys, "left_semi")
+        wanted = self._wanted_buckets(current, only)
+        snapshot = self._read(current[:1], self.schema, only, wanted)
+        changes = self._read(current[1:], marked, only, wanted)
         recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch_id")))
         changed = changes.withColumn("_recency", recency).where("_recency = 1 AND NOT _removed")
         unchanged = snapshot.join(changes, self.keys, "left_anti")

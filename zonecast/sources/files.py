@@ -2,7 +2,7 @@
 
 import contextlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -47,7 +47,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    # One string brings all names across, where a loop would make several calls for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in joined.splitlines())
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -56,6 +59,15 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+@contextlib.contextmanager
+def marked_until_done(spark: SparkSession, marker: str) -> Iterator[None]:
+    """Create an empty file for the time of a block. If the block doesn't end well, it stays."""
+    file_system, path = _locate(spark, marker)
+    file_system.create(path, True).close()
+    yield
+    file_system.delete(path, False)
+
+
 def create_transient_folder(spark: SparkSession, prefix: str) -> tuple[str, Callable[[], None]]:
     """Create a folder with a new, unique name that goes away when the application ends.
 

@@ -35,7 +35,7 @@ def notice_records(notice_pages: DataFrame, location: str) -> StreamJob:
         "declaration struct<city: string, zone: string, lat: double, lon: double, "
         "declaration_type: string, announced_date: string, infra_impact_score: double>"
     )
-    table = KeyedTable(notice_pages.sparkSession, location, schema, ["url"])
+    table = KeyedTable(notice_pages.sparkSession, location, schema, ["url"], bucket_by=["url"])
 
     def revise(arrived: DataFrame, batch_id: int) -> None:
         known = table.read(only=arrived).select(*notices.NOTICE_KEYS, F.inline("pages"))
@@ -85,13 +85,13 @@ def source_health(pages: DataFrame, location: str) -> StreamJob:
     """
     spark, keys = pages.sparkSession, list(SOURCE_KEYS)
     fetches = pages.select(*keys, F.struct(*FETCH_ORDER).alias("at"), is_usable().alias("ok"))
-    failure_log = BatchTable(spark, f"{location}/failures", fetches.drop("ok").schema)
+    failure_log = BatchTable(spark, f"{location}/failures", fetches.drop("ok").schema, keys)
     fetch = "struct<fetched_at: timestamp_ntz, fetch_id: bigint>"
     schema = (
         "source_kind string, url string, fetches bigint, failures bigint, "
         f"last_good {fetch}, last_failure {fetch}, {_STREAK} bigint"
     )
-    table = KeyedTable(spark, location, schema, keys)
+    table = KeyedTable(spark, location, schema, keys, bucket_by=keys)
 
     def recount(arrived: DataFrame, batch_id: int) -> None:
         failed = arrived.where("NOT ok").drop("ok")
@@ -104,7 +104,7 @@ def source_health(pages: DataFrame, location: str) -> StreamJob:
         from_batch = totals.attach(failed).where("still_open IS NOT NULL")
         streaks = (
             from_batch.select(*keys, "at", "last_good")
-            .union(failure_log.read().join(unsettled, keys))
+            .union(failure_log.read(only=unsettled).join(unsettled, keys))
             .where("last_good IS NULL OR at > last_good")
             .groupBy(*keys)
             .count()
