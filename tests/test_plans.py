@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, largest_share, rows_of
+from tests.support import assert_same_rows, largest_share, rows_of, rows_shuffled_with
+from zonecast.operators.features import MunicipalLead
+from zonecast.operators.neighbours import settled_links
 from zonecast.plans import ordered, running
 from zonecast.plans.components import connected_components
 from zonecast.plans.hot_keys import estimated_counts, hot_keys, split_by_heat
@@ -68,6 +70,20 @@ def test_salted_lookup_spreads_exact_copies(skewed, as_if_large, frequency):
     assert largest_share(Lookup(counts, ["key"], frequency).attach(copies)) < 0.3
 
 
+def test_the_zones_of_a_large_city_are_spread(skewed, as_if_large):
+    zones = skewed.selectExpr("string(key) AS city", "string(id) AS zone")
+    works = zones.selectExpr("*", "50D AS infra_impact_score", "18D AS lat", "73D AS lon")
+    assert largest_share(MunicipalLead.of(works).join(zones)) < 0.3
+
+
+def test_links_to_a_crowded_place_are_spread_and_stay_put(skewed, as_if_large):
+    links = stage(skewed.selectExpr("id AS probe_id", "key AS part_id"))
+    with settled_links(links) as deliver:
+        delivered = deliver(skewed.sparkSession.range(301).toDF("part_id"))
+        assert delivered.count() == 12_000 and largest_share(delivered) < 0.3
+        assert rows_shuffled_with(delivered, "probe_id") == 0
+
+
 def test_sifted_joins_equal_plain_ones(spark, skewed, as_if_large):
     rows = skewed.withColumn("id", F.expr("nullif(id, 7)"))
     table = spark.range(0, 20_000, 7)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.formula import LEAD, MARKET_SIGNALS
 from zonecast.functions.numbers import clamp, ratio_or_zero, steady_mean
 from zonecast.plans.lookup import Lookup
-from zonecast.plans.staging import concurrently
+from zonecast.plans.staging import concurrently, stage
 
 ZONE = ("city", "zone")
 
@@ -93,12 +93,16 @@ class MunicipalLead:
         return cls(zones, cities, scope)
 
     def join(self, zones: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-        """Add the lead and position to a table with one row per zone, in which no zone is hot.
+        """Add the lead and position to a table with one row per zone, in which only cities are hot.
 
         Zones of a city without any declaration are dropped, or get nulls.
         """
-        own = zones.join(self.zones, [*self.scope, *ZONE], "left")
-        both = own.join(self.cities, [*self.scope, "city"], "left" if keep_unmatched else "inner")
+        own, cities = concurrently(
+            zones.sparkSession,
+            lambda: stage(zones.join(self.zones, [*self.scope, *ZONE], "left")),
+            lambda: Lookup(self.cities, [*self.scope, "city"]),
+        )
+        both = cities.attach(own, "left" if keep_unmatched else "inner")
         return _zone_else_city(both)
 
 

@@ -1,7 +1,10 @@
 """What lies around each zone, by the great-circle distance between `median_positions`."""
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +13,11 @@ from zonecast.functions.numbers import clamp, steady_mean, sum_where
 from zonecast.operators.features import ZONE
 from zonecast.operators.positions import is_located, km_from_zone, median_positions
 from zonecast.plans.components import connected_components
+from zonecast.plans.hot_keys import copied, estimated_counts, hot_keys, salted
 from zonecast.plans.lookup import Lookup, SingleRow
 from zonecast.plans.proximity import Neighbourhoods, neighbourhoods, totals_within
 from zonecast.plans.staging import concurrently, stage
+from zonecast.session import shuffle_partitions
 
 NEIGHBOUR_KM = 2.0
 
@@ -96,13 +101,34 @@ def _chebyshev_steps(tolerance: float) -> list[float]:
     return [1 / (1 + math.cos(math.pi * (k + 0.5) / passes) / 2) for k in range(passes)]
 
 
-def _smoothing_pass(around: Neighbourhoods, estimate: DataFrame, step: float) -> DataFrame:
+@contextmanager
+def settled_links(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins values per `part_id` to stored links, which are shuffled only once.
+
+    A part that very many zones reach is salted. The sorted links stay on the executors' disks, and
+    what a lost executor held is made again from the stored table.
+    """
+    hot = hot_keys(estimated_counts(links, ["part_id"]))
+    keys = ["part_id"] if hot is None else ["part_id", "_salt"]
+    dealt = salted(links, hot, ["part_id"], by=F.hash("probe_id"))
+    dealt = dealt.repartition(shuffle_partitions(links.sparkSession), *keys)
+    dealt = dealt.sortWithinPartitions(*keys).persist(StorageLevel.DISK_ONLY)
+    try:
+        dealt.count()
+        yield lambda parts: dealt.join(copied(parts, hot, ["part_id"]), keys)
+    finally:
+        dealt.unpersist()
+
+
+def _smoothing_pass(
+    around: Neighbourhoods, deliver: Callable, estimate: DataFrame, step: float
+) -> DataFrame:
     """Move each zone's `lead` by `step` times its distance from what its equation asks for."""
     values = estimate.selectExpr("id", "lead", "1L AS zones")
     parts = around.part_values(values, {"lead": F.sum, "zones": F.sum})
     # A zone lies within its own reach, so its link to itself takes it out of the sums again.
     totals = (
-        around.reach.join(parts, "part_id")
+        deliver(parts)
         .groupBy("probe_id")
         .agg(
             F.expr("max(own_lead) AS own_lead"),
@@ -137,10 +163,11 @@ def lead_spillover(
     passes_per_stage = _CHAINED_PASSES if around.members is None else 1
     steps = _chebyshev_steps(tolerance)
     estimate = zones.selectExpr("id", "own_lead AS lead")
-    for number, step in enumerate(steps, 1):
-        estimate = _smoothing_pass(around, estimate, step)
-        if number % passes_per_stage == 0 or number == len(steps):
-            estimate = stage(estimate)
+    with settled_links(links) as deliver:
+        for number, step in enumerate(steps, 1):
+            estimate = _smoothing_pass(around, deliver, estimate, step)
+            if number % passes_per_stage == 0 or number == len(steps):
+                estimate = stage(estimate)
 
     extremes = SingleRow(zones.selectExpr("min(own_lead) AS lowest", "max(own_lead) AS highest"))
     smoothed = clamp(F.col("lead"), F.col("lowest"), F.col("highest")).alias("smoothed_lead")

@@ -140,7 +140,7 @@ def neighbourhoods(
         if crowded.table.isEmpty():
             break
         met = crowded.attach(visits)
-        reach.append(site_by_site(visits, crowded.attach(sites, "left_anti")))
+        reach.append(site_by_site(*(crowded.attach(rows, "left_anti") for rows in (visits, sites))))
         reach.append(met.where(box_in_reach).select("probe_id", "part_id", *totals))
         members.append(crowded.attach(sites, columns=["part_id"]).select("part_id", "site_id"))
 
