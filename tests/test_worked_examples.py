@@ -1,4 +1,7 @@
-"""Small examples with results that were worked out apart from this code. All input is made up."""
+"""Small examples with results that were worked out apart from this code.
+
+The three sample tables below are given sample data. All other input is made up for the tests.
+"""
 
 from datetime import datetime
 
