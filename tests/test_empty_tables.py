@@ -11,7 +11,13 @@ from zonecast.jobs.ingestion import EmptyDatasetError
 from zonecast.queries import sql
 from zonecast.queries.catalog import QUERIES
 
-INGESTING = ("ingestion_run", "ingest_and_score_run", "monthly_refresh_run")
+INGESTING = (
+    "ingestion_run",
+    "ingest_and_score_run",
+    "monthly_refresh_run",
+    "ingested_csv_handoff",
+    "portal_profile_ingestion",
+)
 GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 
 

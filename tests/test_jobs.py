@@ -11,19 +11,30 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, pick, rows_of, sql_rows, table_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    largest_share,
+    pick,
+    rows_of,
+    rows_shuffled_with,
+    sql_rows,
+    table_rows,
+    write_tables,
+)
 from zonecast import cli
-from zonecast.functions.formula import SCORE, WEIGHTS
-from zonecast.jobs import workspaces
+from zonecast.functions.formula import COMPONENTS, ROI, SCORE, WEIGHTS
+from zonecast.jobs import ingestion, training, workspaces
 from zonecast.jobs.dashboard import build_dashboard
-from zonecast.jobs.ingestion import EmptyDatasetError, run_ingestion
+from zonecast.jobs.ingestion import EmptyDatasetError, UnfinishedWriteError, run_ingestion
 from zonecast.jobs.locations import Locations
 from zonecast.jobs.reporting import run_quarantine
 from zonecast.jobs.scoring import run_backfill, run_monthly_refresh, run_scoring, run_tuning
+from zonecast.plans.lookup import Lookup
 from zonecast.queries.catalog import QUERIES
-from zonecast.sources.datasets import MissingColumnsError
+from zonecast.queries.data_folder import DataFolder
+from zonecast.sources.datasets import MARKET, MissingColumnsError, load_market, load_municipal
 from zonecast.sources.scores import SCORE_COLUMNS, read_scores, write_scores
-from zonecast.sources.tables import table_location
+from zonecast.sources.tables import read_rows, table_location
 from zonecast.sources.weights import parse_weights, read_weights, save_weights
 
 MUNICIPAL_CSV = """zone,lat,lon,declaration_type,announced_date,infra_impact_score
@@ -99,6 +110,56 @@ def test_scoring_publishes_the_ranking(spark, example):
     assert (east["municipal_lead_raw"], east["lat"], east["lon"]) == ("80.0", "10.0", "70.0")
 
 
+def test_the_summary_holds_every_scored_row(spark, awkward):
+    scores = rows_of(run_scoring(spark, awkward))
+    summary = spark.read.parquet(awkward.score_summary)
+    assert len(scores) > 20
+    assert_same_rows(summary, pick(scores, ["city", "zone", SCORE, "hotspot_tier"]))
+
+
+@pytest.mark.parametrize("note", ['"a, ""b"""', '5" pipe', '"two\nlines"'])
+def test_one_csv_file_is_typed_by_many_tasks(spark, tmp_path, settings, note):
+    settings({"spark.sql.files.maxPartitionBytes": "8k"})
+    header = ",".join(["zone", *MARKET.numbers, "note"])
+    text = "".join([f"{header}\n", *(f"Z{n},{n},1,1,1,1,1,{note}\n" for n in range(2000))])
+    market = load_market(read_rows(spark, write(tmp_path / "large.csv", text)))
+    assert largest_share(market) < 0.3
+    ((cell,),) = csv.reader([note])
+    assert sorted(market.select("listing_density", "note").collect()) == [
+        (n, cell) for n in range(2000)
+    ]
+
+
+@pytest.mark.parametrize("last_cell", ["x", '"x\r\ny"'])
+def test_the_first_exact_name_in_a_csv_header_counts(spark, tmp_path, last_cell):
+    header = ",".join(["\ufeffzone", "City", "zone", "city", "", *MARKET.numbers, "city"])
+    text = f"{header}\r\nNorth,Wrong,Wrong,Pune,,1,1,1,1,1,1,{last_cell}\r\n"
+    market = load_market(read_rows(spark, write(tmp_path / "twice.csv", text)))
+    assert market.select("city", "zone").collect() == [("Pune", "North")]
+
+
+def test_ingested_tables_survive_as_csv(spark, awkward_dir, tmp_path):
+    configs = table_rows(awkward_dir, "source_configs")
+    city = ' "Pu\\"né,\r\n\r\n '
+    configs[0]["config_json"] = configs[0]["config_json"].replace('"Pune"', json.dumps(city))
+    landed = {name: table_rows(awkward_dir, name) for name in ("portal_pages", "notice_pages")}
+    data = write_tables(tmp_path / "data", source_configs=configs, **landed)
+    usual = Locations.under(data, str(tmp_path))
+    as_csv = replace(
+        usual, ingested_municipal=f"{tmp_path}/works.csv", ingested_market=f"{tmp_path}/market.csv"
+    )
+    expected = rows_of(run_scoring(spark, usual, ingest=True))
+    assert city in {row["city"] for row in expected}
+    assert_same_rows(run_scoring(spark, as_csv, ingest=True), expected)
+
+    handed = QUERIES["ingested_csv_handoff"](spark, data)
+    for name, load in (("municipal", load_municipal), ("market", load_market)):
+        stored = load(spark.read.parquet(getattr(usual, f"ingested_{name}"))).drop("portal")
+        own = handed.where(F.col("dataset") == name).select(*stored.columns)
+        assert own.dtypes == stored.dtypes
+        assert_same_rows(own, rows_of(stored), tolerance=0)
+
+
 def test_tuned_weights_are_saved_and_reused(spark, example):
     assert by_zone(run_scoring(spark, example, tune=True)) == TUNED_SCORES
     assert json.loads(Path(example.weights).read_text()) == {
@@ -206,12 +267,69 @@ def test_dashboard_scores_only_when_nothing_is_stored(spark, example):
 
 def test_dashboard_ranks_every_row(spark, data_dir, tmp_path):
     scores = sql_rows(data_dir, "score_run")
-    scores.sort(key=lambda row: (-row[SCORE], row["city"], row["zone"]))
+    order = ["city", "zone", "listing_density", "rental_absorption", "search_volume"]
+    order += ["undervaluation_raw", "pricing_velocity"]
+    scores.sort(key=lambda row: (-row[SCORE], *map(row.get, order)))
     for place, row in enumerate(scores, 1):
         red, green = int(255 * (row[SCORE] / 100)), int(180 * (1 - row[SCORE] / 100))
         row.update(place=place, radius=row[SCORE] * 65, color_r=red, color_g=green, color_b=70)
-    ranking = build_dashboard(spark, Locations.under(data_dir, str(tmp_path))).ranking
-    assert_same_rows(ranking, pick(scores, ranking.columns))
+    dashboard = build_dashboard(spark, Locations.under(data_dir, str(tmp_path)))
+    assert_same_rows(dashboard.ranking, pick(scores, dashboard.ranking.columns))
+    assert_same_rows(dashboard.detail, pick(scores, ["place", *SCORE_COLUMNS]))
+
+
+@pytest.fixture
+def query_outputs(monkeypatch, awkward) -> Locations:
+    """Make the queries write where a test can look."""
+    monkeypatch.setattr(DataFolder, "trial_locations", lambda _: awkward)
+    return awkward
+
+
+def test_the_dashboard_query_stores_centre_and_top_five(spark, awkward_dir, query_outputs):
+    ranking = QUERIES["dashboard_run"](spark, awkward_dir).toPandas().sort_values("place")
+    centre, top = (spark.read.parquet(f"{query_outputs.dashboard}/{n}") for n in ("centre", "top"))
+    assert centre.collect() == [pytest.approx((ranking.lat.mean(), ranking.lon.mean()))]
+    assert [(row.place, row[SCORE]) for row in top.collect()] == list(
+        zip(range(1, 6), ranking[SCORE])
+    )
+
+
+def test_rejected_market_files_are_reported(spark, tmp_path, query_outputs):
+    texts = [MARKET_CSV, MARKET_CSV.replace("zone", "Zone").replace("rental_yield", "yield")]
+    place = {"workspace_id": 7, "folder": "sample", "dataset": "market"}
+    rows = [place | {"file_id": number, "csv_text": text} for number, text in enumerate(texts)]
+    data = write_tables(tmp_path / "data", csv_files=rows)
+    QUERIES["csv_market_rows"](spark, data)
+    rejected = spark.read.parquet(f"{query_outputs.reports}/rejected_market_files")
+    assert rejected.collect() == [(1, 7, "sample", "market", "rental_yield, zone")]
+    QUERIES["csv_input_choice"](spark, data)
+    unused = spark.read.parquet(f"{query_outputs.reports}/unused_input_files")
+    assert unused.collect() == [(1, 7, "sample", "market", 0)]
+
+
+def test_models_store_all_predictions_with_their_errors(spark, small_dir, tmp_path):
+    locations = Locations.under(small_dir, str(tmp_path))
+
+    def stored(job, name: str):
+        returned = rows_of(job(spark, locations))
+        table = spark.read.parquet(f"{locations.predictions}/{name}")
+        assert len(returned) > 20
+        assert_same_rows(table, returned)
+        return table.toPandas()
+
+    def reported(name: str):
+        return pytest.approx(spark.read.parquet(f"{locations.reports}/{name}").first().error)
+
+    returns = stored(training.run_roi_forecast, "roi_forecast")
+    squares = (returns.predicted_roi - returns[ROI]) ** 2
+    assert squares.mean() ** 0.5 == reported("roi_forecast_rmse")
+    prices = stored(training.run_fair_prices, "fair_prices")
+    errors = (prices.fair_psf / prices.price_psf_current - 1).abs()
+    assert errors.quantile(0.5, "lower") == reported("fair_price_median_error")
+    segments = stored(training.run_segmentation, "zone_segments").groupby("segment")
+    profiles = segments[list(COMPONENTS)].mean().assign(zones=segments.size()).reset_index()
+    stored_profiles = spark.read.parquet(f"{locations.models}/zone_segments")
+    assert_same_rows(stored_profiles, profiles.to_dict("records"))
 
 
 def test_ingestion_needs_its_configs(spark, example):
@@ -239,6 +357,35 @@ def test_a_refresh_repairs_any_earlier_state_and_a_failed_one_changes_nothing(
     assert snapshot(tmp_path / "out") == stored
 
 
+def test_a_refresh_never_falls_back_on_earlier_weights(spark, awkward, tmp_path):
+    write(Path(awkward.weights), '{"default": {"municipal": 1, "demand": 0, "undervaluation": 0}}')
+    stored = snapshot(tmp_path / "out")
+    with pytest.raises(FileNotFoundError, match="No historical data"):
+        run_monthly_refresh(spark, replace(awkward, history=str(tmp_path / "none")))
+    assert snapshot(tmp_path / "out") == stored
+
+
+def test_a_stopped_ingestion_is_never_scored(spark, awkward, monkeypatch):
+    def stop_at_market(rows, location):
+        if location == awkward.ingested_market:
+            raise InterruptedError
+        rows.write.parquet(location)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ingestion, "write_rows", stop_at_market)
+        run_ingestion(spark, awkward)
+    with pytest.raises(UnfinishedWriteError):
+        run_scoring(spark, awkward)
+    assert not Path(awkward.scores).exists()
+    assert run_scoring(spark, awkward, ingest=True).count()
+
+
+def test_a_folder_without_its_success_mark_is_refused(spark, example, tmp_path):
+    write(tmp_path / "half.csv" / "part-0.csv", MARKET_CSV)
+    with pytest.raises(UnfinishedWriteError):
+        run_scoring(spark, replace(example, ingested_market=str(tmp_path / "half.csv")))
+
+
 def test_rerunning_a_month_replaces_only_that_month(spark, awkward):
     everything = rows_of(run_backfill(spark, awkward))
     before = snapshot(Path(awkward.monthly_scores))
@@ -284,6 +431,7 @@ def test_workspaces_get_their_own_outputs_and_bad_ones_are_reported(spark, tmp_p
         (2, "ingested", "market", MARKET_CSV.replace("zone", "area")),
         (1, "historical", "historical", HISTORY_CSV),
         (3, "historical", "historical", HISTORY_CSV.replace("zone", "area")),
+        (1, "historical", "historical", HISTORY_CSV.replace(",15", ",-15")),
     )
     workspaces.run_workspace_scoring(spark, locations)
     (folder,) = Path(locations.workspace_scores).glob("workspace_id=*")
@@ -299,6 +447,16 @@ def test_workspaces_get_their_own_outputs_and_bad_ones_are_reported(spark, tmp_p
     assert stored.collect() == [(1, "default", 0.8, 0.1, 0.1)]
     rejected = spark.read.parquet(f"{locations.reports}/rejected_history_files")
     assert rejected.select("workspace_id", "missing_columns").collect() == [(3, "zone")]
+    unused = spark.read.parquet(f"{locations.reports}/unused_history_files")
+    assert unused.select("file_id", "chosen_file_id").collect() == [(7, 5)]
+
+
+def test_workspace_files_are_never_shuffled(spark, tmp_path, as_if_large):
+    rows = [{"file_id": n, "dataset": "market", "csv_text": MARKET_CSV} for n in range(500)]
+    files = spark.read.parquet(table_location(write_tables(tmp_path, csv_files=rows), "csv_files"))
+    chosen = Lookup(spark.range(0, 500, 10).toDF("file_id"), ["file_id"])
+    records = workspaces.chosen_records(files, chosen, MARKET)
+    assert rows_shuffled_with(records, "csv_text") == 0 and records.count() == 150
 
 
 def test_command_line_scores_and_explains_failures(spark, example, tmp_path, capsys):

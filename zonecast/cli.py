@@ -43,6 +43,7 @@ _JOBS: dict[str, Callable[..., DataFrame]] = {
     "backfill": scoring.run_backfill,
     "score-workspaces": workspaces.run_workspace_scoring,
     "tune-workspaces": workspaces.run_workspace_tuning,
+    "refresh-workspaces": workspaces.run_workspace_refresh,
     "quarantine": reporting.run_quarantine,
     "forecast": training.run_roi_forecast,
     "fair-prices": training.run_fair_prices,
@@ -56,6 +57,7 @@ _INPUT_ERRORS = (
     NotADirectoryError,
     MissingColumnsError,
     ingestion.EmptyDatasetError,
+    ingestion.UnfinishedWriteError,
 )
 _LOCATION_NAMES = [field.name for field in dataclasses.fields(Locations)]
 
@@ -129,7 +131,7 @@ def _run(spark: SparkSession, command: str, data: str, output: str, **options) -
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and show the first rows of its result."""
+    """Run one command, which stores its whole result, and show a preview of that."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
@@ -138,7 +140,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zonecast").setLevel(logging.INFO)
     try:
-        _run(build_session(), **vars(arguments)).show(truncate=40)
+        result = _run(build_session(), **vars(arguments))
+        sys.stdout.write("Preview of the stored result:\n")
+        result.show(truncate=40)
     except _INPUT_ERRORS as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     except AnalysisException as error:

@@ -1,6 +1,7 @@
 """The data behind the hotspot dashboard. Drawing it is left to whatever front end reads it."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,38 +10,48 @@ from zonecast.functions.formula import SCORE
 from zonecast.jobs.locations import Locations
 from zonecast.jobs.scoring import run_scoring
 from zonecast.operators import reports
-from zonecast.sources.scores import PROJECTIONS, read_scores, scores_exist
+from zonecast.plans.staging import concurrently, stage
+from zonecast.sources.scores import PROJECTIONS, SCORE_COLUMNS, read_scores, scores_exist
 from zonecast.sources.tables import replace_table
 
 _SHOWN = ("city", "zone", "lat", "lon", SCORE, "hotspot_tier", *PROJECTIONS)
+# Rows of one zone and score that also agree in these are copies.
+_TIE_BREAKS = (
+    "listing_density",
+    "rental_absorption",
+    "search_volume",
+    "undervaluation_raw",
+    "pricing_velocity",
+)
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """All rows with their place and map marker, where to centre the map, and the best rows."""
+    """All rows with their map markers, all rows in full, the map's centre and the best rows."""
 
     ranking: DataFrame
+    detail: DataFrame
     centre: DataFrame
     top: DataFrame
 
 
 def build_dashboard(spark: SparkSession, locations: Locations, top: int = 5) -> Dashboard:
-    """Build the dashboard from the stored scores. Scoring runs first only if there are none."""
+    """Store the dashboard's tables and return them. Scoring runs first only if it never has."""
     if not scores_exist(spark, locations.scores):
         run_scoring(spark, locations)
-    placed = reports.ranking(read_scores(spark, locations.scores).select(*_SHOWN))
-    return Dashboard(
-        ranking=reports.with_markers(placed.select("place", *_SHOWN)),
-        centre=placed.agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon")),
-        top=placed.where(F.col("place") <= top)
-        .select("place", "city", "zone", SCORE, "hotspot_tier")
-        .orderBy("place"),
-    )
+    placed = reports.ranking(stage(read_scores(spark, locations.scores)), _TIE_BREAKS)
+    best = placed.orderBy("place").limit(top)
+    tables = {
+        "ranking": reports.with_markers(placed.select("place", *_SHOWN)),
+        "detail": placed.select("place", *SCORE_COLUMNS),
+        "centre": placed.agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon")),
+        "top": best.select("place", "city", "zone", SCORE, "hotspot_tier"),
+    }
+    folder = locations.dashboard
+    stores = (partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return Dashboard(*concurrently(spark, *stores))
 
 
 def run_dashboard(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Store the dashboard's three tables and return the top rows."""
-    dashboard = build_dashboard(spark, locations)
-    for name, table in vars(dashboard).items():
-        replace_table(table, f"{locations.dashboard}/{name}")
-    return dashboard.top
+    """Store the dashboard's four tables and return the top rows."""
+    return build_dashboard(spark, locations).top

@@ -8,14 +8,42 @@ from zonecast.extraction.portals import PORTALS, Portals
 from zonecast.jobs.locations import Locations
 from zonecast.jobs.reporting import report_skipped
 from zonecast.plans.staging import concurrently
+from zonecast.sources import files
 from zonecast.sources.configs import invalid_configs, read_configs, source_kinds
-from zonecast.sources.tables import read_landed_if_any, replace_table
+from zonecast.sources.tables import read_landed_if_any, read_rows, write_rows
+
+_KEY_TYPES = {"workspace_id": "bigint", "list_no": "int", "record_no": "int"}
 
 
 class EmptyDatasetError(RuntimeError):
     """No configured source gave any record for a dataset."""
 
 
+class UnfinishedWriteError(RuntimeError):
+    """An ingested table is being written, or its ingestion was stopped."""
+
+
+def _unfinished_marker(location: str) -> str:
+    return f"{location.rstrip('/')}.unfinished"
+
+
+def read_ingested(spark: SparkSession, location: str) -> DataFrame | None:
+    """An ingested table, yet to be checked by a loader; None if there is none.
+
+    It is refused until both tables of its ingestion are complete, so that neither a part of a table
+    nor tables of different runs are ever scored.
+    """
+    exists = files.exists(spark, location)
+    is_whole = files.is_file(spark, location) or files.exists(spark, f"{location}/_SUCCESS")
+    if files.exists(spark, _unfinished_marker(location)) or (exists and not is_whole):
+        raise UnfinishedWriteError(f"The table at {location} is unfinished; ingest again")
+    if not exists:
+        return None
+    rows = read_rows(spark, location)
+    keys = _KEY_TYPES.keys() & rows.columns
+    return rows.withColumns({name: F.col(name).try_cast(_KEY_TYPES[name]) for name in keys})
+
+
 def run_ingestion(
     spark: SparkSession, locations: Locations, portals: Portals = PORTALS
 ) -> DataFrame:
@@ -39,12 +67,18 @@ def run_ingestion(
             f"({invalid_configs(configs).count()} configs are not JSON objects)"
         )
 
-    municipal, market, _ = concurrently(
-        spark,
-        lambda: replace_table(municipal, locations.ingested_municipal),
-        lambda: replace_table(market, locations.ingested_market),
-        lambda: report_skipped(invalid_configs(configs), locations, "invalid_configs"),
-    )
+    with (
+        files.marked_until_done(spark, _unfinished_marker(locations.ingested_municipal)),
+        files.marked_until_done(spark, _unfinished_marker(locations.ingested_market)),
+    ):
+        concurrently(
+            spark,
+            lambda: write_rows(municipal, locations.ingested_municipal),
+            lambda: write_rows(market, locations.ingested_market),
+            lambda: report_skipped(invalid_configs(configs), locations, "invalid_configs"),
+        )
+    municipal = read_ingested(spark, locations.ingested_municipal)
+    market = read_ingested(spark, locations.ingested_market)
     return _row_counts(ingest.Tables(sources, municipal, market), portals)
 
 

@@ -20,18 +20,21 @@ class Locations:
     csv_files: str
     weight_versions: str
 
-    # What the jobs store.
+    # What the jobs store. The first two are written as CSV if their names end in '.csv'.
     ingested_municipal: str
     ingested_market: str
     weights: str
     scores: str
+    score_summary: str
     dashboard: str
     monthly_scores: str
     workspace_scores: str
     workspace_weights: str
+    workspace_refresh: str
     merged: str
     streams: str
     models: str
+    predictions: str
     reports: str
 
     @classmethod
@@ -51,12 +54,15 @@ class Locations:
             ingested_market=f"{output_dir}/ingested/market",
             weights=f"{output_dir}/weights.json",
             scores=f"{output_dir}/scores.csv",
+            score_summary=f"{output_dir}/score_summary",
             dashboard=f"{output_dir}/dashboard",
             monthly_scores=f"{output_dir}/monthly_scores",
             workspace_scores=f"{output_dir}/workspaces/scores",
             workspace_weights=f"{output_dir}/workspaces/weights",
+            workspace_refresh=f"{output_dir}/workspaces/refreshed",
             merged=f"{output_dir}/merged",
             streams=f"{output_dir}/streams",
             models=f"{output_dir}/models",
+            predictions=f"{output_dir}/predictions",
             reports=f"{output_dir}/reports",
         )

@@ -11,30 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.extraction.ingest import RECORD_KEYS
+from zonecast.extraction.portals import PORTALS, Portals
 from zonecast.functions.formula import SCORE
-from zonecast.jobs.ingestion import run_ingestion
+from zonecast.jobs.ingestion import read_ingested, run_ingestion
 from zonecast.jobs.locations import Locations
-from zonecast.operators.features import ZONE
+from zonecast.operators.features import ZONE, market_zones
 from zonecast.operators.monthly import MONTH, monthly_scores, monthly_zone_scores
-from zonecast.operators.scoring import score_market, with_projections
+from zonecast.operators.scoring import row_components, weighted_lead, with_projections, with_score
 from zonecast.operators.tuning import GRID_STEP, MIN_HISTORY_ROWS, tune_weights
+from zonecast.plans.ordered import sorted_evenly
 from zonecast.plans.staging import concurrently, stage
 from zonecast.sources import files
 from zonecast.sources.datasets import HISTORY, MARKET, MUNICIPAL, Dataset, usable_rows
 from zonecast.sources.scores import SCORE_COLUMNS, write_scores
-from zonecast.sources.tables import read_landed_if_any, read_rows
+from zonecast.sources.tables import read_landed_if_any, read_rows, replace_table
 from zonecast.sources.weights import newest_weights, read_weights, save_weights
 
 logger = logging.getLogger(__name__)
 
 
-def _load(spark: SparkSession, dataset: Dataset, *choices: str) -> DataFrame:
-    """The usable rows at the first of the locations that exists."""
-    for location in choices:
-        if files.exists(spark, location):
-            logger.info("Reading the %s data from %s", dataset.name, location)
-            return usable_rows(read_rows(spark, location), dataset)
-    raise FileNotFoundError(f"No {dataset.name} data at {' or '.join(choices)}")
+def _load(
+    spark: SparkSession, dataset: Dataset, location: str, ingested: str | None = None
+) -> DataFrame:
+    """The usable rows of the ingested table if there is one, else those at the location."""
+    if ingested and (rows := read_ingested(spark, ingested)) is not None:
+        location = ingested
+    elif files.exists(spark, location):
+        rows = read_rows(spark, location)
+    else:
+        places = " or ".join(filter(None, [ingested, location]))
+        raise FileNotFoundError(f"No {dataset.name} data at {places}")
+    logger.info("Reading the %s data from %s", dataset.name, location)
+    return usable_rows(rows, dataset)
 
 
 def saved_weights(spark: SparkSession, locations: Locations) -> DataFrame:
@@ -62,43 +70,56 @@ def run_scoring(
     ingest: bool = False,
     tune: bool = False,
     min_span: float = 0.0,
+    portals: Portals = PORTALS,
 ) -> DataFrame:
     """Score, project and publish the ranking. Returns its rows with the ids that the input had.
 
     Each input is the ingested table if that exists, else the sample. `ingest` renews the ingested
     tables first. `tune` learns new weights, unless there is no history to learn from. For
-    `min_span`, see `score_market`. The command line prints the rows' `score_summary`.
+    `min_span`, see `score_market`. The rows' `score_summary` is stored as well.
     """
     if ingest:
-        run_ingestion(spark, locations)
-    municipal = _load(spark, MUNICIPAL, locations.ingested_municipal, locations.sample_municipal)
-    market = _load(spark, MARKET, locations.ingested_market, locations.sample_market)
+        run_ingestion(spark, locations, portals)
+    municipal = _load(spark, MUNICIPAL, locations.sample_municipal, locations.ingested_municipal)
+    market = _load(spark, MARKET, locations.sample_market, locations.ingested_market)
 
     if tune and not files.exists(spark, locations.history):
         logger.warning("No history at %s; keeping the saved weights", locations.history)
         tune = False
 
     ids = [name for name in (MARKET.record_id, *RECORD_KEYS) if name in market.columns]
-    # Bounds, sorting and the caller each read the market rows, so they are typed only once.
-    typed, weights = concurrently(
+    zones, weights = concurrently(
         spark,
-        lambda: stage(market.select(*ids, *ZONE, *MARKET.numbers)),
+        lambda: stage(market_zones(market)),
         lambda: run_tuning(spark, locations) if tune else stage(saved_weights(spark, locations)),
     )
-    scored = score_market(typed, municipal, weights, min_span=min_span)
-    scores = with_projections(scored).select(*ids, *SCORE_COLUMNS)
-    write_scores(scores, locations.scores)
+    profiles = weighted_lead(municipal, weights).join(zones)
+    scored = with_score(row_components(market, profiles, min_span=min_span))
+    # The ranking, its summary and the caller all read the scored rows, which are computed once.
+    scores = stage(with_projections(scored).select(*ids, *SCORE_COLUMNS))
+    concurrently(
+        spark,
+        lambda: write_scores(scores, locations.scores),
+        lambda: replace_table(score_summary(scores), locations.score_summary),
+    )
     return scores
 
 
 def score_summary(scores: DataFrame) -> DataFrame:
-    """The ranking in brief, in its published order."""
-    return scores.select(*ZONE, SCORE, "hotspot_tier").orderBy("city", F.desc(SCORE), "zone")
+    """Every row of the ranking in brief, in its published order."""
+    brief = scores.select(*ZONE, SCORE, "hotspot_tier")
+    return sorted_evenly(brief, ["city", F.desc(SCORE), "zone"])
 
 
-def run_monthly_refresh(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Ingest, retune and rescore once, for a scheduler to start on the first of each month."""
-    scores = run_scoring(spark, locations, ingest=True, tune=True)
+def run_monthly_refresh(
+    spark: SparkSession, locations: Locations, portals: Portals = PORTALS
+) -> DataFrame:
+    """Ingest, retune and rescore once, for a scheduler to start on the first of each month.
+
+    Earlier weights never stand in for new ones, so without a usable history nothing is written.
+    """
+    _load(spark, HISTORY, locations.history)
+    scores = run_scoring(spark, locations, ingest=True, tune=True, portals=portals)
     logger.info("Refresh complete: %d rows scored", scores.count())
     return scores
 

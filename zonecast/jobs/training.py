@@ -1,4 +1,4 @@
-"""Fit the models, store what they learned and report how well they do on the latest data."""
+"""Fit the models, store what they learned and predicted, and report their errors."""
 
 import logging
 
@@ -28,6 +28,7 @@ def run_roi_forecast(spark: SparkSession, locations: Locations) -> DataFrame:
     location = f"{locations.models}/roi_forecast"
     replace_table(roi_forecast.fit(training), location)
     predictions = roi_forecast.predict(test, roi_forecast.read_model(spark, location))
+    predictions = replace_table(predictions, f"{locations.predictions}/roi_forecast")
     error = roi_forecast.root_mean_squared_error(predictions)
     _report_error(spark, locations, "roi_forecast_rmse", error)
     return predictions
@@ -38,15 +39,17 @@ def run_fair_prices(spark: SparkSession, locations: Locations) -> DataFrame:
     market = load_market(read_rows(spark, locations.sample_market))
     training, test = fair_prices.hold_out_latest(market)
     predictions = fair_prices.fit(training).predict(test)
+    predictions = replace_table(predictions, f"{locations.predictions}/fair_prices")
     error = fair_prices.median_relative_error(predictions)
     _report_error(spark, locations, "fair_price_median_error", error)
     return predictions
 
 
 def run_segmentation(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Segment the zones, store each segment's profile and return the zones."""
+    """Store each zone's segment and each segment's profile, and return the zones."""
     market = usable_rows(read_rows(spark, locations.sample_market), MARKET)
     municipal = usable_rows(read_rows(spark, locations.sample_municipal), MUNICIPAL)
     segmented = segments.segment_zones(zone_components(market, municipal))
+    segmented = replace_table(segmented, f"{locations.predictions}/zone_segments")
     replace_table(segments.segment_profiles(segmented), f"{locations.models}/zone_segments")
     return segmented

@@ -1,25 +1,43 @@
-"""Score and tune all workspaces in one job, each from its own CSV files and apart from the rest."""
+"""Score, tune or refresh all workspaces in one job, each apart from the rest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonecast.extraction import audits, ingest
+from zonecast.extraction.portals import PORTALS, Portals
 from zonecast.jobs.locations import Locations
 from zonecast.jobs.reporting import report_skipped
 from zonecast.operators.scoring import score_market, with_projections
 from zonecast.operators.tuning import tune_weights
 from zonecast.plans.lookup import Lookup
 from zonecast.plans.staging import concurrently, stage
+from zonecast.session import shuffle_partitions
 from zonecast.sources import csv_files
-from zonecast.sources.datasets import HISTORY, MARKET, MUNICIPAL
+from zonecast.sources.configs import read_configs
+from zonecast.sources.datasets import HISTORY, MARKET, MUNICIPAL, Dataset, usable_rows
 from zonecast.sources.scores import SCORE_COLUMNS, write_scores
-from zonecast.sources.tables import read_landed, replace_table
+from zonecast.sources.tables import read_landed, read_landed_if_any, replace_table
 from zonecast.sources.weights import weights_documents
 
 WORKSPACE = "workspace_id"
 
+# A workspace may have just one portal, whose price changes are equal but for rounding error.
+_ROUNDING_SPAN = 1e-12
+
+
+def chosen_records(all_files: DataFrame, file_ids: Lookup, dataset: Dataset) -> DataFrame:
+    """The records of the files with these ids. They are parsed where they are read."""
+    return file_ids.pick(csv_files.read_records(file_ids.sift(all_files), dataset))
+
 
-def _only(all_files: DataFrame, file_ids: DataFrame) -> DataFrame:
-    return Lookup(file_ids.toDF("file_id"), ["file_id"]).attach(all_files, "left_semi")
+def report_passed_over(candidates: DataFrame, locations: Locations, name: str) -> DataFrame:
+    """Report the files that yield to one of a smaller id for the same place and dataset."""
+    place = (WORKSPACE, "folder", "dataset")
+    first = F.min("file_id").over(Window.partitionBy(*place)).alias("chosen_file_id")
+    others = candidates.select("file_id", *place, first).where("file_id > chosen_file_id")
+    return report_skipped(others, locations, name)
 
 
 def run_workspace_scoring(spark: SparkSession, locations: Locations) -> DataFrame:
@@ -30,13 +48,14 @@ def run_workspace_scoring(spark: SparkSession, locations: Locations) -> DataFram
     all_files = read_landed(spark, locations.csv_files, "csv_files")
     choices = stage(csv_files.choose_inputs(all_files))
     not_ready = choices.where("NOT ready").select(WORKSPACE, "problem")
-    file_ids = F.explode(F.array("municipal_file_id", "market_file_id"))
-    chosen = _only(all_files, choices.where("ready").select(file_ids))
-    market, municipal, _ = concurrently(
+    file_id = F.explode(F.array("municipal_file_id", "market_file_id")).alias("file_id")
+    chosen = Lookup(choices.where("ready").select(file_id), ["file_id"])
+    market, municipal, *_ = concurrently(
         spark,
-        lambda: stage(csv_files.read_records(chosen, MARKET)),
-        lambda: csv_files.read_records(chosen, MUNICIPAL),
+        lambda: stage(chosen_records(all_files, chosen, MARKET)),
+        lambda: stage(chosen_records(all_files, chosen, MUNICIPAL)),
         lambda: report_skipped(not_ready, locations, "workspaces_not_ready"),
+        lambda: report_passed_over(csv_files.inputs(all_files), locations, "unused_input_files"),
     )
     scores = with_projections(score_market(market, municipal, scope=[WORKSPACE]))
     scores = stage(scores.select(WORKSPACE, "record_no", *SCORE_COLUMNS))
@@ -44,22 +63,108 @@ def run_workspace_scoring(spark: SparkSession, locations: Locations) -> DataFram
     return scores
 
 
+def _history_files(spark: SparkSession, locations: Locations) -> DataFrame:
+    all_files = read_landed_if_any(spark, locations.csv_files, "csv_files")
+    return all_files.where((F.col("folder") == "historical") & (F.col("dataset") == HISTORY.name))
+
+
+def _choose_history(history_files: DataFrame, locations: Locations) -> DataFrame:
+    """Each workspace's first accepted `file_id`, or null. All other files are reported."""
+    checked = stage(csv_files.check_headers(history_files).drop("csv_text", "data_rows"))
+    first = F.min(F.when(F.col("accepted"), F.col("file_id"))).alias("file_id")
+    rejected = checked.where("NOT accepted").drop("accepted", "has_city")
+    choices, *_ = concurrently(
+        history_files.sparkSession,
+        lambda: stage(checked.groupBy(WORKSPACE).agg(first)),
+        lambda: report_skipped(rejected, locations, "rejected_history_files"),
+        lambda: report_passed_over(checked.where("accepted"), locations, "unused_history_files"),
+    )
+    return choices
+
+
+def _tuned(history_files: DataFrame, choices: DataFrame) -> DataFrame:
+    choices = choices.where("file_id IS NOT NULL")
+    chosen = Lookup(choices.select("file_id"), ["file_id"])
+    history = stage(chosen_records(history_files, chosen, HISTORY))
+    return stage(tune_weights(history, scopes=choices.select(WORKSPACE)))
+
+
 def run_workspace_tuning(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Tune each workspace on its history file, store one JSON object for each, and return the
-    weights. Should a workspace have several accepted files, the first counts."""
-    history_files = read_landed(spark, locations.csv_files, "csv_files").where(
-        (F.col("folder") == "historical") & (F.col("dataset") == HISTORY.name)
+    """Tune each workspace on its history file, store the weights as JSON, and return them.
+
+    Should a workspace have several accepted files, the first counts.
+    """
+    history_files = _history_files(spark, locations)
+    weights = _tuned(history_files, _choose_history(history_files, locations))
+    replace_table(weights_documents(weights, [WORKSPACE]), locations.workspace_weights)
+    return weights
+
+
+def _own_folders(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the folders of the rows' workspaces and leaves all others alone."""
+    spread_by = [name for name in ingest.RECORD_KEYS if name in rows.columns]
+    dealt = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *spread_by)
+    writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy(WORKSPACE)
+
+
+def _publish_rankings(scores: DataFrame, refreshed: DataFrame, locations: Locations) -> None:
+    """Replace the refreshed workspaces' rankings, also by empty ones, and report their sizes."""
+    folder = f"{locations.workspace_refresh}/scores"
+    write_scores(scores, folder, folders_by=[WORKSPACE], keep_other_folders=True)
+    sizes = scores.groupBy(WORKSPACE).agg(F.count("*").alias("scored_rows"))
+    sizes = refreshed.select(WORKSPACE).join(sizes, WORKSPACE, "left").fillna(0)
+    sizes = replace_table(sizes, f"{locations.reports}/workspace_scored_rows")
+    headers = sizes.where("scored_rows = 0").select(WORKSPACE, F.lit(",".join(SCORE_COLUMNS)))
+    _own_folders(headers).text(folder)
+
+
+def run_workspace_refresh(
+    spark: SparkSession, locations: Locations, portals: Portals = PORTALS
+) -> DataFrame:
+    """Ingest, tune and score each workspace alone, and return the rows of all new rankings.
+
+    A workspace without history files gets the built-in weights. One that gets no municipal or no
+    market rows, or whose history files are all rejected, is reported and keeps what it had.
+    """
+    configs = read_configs(spark, locations.source_configs)
+    sources, municipal, market = ingest.extract_tables(
+        configs,
+        read_landed_if_any(spark, locations.portal_pages, "portal_pages"),
+        read_landed_if_any(spark, locations.notice_pages, "notice_pages"),
+        portals,
     )
-    accepted = csv_files.check_headers(history_files).where("accepted")
-    choices, _ = concurrently(
+    history_files, folder = _history_files(spark, locations), locations.workspace_refresh
+    municipal, market, choices = concurrently(
         spark,
-        lambda: stage(accepted.groupBy(WORKSPACE).agg(F.min("file_id").alias("file_id"))),
-        lambda: report_skipped(
-            csv_files.rejected_files(history_files), locations, "rejected_history_files"
-        ),
+        partial(stage, municipal),
+        partial(stage, market),
+        lambda: _choose_history(history_files, locations).withColumn("has_history", F.lit(True)),
     )
-    chosen = _only(history_files, choices.select("file_id"))
-    history = stage(csv_files.read_records(chosen, HISTORY))
-    weights = stage(tune_weights(history, scopes=choices.select(WORKSPACE)))
-    replace_table(weights_documents(weights, [WORKSPACE]), locations.workspace_weights)
-    return weights
+    states = audits.workspace_status(configs, ingest.Tables(sources, municipal, market))
+    reason = F.when(F.col("state") != "ok", F.col("state"))
+    reason = reason.when(F.col("has_history") & F.isnull("file_id"), "history_rejected")
+    outcomes = stage(states.join(choices, WORKSPACE, "left").withColumn("reason", reason))
+    failed, refreshed = outcomes.where("reason IS NOT NULL"), outcomes.where("reason IS NULL")
+
+    def store_ingested(rows: DataFrame, dataset: Dataset) -> None:
+        succeeded = rows.join(outcomes.where("state = 'ok'"), WORKSPACE, "left_semi")
+        _own_folders(succeeded).parquet(f"{folder}/{dataset.name}")
+
+    weights, *_ = concurrently(
+        spark,
+        lambda: _tuned(history_files, refreshed),
+        lambda: store_ingested(municipal, MUNICIPAL),
+        lambda: store_ingested(market, MARKET),
+        lambda: report_skipped(failed.select(WORKSPACE, "reason"), locations, "failed_workspaces"),
+    )
+    listings = usable_rows(market.join(refreshed, WORKSPACE, "left_semi"), MARKET)
+    works = usable_rows(municipal, MUNICIPAL)
+    scored = with_projections(score_market(listings, works, weights, [WORKSPACE], _ROUNDING_SPAN))
+    scores = stage(scored.select(*ingest.RECORD_KEYS, *SCORE_COLUMNS))
+    concurrently(
+        spark,
+        lambda: _own_folders(weights_documents(weights, [WORKSPACE])).text(f"{folder}/weights"),
+        lambda: _publish_rankings(scores, refreshed, locations),
+    )
+    return scores

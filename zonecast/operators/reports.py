@@ -15,9 +15,9 @@ from zonecast.plans.ordered import first_per_key, numbered
 from zonecast.sources.datasets import MARKET, is_complete, typed_rows
 
 
-def ranking(scores: DataFrame) -> DataFrame:
-    """All rows with their `place`: by falling score, then city and zone."""
-    return numbered(scores, [F.desc(SCORE), *ZONE]).drop("total")
+def ranking(scores: DataFrame, tie_breaks: Sequence[str] = ()) -> DataFrame:
+    """All rows with their `place`: by falling score, then city, zone and any further columns."""
+    return numbered(scores, [F.desc(SCORE), *ZONE, *tie_breaks]).drop("total")
 
 
 def with_markers(scores: DataFrame) -> DataFrame:

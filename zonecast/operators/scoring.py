@@ -71,9 +71,13 @@ def with_weights(
 def weighted_lead(
     municipal: DataFrame, weights: DataFrame | None, scope: Sequence[str] = ()
 ) -> MunicipalLead:
-    """The municipal lead with each city's weights, so that one join by city brings both."""
+    """The municipal lead with each city's weights, so that one join by city brings both.
+
+    Weights that carry columns of the scope apply only there.
+    """
     lead = MunicipalLead.of(municipal, scope)
-    return replace(lead, cities=with_weights(lead.cities, weights))
+    own_scope = [name for name in scope if weights is not None and name in weights.columns]
+    return replace(lead, cities=with_weights(lead.cities, weights, own_scope))
 
 
 def row_bounds(rows: DataFrame, scope: Sequence[str] = ()) -> Bounds:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecast.extraction.records import DECLARATION_FIELDS, RATE_FIELDS
 from zonecast.jobs.reporting import report_skipped, run_quarantine
+from zonecast.jobs.workspaces import report_passed_over
 from zonecast.queries.data_folder import DataFolder
 from zonecast.sources import configs, csv_files
 from zonecast.sources.datasets import HISTORY, MARKET
@@ -97,6 +98,10 @@ def csv_market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_input_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two files that scoring would read for each workspace, and whether it could run.
 
-    For the municipal and the market data separately, an ingested file wins over a sample.
+    For the municipal and the market data separately, an ingested file wins over a sample. Of
+    several files in one folder the first counts, and the others are reported.
     """
-    return csv_files.choose_inputs(DataFolder(spark, data_dir).table("csv_files")).drop("problem")
+    data = DataFolder(spark, data_dir)
+    all_files = data.table("csv_files")
+    report_passed_over(csv_files.inputs(all_files), data.trial_locations(), "unused_input_files")
+    return csv_files.choose_inputs(all_files).drop("problem")

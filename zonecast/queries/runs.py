@@ -1,9 +1,15 @@
 """Whole jobs, from landed tables to stored outputs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zonecast.extraction.ingest import RECORD_KEYS
+from zonecast.extraction.records import CARD_FIELDS, DECLARATION_FIELDS
 from zonecast.jobs import dashboard, ingestion, scoring, workspaces
 from zonecast.queries.data_folder import DataFolder
+from zonecast.sources.datasets import MARKET, MUNICIPAL, load_market, load_municipal
 
 
 def ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,12 +22,32 @@ def ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.run_ingestion(spark, DataFolder(spark, data_dir).trial_locations())
 
 
+def ingested_csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest into two CSV tables, and return the usable rows that load back from them.
+
+    CSV suits tools that can't read Parquet. Numbers and texts come back unchanged, so scoring these
+    tables gives the rows of `ingest_and_score_run`. Columns that a dataset lacks are null.
+    """
+    usual = DataFolder(spark, data_dir).trial_locations()
+    works, listings = f"{usual.ingested_municipal}.csv", f"{usual.ingested_market}.csv"
+    as_csv = replace(usual, ingested_municipal=works, ingested_market=listings)
+    ingestion.run_ingestion(spark, as_csv)
+    municipal = load_municipal(ingestion.read_ingested(spark, works))
+    market = load_market(ingestion.read_ingested(spark, listings))
+    both = municipal.withColumn("dataset", F.lit(MUNICIPAL.name)).unionByName(
+        market.withColumn("dataset", F.lit(MARKET.name)), allowMissingColumns=True
+    )
+    fields = (*DECLARATION_FIELDS, *MARKET.numbers)
+    own_fields = (name for name in fields if name not in CARD_FIELDS)
+    return both.select("dataset", *RECORD_KEYS, *own_fields, *CARD_FIELDS, "source_url")
+
+
 def score_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, tier and project every market row with the saved weights.
 
     This is the product's main output: one row per usable market row whose city has any declaration,
     with its position, six signals, weights, growth velocity score, tier and four projections. The
-    same rows are published as a sorted CSV ranking.
+    same rows are published as a sorted CSV ranking, and in brief as a summary.
     """
     return scoring.run_scoring(spark, DataFolder(spark, data_dir).trial_locations())
 
@@ -66,11 +92,21 @@ def dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored scores as one ranking, with each row's map marker.
 
     Rows are placed from 1 by falling score. A marker grows and turns from green to red with the
-    score, so a front end only has to draw. Scoring runs first if no scores are stored.
+    score, so a front end only has to draw. Scoring runs first if no scores are stored. The map's
+    centre and the top five rows are stored along with the ranking.
     """
     return dashboard.build_dashboard(spark, DataFolder(spark, data_dir).trial_locations()).ranking
 
 
+def dashboard_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored score in full, with its signals, weights and projections, best first.
+
+    This table lets a reader see why a row ranks where it does. Its places are those of
+    `dashboard_run`, with rows of one zone and score in the order of their signals.
+    """
+    return dashboard.build_dashboard(spark, DataFolder(spark, data_dir).trial_locations()).detail
+
+
 def workspace_score_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each workspace alone, from its own CSV files.
 
@@ -88,6 +124,15 @@ def workspace_weight_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspaces.run_workspace_tuning(spark, DataFolder(spark, data_dir).trial_locations())
 
 
+def workspace_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh each workspace alone, from its own sources and its own history file.
+
+    Each gets its own ingested tables, weights and ranking. One that fails is reported with the
+    reason, keeps its earlier outputs and stops no other. Returns a row per scored market record.
+    """
+    return workspaces.run_workspace_refresh(spark, DataFolder(spark, data_dir).trial_locations())
+
+
 def monthly_score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past month's zone scores, from what was known by the end of that month.
 

@@ -93,6 +93,12 @@ def read_records(csv_files: DataFrame, dataset: Dataset) -> DataFrame:
     return usable_rows(split.select("file_id", "record_no", "workspace_id", *cells), dataset)
 
 
+def inputs(csv_files: DataFrame) -> DataFrame:
+    """The files among which `choose_inputs` picks."""
+    is_scored = F.col("dataset").isin(MUNICIPAL.name, MARKET.name)
+    return csv_files.where(F.col("folder").isin(*_INPUT_FOLDERS) & is_scored)
+
+
 def choose_inputs(csv_files: DataFrame) -> DataFrame:
     """Pick each workspace's municipal and market file: the ingested one, else the sample.
 

@@ -113,6 +113,9 @@ def load_market(raw: DataFrame) -> DataFrame:
         {
             "property_title": _text(raw, "property_title"),
             "property_status": _text(raw, "property_status"),
+            "transaction_type": _text(raw, "transaction_type"),
+            "declaration_type": label,
+            "source_url": _text(raw, "source_url"),
             "portal": portal,
         }
     )

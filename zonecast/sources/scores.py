@@ -9,7 +9,7 @@ from zonecast.functions.formula import HORIZON_MONTHS, SCORE, SIGNALS, WEIGHTS
 from zonecast.plans.ordered import sorted_evenly
 from zonecast.session import shuffle_partitions
 from zonecast.sources import files
-from zonecast.sources.tables import CSV_DIALECT
+from zonecast.sources.csv_tables import CSV_DIALECT
 
 PROJECTIONS = tuple(f"projection_{months}m" for months in HORIZON_MONTHS)
 SCORE_COLUMNS = (
@@ -32,7 +32,12 @@ _SCHEMA = ", ".join(
 _DIALECT = {**CSV_DIALECT, "lineSep": "\n"}
 
 
-def write_scores(scores: DataFrame, location: str, folders_by: Sequence[str] = ()) -> None:
+def write_scores(
+    scores: DataFrame,
+    location: str,
+    folders_by: Sequence[str] = (),
+    keep_other_folders: bool = False,
+) -> None:
     """Replace the ranking. Its files, taken in the order of their names, are sorted.
 
     With `folders_by`, every value of those columns gets a ranking in a folder of its own.
@@ -42,7 +47,8 @@ def write_scores(scores: DataFrame, location: str, folders_by: Sequence[str] = (
     order = [*folders_by, "city", F.desc(SCORE), "zone"]
     ranked = sorted_evenly(scores.select(*folders_by, *SCORE_COLUMNS), order, tasks)
     writer = ranked.write.mode("overwrite").options(**_DIALECT)
-    writer.option("partitionOverwriteMode", "static").partitionBy(*folders_by).csv(location)
+    extent = "dynamic" if keep_other_folders else "static"
+    writer.option("partitionOverwriteMode", extent).partitionBy(*folders_by).csv(location)
 
 
 def scores_exist(spark: SparkSession, location: str) -> bool:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from zonecast.sources import files
+from zonecast.sources.csv_tables import CSV_DIALECT, read_csv
 
 SCHEMAS = {
     "market_metrics": (
@@ -48,14 +49,6 @@ DOCUMENT_TABLES = {
 # Spark cuts files into splits no smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
-# RFC 4180: quotes are doubled, backslashes are ordinary and edge spaces belong to the cell.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def table_location(data_dir: str, name: str) -> str:
     """Where a landed table lies in a data folder."""
@@ -94,11 +87,23 @@ def append_landed(rows: DataFrame, location: str, name: str) -> None:
     rows.to(StructType.fromDDL(SCHEMAS[name])).write.mode("append").parquet(location)
 
 
+def _is_csv(location: str) -> bool:
+    return location.rstrip("/").lower().endswith(".csv")
+
+
 def read_rows(spark: SparkSession, location: str) -> DataFrame:
     """Read a table whose columns are yet to be checked: CSV as text if so named, else Parquet."""
-    if location.lower().endswith(".csv"):
-        return spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False).csv(location)
-    return spark.read.parquet(location)
+    return read_csv(spark, location) if _is_csv(location) else spark.read.parquet(location)
+
+
+def write_rows(rows: DataFrame, location: str) -> None:
+    """Replace a table in the format that `read_rows` expects there, and mark it with `_SUCCESS`."""
+    writer = rows.write.mode("overwrite")
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if _is_csv(location):
+        writer.options(**CSV_DIALECT, lineSep="\n").csv(location)
+    else:
+        writer.parquet(location)
 
 
 def replace_table(rows: DataFrame, location: str) -> DataFrame:
