@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 EXAMPLE_SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
-# Each kind's lead-ins and formats. In a format, <9:3> is three digits, and likewise <h> stands for
-# hexadecimal digits, <A> for capitals and digits, <a> for any letters and digits, <word> for a word
-# and <Word> for a capitalised one.
+# In a format, <9:3> is three digits. Likewise <h> stands for hexadecimal digits, <X> for capitals,
+# <A> for capitals and digits, and <a> for any letters and digits. <Word> is a capitalised <word>.
+_DATES = ["19<9:2>-0<9:1>-1<9:1>", "1<9:1>/0<9:1>/19<9:2>", "<9:1> May 19<9:2>", "May <9:2>, <9:4>"]
+# Each kind's lead-ins and formats.
 _TEMPLATES = [
     (
         "email",
@@ -56,18 +57,14 @@ _TEMPLATES = [
         ["", "lives at ", "address: "],
         ["<9:2> <Word> Street", "<9:3> <Word> Road", "<9:4> <Word> <Word> Ave", "7 <Word> Lane"],
     ),
-    (
-        "birth_date",
-        ["born ", "born on ", "DOB: ", "date of birth "],
-        ["19<9:2>-0<9:1>-1<9:1>", "1<9:1>/0<9:1>/19<9:2>", "<9:1> May 19<9:2>", "May 1<9:1>, <9:4>"],
-    ),
+    ("birth_date", ["born ", "born on ", "DOB: ", "date of birth "], _DATES),
 ]
 _HARMLESS = [
-    (["", "", "on ", "since ", "updated "], _TEMPLATES[-1][2]),
+    (["", "", "on ", "since ", "updated "], _DATES),
     (["", "version ", "License, Version ", "GPL-", "v"], ["<9:1>", "<9:1>.<9:1>", "1.<9:2>.<9:1>"]),
     (["", "in ", "Copyright (c) "], ["<9:4>", "<9:4>-<9:4>", "<9:2>", "<9:4> <Word> <Word>"]),
     (["", "$", "about ", "at "], ["<9:3>", "<9:3>,<9:3>", "<9:2>.<9:2>", "1<9:1>:3<9:1>:0<9:1>"]),
-    (["", "", "order ", "ISBN "], ["<9:6>", "<9:9>", "<9:10>", "<9:16>", "978-<9:1>-<9:4>-<9:4>-1"]),
+    (["", "", "order ", "ISBN "], ["<9:6>", "<9:9>", "<9:10>", "<9:16>", "978-3-<9:4>-<9:4>-1"]),
     (["", "commit ", "id: "], ["<h:8>", "<h:40>", "<A:8>", "<X:20> <9:1>", "<word><9:1>"]),
     (["", "("], ["<9:4> <9:4> <9:4> <9:4>", "<9:2> <9:1> <9:3> <9:2>", "9<9:2>.<9:3>.<9:2>.<9:3>"]),
     (["", "the ", "at "], ["dot <word>", "<word> dot <word>", "@ <9:2>", "<9:2> <Word> <word>"]),

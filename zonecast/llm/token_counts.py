@@ -140,7 +140,7 @@ def index_batch(texts: pa.Array, encoder: WordCache) -> pa.StructArray:
 
 
 def edit_batch(rows: pa.StructArray, encoder: WordCache) -> pa.StructArray:
-    """From rows of `text`, `tree` and `edits` to the new `text`, `tree`, `n_tokens` and the cost."""
+    """From `text`, `tree` and `edits` to the new `text`, `tree`, `n_tokens` and their cost."""
     docs, changed = [], []
     for row in rows.to_pylist():
         text, tree = row["text"], SegmentTree(row["tree"])
