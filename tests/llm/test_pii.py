@@ -92,7 +92,7 @@ def test_dynamic_programs_agree_with_trying_every_labelling():
 
 def test_held_out_accuracy(model):
     examples = list(map(generated_example, range(10_000, 10_600)))
-    right = sum([s[:3] for s in pii.spans_of(text, model)] == spans for text, spans in examples)
+    right = sum({s[:3] for s in pii.spans_of(text, model)} == {*spans} for text, spans in examples)
     assert right >= 0.95 * len(examples)
 
 
@@ -106,6 +106,11 @@ def test_held_out_accuracy(model):
             {"Quill Farrow": "name", "41 Larch Street": "address"},
         ),
         ("Pay into GB82 WEST 1234 5698 7654 32 by May.", {"GB82 WEST 1234 5698 7654 32": "iban"}),
+        (
+            "Use +1 (202) 555-0147 4111111111111111 there.",
+            {"+1 (202) 555-0147": "phone", "4111111111111111": "card"},
+        ),
+        ("Parcel 4111111111111112 is late.", {}),
         ("A member, born on 1984-03-17, joined.", {"1984-03-17": "birth_date"}),
         ("Release 2.4.1 of 2019-03-17 sold 12,400 copies at $19.99.", {}),
         ("Licensed under the Apache License, Version 2.0. Copyright 2021.", {}),

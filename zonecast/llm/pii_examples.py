@@ -10,6 +10,8 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonecast.llm.pii_patterns import is_card
+
 EXAMPLE_SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 # In a format, <9:3> is three digits. Likewise <h> stands for hexadecimal digits, <X> for capitals,
@@ -59,6 +61,12 @@ _TEMPLATES = [
     ),
     ("birth_date", ["born ", "born on ", "DOB: ", "date of birth "], _DATES),
 ]
+# The patterns find these, unless one runs into the next. So the model learns them in pairs.
+_ADJOINING = [
+    ("card", [""], ["<card>", "<card>", "<spaced card>"]),
+    ("phone", [""], ["+1 (<9:3>) <9:3>-<9:4>", "+1-<9:3>-<9:3>-<9:4>", "+44 20 <9:4> <9:4>"]),
+    ("ip", [""], ["1<9:2>.<9:2>.<9:1>.1<9:2>"]),
+]
 _HARMLESS = [
     (["", "", "on ", "since ", "updated "], _DATES),
     (["", "version ", "License, Version ", "GPL-", "v"], ["<9:1>", "<9:1>.<9:1>", "1.<9:2>.<9:1>"]),
@@ -84,18 +92,27 @@ def _word(chance: random.Random) -> str:
     return "".join(chance.choice("bdfghklmnprstv") + chance.choice("aeiou") for _ in syllables)
 
 
+def _card(chance: random.Random) -> str:
+    body = "4" + "".join(chance.choices(string.digits, k=14))
+    return next(filter(is_card, (body + check for check in string.digits)))
+
+
+def _iban(chance: random.Random) -> str:
+    country = chance.choice(["DE", "ES", "FR", "GB"])
+    digits = chance.choices(string.digits, k=chance.randint(14, 22))
+    account = chance.choice(["", "BANK"]) + "".join(digits)
+    remainder = int("".join(str(int(sign, 36)) for sign in f"{account}{country}00")) % 97
+    return f"{country}{98 - remainder:02d}{account}"
+
+
 def _fill(slot: re.Match, chance: random.Random) -> str:
     name, _, length = slot[1].partition(":")
     if length:
         return "".join(chance.choices(_ALPHABETS[name], k=int(length)))
     if name in ("word", "Word"):
         return _word(chance).capitalize() if name == "Word" else _word(chance)
-    country = chance.choice(["DE", "ES", "FR", "GB"])
-    digits = chance.choices(string.digits, k=chance.randint(14, 22))
-    account = chance.choice(["", "BANK"]) + "".join(digits)
-    remainder = int("".join(str(int(sign, 36)) for sign in f"{account}{country}00")) % 97
-    iban = f"{country}{98 - remainder:02d}{account}"
-    return iban if name == "iban" else " ".join(re.findall(".{1,4}", iban))
+    number = _card(chance) if name.endswith("card") else _iban(chance)
+    return " ".join(re.findall(".{1,4}", number)) if name.startswith("spaced") else number
 
 
 def _filler(chance: random.Random) -> list[str]:
@@ -105,16 +122,21 @@ def _filler(chance: random.Random) -> list[str]:
 
 
 def generated_example(seed: int) -> tuple[str, list[tuple[str, int, int]]]:
-    """A sentence and its span, if it has one."""
+    """A sentence and its spans, if it has any."""
     chance = random.Random(seed)
-    kind, leads, formats = chance.choice([*_TEMPLATES, *((None, *pair) for pair in _HARMLESS)])
-    value = re.sub("<(.*?)>", lambda slot: _fill(slot, chance), chance.choice(formats))
-    before = " ".join([*_filler(chance), chance.choice(leads)])
-    closing = before[-1] if before.endswith(("'", '"')) else chance.choice(["", "", ".", ","])
-    text = " ".join([before + value + closing, *_filler(chance)])
-    return text, [(kind, len(before), len(before) + len(value))] if kind else []
+    usual = [*_TEMPLATES, *((None, *pair) for pair in _HARMLESS)]
+    chosen = chance.choices(_ADJOINING, k=2) if chance.random() < 0.15 else [chance.choice(usual)]
+    parts, spans = _filler(chance), []
+    for kind, leads, formats in chosen:
+        lead = chance.choice(leads)
+        value = re.sub("<(.*?)>", lambda slot: _fill(slot, chance), chance.choice(formats))
+        start = len(" ".join([*parts, lead]))
+        parts.append(lead + value + (lead[-1] if lead.endswith(("'", '"')) else ""))
+        spans += [(kind, start, start + len(value))] if kind else []
+    parts[-1] += chance.choice(["", "", ".", ","])
+    return " ".join([*parts, *_filler(chance)]), spans
 
 
-def generated_examples(spark: SparkSession, count: int = 3000) -> DataFrame:
+def generated_examples(spark: SparkSession, count: int = 3500) -> DataFrame:
     """So many sentences as `text` and `spans`, the same ones on every call."""
     return spark.createDataFrame(map(generated_example, range(count)), EXAMPLE_SCHEMA)

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from zonecast.llm.pii_patterns import Span
+from zonecast.llm.pii_patterns import Span, is_card
 from zonecast.llm.semi_crf import Lattice
 
 MAX_ENTITY_TOKENS = 9
@@ -53,7 +53,8 @@ def _shape(token: str) -> str:
     if token.count(":") > 2:
         return "colons"
     shape, n_runs = _RUN.subn(_run_shape, token)
-    if len(token) >= 8 and n_runs >= 3 and token.replace("_", "").isalnum():
+    looks_random = len(token) >= 8 and n_runs >= 3 or len(token) >= 16 and n_runs >= 2
+    if looks_random and token.replace("_", "").isalnum():
         return "hex" if _HEXADECIMAL.fullmatch(token) else "MIXED" if token.isupper() else "mixed"
     return shape if len(token) < 16 else f"long {shape[:24]}"
 
@@ -79,7 +80,8 @@ def _features(tokens: Sequence[str], shapes: Sequence[str], start: int, end: int
         f"last {inner[-1]}",
         f"digits {min(sum(map(str.isdigit, compact)), 20)}",
         f"opening {compact[:4] if len(tokens[start]) >= 16 else ''}",
-        f"checksum {compact[2:4].isdigit() and _has_iban_checksum(compact)}",
+        f"iban checksum {compact[2:4].isdigit() and _has_iban_checksum(compact)}",
+        f"card checksum {whole if compact.replace('-', '').isdigit() and is_card(compact) else ''}",
         f"before {before}",
         f"entry {before} {inner[0]}",
         f"exit {inner[-1]} {after}",

@@ -40,7 +40,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _digits(match: str) -> list[int]:
-    return [int(character) for character in match if character.isdigit()]
+    return [int(character) for character in match if character in string.digits]
 
 
 def _is_ip(match: str) -> bool:
@@ -48,7 +48,8 @@ def _is_ip(match: str) -> bool:
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
-def _is_card(match: str) -> bool:
+def is_card(match: str) -> bool:
+    """Whether the digits in a text have the length and the Luhn checksum of a card number."""
     digits = _digits(match)[::-1]
     luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
     return 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
@@ -61,7 +62,7 @@ def _is_phone(match: str) -> bool:
 def pattern_spans(text: str) -> list[Span]:
     """The spans of all kinds, by kind and then by start. Different kinds may overlap."""
     spans = [Span("email", *place, True) for place in _emails(text)]
-    checks = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
+    checks = (("ip", _IP, _is_ip), ("card", _CARD, is_card), ("phone", _PHONE, _is_phone))
     for kind, pattern, is_valid in checks:
         valid = (match for match in pattern.finditer(text) if is_valid(match[0]))
         spans += [Span(kind, *match.span(), True) for match in valid]
