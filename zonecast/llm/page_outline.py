@@ -33,11 +33,11 @@ _FURNITURE_ROLES = {
     *"alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 }
 _FURNITURE_WORDS = {
-    *"ad ads adsbygoogle advert advertisement adverts aside banner breadcrumb breadcrumbs".split(),
-    *"comment commentlist comments consent cookie cookies copyright discussion footer".split(),
-    *"gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup".split(),
-    *"promo related replies reply respond share sharing sidebar signup social sponsor".split(),
-    *"sponsored subscribe toolbar topbar widget".split(),
+    *"ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs".split(),
+    *"comment commentlist comments consent cookie cookies copyright disclaimer discussion".split(),
+    *"footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination".split(),
+    *"paywall popup promo related replies reply respond responses share sharing sidebar".split(),
+    *"signup social sponsor sponsored subscribe toolbar topbar widget".split(),
 }
 _CONTENT_WORDS = {*"article body content entry main post story text".split()}
 # Classes such as 'has-sidebar' and 'tag-social' say nothing about the element itself.
