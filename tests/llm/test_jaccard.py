@@ -72,10 +72,25 @@ def test_crowded_tiles_lose_no_link(spark, as_if_large, width, threshold):
     assert in_any_order(found.collect()) == components_by_hand(rows, width, threshold)
 
 
+def test_every_link_between_different_sets(spark):
+    texts = [*edited_copies(1, 70, 60, chained=False), None, None]
+    texts += texts[:3]
+    sets = [shingles_by_hand(text, 5) for text in texts]
+    expected = [
+        (a, b, len(one & other) / len(one | other))
+        for (a, one), (b, other) in itertools.combinations(enumerate(sets), 2)
+        if one and sets.index(one) == a and sets.index(other) in (a, b)
+        if 5 * len(one & other) >= 4 * len(one | other)
+    ]
+    links = jaccard.jaccard_links(frame_of(spark, enumerate(texts)), cell_side=16).collect()
+    assert len(expected) > 20 and sorted(map(tuple, links)) == expected
+
+
 def test_the_threshold_itself_links_and_the_smallest_id_stays(spark, as_if_large):
     first, second = prose(1, 104).split(), prose(2, 104).split()
     texts = [first, first[:84], second, second[:83], [], []]
-    docs = frame_of(spark, [(9 - at, " ".join(words)) for at, words in enumerate(texts)])
+    rows = [(9 - at, " ".join(words)) for at, words in enumerate(texts)]
+    docs = frame_of(spark, [*rows, *rows[:2]])
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [4, 5, 6, 7, 8]

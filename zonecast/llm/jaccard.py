@@ -45,17 +45,19 @@ def overlap_bound(total_size, bitmap: np.ndarray, others: np.ndarray):
     return (total_size - np.bitwise_count(bitmap ^ others).sum(axis=-1, dtype=np.int64)) // 2
 
 
-def _is_similar(pair: dict, threshold: Fraction) -> bool:
+def _similarity(pair: dict, threshold: Fraction) -> float | None:
+    """The Jaccard similarity of two sets, if it reaches the threshold."""
     one, other = (np.frombuffer(pair[name], np.uint64) for name in ("shingles", "other_shingles"))
     total_size = len(one) + len(other)
     needed = _needed_overlap(total_size, threshold)
     if overlap_bound(total_size, *_folded([pair["bitmap"], pair["other_bitmap"]])) < needed:
-        return False
-    return np.count_nonzero(one.take(np.searchsorted(one, other), mode="clip") == other) >= needed
+        return None
+    overlap = np.count_nonzero(one.take(np.searchsorted(one, other), mode="clip") == other)
+    return overlap / (total_size - overlap) if overlap >= needed else None
 
 
 def _verified(candidates: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The similar ones among pairs of `node` and `other`, stored."""
+    """The similar ones among pairs of `node` and `other`, stored with their `jaccard`."""
     pairs = candidates.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
     pairs = stage(pairs.distinct())
     sets = profiles.select("node", "bitmap", "shingles").where("size(prefix) > 0")
@@ -65,10 +67,10 @@ def _verified(candidates: DataFrame, profiles: DataFrame, threshold: Fraction) -
 
     def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = [_is_similar(pair, threshold) for pair in batch.to_pylist()]
-            yield batch.select(["node", "other"]).filter(pa.array(similar, pa.bool_()))
+            found = pa.array([_similarity(pair, threshold) for pair in batch.to_pylist()], "double")
+            yield batch.select(["node", "other"]).append_column("jaccard", found).drop_null()
 
-    return stage(both.mapInArrow(keep_similar, "node bigint, other bigint"))
+    return stage(both.mapInArrow(keep_similar, "node bigint, other bigint, jaccard double"))
 
 
 def _tile_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -76,7 +78,8 @@ def _tile_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     A pair belongs to the band of its smaller set and to the first shingle that both share. The
     shingles from there on bound their overlap, and thus the size of either's partner. Tiles with
-    the same members are merged, as near copies share many shingles.
+    the same members are merged, as near copies share many shingles. Each node starts as its own
+    `component`.
     """
 
     def band(size: Column) -> Column:
@@ -101,7 +104,8 @@ def _tile_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     tiles = Lookup(tiles.where("n_members > 1 AND is_needed"), ["key"], frequency="n_members")
     members = tiles.attach(entries, columns=["tile"])
-    return members.groupBy("tile", "node", "size", "centrality").agg(F.max(reach).alias("reach"))
+    merged = members.groupBy("tile", "node", "size", "centrality").agg(F.max(reach).alias("reach"))
+    return stage(merged.withColumn("component", F.col("node")))
 
 
 def _open_tiles(members: DataFrame) -> Lookup:
@@ -167,15 +171,15 @@ def _cell_candidates(
 
 
 def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
-    labelled = rows.drop("component").join(connected_components(links), "node", "left")
+    components = connected_components(links.select("node", "other"))
+    labelled = rows.drop("component").join(components, "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _spanning_links(
-    sets: DataFrame, profiles: DataFrame, threshold: Fraction, cell_side: int
+    members: DataFrame, profiles: DataFrame, threshold: Fraction, cell_side: int
 ) -> DataFrame:
     """Similar pairs of nodes that connect whatever all similar pairs would connect."""
-    members = stage(_tile_members(sets, threshold).withColumn("component", F.col("node")))
     tiles = _open_tiles(members)
     links, comparisons = None, math.inf
     while True:
@@ -195,6 +199,48 @@ def _spanning_links(
     return links.union(_verified(candidates, profiles, threshold))
 
 
+def _exactly(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _tiled(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, ...]:
+    """The documents' profiles, their classes of equal sets, and those classes' tiles, stored."""
+    profiles = stage(shingle_profiles(docs, width, threshold))
+    copies = profiles.where("size > 0").groupBy("fingerprint")
+    classes = copies.agg(
+        F.min("node").alias("node"),
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("n_copies"),
+        F.count("n_shared").alias("n_prefixes"),
+    )
+    classes = stage(classes.where("n_copies > 1 OR n_prefixes > 0"))
+    sets = profiles.where("n_shared IS NOT NULL").join(classes, "node", "left_semi")
+    return profiles, classes, _tile_members(sets, threshold)
+
+
+def jaccard_links(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, cell_side: int = CELL_SIDE
+) -> DataFrame:
+    """The links of `jaccard_components` themselves: `doc_id`, a greater `other_id` and `jaccard`.
+
+    The smallest id stands for all documents with the same set. It links with each of those, and
+    with the id of every similar set. Null ids have no links.
+    """
+    exact = _exactly(threshold)
+    with short_lived_shuffles(docs.sparkSession):
+        profiles, classes, members = _tiled(docs, width, exact)
+        members = _open_tiles(members).attach(members)
+        links = _verified(_cell_candidates(members, profiles, exact, cell_side), profiles, exact)
+    ids = classes.select("node", "first_id")
+    near = links.join(ids.toDF("other", "doc_id"), "other").join(ids, "node")
+    copies = Lookup(classes, ["fingerprint"], "n_copies").attach(profiles, columns=["first_id"])
+    ends = ("least(doc_id, first_id) AS doc_id", "greatest(doc_id, first_id) AS other_id")
+    both = near.selectExpr(*ends, "jaccard").union(copies.selectExpr(*ends, "1D"))
+    return both.where("doc_id < other_id")
+
+
 def jaccard_components(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, cell_side: int = CELL_SIDE
 ) -> DataFrame:
@@ -205,22 +251,10 @@ def jaccard_components(
     compared by text alone, so repeated ids stay separate rows and a null id never names a
     component. Other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10_000)
+    exact = _exactly(threshold)
     with short_lived_shuffles(docs.sparkSession):
-        profiles = stage(shingle_profiles(docs, width, exact))
-        copies = profiles.where("size > 0").groupBy("fingerprint")
-        classes = copies.agg(
-            F.min("node").alias("node"),
-            F.min("doc_id").alias("first_id"),
-            F.count("*").alias("n_copies"),
-            F.count("n_shared").alias("n_prefixes"),
-        )
-        classes = stage(classes.where("n_copies > 1 OR n_prefixes > 0"))
-        sets = profiles.where("n_shared IS NOT NULL").join(classes, "node", "left_semi")
-        links = _spanning_links(sets, profiles, exact, cell_side)
-
+        profiles, classes, members = _tiled(docs, width, exact)
+        links = _spanning_links(members, profiles, exact, cell_side)
         classes = stage(_with_components(classes, links))
         names = classes.groupBy("component").agg(
             F.min("first_id").alias("component_id"), F.count("*").alias("n_classes")
@@ -238,8 +272,17 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The documents with all their columns, keeping the smallest id of each component.
 
-    Rows are dropped by id: rows that share an id share its fate, and those without one stay.
+    An id stays if it names the component of each of its rows, and then once per distinct text. Rows
+    without an id stay.
     """
-    surplus = jaccard_components(docs, width, threshold).where("doc_id != component_id")
-    ids = surplus.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
-    return Lookup(ids, ["doc_id"]).omit(docs)
+    components = jaccard_components(docs, width, threshold).where("doc_id IS NOT NULL")
+    doc_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    fates = components.groupBy(doc_id).agg(
+        F.expr("bool_and(doc_id = component_id) AS stays"), F.count("*").alias("n_rows")
+    )
+    fates = stage(fates.where("NOT stays OR n_rows > 1"))
+    kept = Lookup(fates.select("doc_id"), ["doc_id"]).omit(docs)
+    if (repeated := fates.where("stays").select("doc_id")).isEmpty():
+        return kept
+    repeats = Lookup(repeated, ["doc_id"]).pick(docs)
+    return kept.unionByName(repeats.dropDuplicates(["doc_id", "text"]))
