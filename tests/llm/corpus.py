@@ -36,8 +36,8 @@ def awkward_documents() -> list[tuple[int | None, str | None]]:
         "ONE ",
         "two  words  ",
         "next",
-        "Élan ÉLAN élan vital   a 　b \u0085 \x1c \x00 end\n\n",
-        "日本語のテキスト 😀😀 é́ don't we'll 'S <|endoftext|> 12 345",
+        "Élan ÉLAN élan\u00a0vital \u2003 a \u3000b \u0085 \x1c \x00 end\n\n",
+        "日本語のテキスト 😀😀 é\u0301 don't we'll 'S <|endoftext|> 12 345",
         "x" * 30_000,
         " " * 5_000 + "gap" + "\n" * 5_000,
         "spam " * 3_000,

@@ -26,7 +26,7 @@ def file_of(ids: list[int], layout: PlaneLayout) -> bytes:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("ab's1!  \n\t  　\x85\x1cé") | st.text(), min_size=1))
+@given(st.lists(st.text("ab's1!  \n\t\u00a0\u2003\u3000\x85\x1cé") | st.text(), min_size=1))
 def test_encoding_word_by_word_changes_nothing(word_cache, library_ids, texts):
     assert word_cache.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 

@@ -14,7 +14,7 @@ from zonecast.llm.lexicon import STARTER_LEXICON, Lexicon, Matcher, folded_words
     ("text", "folded"),
     [
         ("IDIOT 1d10t id!ot", "idiot idiot idiot"),
-        ("іdіоt ΙDΙΟT ｉｄｉｏｔ id​iot", "idiot idiot idiot idiot"),
+        ("іdіоt ΙDΙΟT ｉｄｉｏｔ id\u200biot", "idiot idiot idiot idiot"),
         ("$cum tr@sh l0s3r", "scum trash loser"),
         ("idiot$$$ idiot!! @idiot", "idiot idiot idiot"),
         ("455 cost $5, café", "455 cost 5 café"),

@@ -14,7 +14,7 @@ _HOMOGLYPHS = {
     **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαεικνορτυχ", "ABEZHIKMNOPTYXaeikvoptux")),
 }
 # Soft hyphen and zero-width characters, which can split a word unseen.
-_INVISIBLE = "­​‌‍⁠﻿"
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # Digits and signs, and the letters that they stand in for.
 _SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
 

@@ -122,8 +122,10 @@ class Outline:
         block_number = 0
         for tag, raw_attributes, text in zip(*split_markup(html)):
             name = tag.removeprefix("/")
-            if name not in _ROOTS:
-                self._enter(name, raw_attributes) if name == tag else self._leave(name)
+            if name != tag:
+                self._leave(name)
+            elif name not in _ROOTS:
+                self._enter(name, raw_attributes)
             block_number += name in _BLOCKS
             if text:
                 self._runs.append((self._current, block_number, text))
