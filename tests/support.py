@@ -1,5 +1,6 @@
 """Helpers to build small tables and to compare results."""
 
+import csv
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
@@ -107,3 +108,15 @@ def rows_shuffled_with(rows: DataFrame, column: str) -> int:
 
     rows.collect()
     return count(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def stored_csv(folder: str | Path) -> list[dict]:
+    rows = []
+    for part in sorted(Path(folder).glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
+def snapshot(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}

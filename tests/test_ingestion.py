@@ -4,12 +4,12 @@ All pages and hosts are made up for the tests.
 """
 
 import json
-from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.by_hand import Landed
+from tests.examples import config, fetch, rate_table
 from tests.support import (
     assert_same_rows,
     largest_share,
@@ -24,27 +24,6 @@ from zonecast.sources.configs import list_sources
 from zonecast.sources.tables import table_location
 
 
-def fetch(fetch_id: int, kind: str, html: str, url: str | None = None) -> dict:
-    return {
-        "fetch_id": fetch_id,
-        "url": url or kind,
-        "source_kind": kind,
-        "fetched_at": datetime(2025, 1, 1) + timedelta(hours=fetch_id),
-        "http_status": 200,
-        "html": html,
-    }
-
-
-def config(workspace_id: int, **urls: list[str]) -> dict:
-    listed = {f"{kind}_urls": found for kind, found in urls.items()}
-    return {"workspace_id": workspace_id, "config_json": json.dumps(listed)}
-
-
-def rate_table(n_rows: int) -> str:
-    rows = "".join(f"<tr><td>Ward {n}</td><td>1</td><td>2</td></tr>" for n in range(n_rows))
-    return f"<table>{rows}</table>"
-
-
 def test_a_long_table_without_end_tags(spark, tmp_path):
     rows = [[f"Ward {n}", "Road", "soon", "x", "y", "55"] for n in range(1000)]
     html = "<table>" + "".join("<tr><td>" + "<td>".join(cells) for cells in rows)

@@ -11,13 +11,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.examples import HISTORY_CSV, MARKET_CSV, MUNICIPAL_CSV
 from tests.support import (
     assert_same_rows,
     largest_share,
     pick,
     rows_of,
     rows_shuffled_with,
+    snapshot,
     sql_rows,
+    stored_csv,
     table_rows,
     write_tables,
 )
@@ -37,28 +40,6 @@ from zonecast.sources.scores import SCORE_COLUMNS, read_scores, write_scores
 from zonecast.sources.tables import read_rows, table_location
 from zonecast.sources.weights import parse_weights, read_weights, save_weights
 
-MUNICIPAL_CSV = """zone,lat,lon,declaration_type,announced_date,infra_impact_score
-North,10,70,Road,15/01/2025,90
-North,12,72,Metro,soon,100
-South,8,68,Drain,2025-03-02,50
-"""
-# North leads in every signal but undervaluation and South trails. East has no declarations.
-MARKET_CSV = """zone,listing_density,price_psf_current,price_psf_12m_ago,rental_yield,\
-rental_absorption,search_volume,lat,notes.txt
-South,100,1000,1000,4,60,200,,
-East,200,1100,1000,3.3,70,300,,"two
-lines"
-North,300,1200,1000,2.4,80,400,,
-West,tbd,1200,1000,2.4,80,400,,
-"""
-# Returns follow the municipal lead alone.
-HISTORY_CSV = """city,zone,municipal_lead_raw,listing_density,rental_absorption,search_volume,\
-pricing_velocity,undervaluation_raw,observed_roi_24m
-,A,0,0,0,0,0,1,5
-,B,0,1,1,1,1,0,5
-,C,1,0,0,0,0,0,15
-,D,1,1,1,1,1,1,15
-"""
 BUILT_IN_SCORES = {"North": 80.0, "East": 57.5, "South": 20.0}
 TUNED_SCORES = {"North": 90.0, "East": 63.33, "South": 10.0}
 
@@ -88,18 +69,6 @@ def by_zone(scores) -> dict[str, float]:
     return {row["zone"]: row[SCORE] for row in rows_of(scores)}
 
 
-def stored_csv(folder: str | Path) -> list[dict]:
-    rows = []
-    for part in sorted(Path(folder).glob("part-*")):
-        with part.open(newline="", encoding="utf-8") as lines:
-            rows += csv.DictReader(lines)
-    return rows
-
-
-def snapshot(folder: Path) -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
-
-
 def test_scoring_publishes_the_ranking(spark, example):
     assert by_zone(run_scoring(spark, example)) == BUILT_IN_SCORES
     north, east, south = stored_csv(example.scores)

@@ -8,9 +8,8 @@ from pathlib import Path
 import pandas as pd
 
 from tests.by_hand import Landed, csv_records
-from tests.support import assert_same_rows, rows_of, table_rows, write_tables
-from tests.test_ingestion import config, fetch, rate_table
-from tests.test_jobs import HISTORY_CSV, snapshot, stored_csv
+from tests.examples import HISTORY_CSV, config, fetch, rate_table
+from tests.support import assert_same_rows, rows_of, snapshot, stored_csv, table_rows, write_tables
 from zonecast.extraction.ingest import RECORD_KEYS
 from zonecast.functions.cells import MISSING_WORDS
 from zonecast.functions.formula import SCORE, WEIGHTS

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.extraction import audits, ingest
@@ -35,8 +35,10 @@ def chosen_records(all_files: DataFrame, file_ids: Lookup, dataset: Dataset) ->
 def report_passed_over(candidates: DataFrame, locations: Locations, name: str) -> DataFrame:
     """Report the files that yield to one of a smaller id for the same place and dataset."""
     place = (WORKSPACE, "folder", "dataset")
-    first = F.min("file_id").over(Window.partitionBy(*place)).alias("chosen_file_id")
-    others = candidates.select("file_id", *place, first).where("file_id > chosen_file_id")
+    ids = candidates.select("file_id", *place)
+    rivals = ids.groupBy(*place).agg(F.expr("min(file_id) AS chosen_file_id"), F.expr("count(*) n"))
+    contested = Lookup(rivals.where("n > 1"), place, frequency="n").attach(ids)
+    others = contested.where("file_id > chosen_file_id").select(*ids.columns, "chosen_file_id")
     return report_skipped(others, locations, name)
 
 
