@@ -2,7 +2,8 @@
 
 In each pass every node joins the neighbour, or itself, with the smallest hash. That removes a
 constant share of the nodes in expectation, so even a long chain takes only logarithmically many
-passes, and no node's neighbours are ever gathered in one place.
+passes, and no node's neighbours are ever gathered in one place. Each hash serves two passes in a
+row: the first moves a star's centre to its smallest node, which the second then makes all join.
 """
 
 from pyspark.sql import DataFrame
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simple(edges.toDF("node", "other"))
     passes = []
     while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(passes))
+        leaders = _leaders(edges, seed=len(passes) // 2)
         passes.append(leaders)
         turned = leaders.attach(edges).selectExpr("other AS node", "leader AS other")
         edges = _simple(leaders.attach(turned).selectExpr("leader AS node", "other"))
