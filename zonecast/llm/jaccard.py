@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.functions.numbers import clamp
 from zonecast.llm.shingles import shingle_profiles
 from zonecast.plans.components import connected_components
 from zonecast.plans.lookup import Lookup
 from zonecast.plans.staging import short_lived_shuffles, stage
 
-# A cell compares about this many sets with as many others.
+# A cell compares up to about this many sets with as many others.
 CELL_SIDE = 2048
 
 
@@ -146,8 +147,12 @@ def _compare_cell(cell: pa.Table, threshold: Fraction) -> pa.Table:
 def _cell_candidates(
     members: DataFrame, profiles: DataFrame, threshold: Fraction, cell_side: int
 ) -> DataFrame:
-    """Compare each tile's loose members, as rows of a grid, with all its members, as columns."""
-    n_rows, n_columns = (F.ceil(F.col(name) / cell_side) for name in ("n_loose", "n_members"))
+    """Compare each tile's loose members, as rows of a grid, with all its members, as columns.
+
+    Few loose members are cheap to copy, so their tile is spread over more and narrower cells.
+    """
+    side = clamp(F.col("n_loose"), math.ceil(cell_side / 32), cell_side)
+    n_rows, n_columns = (F.ceil(F.col(name) / side) for name in ("n_loose", "n_members"))
     draw, is_loose = F.xxhash64("node"), F.col("component") != F.col("main")
 
     def cell(row: Column, column: Column, is_probe: bool) -> Column:
