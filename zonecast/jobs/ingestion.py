@@ -77,9 +77,12 @@ def run_ingestion(
             lambda: write_rows(market, locations.ingested_market),
             lambda: report_skipped(invalid_configs(configs), locations, "invalid_configs"),
         )
-    municipal = read_ingested(spark, locations.ingested_municipal)
-    market = read_ingested(spark, locations.ingested_market)
-    return _row_counts(ingest.Tables(sources, municipal, market), portals)
+    stored = concurrently(
+        spark,
+        lambda: read_ingested(spark, locations.ingested_municipal),
+        lambda: read_ingested(spark, locations.ingested_market),
+    )
+    return _row_counts(ingest.Tables(sources, *stored), portals)
 
 
 def _row_counts(tables: ingest.Tables, portals: Portals) -> DataFrame:
