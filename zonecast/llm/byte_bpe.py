@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.batches import offsets_of, packed, text_function, text_or_empty, unpacked
-from zonecast.llm.word_cache import WordCache
+from zonecast.llm.word_cache import IDS, WordCache
 
 # How byte-level vocabularies split a text into pieces, which no token crosses.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,7 +93,7 @@ class BacktrackingEncoder:
 
 def _batch_encoder(ranks: Ranks):
     encoder = BacktrackingEncoder(ranks)
-    return WordCache(lambda words: list(map(encoder.encode, words))).encode
+    return WordCache(lambda words: pa.array(map(encoder.encode, words.to_numpy(False)), IDS)).encode
 
 
 def _tokens_by_id(ranks: Ranks) -> pa.Array:

@@ -2,27 +2,33 @@
 
 The byte-level split pattern always starts a pre-token at a space that precedes anything but white
 space, and what lies on one side of that point never changes the pre-tokens on the other. So texts
-can be cut there into words that are encoded independently.
+can be cut there into words that are encoded independently. The same holds between a letter and
+a punctuation mark.
 """
 
+import itertools
 import os
-from collections.abc import Callable, Sequence
+import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from zonecast.llm.batches import packed, unpacked
+from zonecast.llm.batches import offsets_of, packed, unpacked
 
 # The cache starts anew once its words and ids take more bytes than this.
 _CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 8192
+_WORDS_PER_STRING = 256
 # Bytes that can't begin white space in UTF-8.
 _BEGINS_WORD = np.array([byte > 32 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
+_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
 
 IDS = pa.list_(pa.int32())
-WordEncoder = Callable[[list[str]], Sequence[Sequence[int]]]
+WordEncoder = Callable[[pa.StringArray], pa.ListArray]
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -30,17 +36,32 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The byte offsets at which adjoining texts can be cut, including their starts and the end."""
+def word_offsets(data: np.ndarray, text_offsets: np.ndarray, finely: bool = False) -> np.ndarray:
+    """The byte offsets at which adjoining texts can be cut, including their starts and the end.
+
+    Cutting `finely` also parts punctuation from the word before, which leaves fewer distinct words.
+    """
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces[_BEGINS_WORD[data[spaces + 1]]]] = True
     # A text's last space precedes the next text, not a word of its own.
     is_cut[text_offsets[1:] - 1] = False
+    if finely:
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(_PUNCTUATION), bool))
+        is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
 
+def _strung_together(data: np.ndarray, offsets: np.ndarray) -> list[str]:
+    """Join adjoining words into longer strings wherever those could be cut again."""
+    starts = offsets[:-1]
+    can_follow = (data[starts] == ord(" ")) & (np.diff(offsets) > 1)
+    can_follow &= _BEGINS_WORD[data.take(starts + 1, mode="clip")]
+    can_follow[::_WORDS_PER_STRING] = False
+    return packed(data, np.append(starts[~can_follow], len(data))).cast(pa.string()).to_pylist()
+
+
 class WordCache:
     """Encodes texts with a function that is only ever given new words."""
 
@@ -55,8 +76,7 @@ class WordCache:
         """Take over a longer list of words, which starts with the known ones."""
         ids = [self._ids]
         for start in range(len(self._words), len(words), _WORDS_PER_CALL):
-            new = words[start : start + _WORDS_PER_CALL].cast(pa.string())
-            ids.append(pa.array(self._encode_words(new.to_numpy(False).tolist()), IDS))
+            ids.append(self._encode_words(words[start : start + _WORDS_PER_CALL].cast(pa.string())))
         self._words, self._ids = words, pa.concat_arrays(ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -64,7 +84,7 @@ class WordCache:
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
         data, text_offsets = unpacked(texts)
-        cuts, n_known = word_offsets(data, text_offsets), len(self._words)
+        cuts, n_known = word_offsets(data, text_offsets, finely=True), len(self._words)
         numbered = pa.concat_arrays([self._words, packed(data, cuts)]).dictionary_encode()
         self._learn(numbered.dictionary)
         ids = self._ids.take(numbered.indices[n_known:])
@@ -91,10 +111,18 @@ def library_encoder(path: str) -> Callable[[], WordCache]:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def encode_words(words: list[str]) -> list[list[int]]:
-            encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return [encoding.ids for encoding in encodings]
+        # The vocabulary spells each byte as one character.
+        vocabulary = tokenizer.get_vocab()
+        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+        def encode_words(words: pa.StringArray) -> pa.ListArray:
+            data, offsets = unpacked(words)
+            texts = _strung_together(data, offsets)
+            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.fromiter(itertools.chain.from_iterable(one.ids for one in encodings), np.int32)
+            bounds = np.searchsorted(offsets_of(token_bytes[ids]), offsets)
+            return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
         return WordCache(encode_words)
 
