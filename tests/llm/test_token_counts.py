@@ -60,6 +60,22 @@ def test_awkward_rows_by_way_of_a_stored_index(
     assert all(row.n_tokens == len(library_ids(row.text)) for row in rows)
 
 
+def test_awkward_and_no_rows_in_one_step(
+    awkward_docs, awkward_rows, no_docs, tokenizer_file, library_ids
+):
+    def counted(docs) -> list:
+        counts = token_counts.count_under_edits(
+            docs, lambda texts: [[(0, 1, "")]] * len(texts), tokenizer_file
+        )
+        return in_any_order(row[:4] for row in counts.collect())
+
+    assert counted(no_docs) == []
+    assert counted(awkward_docs) == in_any_order(
+        (doc_id, len(library_ids(text)), 1, len(library_ids((text or "")[1:])))
+        for doc_id, text in awkward_rows
+    )
+
+
 def test_odd_edits_touch_only_their_surroundings(spark, tokenizer_file, library_ids):
     text = prose(1, 20_000)
     outside = [(-5, 2, "A"), (10**6, 0, "C"), (None, 3, "D")]

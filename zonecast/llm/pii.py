@@ -98,12 +98,27 @@ def _batch_spans(texts: pa.Array, model: SemiCrf | None) -> list[list[Span]]:
     return [spans_of(text.as_py(), model) if hit else [] for text, hit in zip(texts, has_anchor)]
 
 
-def _masked(text: str, spans: Sequence[Span]) -> str:
-    parts, done = [], 0
+def _masks(spans: Sequence[Span]) -> list[tuple[int, int, str]]:
+    masks = []
     for span in sorted(spans, key=lambda span: (span.start, -span.end)):
-        if span.start >= done:
-            parts += [text[done : span.start], f"[{span.kind.upper()}]"]
-        done = max(done, span.end)
+        if masks and span.start < masks[-1][1]:
+            start, end, mask = masks.pop()
+            masks.append((start, max(end, span.end), mask))
+        else:
+            masks.append((span.start, span.end, f"[{span.kind.upper()}]"))
+    return masks
+
+
+def masking_edits(texts: pa.Array, model: SemiCrf | None = None) -> list[list[tuple]]:
+    """For each text of a batch, the start, end and replacement of each stretch to mask."""
+    return list(map(_masks, _batch_spans(texts, model)))
+
+
+def _masked(text: str, edits: Sequence[tuple]) -> str:
+    parts, done = [], 0
+    for start, end, mask in edits:
+        parts += [text[done:start], mask]
+        done = end
     return "".join([*parts, text[done:]])
 
 
@@ -120,16 +135,6 @@ def personal_spans(model: SemiCrf | None) -> Column:
     return text_function(lambda: find, _SPANS)(text_or_empty())
 
 
-def masking_edits(spans: Column) -> Column:
-    """The `start`, `end` and `replacement` that would mask each span."""
-
-    def edit(span: Column) -> Column:
-        mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return span.dropFields("kind", "by_pattern").withField("replacement", mask)
-
-    return F.transform(spans, edit)
-
-
 def mask_personal_data(docs: DataFrame, model: SemiCrf | None) -> DataFrame:
     """Replace each span in `text` by its kind in brackets, and keep all rows and other columns.
 
@@ -137,7 +142,7 @@ def mask_personal_data(docs: DataFrame, model: SemiCrf | None) -> DataFrame:
     """
 
     def mask(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_masked, texts.to_pylist(), _batch_spans(texts, model)), pa.string())
+        return pa.array(map(_masked, texts.to_pylist(), masking_edits(texts, model)), pa.string())
 
     masked = text_function(lambda: mask, "string")(text_or_empty())
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), masked))

@@ -48,17 +48,8 @@ def quality_decision_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens before and after its email addresses and the like are masked."""
-    tokenizer_file = vocabulary_file(TOKENIZER_FILE)
-    docs = tables.documents(spark, data_dir).withColumn("spans", pii.personal_spans(model=None))
-    indexed = token_counts.index_tokens(docs, tokenizer_file).selectExpr("*", "n_tokens AS before")
-    masked = token_counts.apply_edits(indexed, pii.masking_edits(F.col("spans")), tokenizer_file)
-    return masked.selectExpr(
-        "doc_id",
-        "before AS n_tokens",
-        "bigint(size(spans)) AS n_edits",
-        "n_tokens AS n_tokens_masked",
-        "n_reencoded_chars",
-    )
+    docs = tables.documents(spark, data_dir)
+    return token_counts.count_under_edits(docs, pii.masking_edits, vocabulary_file(TOKENIZER_FILE))
 
 
 def _listed(spans: Column) -> Column:

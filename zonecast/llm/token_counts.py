@@ -6,7 +6,7 @@ are encoded anew, with enough context that their outer boundaries still lie betw
 the sums above them are updated. Trees are an ordinary binary column, to be stored with the texts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,8 @@ _BOUNDARY_CHARS = 2
 _CHARS, _TOKENS = range(2)
 
 Edit = tuple[int, int, str]
+_EDITS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "replacement": pa.string()}))
+_COUNTS = ("n_tokens", "n_edits", "n_tokens_edited", "n_reencoded_chars")
 
 
 class SegmentTree:
@@ -194,3 +196,31 @@ def apply_edits(indexed: DataFrame, edits: Column, tokenizer_file: str) -> DataF
     given = F.struct(text_or_empty(), "tree", edits.alias("edits"))
     edited = text_function(prepare, returns)(given)
     return _with_fields(indexed, edited, "tree", "text", "n_tokens", "n_reencoded_chars")
+
+
+def count_under_edits(
+    docs: DataFrame, propose: Callable[[pa.Array], list[list[Edit]]], tokenizer_file: str
+) -> DataFrame:
+    """What a cleaning step would do to the token counts, given the edits that it would `propose`.
+
+    Returns each `doc_id` with `n_tokens`, `n_edits`, `n_tokens_edited` and `n_reencoded_chars`. It
+    is `index_tokens` and `apply_edits` in one Python step, so a task holds one tokenizer, not two.
+    """
+    new_encoder = library_encoder(tokenizer_file)
+
+    def prepare():
+        encoder = new_encoder()
+
+        def count(texts: pa.Array) -> pa.Array:
+            index, edits = index_batch(texts, encoder), pa.array(propose(texts), _EDITS)
+            given = pa.record_batch({"text": texts, "tree": index.field("tree"), "edits": edits})
+            edited = edit_batch(given.to_struct_array(), encoder)
+            before = [index.field("n_tokens"), pc.list_value_length(edits).cast(pa.int64())]
+            after = [edited.field("n_tokens"), edited.field("n_reencoded_chars")]
+            return pa.StructArray.from_arrays([*before, *after], _COUNTS)
+
+        return count
+
+    counts = text_function(prepare, ", ".join(f"{name} bigint" for name in _COUNTS))
+    counted = docs.select("doc_id", counts(text_or_empty()).alias("counts"))
+    return counted.select("doc_id", "counts.*")
