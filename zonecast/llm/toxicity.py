@@ -71,34 +71,31 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and how many clean texts each word and each stem occurs."""
     for batch in sliced(batches):
-        counts = {True: Counter(), False: Counter()}
-        for row in batch.to_pylist():
-            words = set(folded_words(row["text"]))
+        counts = Counter()
+        for text in batch["text"].to_pylist():
+            words = set(folded_words(text))
             stems = {word[:n] + "*" for n in _STEM_LENGTHS for word in words if len(word) > n}
-            counts[row["is_toxic"]].update(words | stems)
-        for is_toxic, found in counts.items():
-            if found:
-                columns = [list(found), [is_toxic] * len(found), list(found.values())]
-                yield pa.record_batch(columns, names=["term", "is_toxic", "n"])
-
-
-def _term_weights(
-    sample: DataFrame, min_weight: float, min_evidence: float, max_terms: int
-) -> dict[str, float]:
-    (toxic_share,) = sample.agg(F.avg(F.col("is_toxic").cast("int"))).first()
-    if toxic_share in (None, 0, 1):
-        return {}
-    tallies = sample.mapInArrow(_count_terms, "term string, is_toxic boolean, n bigint")
-    n, n_toxic = F.sum("n"), F.sum(F.col("n") * F.col("is_toxic").cast("int"))
-    weight = n_toxic / (n + 1)
+            counts.update(words | stems)
+        if counts:
+            yield pa.record_batch({"term": list(counts), "n": list(counts.values())})
+
+
+def _term_counts(texts: DataFrame, name: str) -> DataFrame:
+    """In how many of the texts each word and each stem occurs."""
+    tallies = texts.select("text").mapInArrow(_count_terms, "term string, n bigint")
+    return tallies.groupBy("term").agg(F.sum("n").alias(name))
+
+
+def _weighed_terms(toxic: DataFrame, clean_counts: DataFrame, toxic_share: float) -> DataFrame:
+    """The `weight` and `evidence` of each `term` of the toxic texts."""
+    counts = _term_counts(toxic, "n_toxic").join(clean_counts, "term", "left").fillna(0)
+    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
+    weight = n_toxic / (n_toxic + n_clean + 1)
     evidence = n_toxic * F.log(weight / toxic_share)
-    evidence += (n - n_toxic) * F.log((1 - weight) / (1 - toxic_share))
-    terms = tallies.groupBy("term").agg(weight.alias("weight"), evidence.alias("evidence"))
-    is_telling = f"weight >= {max(min_weight, toxic_share)} AND evidence >= {min_evidence}"
-    best = terms.where(is_telling).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return {row.term: row.weight for row in best.collect()}
+    evidence += n_clean * F.log((1 - weight) / (1 - toxic_share))
+    above_chance = counts.where(weight > toxic_share)
+    return above_chance.select("term", weight.alias("weight"), evidence.alias("evidence"))
 
 
 def _calibrated(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
@@ -126,14 +123,19 @@ def learn_lexicon(
     terms in each of two passes. Null labels and null ids are ignored, and of several labels for one
     id the highest counts. Without both toxic and clean examples, the lexicon stays as it is.
     """
-    sample = unexplained = _training_sample(docs, labels, max_rows)
-    if sample.select("is_toxic").distinct().count() < 2:
+    sample = _training_sample(docs, labels, max_rows)
+    clean, unexplained = sample.where("NOT is_toxic"), sample.where("is_toxic")
+    if not (n_clean := clean.count()) or unexplained.isEmpty():
         return start
-    lexicon = start
-    for min_weight, min_evidence in _PASSES:
-        learned = _term_weights(unexplained, min_weight, min_evidence, max_terms)
-        raised = {term: max(new, lexicon.weights.get(term, 0)) for term, new in learned.items()}
+    lexicon, clean_counts = start, stage(_term_counts(clean, "n_clean"))
+    for number, (min_weight, min_evidence) in enumerate(_PASSES):
+        if number:
+            unexplained = stage(drop_toxic(unexplained, lexicon, _EXPLAINED_SCORE))
+        if not (n_toxic := unexplained.count()):
+            break
+        terms = _weighed_terms(unexplained, clean_counts, n_toxic / (n_toxic + n_clean))
+        telling = terms.where(f"weight >= {min_weight} AND evidence >= {min_evidence}")
+        best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
+        raised = {row.term: max(row.weight, lexicon.weights.get(row.term, 0)) for row in best}
         lexicon = dataclasses.replace(lexicon, weights={**lexicon.weights, **raised})
-        missed = drop_toxic(sample.where("is_toxic"), lexicon, _EXPLAINED_SCORE)
-        unexplained = sample.where("NOT is_toxic").union(missed)
     return _calibrated(lexicon, sample)
