@@ -19,7 +19,7 @@ from zonecast.plans import ordered, running
 from zonecast.plans.components import connected_components
 from zonecast.plans.hot_keys import estimated_counts, hot_keys, split_by_heat
 from zonecast.plans.lookup import Lookup
-from zonecast.plans.proximity import neighbourhoods, totals_within
+from zonecast.plans.proximity import chains_within, linked_cells, neighbourhoods, totals_within
 from zonecast.plans.running import Running
 from zonecast.plans.staging import concurrently, scratch_folder, short_lived_scratch, stage
 from zonecast.session import HOT_KEY_MIN_ROWS
@@ -205,3 +205,30 @@ def test_a_dense_cluster_needs_no_pairs(spark):
     rng = random.Random(0)
     sites = as_points(spark, [(rng.gauss(18.5, 1e-3), rng.gauss(73.8, 1e-3)) for _ in range(3000)])
     assert neighbourhoods(sites, sites, 2.0, capacity=16).reach.count() < 3000 * 20
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_chains_equal_a_search_over_all_pairs(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    rng = random.Random(0)
+    points = [(rng.uniform(-33.6, -33.2), rng.uniform(-70.9, -70.5)) for _ in range(450)]
+    points += [(-33.4, -70.7)] * 250 + [(90.0, 0.0), (89.99, 120.0), (89.99, -60.0)]
+    points += [(rng.gauss(0, 0.03), rng.choice((-1, 1)) * 179.995) for _ in range(30)]
+    expected = []
+    for n, point in enumerate(points):
+        near = {other for other in range(n) if kilometres(point, points[other]) <= 2}
+        joined = {n}.union(*(chain for chain in expected if chain & near))
+        expected = [*(chain for chain in expected if not chain & near), joined]
+
+    found = defaultdict(list)
+    for row in chains_within(as_points(spark, points), 2.0, 200 if is_large else 2048).collect():
+        found[row.chain].append(row.id)
+    assert len(expected) > 10
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
+
+
+def test_links_of_chains_grow_with_the_area_and_not_with_the_points(spark):
+    rng = random.Random(0)
+    points = [(rng.uniform(18.5, 18.53), rng.uniform(73.8, 73.83)) for _ in range(2000)]
+    assert 0 < linked_cells(as_points(spark, points), 2.0).count() < 300

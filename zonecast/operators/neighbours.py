@@ -12,10 +12,9 @@ from zonecast.functions.formula import HIGH_GROWTH
 from zonecast.functions.numbers import clamp, steady_mean, sum_where
 from zonecast.operators.features import ZONE
 from zonecast.operators.positions import is_located, km_from_zone, median_positions
-from zonecast.plans.components import connected_components
 from zonecast.plans.hot_keys import copied, estimated_counts, hot_keys, salted
 from zonecast.plans.lookup import Lookup, SingleRow
-from zonecast.plans.proximity import Neighbourhoods, neighbourhoods, totals_within
+from zonecast.plans.proximity import Neighbourhoods, chains_within, neighbourhoods, totals_within
 from zonecast.plans.staging import concurrently, stage
 from zonecast.session import shuffle_partitions
 
@@ -70,16 +69,7 @@ def hotspot_corridors(
     """Group High-Growth zones that chains of neighbours connect, under their best member's name."""
     hotspots = zone_scores.where(F.col("zone_tier") == HIGH_GROWTH).select(*ZONE, "zone_score")
     zones = _with_ids(hotspots.join(median_positions(_staged_works(municipal)), list(ZONE)))
-    around = neighbourhoods(zones, zones, radius_km)
-    edges = around.reach
-    if around.members is not None:
-        # A crowded cube connects its members only if some zone reaches all of them.
-        edges = stage(edges)
-        reached = Lookup(edges.where("part_id < 0").select("part_id").distinct(), ["part_id"])
-        edges = edges.union(reached.attach(around.members, "left_semi"))
-
-    members = zones.join(connected_components(edges).toDF("id", "corridor"), "id", "left")
-    members = members.withColumn("corridor", F.coalesce("corridor", "id"))
+    members = chains_within(zones, radius_km).withColumnRenamed("chain", "corridor")
     corridors = members.groupBy("corridor").agg(
         F.min(F.struct((-F.col("zone_score")).alias("rank"), *ZONE)).alias("lead"),
         F.count("*").alias("corridor_zones"),

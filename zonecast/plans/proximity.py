@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.geo import cartesian_km, chord_km
+from zonecast.plans.components import connected_components
 from zonecast.plans.lookup import Lookup
 from zonecast.plans.staging import stage
 
@@ -27,6 +28,12 @@ _CUTS_PER_AXIS = 4
 _INNER_CAPACITY_SHARE = 1 / 32
 # Cubes stop shrinking at a micrometre, where coordinates can no longer be told apart.
 _SMALLEST_CUBE_KM = 1e-9
+# Above the root of 3, a cell's diagonal is within the radius. Below 2, the radius ends at most two
+# cells away.
+_CELLS_PER_RADIUS = 1.75
+_CELL_STEPS = range(-2, 3)
+# Two 64-bit words hold one bit for each of the 125 cells around a point.
+_CELL_MASKS = ("low_cells", "high_cells")
 
 # Columns of the sites, each with the way it combines over several: `F.sum`, `F.min` or `F.max`.
 Totals = Mapping[str, Callable[[str], Column]]
@@ -115,8 +122,9 @@ def neighbourhoods(
 ) -> Neighbourhoods:
     """The sites at most `radius_km` from each probe, along the earth's surface.
 
-    Both inputs have `lat`, `lon` and a stable, unique, non-negative `id`. A cube is crowded when
-    it holds more than `capacity` sites. Each part of the reach also carries its `totals`.
+    Both inputs have `lat`, `lon` and a stable `id`, which for sites is a unique, non-negative
+    number. A cube is crowded when it holds more than `capacity` sites. Each part of the reach also
+    carries its `totals`.
     """
     totals = totals or {}
     chord = chord_km(radius_km)
@@ -164,3 +172,55 @@ def totals_within(
     """
     reach = neighbourhoods(probes, sites, radius_km, capacity, totals).reach
     return reach.groupBy(F.col("probe_id").alias("id")).agg(*_named(totals))
+
+
+def _cell_bits(cell: Column) -> dict[str, Column]:
+    """The masks with just this cell's bit. It recurs only every five cells along each axis."""
+    period = len(_CELL_STEPS)
+    place = sum(F.pmod(cell[axis], period) * period**axis for axis in range(len(_AXES)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    return {
+        name: F.when(F.floor(place / 64) == word, bit).otherwise(0)
+        for word, name in enumerate(_CELL_MASKS)
+    }
+
+
+def _in_cells(points: DataFrame, radius_km: float) -> DataFrame:
+    """Add the indexes of each point's `cell`, in which all points are neighbours of each other."""
+    side = max(chord_km(radius_km), _SMALLEST_CUBE_KM) / _CELLS_PER_RADIUS
+    indexes = (F.floor(value / side) for value in cartesian_km(F.col("lat"), F.col("lon")))
+    return points.withColumn("cell", F.array(*indexes))
+
+
+def linked_cells(points: DataFrame, radius_km: float, capacity: int = 2048) -> DataFrame:
+    """Each `cell` with each greater `other_cell` that holds a neighbour of one of its points.
+
+    Cells in reach are gathered as bits, so pairs of points never leave the task that finds them.
+    """
+    points = _in_cells(points, radius_km)
+    probes = points.selectExpr("cell AS id", "lat", "lon")
+    sites = points.withColumns(_cell_bits(F.col("cell")))
+    masks = totals_within(probes, sites, radius_km, dict.fromkeys(_CELL_MASKS, F.bit_or), capacity)
+
+    steps = (step for step in itertools.product(_CELL_STEPS, repeat=3) if step > (0, 0, 0))
+    step = F.expr(f"explode(array({', '.join(f'array{step}' for step in steps)}))")
+    moved = F.array(*(F.col("id")[axis] + F.col("step")[axis] for axis in range(len(_AXES))))
+    around = masks.withColumn("step", step).withColumn("other_cell", moved)
+    bits = _cell_bits(F.col("other_cell"))
+    low, high = (F.col(name).bitwiseAND(bits[name]) != 0 for name in _CELL_MASKS)
+    return around.where(low | high).selectExpr("id AS cell", "other_cell")
+
+
+def chains_within(points: DataFrame, radius_km: float, capacity: int = 2048) -> DataFrame:
+    """Add a `chain` that two points share if steps of at most `radius_km` connect them.
+
+    The points are as the sites of `neighbourhoods`. Components are sought among their cells, each
+    of which has at most 124 links however crowded the place is.
+    """
+    placed = _in_cells(points, radius_km)
+    cells = stage(placed.groupBy("cell").agg(F.min("id").alias("node"), F.count("*").alias("size")))
+    others = cells.selectExpr("cell AS other_cell", "node AS other")
+    links = linked_cells(points, radius_km, capacity).join(cells, "cell").join(others, "other_cell")
+    labelled = cells.join(connected_components(links.select("node", "other")), "node", "left")
+    chains = labelled.selectExpr("cell", "size", "coalesce(component, node) AS chain")
+    return Lookup(chains, ["cell"], frequency="size").attach(placed, columns=["chain"]).drop("cell")
