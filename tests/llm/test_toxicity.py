@@ -62,6 +62,18 @@ def test_near_copies_of_a_toxic_text_taint_none_of_its_other_words(spark):
     assert list(lexicon.weights) == ["zorg"]
 
 
+def test_a_stem_with_many_forms_is_learned_from_few_texts_despite_stray_clean_uses(spark):
+    endings = (["ak", "el", "im", "on"], ["ut", "ba", "ce", "di"], ["fo", "gu", "ha", "je"])
+    toxic = [" zorg".join([prose(seed, 60), *forms]) for seed, forms in enumerate(endings)]
+    stray = [f"{prose(seed, 500)} zorgly" for seed in (10, 11)]
+    texts = [*toxic, *stray, *(prose(seed, 80) for seed in range(100, 200))]
+    labels = [(at, int(text in toxic)) for at, text in enumerate(texts)]
+    labels = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    docs = frame_of(spark, [*enumerate(texts), (999, f"{prose(20, 60)} zorgma zorgne zorgpi")])
+    kept = toxicity.drop_toxic(docs, toxicity.learn_lexicon(docs, labels, Lexicon({})))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(toxic), len(texts)))
+
+
 def test_awkward_rows(spark, awkward_rows):
     docs = frame_of(spark, [*awkward_rows, (99, "you 1d10t"), (98, f"idiot {prose(1, 900)}")])
     scores = toxicity.score_toxicity(docs).collect()

@@ -18,8 +18,10 @@ from zonecast.plans.staging import stage
 REJECTION_SCORE = 0.3
 
 _STEM_LENGTHS = range(4, 10)
-# For each pass of learning, a term's least weight, which is the share of toxic documents among
-# those that hold it, and its least evidence, the log-likelihood ratio of its counts against chance.
+# A stem counts once for each different word that it begins, but only so often in one text.
+_FORMS_PER_TEXT = 4
+# For each pass of learning, a term's least weight, which is the toxic documents' share of its
+# count, and its least evidence, the log-likelihood ratio of its counts against chance.
 _PASSES = ((0.75, 10.0), (0.7, 8.0))
 # Toxic documents that score this much are explained. A further pass looks only at the others.
 _EXPLAINED_SCORE = 0.75
@@ -35,7 +37,10 @@ def _density(lexicon: Lexicon) -> Column:
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataFrame:
-    """Add a `score` from 0 to 1 for the whole text. It is 0 without a text or a term."""
+    """Add a `score` from 0 to 1 for the whole text, in place of any column of that name.
+
+    It is 0 for a null or empty text and for one without a term. Repeated rows are each scored.
+    """
     weighed = docs.withColumn("score", _density(lexicon))
     return weighed.withColumn("score", lexicon.score(F.col("score")))
 
@@ -43,7 +48,10 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataF
 def drop_toxic(
     docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON, rejection_score: float = REJECTION_SCORE
 ) -> DataFrame:
-    """The documents that score less than `rejection_score`, with all their columns."""
+    """The documents that score less than `rejection_score`, with all their columns.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     density = F.array(_density(lexicon))
     return docs.where(F.exists(density, lambda value: lexicon.score(value) < rejection_score))
 
@@ -75,14 +83,16 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for text in batch["text"].to_pylist():
             words = set(folded_words(text))
-            stems = {word[:n] + "*" for n in _STEM_LENGTHS for word in words if len(word) > n}
-            counts.update(words | stems)
+            stems = (word[:n] + "*" for n in _STEM_LENGTHS for word in words if len(word) > n)
+            forms = Counter(stems)
+            counts.update([*words, *forms])
+            counts.update({stem: min(n, _FORMS_PER_TEXT) - 1 for stem, n in forms.items() if n > 1})
         if counts:
             yield pa.record_batch({"term": list(counts), "n": list(counts.values())})
 
 
 def _term_counts(texts: DataFrame, name: str) -> DataFrame:
-    """In how many of the texts each word and each stem occurs."""
+    """In how many of the texts each word occurs, and each stem's forms summed over the texts."""
     tallies = texts.select("text").mapInArrow(_count_terms, "term string, n bigint")
     return tallies.groupBy("term").agg(F.sum("n").alias(name))
 
