@@ -58,6 +58,19 @@ def test_the_host_outvotes_a_page_with_long_replies(spark, as_if_large):
     assert texts == {at: prose(at, 60) for at in range(11)}
 
 
+def test_every_template_of_a_host_counts_however_many_it_has(spark):
+    def page(at: int) -> str:
+        replies = prose(-at, 10 if at % 4 else 200)
+        return f"<div class={'k' * (at // 4 + 1)}><p>{prose(at, 60)}</div><div class=y><p>{replies}"
+
+    varied, plain = "https://varied.example/", "https://plain.example/"
+    rows = [(at, varied if at < 200 else plain, page(at)) for at in range(204)]
+    rows += [(204, url, f"<p>{prose(204, 60)}") for url in (varied, None)]
+    rows.append(rows[0])
+    found = extract_main_text(pages_of(spark, rows)).collect()
+    assert in_any_order(found) == in_any_order((at, url, prose(at, 60)) for at, url, _ in rows)
+
+
 def test_sample_pages(spark, corpus_dir):
     expected = []
     for page in table_rows(corpus_dir, "pages"):

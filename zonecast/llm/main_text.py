@@ -15,10 +15,12 @@ from zonecast.llm.batches import text_function, text_or_empty
 from zonecast.llm.page_outline import Outline
 from zonecast.plans.lookup import Lookup
 from zonecast.plans.ordered import first_per_key
+from zonecast.plans.staging import stage
 
 _MIN_VOTES = 2
-# The templates that are remembered per host. Pages of rarer ones go by their own scores.
-_PATHS_PER_HOST = 32
+# Up to this many winning paths travel with each page of a host. More are joined path by path, with
+# the same result.
+_LISTED_PATHS = 32
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/:?#]+)"
 
 
@@ -43,29 +45,53 @@ def _page_texts(pages: pa.StructArray) -> pa.Array:
     return pa.array([page_text(**page) for page in pages.to_pylist()], pa.string())
 
 
+def _ranked() -> Column:
+    paths = text_function(lambda: _ranked_paths, "array<string>")
+    return paths(text_or_empty("html")).alias("ranked")
+
+
 def winning_paths(pages: DataFrame) -> DataFrame:
-    """Each `host` and its `paths` that win on most pages that have them, the surest first."""
-    ranked = text_function(lambda: _ranked_paths, "array<string>")(text_or_empty("html"))
-    ballots = pages.select(_host(), ranked.alias("ranked")).where("host != ''")
+    """Every `host` and `path` that wins on most pages that have it, with that `share`."""
+    ballots = pages.select(_host(), _ranked()).where("host != ''")
     votes = ballots.select("host", F.posexplode("ranked").alias("rank", "path"))
     n_votes = F.count_if(F.col("rank") == 0)
     tallies = votes.groupBy("host", "path").agg(
         n_votes.alias("n_votes"), (n_votes / (F.count("*") + 0.5)).alias("share")
     )
-    winners = tallies.where(f"n_votes >= {_MIN_VOTES} AND share > 0.5")
-    best = first_per_key(winners, ["host"], [F.desc("share"), "path"], _PATHS_PER_HOST)
+    return tallies.where(f"n_votes >= {_MIN_VOTES} AND share > 0.5").drop("n_votes")
+
+
+def _guided_by_layout(pages: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add as `paths` just the surest winner that each page has, by joining its own paths."""
+    layout = F.sha2(F.to_json(F.struct("host", F.array_sort("ranked"))), 256)
+    outlined = stage(pages.select("*", _ranked()).withColumn("layout", layout))
+    offered = outlined.select("host", "layout", F.explode("ranked").alias("path")).distinct()
+    surest = F.array(F.min(F.struct(-F.col("share"), "path"))["path"]).alias("paths")
+    chosen = Lookup(winners, ["host", "path"]).attach(offered).groupBy("layout").agg(surest)
+    return Lookup(chosen, ["layout"]).attach(outlined.drop("ranked"), "left").drop("layout")
+
+
+def _guided(pages: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add the `paths` to try on each page, the surest first."""
+    leading = first_per_key(winners, ["host"], [F.desc("share"), "path"], _LISTED_PATHS + 1)
     in_order = F.sort_array(F.collect_list(F.struct("place", "path")))
-    return best.groupBy("host").agg(in_order["path"].alias("paths"))
+    lists = Lookup(leading.groupBy("host").agg(in_order["path"].alias("paths")), ["host"])
+    guided, has_more = lists.attach(pages, "left"), F.get("paths", _LISTED_PATHS).isNotNull()
+    if lists.table.where(has_more).isEmpty():
+        return guided
+    varied = _guided_by_layout(guided.where(has_more).drop("paths"), winners)
+    return guided.where(~has_more).unionByName(varied)
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Each page's `page_id`, `url` and main `text`, with one block per line.
 
-    These pages vote on the paths, unless stored `winners` are given. A null or empty `html`, or one
-    of nothing but furniture, gives an empty text. A page without a host goes by its own scores.
-    Repeated rows each vote and each get a result, and other columns are ignored.
+    These pages vote on the paths, unless stored `winners` are given. Of equally sure paths, the
+    first by name counts. A null or empty `html`, or one of nothing but furniture, gives an empty
+    text. A page without a host or a winning path goes by its own scores. Repeated rows each vote
+    and each get a result, and other columns are ignored.
     """
-    lookup = Lookup(winning_paths(pages) if winners is None else winners, ["host"])
-    guided = lookup.attach(pages.select("page_id", "url", text_or_empty("html"), _host()), "left")
+    winners = stage(winning_paths(pages)) if winners is None else winners
+    guided = _guided(pages.select("page_id", "url", text_or_empty("html"), _host()), winners)
     text = text_function(lambda: _page_texts, "string")(F.struct("html", "paths"))
     return guided.select("page_id", "url", text.alias("text"))
