@@ -2,6 +2,9 @@
 
 Toxic documents go first, then all but one of each group of near copies, then those that leak a
 benchmark. Personal data in the rest is masked, and the masked texts are encoded.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. All but the
+last hand further columns on as they are, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,29 +17,45 @@ from zonecast.plans.staging import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a lexicon from the labelled documents, and keep those that it doesn't reject."""
+    """Learn a lexicon from the labelled documents, and keep those that it doesn't reject.
+
+    Null and empty texts stay, and repeated rows are each judged. Without usable labels, the starter
+    lexicon decides.
+    """
     lexicon = toxicity.learn_lexicon(docs, tables.training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, lexicon)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Texts without words are nobody's copy. Rows without an id stay; other repeated rows stay once.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item."""
+    """Keep the documents that hold no benchmark item.
+
+    Null and empty texts hold none. Rows that share an id go together, and rows without one stay.
+    """
     return decontamination.drop_contaminated(docs, tables.benchmark(spark, sf_dir))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the characters anew."""
+    """Replace personal data by the name of its kind, and count the characters anew.
+
+    Every row stays. A null text stays null, with a null count.
+    """
     masked = pii.mask_personal_data(docs, pii.starter_model(spark))
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token `ids` and their number, with the `text` that they decode to."""
+    """Each document's token `ids` and their number, with the `text` that they decode to.
+
+    Every row gives one row. A null or empty text has no tokens and decodes to the empty text.
+    """
     coded = byte_bpe.round_trip(docs, byte_bpe.read_ranks(vocabulary_file(RANKS_FILE)))
     return coded.selectExpr(
         "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "string(decoded) AS text"
