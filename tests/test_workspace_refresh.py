@@ -114,3 +114,24 @@ def test_failing_workspaces_keep_their_outputs(spark, tmp_path):
     assert json.loads(document.read_text())["default"]["municipal"] == 0.8
     market = spark.read.parquet(str(stored / "market")).groupBy("workspace_id").count()
     assert sorted(market.collect()) == [(0, 2), (1, 2), (2, 2), (3, 1)]
+
+
+def test_a_small_workspace_takes_one_file_per_output_however_often_it_runs(spark, tmp_path):
+    history = {"folder": "historical", "dataset": "historical", "csv_text": HISTORY_CSV}
+    data = write_tables(
+        tmp_path / "data",
+        portal_pages=[fetch(1, "municipal", rate_table(9)), fetch(2, "listing", rate_table(9))],
+        source_configs=[config(n, municipal=["municipal"], listing=["listing"]) for n in range(3)],
+        csv_files=[{"file_id": n, "workspace_id": n, **history} for n in range(3)],
+    )
+    locations = Locations.under(data, str(tmp_path))
+    stored = Path(locations.workspace_refresh)
+    run_workspace_refresh(spark, locations)
+    first = snapshot(stored)
+    assert sorted(path.parent for path in first) == [
+        stored / output / f"workspace_id={n}"
+        for output in ("market", "municipal", "scores", "weights")
+        for n in range(3)
+    ]
+    run_workspace_refresh(spark, locations)
+    assert snapshot(stored) == first

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.extraction import audits, ingest
@@ -13,10 +13,10 @@ from zonecast.operators.scoring import score_market, with_projections
 from zonecast.operators.tuning import tune_weights
 from zonecast.plans.lookup import Lookup
 from zonecast.plans.staging import concurrently, stage
-from zonecast.session import shuffle_partitions
 from zonecast.sources import csv_files
 from zonecast.sources.configs import read_configs
 from zonecast.sources.datasets import HISTORY, MARKET, MUNICIPAL, Dataset, usable_rows
+from zonecast.sources.keyed_folders import KeyedFolders
 from zonecast.sources.scores import SCORE_COLUMNS, write_scores
 from zonecast.sources.tables import read_landed, read_landed_if_any, replace_table
 from zonecast.sources.weights import weights_documents
@@ -61,7 +61,7 @@ def run_workspace_scoring(spark: SparkSession, locations: Locations) -> DataFram
     )
     scores = with_projections(score_market(market, municipal, scope=[WORKSPACE]))
     scores = stage(scores.select(WORKSPACE, "record_no", *SCORE_COLUMNS))
-    write_scores(scores, locations.workspace_scores, folders_by=[WORKSPACE])
+    write_scores(scores, locations.workspace_scores, folders_by=WORKSPACE)
     return scores
 
 
@@ -102,23 +102,15 @@ def run_workspace_tuning(spark: SparkSession, locations: Locations) -> DataFrame
     return weights
 
 
-def _own_folders(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces the folders of the rows' workspaces and leaves all others alone."""
-    spread_by = [name for name in ingest.RECORD_KEYS if name in rows.columns]
-    dealt = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *spread_by)
-    writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return writer.partitionBy(WORKSPACE)
-
-
 def _publish_rankings(scores: DataFrame, refreshed: DataFrame, locations: Locations) -> None:
     """Replace the refreshed workspaces' rankings, also by empty ones, and report their sizes."""
     folder = f"{locations.workspace_refresh}/scores"
-    write_scores(scores, folder, folders_by=[WORKSPACE], keep_other_folders=True)
+    write_scores(scores, folder, folders_by=WORKSPACE, keep_other_folders=True)
     sizes = scores.groupBy(WORKSPACE).agg(F.count("*").alias("scored_rows"))
     sizes = refreshed.select(WORKSPACE).join(sizes, WORKSPACE, "left").fillna(0)
     sizes = replace_table(sizes, f"{locations.reports}/workspace_scored_rows")
     headers = sizes.where("scored_rows = 0").select(WORKSPACE, F.lit(",".join(SCORE_COLUMNS)))
-    _own_folders(headers).text(folder)
+    KeyedFolders(folder, WORKSPACE).text(headers, extension="csv")
 
 
 def run_workspace_refresh(
@@ -151,7 +143,8 @@ def run_workspace_refresh(
 
     def store_ingested(rows: DataFrame, dataset: Dataset) -> None:
         succeeded = rows.join(outcomes.where("state = 'ok'"), WORKSPACE, "left_semi")
-        _own_folders(succeeded).parquet(f"{folder}/{dataset.name}")
+        order = [name for name in ingest.RECORD_KEYS if name != WORKSPACE]
+        KeyedFolders(f"{folder}/{dataset.name}", WORKSPACE, order).parquet(succeeded)
 
     weights, *_ = concurrently(
         spark,
@@ -164,9 +157,10 @@ def run_workspace_refresh(
     works = usable_rows(municipal, MUNICIPAL)
     scored = with_projections(score_market(listings, works, weights, [WORKSPACE], _ROUNDING_SPAN))
     scores = stage(scored.select(*ingest.RECORD_KEYS, *SCORE_COLUMNS))
+    documents = weights_documents(weights, [WORKSPACE])
     concurrently(
         spark,
-        lambda: _own_folders(weights_documents(weights, [WORKSPACE])).text(f"{folder}/weights"),
+        lambda: KeyedFolders(f"{folder}/weights", WORKSPACE).text(documents),
         lambda: _publish_rankings(scores, refreshed, locations),
     )
     return scores

@@ -18,6 +18,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toString()
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The location as a path of the operating system; None if it lies in any other store."""
+    file_system, path = _locate(spark, location)
+    uri = file_system.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder lies at the location."""
     file_system, path = _locate(spark, location)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.formula import HORIZON_MONTHS, SCORE, SIGNALS, WEIGHTS
 from zonecast.plans.ordered import sorted_evenly
-from zonecast.session import shuffle_partitions
 from zonecast.sources import files
 from zonecast.sources.csv_tables import CSV_DIALECT
+from zonecast.sources.keyed_folders import KeyedFolders
 
 PROJECTIONS = tuple(f"projection_{months}m" for months in HORIZON_MONTHS)
 SCORE_COLUMNS = (
@@ -35,20 +35,20 @@ _DIALECT = {**CSV_DIALECT, "lineSep": "\n"}
 def write_scores(
     scores: DataFrame,
     location: str,
-    folders_by: Sequence[str] = (),
+    folders_by: str | None = None,
     keep_other_folders: bool = False,
 ) -> None:
     """Replace the ranking. Its files, taken in the order of their names, are sorted.
 
-    With `folders_by`, every value of those columns gets a ranking in a folder of its own.
+    With `folders_by`, every id in that column gets a ranking in a folder of its own.
     """
-    # With many folders the cost lies in opening files, so tasks with few bytes stay unmerged.
-    tasks = shuffle_partitions(scores.sparkSession) if folders_by else None
-    order = [*folders_by, "city", F.desc(SCORE), "zone"]
-    ranked = sorted_evenly(scores.select(*folders_by, *SCORE_COLUMNS), order, tasks)
-    writer = ranked.write.mode("overwrite").options(**_DIALECT)
-    extent = "dynamic" if keep_other_folders else "static"
-    writer.option("partitionOverwriteMode", extent).partitionBy(*folders_by).csv(location)
+    order = ["city", F.desc(SCORE), "zone"]
+    if folders_by:
+        folders = KeyedFolders(location, folders_by, order, keep_other_folders)
+        folders.csv(scores.select(folders_by, *SCORE_COLUMNS), _DIALECT)
+    else:
+        ranked = sorted_evenly(scores.select(*SCORE_COLUMNS), order)
+        ranked.write.mode("overwrite").options(**_DIALECT).csv(location)
 
 
 def scores_exist(spark: SparkSession, location: str) -> bool:
