@@ -6,11 +6,13 @@ from collections import Counter, defaultdict
 from contextlib import suppress
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from tests.by_hand import Landed
 from tests.support import assert_same_rows, sql_rows, table_rows, write_tables
 from zonecast.extraction.ingest import RECORD_KEYS
+from zonecast.extraction.pages import _strip_pages, page_texts
 from zonecast.extraction.table_rows import MUNICIPAL_WORDS, RATE_WORDS
 from zonecast.queries.catalog import QUERIES
 
@@ -167,6 +169,26 @@ def test_pages_are_scanned_once(spark, awkward_dir, capsys, name):
     assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == 1
 
 
+def test_page_texts_leave_python_in_small_batches():
+    texts = [f"{number}{' word' * 2000}" for number in range(500)]
+    pages = pa.array(f"<p>{text}</p>" for text in texts)
+    batches = list(_strip_pages(iter([pages])))
+    assert max(batch.nbytes for batch in batches) < pages.nbytes / 10
+    assert pa.concat_arrays(batches).to_pylist() == texts
+
+
+def test_long_and_empty_texts_stay_whole_and_with_their_pages(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    sizes = [0, 3, 1 << 20, 0, 200_000, 200_000, 1, 1 << 20, 0]
+    texts = [(number, str(number) * size) for number, size in enumerate(sizes)]
+    pages = spark.createDataFrame(
+        [(number, 200, f"<p>{text}</p>") for number, text in texts],
+        "fetch_id bigint, http_status int, html string",
+    )
+    found = page_texts(pages.coalesce(1)).select("fetch_id", "page_text")
+    assert sorted(found.collect()) == texts
+
+
 @pytest.mark.parametrize(
     ("name", "statement"),
     [("ingest_and_score_run", "score_run"), ("monthly_refresh_run", "tune_and_score_run")],

@@ -19,6 +19,7 @@ from zonecast.sources.configs import SOURCE_KEYS
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
 _BATCH_CHARS = 4 << 20
+_TEXT_BATCH_CHARS = 256 << 10
 _CARD_TAGS = ("article", "li", "div", "section")
 _ITEM = pa.struct(
     {
@@ -115,8 +116,17 @@ def _scan(
             yield beside_fetches(batch, found)
 
 
-def _strip_pages(pages: pa.Array) -> pa.Array:
-    return pa.array((visible_text(page.as_py()) for page in pages), pa.string())
+def _strip_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each page's whole text, handed on in small batches so that a worker never holds many."""
+    for pages in batches:
+        texts, chars = [], 0
+        for page in pages:
+            texts.append(visible_text(page.as_py()))
+            if (chars := chars + len(texts[-1])) >= _TEXT_BATCH_CHARS:
+                yield pa.array(texts, pa.string())
+                texts, chars = [], 0
+        if texts:
+            yield pa.array(texts, pa.string())
 
 
 def is_usable() -> Column:
